@@ -17,7 +17,7 @@ from ingot.functions.names import parent_folder
 from ingot.functions.text import first_label, if_matching, or_else
 from ingot.functions.times import utc_date
 from ingot.functions.values import parse
-from ingot.operators.keyed import latest, lookup
+from ingot.operators.keyed import computed_once, latest, lookup
 from ingot.plans.definition import DEFAULT_RETENTION_DAYS
 from ingot.store.bronze import MANIFEST
 
@@ -26,22 +26,21 @@ _IS_DATA = "endswith(file_path, '.parquet')"
 
 
 def manifests(listing: DataFrame, **fields: str) -> DataFrame:
-    """One row per committed ``run_folder``, with the named manifest fields in their declared types."""
-    # Exploding a list of at most one object parses each manifest once; a filter would repeat it.
-    document = F.explode(F.filter(F.array(parse_document("manifest")), is_object)).alias("document")
+    """One row per committed ``run_folder``, with the named manifest fields in the given types."""
+    texts = [[name] for name, kind in fields.items() if kind == "string"]
+    values = (parse(text_at("document", [n], kind), kind).alias(n) for n, kind in fields.items())
     return (
-        listing.where(_IS_MANIFEST)
-        .select(parent_folder("file_path").alias("run_folder"), "file_path", "modified_at", document)
-        .withColumns({name: text_at("document", [name], kind) for name, kind in fields.items()})
-        .withColumns({name: parse(name, kind) for name, kind in fields.items()})
-        .drop("document")
+        computed_once(listing.where(_IS_MANIFEST), "document", parse_document("manifest", texts))
+        .where(is_object("document"))
+        .select(parent_folder("file_path").alias("run_folder"), "file_path", "modified_at", *values)
     )
 
 
 def run_inventory(listing: DataFrame) -> DataFrame:
     """One row per run folder, with its data files and the ``state`` in which its run left it."""
     folder = parent_folder("file_path").alias("run_folder")
-    parsed = listing.withColumn("document", parse_document(F.expr(f"if({_IS_MANIFEST}, manifest, NULL)")))
+    manifest = F.expr(f"if({_IS_MANIFEST}, manifest, NULL)")
+    parsed = listing.withColumn("document", parse_document(manifest))
     listed = F.nvl(value_at("document", ["target_files"], "array<string>"), F.array())
     # A file gives a row for its own path at position 0, and one for each path that it lists.
     per_path = (
@@ -80,17 +79,22 @@ def run_inventory(listing: DataFrame) -> DataFrame:
             _segment("object").alias("object_name"),
             _segment("run_id").alias("run_id"),
             if_matching(day, r"(?!0000)\d{4}-\d\d?-\d\d?").try_cast("date").alias("ingest_date"),
-            *("data_files", "data_bytes", "missing_files"),
+            "data_files",
+            "data_bytes",
+            "missing_files",
             first_label(states, "complete").alias("state"),
         )
     )
 
 
 def reconcile_row_counts(listing: DataFrame, events: DataFrame) -> DataFrame:
-    """Per run, the row counts of the ledger, the manifest and the data files, and their ``verdict``."""
+    """Per run, the row counts of ledger, manifest and data files, and their ``verdict``."""
     successes = events.where("event_type = 'SUCCESS'").selectExpr(
-        *("run_id", "event_at", "event_id"),
-        *("rows_extracted AS ledger_extracted", "rows_written AS ledger_written"),
+        "run_id",
+        "event_at",
+        "event_id",
+        "rows_extracted AS ledger_extracted",
+        "rows_written AS ledger_written",
     )
     counted = (
         listing.where(_IS_DATA)
@@ -102,7 +106,9 @@ def reconcile_row_counts(listing: DataFrame, events: DataFrame) -> DataFrame:
         .join(counted, "run_folder", "left")
         .withColumn("run_id", _segment("run_id"))
         .selectExpr(
-            *("run_id", "run_folder", "rows_written AS manifest_rows"),
+            "run_id",
+            "run_folder",
+            "rows_written AS manifest_rows",
             "if(uncounted, NULL, nvl(rows, 0)) AS landed_rows",
         )
     )
@@ -120,8 +126,10 @@ def reconcile_row_counts(listing: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def extraction_coverage(listing: DataFrame, objects: DataFrame, source_columns: DataFrame) -> DataFrame:
-    """Whether each ``object_id`` has landed, and last did so with as many columns as its source has."""
+def extraction_coverage(
+    listing: DataFrame, objects: DataFrame, source_columns: DataFrame
+) -> DataFrame:
+    """Whether each ``object_id`` has landed, and last did so with all of its source's columns."""
     committed = manifests(listing, object_id="string", runtime_schema_columns="bigint")
     landed = committed.groupBy("object_id").agg(
         F.expr("count(*) AS committed_runs"),
@@ -162,7 +170,9 @@ def security_attestation(listing: DataFrame) -> DataFrame:
     masking = {"not_required": "masking_required IS NOT TRUE", "verified": "masking_policy_applied"}
     fields = dict.fromkeys(texts, "string") | dict.fromkeys(flags, "boolean")
     return manifests(listing, **fields).select(
-        *("run_folder", "object_id", "classification"),
+        "run_folder",
+        "object_id",
+        "classification",
         first_label(encryption, "verified").alias("encryption_status"),
         F.expr("storage_encryption_mode <=> 'sse_kms' AS kms_verified"),
         first_label(masking, "failed").alias("masking_status"),
@@ -175,18 +185,18 @@ def expired_folders(listing: DataFrame, definitions: DataFrame, today: date) ->
     periods = definitions.groupBy("object_id").agg(
         F.max("security.raw_payload_retention_days").alias("retention_days")
     )
-    created = manifests(listing, object_id="string", created_at_utc="timestamp").dropna(subset="object_id")
+    created = manifests(listing, object_id="string", created_at_utc="timestamp")
     sizes = listing.groupBy(parent_folder("file_path").alias("run_folder")).agg(
         F.expr("count(*) AS file_count"), F.expr("sum(size_bytes) AS total_bytes")
     )
     day = utc_date("created_at_utc")
     return (
-        lookup(created, periods, ["object_id"])
+        lookup(created.dropna(subset="object_id"), periods, ["object_id"])
         .withColumn("retention_days", or_else("retention_days", DEFAULT_RETENTION_DAYS))
         .where(F.datediff(F.lit(today), day) > F.col("retention_days"))
         .withColumn("expired_on", F.date_add(day, F.col("retention_days").try_cast("int")))
+        .select("run_folder", "object_id", "retention_days", "expired_on")
         .join(sizes, "run_folder")
-        .select("run_folder", "object_id", "retention_days", "expired_on", "file_count", "total_bytes")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.redaction import MAX_MESSAGE_LENGTH, redact
@@ -67,9 +67,13 @@ def runs_of(events: DataFrame) -> DataFrame:
 def run_states(events: DataFrame) -> DataFrame:
     """Each run's status and times, and the counts of its last success."""
     return runs_of(events).selectExpr(
-        *(*RUN, "last.status", "started_at"),
+        *RUN,
+        "last.status",
+        "started_at",
         "if(last.status = 'RUNNING', NULL, last.event_at) AS ended_at",
-        *("success.rows_extracted", "success.rows_written", "success.target_path"),
+        "success.rows_extracted",
+        "success.rows_written",
+        "success.target_path",
     )
 
 
@@ -109,8 +113,12 @@ def watermarks(events: DataFrame) -> DataFrame:
         )
         .where("commit IS NOT NULL")
         .selectExpr(
-            *("object_id", "commit.watermark_value", "commit.run_id"),
-            *("commit.event_at AS committed_at", "valid_commits", "ignored_commits"),
+            "object_id",
+            "commit.watermark_value",
+            "commit.run_id",
+            "commit.event_at AS committed_at",
+            "valid_commits",
+            "ignored_commits",
         )
     )
 
@@ -118,15 +126,19 @@ def watermarks(events: DataFrame) -> DataFrame:
 def recent_runs(events: DataFrame, per_object: int) -> DataFrame:
     """Each object's latest started runs. Every task passes on only its own top runs per object."""
     newest_first = Window.partitionBy("object_id").orderBy(F.desc("started_at"), F.desc("run_id"))
-    duration = F.when(F.expr("last.status != 'RUNNING'"), seconds_between("started_at", "last.event_at"))
     return (
         runs_of(events)
         .where("started_at IS NOT NULL")
         .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= per_object)
-        .withColumn("duration_seconds", duration)
+        .withColumn("duration_seconds", _duration())
         .selectExpr(
-            *("object_id", "recency", "run_id", "started_at", "last.status", "duration_seconds"),
+            "object_id",
+            "recency",
+            "run_id",
+            "started_at",
+            "last.status",
+            "duration_seconds",
             "if(last.status = 'SUCCESS', last.rows_written, NULL) AS rows_written",
         )
     )
@@ -141,7 +153,9 @@ def overlapping_runs(events: DataFrame, timeout: timedelta = RUN_TIMEOUT) -> Dat
     ends = F.least("first_end", F.col("started_at") + F.lit(timeout)).alias("ends")
     spans = fold(run_facts(events)).where("started_at IS NOT NULL").select(*RUN, "started_at", ends)
     moments = checkpoint(spans).selectExpr(
-        *(*RUN, "started_at", "started_at < ends AS lasts"),
+        *RUN,
+        "started_at",
+        "started_at < ends AS lasts",
         "posexplode(array(started_at, ends)) AS (is_end, at)",
     )
     inside = {
@@ -156,12 +170,15 @@ def overlapping_runs(events: DataFrame, timeout: timedelta = RUN_TIMEOUT) -> Dat
     )
 
 
-def restart_candidates(events: DataFrame, now: datetime, timeout: timedelta = RUN_TIMEOUT) -> DataFrame:
+def restart_candidates(
+    events: DataFrame, now: datetime, timeout: timedelta = RUN_TIMEOUT
+) -> DataFrame:
     """The objects whose last run failed or hangs, and the watermark from which they resume."""
     runs = runs_of(events).withColumn("run", F.expr("struct(first.event_at, run_id, last.status)"))
+    overdue = F.col("latest.event_at") < now - timeout
     reasons = {
         "failed": "latest.status = 'FAILED'",
-        "timed_out": F.expr("latest.status = 'RUNNING'") & (F.col("latest.event_at") < now - timeout),
+        "timed_out": F.expr("latest.status = 'RUNNING'") & overdue,
     }
     stuck = (
         runs.groupBy("object_id")
@@ -179,14 +196,19 @@ def restart_candidates(events: DataFrame, now: datetime, timeout: timedelta = RU
         .groupBy(*stuck.columns)
         .count()
         .selectExpr(
-            *("object_id", "latest.run_id", "reason", "count AS runs_since_success"),
-            *("succeeded.run_id AS last_success_run_id", "resume_watermark"),
+            "object_id",
+            "latest.run_id",
+            "reason",
+            "count AS runs_since_success",
+            "succeeded.run_id AS last_success_run_id",
+            "resume_watermark",
         )
     )
 
 
 def daily_report(events: DataFrame) -> DataFrame:
-    """Runs, their outcomes and their rows, by the source system and UTC day of their first event."""
+    """Runs, outcomes and rows, by the source system and UTC day of each run's first event."""
+    landed = "if(last.status = 'SUCCESS', nvl(last.rows_written, 0), 0)"
     return (
         runs_of(events)
         .groupBy(F.col("first.source_system"), utc_date("first.event_at").alias("run_date"))
@@ -196,29 +218,30 @@ def daily_report(events: DataFrame) -> DataFrame:
             F.expr("count_if(last.status = 'FAILED') AS failed"),
             F.expr("count_if(last.status = 'RUNNING') AS running"),
             F.expr("count(DISTINCT object_id) AS objects"),
-            F.expr("sum(if(last.status = 'SUCCESS', nvl(last.rows_written, 0), 0)) AS rows_written"),
+            F.expr(f"sum({landed}) AS rows_written"),
         )
     )
 
 
 def duration_quantiles(events: DataFrame) -> DataFrame:
-    """Per source system the longest successful run, and estimates of the median and 95th percentile."""
+    """Per source system: the longest successful run, the median and the 95th percentile."""
     return (
         runs_of(events)
         .where("started_at IS NOT NULL AND last.status = 'SUCCESS'")
-        .select("last.source_system", seconds_between("started_at", "last.event_at").alias("seconds"))
+        .select("last.source_system", _duration().alias("seconds"))
         .groupBy("source_system")
         .agg(
             F.expr("count(*) AS runs"),
             F.expr("max(seconds) AS max_seconds"),
             F.expr("percentile_approx(seconds, array(0.5, 0.95), 10000) AS quantiles"),
         )
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50_seconds", "quantiles[1] AS p95_seconds")
+        .selectExpr("*", "quantiles[0] AS p50_seconds", "quantiles[1] AS p95_seconds")
+        .drop("quantiles")
     )
 
 
 def redacted_failures(events: DataFrame, strict: bool = False) -> DataFrame:
-    """Each failure's message without secrets. It is cut to length only after all of it is redacted."""
+    """Each failure's message without secrets. It is cut only after all of it is redacted."""
     return (
         events.where("event_type = 'FAILED'")
         .withColumn("redacted", redact("error_message", strict))
@@ -230,3 +253,9 @@ def redacted_failures(events: DataFrame, strict: bool = False) -> DataFrame:
         )
         .distinct()
     )
+
+
+def _duration() -> Column:
+    """The seconds that a folded run has taken; null while it is running."""
+    ended = F.expr("last.status != 'RUNNING'")
+    return F.when(ended, seconds_between("started_at", "last.event_at"))

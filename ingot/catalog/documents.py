@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ingot.functions.text import FALSE_WORDS, TRUE_WORDS
 from ingot.operators.expand import expand
-from ingot.operators.keyed import latest
+from ingot.operators.keyed import latest, lookup
 from ingot.plans.storage import Storage
 from ingot.plans.yaml_files import require_yaml, safe_loader
 from ingot.sources.api.requests import REQUEST_SETTINGS
@@ -73,9 +73,16 @@ def source_files(files: DataFrame) -> DataFrame:
     return documents.withColumn("enabled", F.expr("if(readable, enabled IS NOT FALSE, NULL)"))
 
 
-def definitions(files: DataFrame) -> DataFrame:
-    """The readable ``source_files``."""
-    return source_files(files).where("readable")
+def definitions(files: DataFrame, source_type: str | None = None) -> DataFrame:
+    """The readable ``source_files``, of all types or of one.
+
+    A file that neither spells that type nor has an escape in it is not even parsed.
+    """
+    if source_type is None:
+        return source_files(files).where("readable")
+    text = F.col("file_content")
+    candidates = files.where(text.contains(source_type) | text.contains("\\"))
+    return source_files(candidates).where(F.col("source_type") == source_type)
 
 
 def storages(files: DataFrame) -> DataFrame:
@@ -86,6 +93,12 @@ def storages(files: DataFrame) -> DataFrame:
     return latest(entries.dropna(subset="storage_name"), ["storage_name"], ["storage_file"])
 
 
+def with_storage(definitions: DataFrame, known: DataFrame) -> DataFrame:
+    """Each definition with its target's ``storage``; ``storage_file`` is null if it is unknown."""
+    targeted = definitions.withColumn("storage_name", F.col("target.storage_name"))
+    return lookup(targeted, known, ["storage_name"])
+
+
 def _documents(files: DataFrame, folder: str, schema: str) -> DataFrame:
     shape = T.StructType.fromDDL(schema)
     read, absent = _reader(shape), (None,) * len(shape)
@@ -120,7 +133,7 @@ def _reader(shape: T.DataType) -> Callable[[Any], Any]:
             bits = 64 if shape == T.LongType() else 32
             kind, read = "scalar", lambda node: _whole_number(node.value, bits)
         case _:
-            kind, read = "scalar", lambda node: None if node.tag.endswith(":null") else node.value or None
+            kind, read = "scalar", _text
     return lambda node: read(node) if node is not None and node.id == kind else None
 
 
@@ -137,6 +150,10 @@ def _entries(mapping: Any) -> dict[str, Any]:
     return entries
 
 
+def _text(scalar: Any) -> str | None:
+    return None if scalar.tag.endswith(":null") else scalar.value or None
+
+
 def _whole_number(text: str, bits: int) -> int | None:
     whole, _, fraction = text.strip().partition(".")
     try:

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.catalog import documents
 from ingot.functions.text import cell
 from ingot.operators.ordered import numbered
 from ingot.quality.checks import ROW_COUNT
@@ -14,7 +15,7 @@ from ingot.session import checkpoint
 
 BULK_FOLDER = "sources/bulk/"
 MASKED_COLUMNS = (
-    "coalesce(array_size(filter(map_values(schema.columns), c -> lower(c.mask_policy) != 'none')), 0)"
+    "nvl(array_size(filter(map_values(schema.columns), c -> lower(c.mask_policy) != 'none')), 0)"
 )
 
 
@@ -30,7 +31,12 @@ def overview(source_files: DataFrame) -> DataFrame:
         "retention_days": ("security.raw_payload_retention_days", "NULL"),
     }
     return source_files.selectExpr(
-        *("file_path", "readable", "object_id", "source_system", "source_type", "load_strategy"),
+        "file_path",
+        "readable",
+        "object_id",
+        "source_system",
+        "source_type",
+        "load_strategy",
         "enabled",
         *(
             f"coalesce({value}, if(readable, {default}, NULL)) AS {name}"
@@ -40,7 +46,7 @@ def overview(source_files: DataFrame) -> DataFrame:
 
 
 def select_objects(
-    definitions: DataFrame,
+    files: DataFrame,
     *,
     source_types: Collection[str] = (),
     source_systems: Collection[str] = (),
@@ -51,11 +57,12 @@ def select_objects(
 ) -> DataFrame:
     """The enabled definitions that pass all filters, with their ``list_position``, newest first.
 
-    An empty filter lets everything through.
+    An empty filter lets everything through. The many files of bulk-loaded tables are not parsed
+    unless they are asked for.
     """
-    selected = definitions.where("enabled AND object_id IS NOT NULL")
     if not include_bulk:
-        selected = selected.where(~F.col("file_path").startswith(BULK_FOLDER))
+        files = files.where(~F.col("file_path").startswith(BULK_FOLDER))
+    selected = documents.definitions(files).where("enabled AND object_id IS NOT NULL")
     filters = {
         "source_type": source_types,
         "source_system": source_systems,
@@ -68,7 +75,8 @@ def select_objects(
 
     details = ["object_id", "source_system", "source_type", "modified_at"]
     newest_first = [F.desc("modified_at"), F.desc("file_path")]
-    listed = numbered(checkpoint(selected.select("file_path", *details)), newest_first, "list_position")
+    parsed = checkpoint(selected.select("file_path", *details))
+    listed = numbered(parsed, newest_first, "list_position")
     if limit is not None:
         listed = listed.where(F.col("list_position") <= limit)
     return listed.select("file_path", "list_position", *details)

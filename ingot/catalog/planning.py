@@ -7,7 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.catalog.validation import WATERMARK_COLUMN, with_storage
+from ingot.catalog.documents import with_storage
+from ingot.catalog.validation import WATERMARK_COLUMN
+from ingot.functions.source_types import DIALECT_NAMES
 from ingot.functions.text import cell, first_label, matches, or_else, trim
 from ingot.operators.keyed import lookup, repeated
 from ingot.plans.definition import SQL_IDENTIFIER
@@ -34,7 +36,8 @@ def schedules(definitions: DataFrame, one_time_systems: str = "erp") -> DataFram
     """
     declared = F.translate(F.lower(trim(or_else("orchestration.load_type", "none"))), "-", "_")
     is_open = declared.isin(*LEFT_OPEN)
-    historical = F.expr("load_strategy = 'full'") & F.col("source_system").startswith(one_time_systems)
+    system = F.col("source_system")
+    historical = F.expr("load_strategy = 'full'") & system.startswith(one_time_systems)
     load_types = {
         "one_time": declared.isin(*LOAD_TYPES["one_time"]) | (is_open & historical),
         "ongoing": declared.isin(*LOAD_TYPES["ongoing"]) | is_open,
@@ -65,11 +68,12 @@ def statements(definitions: DataFrame, watermarks: DataFrame) -> DataFrame:
     ``watermarks`` has the stored ``watermark_value`` per ``object_id``. An object with a
     ``problem`` sends nothing.
     """
+    without_schemas = f"extraction.db_type IN {DIALECT_NAMES['sqlite']}"
     parts = definitions.where("enabled AND source_type = 'database'").select(
         "file_path",
         "object_id",
         F.regexp_replace(cell("extraction.query"), r"(?U)(?<!\s)\s*+;\z", "").alias("query"),
-        F.expr("if(extraction.db_type IN ('sqlite', 'sqlite3'), NULL, extraction.schema_name) AS owner"),
+        F.expr(f"if({without_schemas}, NULL, extraction.schema_name) AS owner"),
         F.col("extraction.table_name"),
         F.expr("load_strategy <=> 'incremental' AS incremental"),
         F.expr(f"if(incremental, {WATERMARK_COLUMN}, NULL) AS watermark_column"),
@@ -79,10 +83,11 @@ def statements(definitions: DataFrame, watermarks: DataFrame) -> DataFrame:
         ).alias("initial_value"),
     )
     names = F.array("owner", "table_name", "watermark_column")
+    unsafe = F.exists(names, lambda name: ~matches(name, SQL_IDENTIFIER))
     problems = {
         "no_watermark_column": "incremental AND watermark_column IS NULL",
         "no_table": "query IS NULL AND table_name IS NULL",
-        "unsafe_identifier": F.isnull("query") & F.exists(names, lambda n: ~matches(n, SQL_IDENTIFIER)),
+        "unsafe_identifier": F.isnull("query") & unsafe,
     }
     built = (
         "'SELECT * FROM ' || concat_ws('.', owner, table_name) "

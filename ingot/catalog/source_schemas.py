@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from ingot.functions.names import base_name
 from ingot.functions.source_types import dialect, mapped_type
 from ingot.functions.text import first_label
+from ingot.functions.times import period_number
 from ingot.operators.keyed import latest, lookup
 from ingot.operators.ordered import running, running_count
 from ingot.operators.unique_names import unique_names
+from ingot.session import checkpoint
 
 CAPTURE = ["object_id", "captured_at"]
 
 
 def with_normalized_names(columns: DataFrame) -> DataFrame:
-    """Add each column's ``base_name``, and the ``normalized_name`` that is unique in its capture."""
+    """Add each column's ``base_name``, and a ``normalized_name`` that is unique in its capture."""
     based = columns.withColumn("base_name", base_name("column_name"))
     return unique_names(based, CAPTURE, ["ordinal", "row_id"], "base_name", "normalized_name")
 
@@ -75,8 +77,10 @@ def schema_drift(columns: DataFrame, definitions: DataFrame) -> DataFrame:
 
     An added column ``blocks_run`` if a definition of the object forbids schema evolution.
     """
-    captures = running(
-        columns.select(CAPTURE).distinct(), ["object_id"], ["captured_at"], {"step": running_count()}
+    times = columns.select(CAPTURE).distinct()
+    day = period_number("captured_at", 86_400)
+    captures = checkpoint(
+        running(times, ["object_id"], ["captured_at"], {"step": running_count()}, block=day)
     )
     # A column is the new side of the step to its capture, and the old side of the step after it.
     sides = lookup(columns, captures, CAPTURE, "inner").selectExpr(
@@ -94,7 +98,10 @@ def schema_drift(columns: DataFrame, definitions: DataFrame) -> DataFrame:
     changed = (
         sides.where("step > 1")
         .groupBy("object_id", "step", "column_name")
-        .agg(F.expr("max(if(age = 1, side, NULL)) AS old"), F.expr("max(if(age = 0, side, NULL)) AS new"))
+        .agg(
+            F.expr("max(if(age = 1, side, NULL)) AS old"),
+            F.expr("max(if(age = 0, side, NULL)) AS new"),
+        )
         .withColumn("change_type", first_label(changes))
         .dropna(subset="change_type")
     )
@@ -103,7 +110,10 @@ def schema_drift(columns: DataFrame, definitions: DataFrame) -> DataFrame:
     )
     dated = lookup(changed, captures, ["object_id", "step"], "inner")
     return lookup(dated, frozen.distinct(), ["object_id"]).selectExpr(
-        *("object_id", "captured_at", "column_name", "change_type"),
+        "object_id",
+        "captured_at",
+        "column_name",
+        "change_type",
         "old.type_name AS old_type",
         "new.type_name AS new_type",
         "change_type = 'added' AND frozen IS TRUE AS blocks_run",

@@ -6,6 +6,7 @@ It leads through objects only; anything else on the way gives null.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ Path = str | Sequence[str]
 
 _END = "end of the document"
 _ANY_OBJECT = "struct<_:variant>"
+_INEXACT_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
 def path_keys(path: Path) -> tuple[str, ...]:
@@ -24,12 +26,17 @@ def path_keys(path: Path) -> tuple[str, ...]:
     return tuple(key for key in path.removeprefix("$").removesuffix("[*]").split(".") if key)
 
 
-def parse_document(text: Column | str) -> Column:
+def parse_document(text: Column | str, text_paths: Sequence[Path] = ()) -> Column:
     """The text as a VARIANT; null unless all of it is one valid JSON value.
 
     Spark stops reading after the first value and overlooks what follows. So the text is read as
     the first item of a list whose second item must be a known marker.
+
+    VARIANT forgets how a number was written, and would give ``7.10`` back as ``7.1``. Such
+    numbers are put in quotes first where they follow the last key of one of the ``text_paths``.
     """
+    if keys := "|".join(re.escape(key) for path in text_paths for key in path_keys(path)[-1:]):
+        text = F.regexp_replace(text, rf'("(?:{keys})"\s*+:\s*+)({_INEXACT_NUMBER})', '$1"$2"')
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
     def first_item(items: Column) -> Column:

@@ -33,7 +33,7 @@ def normal_names(names: Iterable[str]) -> list[str]:
 
 
 def field_name(keys: Iterable[str]) -> str:
-    """The column name for a path of JSON keys: ``modelRun``, ``runID`` give ``model_run_run_id``."""
+    """The column name for a path of JSON keys: ``model``, ``runID`` give ``model_run_id``."""
     return normal_name(re.sub(r"\.|(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(keys)))
 
 

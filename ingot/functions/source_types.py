@@ -46,8 +46,14 @@ TYPE_RULES = {
 }
 
 
+def dialect_name(db_type: object) -> str:
+    """One database's name in its standard spelling: ``MSSQL`` is ``sql_server``."""
+    kind = str(db_type).lower().replace(" ", "_")
+    return next((name for name, spellings in DIALECT_NAMES.items() if kind in spellings), kind)
+
+
 def database_kind(db_type: Column | str) -> Column:
-    """A database's name in its standard spelling: ``SQL Server`` is ``sql_server``."""
+    """A database's name in lower case and without spaces: ``SQL Server`` is ``sql_server``."""
     return F.translate(F.lower(db_type), " ", "_")
 
 
@@ -57,12 +63,12 @@ def dialect(db_type: Column | str) -> Column:
     return first_label({name: kind.isin(*known) for name, known in DIALECT_NAMES.items()}, "other")
 
 
-def mapped_type(dialect_name: Column, type_name: Column | str) -> Column:
+def mapped_type(dialects: Column, type_name: Column | str) -> Column:
     """The declared type for a database's own type; null for a dialect without rules."""
     lowered = F.lower(type_name)
     by_dialect = [
         F.when(
-            dialect_name == name,
+            dialects == name,
             first_label({mapped: lowered.rlike(part) for mapped, part in rules.items()}, "string"),
         )
         for name, rules in TYPE_RULES.items()

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingot.functions.text import FALSE_WORDS, TRUE_WORDS, if_matching, matches, trim
+from ingot.errors import DefinitionError
+from ingot.functions.text import FALSE_WORDS, TRUE_WORDS
 from ingot.functions.times import from_utc_clock, iso_text, utc_date
 
 SPARK_TYPES: dict[str, T.DataType] = {
@@ -22,17 +23,31 @@ SPARK_TYPES: dict[str, T.DataType] = {
 DECLARED_TYPES = tuple(SPARK_TYPES)
 
 # Well-formed text. Spark's casts accept far more ("1d", "2026-1", "t"), and are slow to refuse.
-_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_SHORT_INTEGER = "[+-]?[0-9]{1,18}+"
+_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_BOOLEAN = f"(?i:{'|'.join(TRUE_WORDS + FALSE_WORDS)})"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?"
 _OFFSET = "[+-][0-9]{2}:[0-9]{2}"
+_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def parse(text: Column | str, declared_type: str) -> Column:
     """The value that the trimmed text spells. Strings are taken as they are."""
-    if declared_type == "string":
-        return F.col(text) if isinstance(text, str) else text
-    return _PARSERS[declared_type](trim(text))
+    match declared_type:
+        case "string":
+            return F.col(text) if isinstance(text, str) else text
+        case "integer" | "bigint":
+            return _integer(text)
+        case "decimal" | "float":
+            return _well_formed(text, _NUMBER).try_cast("double")
+        case "boolean":
+            return _well_formed(text, _BOOLEAN).try_cast("boolean")
+        case "date":
+            return _well_formed(text, _DATE).try_cast("date")
+        case "timestamp":
+            return _timestamp(text)
+    raise DefinitionError(f"Unsupported type: {declared_type}")
 
 
 def convert(value: Column, source_type: T.DataType, declared_type: str) -> Column:
@@ -82,46 +97,28 @@ def discovered_type(source_type: T.DataType) -> str | None:
     return "string"
 
 
-def _integer(text: Column) -> Column:
+def _well_formed(text: Column | str, pattern: str, ending: str = "") -> Column:
+    """The text without its padding and its ``ending``; null unless it matches the pattern."""
+    found = F.regexp_extract(text, rf"\A{_PADDING}({pattern}){ending}{_PADDING}\z", 1)
+    return F.nullif(found, F.lit(""))
+
+
+def _integer(text: Column | str) -> Column:
     # Forms like 2.0 and 1e3 go through a decimal. The cast cuts fractions off, so the result
     # counts only if it has the same significant digits as the text.
-    whole = if_matching(text, _NUMBER).try_cast("decimal(38,19)").try_cast("bigint")
+    whole = _well_formed(text, _NUMBER).try_cast("decimal(38,19)").try_cast("bigint")
     exact = _significant_digits(text) == _significant_digits(whole)
-    return F.when(matches(text, "[+-]?[0-9]{1,18}"), text.try_cast("bigint")).when(exact, whole)
-
-
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, "[eE].*|[-+.]", ""), F.lit("0"))
-
+    return F.coalesce(_well_formed(text, _SHORT_INTEGER).try_cast("bigint"), F.when(exact, whole))
 
-def _double(text: Column) -> Column:
-    return F.when(matches(text, _NUMBER), text).try_cast("double")
 
+def _significant_digits(number: Column | str) -> Column:
+    return F.btrim(F.regexp_replace(number, "[eE].*|[^0-9]", ""), F.lit("0"))
 
-def _boolean(text: Column) -> Column:
-    is_true, is_false = (matches(text, f"(?i){'|'.join(w)}") for w in (TRUE_WORDS, FALSE_WORDS))
-    return F.when(is_true, True).when(is_false, False)
 
-
-def _date(text: Column) -> Column:
-    return F.when(matches(text, _DATE), text).try_cast("date")
-
-
-def _timestamp(text: Column) -> Column:
+def _timestamp(text: Column | str) -> Column:
     # The cast needs seconds before a zone, and would read a time without one in the session's.
-    local = F.regexp_extract(text, rf"\A{_DATE}(?:{_TIME})?", 0)
+    # A zone may follow a time, but not a bare date.
+    local = _well_formed(text, f"{_DATE}(?:{_TIME})?", f"(?:(?<!-[0-9]{{2}})(?:Z|{_OFFSET}))?")
     with_seconds = F.overlay(F.lit("1970-01-01T00:00:00"), local, 1)
-    zoned = F.concat(with_seconds, F.lit("UTC"), F.regexp_extract(text, rf"{_OFFSET}\z", 0))
-    well_formed = matches(text, f"{_DATE}(?:{_TIME}(?:Z|{_OFFSET})?)?")
-    return F.when(well_formed, zoned).try_cast("timestamp")
-
-
-_PARSERS = {
-    "integer": _integer,
-    "bigint": _integer,
-    "decimal": _double,
-    "float": _double,
-    "boolean": _boolean,
-    "date": _date,
-    "timestamp": _timestamp,
-}
+    zone = F.regexp_extract(text, _OFFSET, 0)
+    return F.concat(with_seconds, F.lit("UTC"), zone).try_cast("timestamp")

@@ -1,7 +1,7 @@
 """The ready-made jobs of an energy utility's bronze layer.
 
-Every job takes a session and the folder of its input tables, and returns its result as a
-DataFrame. A job that stores something also takes an ``output_dir``; without one it writes to a
-new folder below ``spark.checkpoint.dir``. The source definitions that the jobs run lie in
-``definitions/``. ``sql/`` states many of the results in DuckDB's SQL, for the tests.
+A job takes a session and the folder of its input tables, and returns its result as a DataFrame.
+A job that stores something also takes an ``output_dir``; without one it writes to a new folder
+below ``spark.checkpoint.dir``. The source definitions that the jobs run lie in ``definitions/``.
+``sql/`` states many of the results in DuckDB's SQL, which the tests hold the jobs to.
 """

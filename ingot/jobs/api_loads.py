@@ -1,4 +1,8 @@
-"""Planning API requests, loading landed responses into bronze, and auditing the traffic."""
+"""Planning API requests, and loading their responses into bronze.
+
+Of several answers to one page the first counts. Each run's report ``paging`` tells why every
+request ended, and which ones broke off at a page without an answer.
+"""
 
 from __future__ import annotations
 
@@ -8,83 +12,105 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.catalog.planning import first_requests
-from ingot.functions.documents import text_at
 from ingot.functions.values import parse
 from ingot.jobs import site
 from ingot.jobs.site import AS_OF, bundled, load_once, loader_for
-from ingot.operators.keyed import latest, stack
-from ingot.plans.definition import DeclaredColumn, Definition
-from ingot.plans.schema import RunSchema, parse_columns
-from ingot.sources.api import fields, paging, traffic
-from ingot.sources.api.records import page_records, typed_records, unmapped_fields
+from ingot.plans.definition import DeclaredColumn
+from ingot.plans.run import Resources
+from ingot.plans.schema import RunSchema
 from ingot.sources.api.requests import parameter_rows, plan_requests, query_string, request_settings
-from ingot.sources.api.series import Series
-from ingot.sources.api.source import ResponseLog, record_path
+from ingot.sources.api.source import HttpApi, ResponseLog
 from ingot.sources.files import DropZone
 
-_RECORD_ORIGIN = ("_request_id AS request_id", "_page_no AS page_no", "_record_no AS record_no")
-_HOUR_INDEX = "_record_no - 1 AS hour_index"
-# The columns of each load feed under the names that the feeds share.
-_LOAD_FEEDS = {
-    "load_metered": ("datetime_beginning_utc AS start_utc", "zone", "mw AS load_mw", "is_verified"),
-    "load_forecast": ("start_utc", "local_resource_zone AS zone", "load_forecast AS load_mw", "region"),
-    "load_realtime": ("start_utc", "local_resource_zone AS zone", "load_mw"),
-}
+_REQUEST = "_request_id AS request_id"
+_PAGE = "int(_page_no) AS page_no"
+_RECORD = "int(_record_no) AS record_no"
+_HOUR = "int(_record_no) - 1 AS hour_index"
+_PARAMETER_SET = "_parameter_set_name AS parameter_set"
 
 
 def ingest_api_offset_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Load the metered grid load, whose pages end at the first short one."""
-    definition = bundled("load_metered")
-    landed = _load(spark, data_dir, output_dir, definition, revision_no="bigint")
-    return landed.selectExpr(*_RECORD_ORIGIN, *definition.column_names, "revision_no")
+    """Load the metered grid load, which is paged by offset and limit.
+
+    A request ends after its first short or empty page. Returns the landed records, with the
+    undeclared ``revision_no`` that only some of them have.
+    """
+    origin, extra = [_REQUEST, _PAGE, _RECORD], DeclaredColumn("revision_no", "bigint")
+    return _load(spark, data_dir, output_dir, now, "load_metered", origin, extra)
 
 
 def ingest_api_numbered_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Load the load forecast, whose pages end at the first empty one, flattening undeclared fields."""
-    definition = bundled("load_forecast")
-    landed = _load(spark, data_dir, output_dir, definition, model_run_band_mw_low="float")
-    return landed.selectExpr(*_RECORD_ORIGIN, *definition.column_names, "model_run_band_mw_low")
+    """Load the load forecast, which comes as nested records in numbered pages.
+
+    A request ends at its first empty page. Undeclared fields land under flat names, so that
+    nothing is lost when the API adds one: ``modelRun.bandMW.low`` is ``model_run_band_mw_low``.
+    """
+    origin, extra = [_REQUEST, _PAGE, _RECORD], DeclaredColumn("model_run_band_mw_low", "float")
+    return _load(spark, data_dir, output_dir, now, "load_forecast", origin, extra)
 
 
 def ingest_api_next_link(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Load the real-time demand by following each page's link to the next."""
-    definition = bundled("load_realtime")
-    landed = _load(spark, data_dir, output_dir, definition)
-    rows = landed.selectExpr(*_RECORD_ORIGIN, *definition.column_names)
-    return rows.withColumnRenamed("page_no", "hop")
+    """Load the real-time demand by following each page's link to the next.
+
+    A walk ends at a dead link or at one that it has visited; pages that it never reaches stay
+    out. ``hop`` counts the pages along the walk.
+    """
+    origin = [_REQUEST, "int(_page_no) AS hop", _RECORD]
+    return _load(spark, data_dir, output_dir, now, "load_realtime", origin)
 
 
 def ingest_api_weather_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Load each station's weather, sent as parallel lists, as one row per hour.
+
+    The list of times decides the number of rows: a shorter list gives nulls, and a longer one is
+    cut. Undeclared lists, such as ``surface_pressure``, land too.
+    """
+    origin, extra = [_REQUEST, _HOUR, _PARAMETER_SET], DeclaredColumn("surface_pressure", "float")
+    return _load(spark, data_dir, output_dir, now, "weather_forecast", origin, extra)
+
+
+def fetch_station_weather(
+    spark: SparkSession,
+    api: HttpApi,
+    resources: Resources | None = None,
+    output_dir: str | None = None,
+    now: datetime = AS_OF,
 ) -> DataFrame:
-    """Load each station's weather, sent as parallel lists, as one row per hour."""
+    """Call the weather API for every station of the ``api``'s parameter files, and land the hours.
+
+    The calls sign in with an API key, share one rate limit among a capped number of tasks, and
+    are retried with backoff. A station that cannot be served is reported and stops no other.
+    """
     definition = bundled("weather_forecast")
-    landed = _load(spark, data_dir, output_dir, definition, surface_pressure="float")
-    return landed.selectExpr(
-        *("_request_id AS request_id", _HOUR_INDEX, "_parameter_set_name AS parameter_set"),
-        *(*definition.column_names, "surface_pressure"),
-    )
+    landed = load_once(loader_for(spark, None, output_dir, resources), definition, now, api)
+    return landed.selectExpr("_parameter_set_path AS station_file", _HOUR, *definition.column_names)
 
 
 def api_station_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Plan each station's forecast and archive request, and name a coordinate that it lacks."""
+    """Plan the forecast and the archive request of every weather station.
+
+    A station without a usable coordinate gets no URL, and ``problem`` names the column.
+    """
     kinds = {kind: bundled(f"weather_{kind}").extraction for kind in ("forecast", "archive")}
     (station_files,) = kinds["forecast"]["parameter_sets"]
     texts = DropZone(site.tables(spark, data_dir)["landed_files"]).texts(station_files)
-    settings = F.map_from_arrays(F.lit(list(kinds)), F.array(*map(request_settings, kinds.values())))
-    stations = parameter_rows(texts, station_files["columns"]).select(
-        "*", F.explode(settings).alias("request_kind", "extraction")
-    )
+    settings = F.array(*map(request_settings, kinds.values()))
+    by_kind = F.explode(F.map_from_arrays(F.lit(list(kinds)), settings))
+    stations = parameter_rows(texts, station_files["columns"])
+    planned = plan_requests(stations.select("*", by_kind.alias("request_kind", "extraction")), now)
     url = F.concat_ws("?", "url", query_string("parameters"))
-    return plan_requests(stations, now).select(
+    return planned.select(
         F.col("source_file_path").alias("file_path"),
-        *("record_no", "request_kind"),
+        "record_no",
+        "request_kind",
         F.regexp_replace("source_file_name", r"\.csv\z", "").alias("set_name"),
         *(parse(f"context.{name}", "float").alias(name) for name in ("latitude", "longitude")),
         F.when(F.isnull("problem"), url).alias("request_url"),
@@ -93,100 +119,25 @@ def api_station_requests(spark: SparkSession, data_dir: str, now: datetime = AS_
 
 
 def api_request_plan(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Show the first request that each API definition of the catalog would send."""
-    return first_requests(site.catalog_definitions(spark, data_dir), now)
-
-
-def api_pagination_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each paged extraction where and why it stopped, and whether it is complete."""
-    responses, walks = site.tables(spark, data_dir)["api_responses"], []
-    for feed in ("load_metered", "load_forecast"):
-        definition = bundled(feed)
-        own = responses.where(F.col("feed") == feed)
-        walked = paging.Pagination.declared_in(definition.extraction).walks(own, record_path(definition))
-        walks.append(walked.withColumn("feed", F.lit(feed)))
-    return stack(walks).select(
-        *("feed", "request_id", "stop_page", "stop_reason", "pages_taken", "records_taken"),
-        *("pages_ignored", "complete"),
-    )
-
-
-def api_retry_outcomes(spark: SparkSession, data_dir: str, retry_count: int = 3) -> DataFrame:
-    """Replay the retry policy over the logged attempts of every page."""
-    return traffic.retry_outcomes(site.tables(spark, data_dir)["api_responses"], retry_count)
-
-
-def api_rate_limit_audit(spark: SparkSession, data_dir: str, limit_per_minute: int = 60) -> DataFrame:
-    """Hold each feed's logged calls against its rate limit, day by day."""
-    return traffic.rate_limit_audit(site.tables(spark, data_dir)["api_responses"], limit_per_minute)
-
-
-def api_flatten_records(spark: SparkSession, data_dir: str, feed: str = "load_forecast") -> DataFrame:
-    """List every scalar of a feed's records under a flat name, whatever the records' shape."""
-    pages = _answers(spark, data_dir, feed).select("response_id", "body")
-    return fields.flatten(pages, record_path(bundled(feed)))
-
-
-def api_discover_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that each load feed sends, their types, and when each was seen."""
-    kinds = (
-        fields.field_kinds(
-            _answers(spark, data_dir, feed).select("feed", "fetched_at", "body"),
-            record_path(bundled(feed)),
-        )
-        for feed in _LOAD_FEEDS
-    )
-    return fields.field_summary(stack(kinds), "feed")
-
-
-def api_capture_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep, as JSON, the fields of each forecast record that no declared column maps."""
-    definition = bundled("load_forecast")
-    records = page_records(_answers(spark, data_dir, "load_forecast"), record_path(definition))
-    return (
-        records.withColumn("unmapped", unmapped_fields(definition.columns))
-        .where("size(unmapped) > 0")
-        .select(
-            "response_id",
-            F.col("_record_no").alias("record_no"),
-            text_at("_record", "localResourceZone").alias("local_resource_zone"),
-            F.expr("array_join(sort_array(map_keys(unmapped)), ',') AS unmapped_keys"),
-            F.to_json("unmapped").alias("unmapped_payload"),
-        )
-    )
-
-
-def api_weather_daily_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each hourly weather row its day's values and the response's current value."""
-    definition, answers = bundled("weather_archive"), _answers(spark, data_dir, "weather")
-    pages = paging.taken_pages(answers, paging.single_pages(answers)).select("request_id", "body")
-    rows = parse_columns(Series().rows(pages, "request_id", definition.columns), definition.columns)
-    return rows.selectExpr("request_id", _HOUR_INDEX, *definition.column_names)
-
-
-def api_union_load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the three load feeds, and keep the newest delivery of each feed, hour and zone."""
-    newest_last, feeds = ["fetched_at", "response_id", "_record_no"], []
-    for feed, shared in _LOAD_FEEDS.items():
-        definition = bundled(feed)
-        records = page_records(_answers(spark, data_dir, feed), record_path(definition))
-        typed = typed_records(records, definition.columns)
-        feeds.append(typed.selectExpr("feed", *shared, *newest_last))
-    key = ["feed", "start_utc", "zone"]
-    keyed = stack(feeds).dropna(subset=key)
-    return latest(keyed, key, newest_last, F.expr("count(*) AS deliveries")).drop(*newest_last)
-
+    """Show the first request that each API definition of the catalog would send.
 
-def _answers(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    responses = site.tables(spark, data_dir)["api_responses"]
-    return responses.where(paging.ANSWERED).where(F.col("feed") == feed)
+    Dates, counters and templates are resolved without calling anything, and ``missing_required``
+    warns of a required parameter that would be empty.
+    """
+    return first_requests(site.catalog_definitions(spark, data_dir, "api"), now)
 
 
 def _load(
-    spark: SparkSession, data_dir: str, output_dir: str | None, definition: Definition, **wanted: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    now: datetime,
+    name: str,
+    origin: list[str],
+    *undeclared: DeclaredColumn,
 ) -> DataFrame:
-    """The landed rows, with each ``wanted`` undeclared column present in the given type."""
-    log = ResponseLog(site.tables(spark, data_dir)["api_responses"])
-    landed = load_once(loader_for(spark, data_dir, output_dir), definition, log)
-    columns = [DeclaredColumn(name, kind) for name, kind in wanted.items()]
-    return RunSchema(landed.schema, columns).conform(landed)
+    """The landed rows of a feed, with each ``undeclared`` column even if no page had it."""
+    definition, log = bundled(name), ResponseLog(site.tables(spark, data_dir)["api_responses"])
+    landed = load_once(loader_for(spark, data_dir, output_dir), definition, now, log)
+    conformed = RunSchema(landed.schema, undeclared).conform(landed)
+    return conformed.selectExpr(*origin, *definition.column_names, *(c.name for c in undeclared))

@@ -7,82 +7,155 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.audit import inventory, runs
+from ingot.jobs import site
 from ingot.jobs.site import AS_OF, catalog_definitions, output_folder, tables
+from ingot.session import checkpoint
 from ingot.store.files import write_table
+from ingot.store.listing import list_store
 
 
-def run_state_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ledger's current state: one row per run."""
+def run_state_current(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold the run events into the table ``runs``: one row per run, with its status and counts.
+
+    The last event decides the status, so a failure after a success wins.
+    """
     states = runs.run_states(tables(spark, data_dir)["run_log"])
     return write_table(states, f"{output_folder(spark, output_dir)}/runs")
 
 
-def watermark_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each object's current watermark, trusting only the commits of successful runs."""
+def watermark_current(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each object's current watermark to the table ``watermarks``.
+
+    Only a commit that has a value, and whose run stands as a success, is trusted. The others are
+    counted as ``ignored_commits``.
+    """
     current = runs.watermarks(tables(spark, data_dir)["run_log"])
     return write_table(current, f"{output_folder(spark, output_dir)}/watermarks")
 
 
 def run_history_latest(spark: SparkSession, data_dir: str, per_object: int = 5) -> DataFrame:
-    """Show each object's most recent runs."""
+    """Show each object's most recent runs, with their status and duration.
+
+    ``recency`` is 1 for the run that started last.
+    """
     return runs.recent_runs(tables(spark, data_dir)["run_log"], per_object)
 
 
 def run_overlap_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs that raced another run of their object for its watermark."""
+    """Find the runs that started while another run of their object was active.
+
+    Such runs race for one watermark, and may have landed rows twice. A run counts as active until
+    it ends, but for no longer than the ledger's timeout.
+    """
     return runs.overlapping_runs(tables(spark, data_dir)["run_log"])
 
 
 def run_restart_candidates(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """List the objects that need a restart, and where each would resume."""
+    """List the objects whose last run failed or hangs.
+
+    Returns the reason, the number of runs since the last success, and the watermark from which a
+    restart resumes.
+    """
     return runs.restart_candidates(tables(spark, data_dir)["run_log"], now)
 
 
 def run_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report runs, outcomes and landed rows per source system and day."""
+    """Report runs, outcomes and landed rows per source system and day.
+
+    A run belongs to the UTC day of its first event.
+    """
     return runs.daily_report(tables(spark, data_dir)["run_log"])
 
 
 def run_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and slow run durations per source system, to set timeouts by."""
+    """Estimate typical and slow run durations per source system, to set timeouts by.
+
+    The number of successful runs and the longest are exact. The median and the 95th percentile
+    come from a sketch, and are off by at most a ten-thousandth of the runs.
+    """
     return runs.duration_quantiles(tables(spark, data_dir)["run_log"])
 
 
 def redact_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove credentials from the messages of failed runs, by the standard rules."""
+    """Remove credentials from the messages of failed runs, and cut them to the stored length.
+
+    The standard rules catch unquoted assignments such as ``password=...``, and passwords in
+    PostgreSQL and SQL Server URLs.
+    """
     return runs.redacted_failures(tables(spark, data_dir)["run_log"])
 
 
 def redact_error_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove credentials from the messages of failed runs, quoted ones and those in any URL too."""
+    """Remove credentials from the messages of failed runs, by the rules that the ledger uses.
+
+    Beyond the standard rules these catch quoted secrets, and passwords in URLs of any scheme.
+    """
     redacted = runs.redacted_failures(tables(spark, data_dir)["run_log"], strict=True)
     return redacted.select("event_id", "redacted_message")
 
 
 def bronze_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the committed run folders from the leftovers of failed or damaged runs."""
+    """Tell the committed run folders from the leftovers of failed or damaged runs.
+
+    A folder's ``state`` is no_manifest, bad_manifest, incomplete (a listed file is gone) or
+    complete.
+    """
     return inventory.run_inventory(tables(spark, data_dir)["bronze_files"])
 
 
 def dq_reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each run's row counts in the ledger, in its manifest and in its files."""
+    """Compare each run's row counts in the ledger, in its manifest and in its files.
+
+    The ``verdict`` is not_committed, not_in_ledger, unverified, mismatch or match.
+    """
     inputs = tables(spark, data_dir)
     return inventory.reconcile_row_counts(inputs["bronze_files"], inputs["run_log"])
 
 
+def reconcile_erp_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Load the ERP tables, then list the store and prove that every row has reached a file.
+
+    This is the sign-off of a historical load: per object, the counts of the ledger, the manifest
+    and the footers of the files that are really there, and their ``verdict``.
+    """
+    folder = output_folder(spark, output_dir)
+    loader = site.loader_for(spark, data_dir, folder)
+    loader.run_many(site.erp_definitions(), now=now)
+    events, listing = loader.ledger.events(), checkpoint(list_store(spark, f"{folder}/lake"))
+    objects = events.where("event_type = 'RUNNING'").select("run_id", "object_id")
+    return objects.join(inventory.reconcile_row_counts(listing, events), "run_id").drop("run_id")
+
+
 def dq_all_tables_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every enabled database table has landed, with all of its columns."""
+    """Check that every enabled database table has landed, with as many columns as its source has.
+
+    The ``verdict`` is never_extracted, unverified, column_mismatch or ok.
+    """
     inputs = tables(spark, data_dir)
-    expected = catalog_definitions(spark, data_dir).where("enabled AND source_type = 'database'")
+    expected = catalog_definitions(spark, data_dir, "database").where("enabled")
     return inventory.extraction_coverage(inputs["bronze_files"], expected, inputs["source_columns"])
 
 
 def dq_security_attestation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attest from the manifests whether each run met its encryption and masking requirements."""
+    """Attest from the manifests whether each run met its encryption and masking requirements.
+
+    A fact that a manifest does not state is reported as unverified, never as met.
+    """
     return inventory.security_attestation(tables(spark, data_dir)["bronze_files"])
 
 
-def retention_expired_folders(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """List the run folders that have outlived their object's retention period."""
+def retention_expired_folders(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """List the run folders that have outlived their object's retention period.
+
+    Returns when each expired and how much it holds. Nothing is deleted.
+    """
     listing = tables(spark, data_dir)["bronze_files"]
     return inventory.expired_folders(listing, catalog_definitions(spark, data_dir), now.date())

@@ -8,16 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.audit.runs import object_states, runs_of
-from ingot.catalog import documents, listing, planning, source_schemas, validation
+from ingot.catalog import documents, listing, planning, security, source_schemas, validation
 from ingot.catalog.registry import Catalog
 from ingot.jobs import site
-from ingot.jobs.site import AS_OF, FIRST_RUN, catalog_definitions, tables
+from ingot.jobs.site import AS_OF, catalog_definitions, tables
 from ingot.onboarding.overrides import column_overrides
 from ingot.onboarding.workbook import Workbook
 
 
 def scan_definition_files(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
-    """List the main settings of every definition file, from a folder ``tree`` if one is given."""
+    """List the main settings of every definition file, with defaults applied.
+
+    A file that is no YAML mapping is marked as not ``readable`` and stops no other. With ``tree``,
+    the files are read from that folder instead of the input tables.
+    """
     files = documents.definition_tree(spark, tree) if tree else _files(spark, data_dir)
     return listing.overview(documents.source_files(files))
 
@@ -25,7 +29,11 @@ def scan_definition_files(spark: SparkSession, data_dir: str, tree: str | None =
 def catalog_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Upsert the workbook's objects into the catalog, which starts from the definition files."""
+    """Upsert the workbook's objects into the stored catalog, by object id.
+
+    A new catalog starts from the definition files. Returns every entry with its ``change_type``:
+    inserted, updated or kept. Importing the same workbook again changes no entry.
+    """
     catalog = Catalog(spark, f"{site.output_folder(spark, output_dir)}/catalog")
     if not catalog.exists():
         catalog.register_files(catalog_definitions(spark, data_dir))
@@ -43,9 +51,13 @@ def catalog_select_objects(
     include_bulk: bool = False,
     limit: int | None = None,
 ) -> DataFrame:
-    """List the enabled definitions that pass the filters, newest first."""
+    """List the enabled definitions that pass the filters, newest first.
+
+    This picks the objects for a schedule or a backfill. An empty filter lets everything through,
+    and ``list_position`` numbers the whole result.
+    """
     return listing.select_objects(
-        catalog_definitions(spark, data_dir),
+        _files(spark, data_dir),
         source_types=source_types,
         load_strategies=load_strategies,
         source_systems=source_systems,
@@ -56,75 +68,122 @@ def catalog_select_objects(
 
 
 def catalog_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tally the definitions of each source system."""
+    """Tally the definitions of each source system.
+
+    The counts of incremental loads, inferred schemas, masked columns and declared checks show how
+    far a system's onboarding has come.
+    """
     return listing.summary_by_system(catalog_definitions(spark, data_dir))
 
 
 def validate_source_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the errors that would stop each definition's runs, and repeated object ids."""
+    """Find the errors that would stop each definition's runs, and repeated object ids.
+
+    Returns one row per file and broken rule, for disabled definitions too.
+    """
     return validation.definition_errors(documents.source_files(_files(spark, data_dir)))
 
 
 def validate_api_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find API definitions with missing settings, unknown placeholders or broken parameter sets."""
+    """Find API definitions with missing settings, unknown placeholders or broken parameter sets.
+
+    Returns one row per file, rule and ``detail``, such as the missing field, as an error or a
+    warning.
+    """
     dropped = tables(spark, data_dir)["landed_files"]
-    return validation.api_findings(catalog_definitions(spark, data_dir), dropped)
+    return validation.api_findings(catalog_definitions(spark, data_dir, "api"), dropped)
 
 
 def validate_storage_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each storage for the settings that its type requires."""
+    """Check each storage for the settings that its type and its way of signing in require.
+
+    Returns its ``status``, the fields that it lacks, and whether it encrypts.
+    """
     return validation.storage_status(documents.storages(_files(spark, data_dir)))
 
 
 def security_policy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for every definition whether it may run against its storage."""
-    return validation.security_verdicts(*_definitions_and_storages(spark, data_dir))
+    """Decide for every definition whether it may run against its storage.
+
+    Protected grid information needs a storage that encrypts, and required masking needs a masked
+    column. The ``verdict`` is the one that the loader would reach.
+    """
+    return security.security_verdicts(*_definitions_and_storages(spark, data_dir))
 
 
 def secret_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets that each definition needs, and flag those that are not kept in the vault."""
-    return validation.needed_secrets(*_definitions_and_storages(spark, data_dir))
+    """List the secrets that each definition needs, and flag those not kept in the vault.
+
+    No secret is resolved, and a value that is no vault reference is never shown.
+    """
+    return security.needed_secrets(*_definitions_and_storages(spark, data_dir))
 
 
 def schedule_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive what an orchestrator needs to schedule each object."""
+    """Derive each object's job name, load type and schedule for an orchestrator.
+
+    ``problem`` flags what cannot be scheduled, such as a one-time load that recurs or two objects
+    with one job name.
+    """
     return planning.schedules(catalog_definitions(spark, data_dir))
 
 
 def extraction_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the statement and the watermark that each database object's next run sends."""
+    """Show the statement and the watermark that each database object's next run sends.
+
+    The watermark is the last valid commit, else the initial value. An object with a ``problem``,
+    such as an unsafe identifier, sends nothing.
+    """
     watermarks = object_states(runs_of(tables(spark, data_dir)["run_log"]))
     return planning.statements(catalog_definitions(spark, data_dir), watermarks)
 
 
 def bronze_target_paths(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, run_id: str = FIRST_RUN
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, run_id: str = "run-0001"
 ) -> DataFrame:
-    """Show where a run of each enabled object would land."""
+    """Show where a run of each enabled object would land.
+
+    Returns the run folder, and its address in the object's storage if that storage is usable.
+    Nothing is written.
+    """
     return planning.target_paths(*_definitions_and_storages(spark, data_dir), now.date(), run_id)
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every column of every source table the unique name under which it lands."""
+    """Give every column of every source table the unique name under which it lands.
+
+    Names become snake case, and one that an earlier column has taken gets the first free number:
+    ``A``, ``a`` and ``A 2`` give ``a``, ``a_2`` and ``a_2_2``.
+    """
     named = source_schemas.with_normalized_names(tables(spark, data_dir)["source_columns"])
     return named.select("row_id", "column_name", "base_name", "normalized_name")
 
 
 def map_source_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the type of every source column to a declared type."""
+    """Map the type of every source column to one of the eight declared types.
+
+    SQL Server, PostgreSQL and SQLite have rules of their own; other databases give null.
+    """
     mapped = source_schemas.with_mapped_types(tables(spark, data_dir)["source_columns"])
     return mapped.select("row_id", "dialect", "mapped_type")
 
 
 def runtime_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the schema that a run of each object would use."""
+    """Work out the schema that a run of each object would use.
+
+    The workbook's overrides are laid over the columns that the source reported last.
+    ``blocks_run`` flags a required column that the source lacks.
+    """
     inputs = tables(spark, data_dir)
     overrides = column_overrides(inputs["sheet_columns"])
     return source_schemas.runtime_schemas(inputs["source_columns"], overrides)
 
 
 def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns that came, went or changed between captures of each source table."""
+    """Find the columns that came, went or changed between captures of each source table.
+
+    ``blocks_run`` flags an added column of an object that forbids schema evolution.
+    """
     columns = tables(spark, data_dir)["source_columns"]
     return source_schemas.schema_drift(columns, catalog_definitions(spark, data_dir))
 

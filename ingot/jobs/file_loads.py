@@ -1,78 +1,103 @@
-"""Reading dropped files, and loading them into bronze."""
+"""Reading dropped files, and loading them into bronze.
+
+Each file is read by its own header, delimiter and encoding. A malformed value becomes null and
+never costs its record.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import UTC, date, datetime, time
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.functions.times import utc_date
 from ingot.jobs import site
-from ingot.jobs.site import bundled, load_once, loader_for
+from ingot.jobs.site import AS_OF, bundled, load_once, loader_for
+from ingot.operators.keyed import stack
 from ingot.plans.definition import Definition
 from ingot.plans.schema import parse_columns
 from ingot.quality.profile import infer_types
+from ingot.session import side_by_side
 from ingot.sources import contents, delimited
 from ingot.sources.contents import FILE_COLUMNS
-from ingot.sources.files import DropZone, dialect_of
+from ingot.sources.files import RECORD_NUMBER, REJECTED_FILES, DropZone, dialect_of
 from ingot.sources.line_formats import fixed_width, json_lines
 from ingot.sources.xml_files import xml_records
 from ingot.store.bronze import METADATA_COLUMNS
 
+_OTHER_FEEDS = ("reading_files", "invoice_files", "outage_files", "work_order_files")
+
+
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Load all customer CSV files in one run, whatever the spelling and order of their headers.
 
-def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all customer CSV files in one run, and return the landed rows."""
-    definition = bundled("customer_files")
-    loader = loader_for(spark, data_dir, output_dir)
-    landed = load_once(loader, definition, _drop_zone(spark, data_dir))
+    A file without a customer id column is listed in the run's report ``rejected_files``.
+    Undeclared columns land too. Returns the declared columns of the landed rows, with the file
+    and the run that each came from.
+    """
+    loader, definition = loader_for(spark, data_dir, output_dir), bundled("customer_files")
+    landed = load_once(loader, definition, now, _drop_zone(spark, data_dir))
     return landed.select(*definition.column_names, *FILE_COLUMNS, *METADATA_COLUMNS)
 
 
-def bronze_read_evolved(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: date = date(2026, 2, 1),
-    last_day: date = date(2026, 6, 30),
-    withheld: Collection[date] = (date(2026, 4, 1),),
+def ingest_dropped_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Backfill the customer files in one run per month, then read a range of months as one table.
+    """Load the delimited, fixed-width, JSON and XML feeds side by side, and give a receipt.
 
-    The runs of the ``withheld`` months write their rows but no manifest, so they stay unseen.
+    Returns one row per file with its ``landed_rows``, or with the ``problem`` for which it was
+    rejected, so that senders can be told what became of their deliveries.
     """
-    loader, definition = loader_for(spark, data_dir, output_dir), bundled("customer_file_arrivals")
-    dropped = DropZone(site.tables(spark, data_dir)["landed_files"]).select(definition.extraction)
-    files = dropped.withColumn("month", F.trunc(utc_date("modified_at"), "month"))
-    for (month,) in sorted(files.select("month").distinct().collect()):
-        source = DropZone(files.where(F.col("month") == month))
-        now = datetime.combine(month, time(tzinfo=UTC))
-        if month in withheld:
-            run = loader.start(definition, now=now)
-            run.write(source.extract(run))
-            run.fail(InterruptedError("Withheld before the manifest"))
-        else:
-            loader.run(definition, source, now=now).require_success()
-    return (
-        loader.bronze(definition)
-        .read(first_day, last_day)
-        .selectExpr(
-            "substring(_ingest_timestamp_utc, 6, 2) AS ingest_month",
-            *("source_file_path", "customer_id", "annual_kwh", "meter_count", "is_active"),
-        )
+    loader, files = loader_for(spark, data_dir, output_dir), _drop_zone(spark, data_dir)
+
+    def receipts(definition: Definition) -> DataFrame:
+        result, bronze = site.run_next(loader, definition, now, files), loader.bronze(definition)
+        parts = [bronze.read_runs([result.manifest]).groupBy("source_file_path").count()]
+        if (rejected := bronze.report(REJECTED_FILES, [result.manifest])) is not None:
+            parts.append(rejected)
+        return stack(parts).withColumn("object_name", F.lit(definition.object_name))
+
+    loaded = side_by_side(spark, [partial(receipts, bundled(name)) for name in _OTHER_FEEDS])
+    return stack(loaded).selectExpr(
+        "object_name", "source_file_path AS file_path", "nvl(count, 0) AS landed_rows", "problem"
     )
 
 
+def ingest_customer_workbooks(
+    files: DataFrame, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Load the customer lists among dropped ``files`` that arrive as Excel workbooks.
+
+    The first sheet of each is read by its own header. Damaged workbooks, and those without a
+    customer id column, are listed in the run's report ``rejected_files``.
+    """
+    loader = loader_for(files.sparkSession, None, output_dir)
+    definition = bundled("customer_workbooks")
+    landed = load_once(loader, definition, now, DropZone(files))
+    origin = ["source_file_path AS file_path", f"{RECORD_NUMBER} AS row_no"]
+    return landed.selectExpr(*origin, *definition.column_names)
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every customer file's header with the declared columns, before any is loaded."""
+    """Compare every customer file's header with the declared columns, before any is loaded.
+
+    Returns per file its missing and added columns, its number of records, and a ``verdict``:
+    rejected, evolved, padded or unchanged.
+    """
     definition, texts = _feed(spark, data_dir, "customer_files")
     drift = delimited.header_drift(texts, dialect_of(definition.extraction), definition.columns)
     return drift.withColumnRenamed("source_file_path", "file_path").drop(*FILE_COLUMNS)
 
 
 def csv_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a type for each column of each customer file, from all of its values."""
+    """Suggest a type for each column of each customer file, for feeds that come without a schema.
+
+    The suggestion is the narrowest type that every present value spells, so a single malformed
+    value makes a string column.
+    """
     definition, texts = _feed(spark, data_dir, "customer_files")
     cells = delimited.cells(texts, dialect_of(definition.extraction))
     named = cells.withColumnRenamed("source_file_path", "file_path")
@@ -80,7 +105,10 @@ def csv_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the headerless register readings, and count each record's malformed fields."""
+    """Read the headerless register readings, leaving unfinished uploads alone.
+
+    ``malformed_fields`` counts the fields of a record that were given but spell no value.
+    """
     definition, texts = _feed(spark, data_dir, "reading_files")
     rows = delimited.read_columns(texts, dialect_of(definition.extraction), definition.column_names)
     present = " + ".join(f"int({name} IS NOT NULL)" for name in definition.column_names)
@@ -89,22 +117,31 @@ def scan_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_fixed_width_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the fixed-width invoices by their declared layout."""
+    """Read the fixed-width invoices by their declared layout.
+
+    Positions count characters, not bytes. A short line gives null for what it lacks.
+    """
     definition, texts = _feed(spark, data_dir, "invoice_files")
     return _typed(fixed_width(contents.lines(texts), definition.columns), definition)
 
 
 def scan_json_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the outages from JSON lines, keeping each broken line as a row."""
+    """Read the outages from JSON lines by their declared paths.
+
+    A line that is no JSON object stays visible, as a row that holds it in ``corrupt_line``.
+    """
     definition, texts = _feed(spark, data_dir, "outage_files")
     return _typed(json_lines(contents.lines(texts), definition.columns), definition, "corrupt_line")
 
 
 def scan_xml_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the work orders from XML. Files that are not well-formed go to ``rejected_files``."""
+    """Read the work orders from XML, one row per order.
+
+    A file that is not well-formed gives no rows, and is listed in the table ``rejected_files``.
+    """
     definition, texts = _feed(spark, data_dir, "work_order_files")
     rows, broken = xml_records(texts, definition.extraction["record_element"], definition.columns)
-    broken.write.parquet(f"{site.output_folder(spark, output_dir)}/rejected_files")
+    broken.write.parquet(f"{site.output_folder(spark, output_dir)}/{REJECTED_FILES}")
     return _typed(rows, definition)
 
 

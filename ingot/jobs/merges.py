@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ingot.functions.text import cell, or_else
 from ingot.jobs import site
+from ingot.jobs.site import READING_KEY
 from ingot.operators.changes import ChangeFeed
 from ingot.quality.keys import whole_key
 from ingot.store.files import write_table
 from ingot.store.keyed_table import KeyedTable
 
-READING_KEY = ("p_mtrid", "p_mtrchn", "p_dtm", "billing_period_dt")
 CUSTOMERS = ChangeFeed(key=["customerid"], order=["load_tstz", "row_id"])
 READINGS = ChangeFeed(key=READING_KEY, order=["load_ts", "row_id"])
 
@@ -20,9 +20,11 @@ READINGS = ChangeFeed(key=READING_KEY, order=["load_ts", "row_id"])
 def merge_customer_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load_up_to: int = 2000
 ) -> DataFrame:
-    """Merge the customer versions into a table in two loads, and return the customers that remain.
+    """Merge the customer versions into the table ``customers`` in two loads, by customer id.
 
-    Versions without a key or a time cannot be placed, and go to ``set_aside``.
+    The newest version wins whichever load brings it, so a late version never undoes a deletion and
+    a repeated load changes nothing. Versions without a key or a time go to ``set_aside``. Returns
+    the customers that remain.
     """
     folder = site.output_folder(spark, output_dir)
     versions = site.tables(spark, data_dir)["customer_master"]
@@ -34,13 +36,18 @@ def merge_customer_changes(
     for load in (in_first_load, ~in_first_load):
         table.upsert(versions.where(usable & load), CUSTOMERS.newest)
     remaining = CUSTOMERS.live(table.read())
-    return remaining.select("customerid", "row_id", "accountnum", "logchannels", "load_tstz")
+    channels = F.col("logchannels").cast("bigint")
+    return remaining.select("customerid", "row_id", "accountnum", channels, "load_tstz")
 
 
 def merge_meter_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the current value of every meter reading, with corrections and deletions applied."""
+    """Write the current value of every meter reading, with corrections and deletions applied.
+
+    The result goes to the table ``current_readings``. ``versions`` counts a reading's different
+    rows, so one that was merely delivered twice counts once.
+    """
     versions = (
         site.tables(spark, data_dir)["meter_profile"]
         .where(whole_key(READING_KEY))

@@ -1,106 +1,192 @@
-"""Importing and checking the onboarding workbook and the requirement templates."""
+"""Importing and checking the onboarding workbook and the requirement templates.
+
+An import writes three things to its ``output_dir``: the table ``definitions`` with a document per
+valid object, the table ``report`` with every object's problems, and ``totals.json``.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ingot.jobs import site
-from ingot.jobs.site import AS_OF, output_folder
+from ingot.jobs.site import AS_OF, output_folder, tables
 from ingot.onboarding.output import write_report
 from ingot.onboarding.overrides import column_overrides, special_columns, with_positions
-from ingot.onboarding.templates import GRADES, Templates
+from ingot.onboarding.template_grades import GRADES, grades
+from ingot.onboarding.template_import import import_tables, import_templates
+from ingot.onboarding.templates import Templates
 from ingot.onboarding.workbook import Workbook
+from ingot.onboarding.workbook_import import import_workbook
 from ingot.store.files import write_table
 
 
 def import_workbook_definitions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = AS_OF,
+    dry_run: bool = False,
 ) -> DataFrame:
-    """Write a definition for each valid object of the workbook, and return all objects' settings."""
+    """Write a definition for each valid object of the workbook, and return all objects' settings.
+
+    A setting comes from the object's own rows, else from its source system's row, else from a
+    default. With ``dry_run`` nothing is written.
+    """
     folder = None if dry_run else output_folder(spark, output_dir)
-    report = _workbook(spark, data_dir).import_to(folder, _overrides(spark, data_dir), AS_OF)
+    report = import_workbook(_workbook(spark, data_dir), _overrides(spark, data_dir), folder, now)
     return report.select(
-        *("object_id", "source_system", "source_type", "object_name", "load_strategy"),
-        *("storage_name", "classification", "contains_pii", "contains_bcsi", "masking_required"),
-        *("retention_days", "dq_checks", "column_count", "schema_mode"),
+        "object_id",
+        "source_system",
+        "source_type",
+        "object_name",
+        "load_strategy",
+        "storage_name",
+        "classification",
+        "contains_pii",
+        "contains_bcsi",
+        "masking_required",
+        "retention_days",
+        "dq_checks",
+        "column_count",
+        "schema_mode",
     )
 
 
 def import_workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each object's declared columns in order, and number its primary key."""
-    return with_positions(_overrides(spark, data_dir)).select(
-        *("row_id", "object_id", "column_position", "column_name", "data_type", "mask_policy"),
-        *("is_nullable", "is_watermark", "key_position"),
-    )
+    """Put each object's declared columns in order, and number its primary key.
+
+    A column without a target name is named after its source column.
+    """
+    described = ["column_name", "data_type", "mask_policy", "is_nullable", "is_watermark"]
+    ordered = with_positions(_overrides(spark, data_dir))
+    return ordered.select("row_id", "object_id", "column_position", *described, "key_position")
 
 
 def import_workbook_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the watermark, fetch size and folder columns of each incremental object."""
+    """Resolve how each object with a watermark column will be read.
+
+    Returns the watermark's column, type and starting value, the fetch size and the folder
+    columns, for review before the first incremental run.
+    """
     return _workbook(spark, data_dir).watermarks()
 
 
 def import_workbook_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every error in the workbook, so that its owner can fix them in one go."""
+    """List every error in the workbook, so that its owner can fix them all in one go.
+
+    Returns one row per row of the sheet ``Objects`` and rule that it breaks.
+    """
     return _workbook(spark, data_dir).errors(_overrides(spark, data_dir))
 
 
 def compact_column_overrides(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the short list of columns that must stay declared, with the reasons for each."""
+    """Write the short list of columns that must stay declared, with the reasons for each.
+
+    Keys, watermarks, sensitive and renamed columns stay; discovery can handle all others.
+    """
     kept = special_columns(_overrides(spark, data_dir))
     return write_table(kept, f"{output_folder(spark, output_dir)}/column_overrides")
 
 
 def object_security_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each object's security flags from its columns, and show where the declared fall short."""
+    """Derive each object's security flags from its columns.
+
+    An object is ``understated`` if its columns imply a flag that the workbook does not set.
+    """
     return _workbook(spark, data_dir).security_rollup(_overrides(spark, data_dir))
 
 
 def load_dependency_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the objects into waves in which each loads after all that it depends on."""
+    """Order the objects into waves, so that each loads after all that it depends on.
+
+    The objects of one wave can run side by side. One on a cycle, or behind one, has no wave.
+    """
     return _workbook(spark, data_dir).load_waves()
 
 
 def import_requirement_templates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Write a definition for each valid template, and return all templates' main settings."""
-    report = _templates(spark, data_dir).import_to(output_folder(spark, output_dir), AS_OF)
+    """Write a definition for each valid template, and return all templates' main settings.
+
+    A template without an object id is named after its file. One that fails stops no other.
+    """
+    report = import_templates(_templates(spark, data_dir), output_folder(spark, output_dir), now)
     return report.select("workbook", "document.*", "column_count").selectExpr(
-        *("workbook", "object_id", "source_system", "object_name", "load_strategy", "enabled"),
-        *("extraction.db_type", "extraction.incremental_column"),
+        "workbook",
+        "object_id",
+        "source_system",
+        "object_name",
+        "load_strategy",
+        "enabled",
+        "extraction.db_type",
+        "extraction.incremental_column",
         "array_join(audit.dq_checks, ',') AS dq_checks",
-        *("security.classification", "security.masking_required"),
-        *("security.raw_payload_retention_days AS retention_days", "column_count"),
+        "security.classification",
+        "security.masking_required",
+        "security.raw_payload_retention_days AS retention_days",
+        "column_count",
+    )
+
+
+def import_template_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Write a compact definition for every table of every template.
+
+    This onboards a system of thousands of tables from a few templates: only key, watermark and
+    masked columns are declared. Returns each table's outcome, with its ``problems`` if it failed.
+    """
+    report = import_tables(_templates(spark, data_dir), output_folder(spark, output_dir), now)
+    return report.selectExpr(
+        "workbook",
+        "object_id",
+        "document.extraction.table_name",
+        "document.schema_policy.mode AS schema_mode",
+        "column_count AS declared_columns",
+        "document.security.masking_required",
+        "status",
+        "array_join(problems, ',') AS problems",
     )
 
 
 def split_template_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the templates' column rows, and assign each to the table listed above it."""
+    """Parse the templates' column rows, and assign each to the table listed above it.
+
+    Type, nullability and mask come from the filled value; the notes tell keys and watermarks.
+    """
     return _templates(spark, data_dir).columns()
 
 
 def split_template_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand templates that cover many tables into one source object per table."""
-    return _templates(spark, data_dir).objects()
+    """Expand templates that cover many tables into one source object per table.
+
+    Each object gets its own query, and an id that no other in its template has.
+    """
+    return _templates(spark, data_dir).objects().drop("separated")
 
 
 def validate_database_templates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Grade every template pass, warn or fail, and write the grades with their totals."""
-    grades = _templates(spark, data_dir).grades()
-    return write_report(grades, GRADES, output_folder(spark, output_dir))
+    """Grade every template pass, warn or fail, and name the rules that it breaks.
+
+    The grades go to the table ``report``, and their counts to ``totals.json``.
+    """
+    graded = grades(_templates(spark, data_dir))
+    return write_report(graded, GRADES, output_folder(spark, output_dir))
 
 
 def _workbook(spark: SparkSession, data_dir: str) -> Workbook:
-    return Workbook(site.tables(spark, data_dir)["sheet_rows"])
+    return Workbook(tables(spark, data_dir)["sheet_rows"])
 
 
 def _overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_overrides(site.tables(spark, data_dir)["sheet_columns"])
+    return column_overrides(tables(spark, data_dir)["sheet_columns"])
 
 
 def _templates(spark: SparkSession, data_dir: str) -> Templates:
-    return Templates(site.tables(spark, data_dir)["template_rows"])
+    return Templates(tables(spark, data_dir)["template_rows"])

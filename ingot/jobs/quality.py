@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.jobs.merges import READING_KEY
-from ingot.jobs.site import AS_OF, bundled, loader_for, output_folder, tables
+from ingot.jobs.site import AS_OF, READING_KEY, bundled, loader_for, output_folder, tables
 from ingot.operators.keyed import latest, stack
 from ingot.quality import keys, rules
 from ingot.quality.checks import ROW_KINDS
 from ingot.quality.leaks import leaks
 from ingot.quality.profile import profile_columns
+from ingot.session import side_by_side
 from ingot.store.files import write_table
 
+# The key of each bulk-loaded table.
 BULK_KEYS = {
     "customer": ["c_custkey"],
     "supplier": ["s_suppkey"],
@@ -29,13 +31,17 @@ FOREIGN_KEYS = {
     "p_mtrid_fk_check": ("meter_profile", "p_mtrid", "meter_points", "meter_id"),
     "customer_id_fk_check": ("meter_points", "customerid", "customer_master", "customerid"),
 }
-SENSITIVE_COLUMNS = ("cust_name", "addr1", "contact", "phone", "accountnum", "tax_id", "card_number")
+MASKED_COLUMNS = ("cust_name", "addr1", "contact", "phone", "accountnum", "tax_id", "card_number")
 
 
 def dq_meter_profile_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Evaluate all declared checks of the meter readings, and write the results."""
+    """Evaluate all declared checks of the meter readings, and write the table ``check_results``.
+
+    The checks come from the definition ``meter_readings_checked``. Returns per check the offending
+    rows; of a repeated key every row offends.
+    """
     inputs, checks = tables(spark, data_dir), bundled("meter_readings_checked").checks
     results = rules.evaluate(inputs["meter_profile"], checks, now, parents=inputs)
     return write_table(results, f"{output_folder(spark, output_dir)}/check_results")
@@ -44,7 +50,11 @@ def dq_meter_profile_checks(
 def dq_quarantine_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Split the meter readings by their row-level error checks, and list the quarantined ones."""
+    """Split the meter readings into clean and quarantined rows by their row-level error checks.
+
+    Both parts are written whole below ``readings``, and together make up the table. Returns each
+    quarantined row with the checks that it fails and the number of its ``copies``.
+    """
     declared = bundled("meter_readings_checked").checks
     checks = [check for check in declared if check.kind in ROW_KINDS and check.severity == "error"]
     folder = f"{output_folder(spark, output_dir)}/readings"
@@ -54,14 +64,22 @@ def dq_quarantine_rows(
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated keys of the meter readings, telling redeliveries from conflicts."""
+    """List the repeated keys of the meter readings, telling redeliveries from conflicts.
+
+    A key is redelivered if its rows are copies, conflicting if their values differ, and else has
+    the same_value twice. Only conflicts need a decision.
+    """
     readings = tables(spark, data_dir)["meter_profile"]
     found = keys.duplicate_keys(readings, READING_KEY, "row_id", "p_value", "load_ts")
     return found.withColumn("p_mtrchn", F.col("p_mtrchn").cast("bigint"))
 
 
 def dq_foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find readings of unknown meters, and meters of unknown customers."""
+    """Find readings of unknown meters, and meters of unknown customers.
+
+    Returns each value that has no parent, with the number of its rows and the first of them.
+    Values compare exactly, and a null reference is no orphan.
+    """
     inputs, first = tables(spark, data_dir), F.expr("min(row_id) AS first_row_id")
     return stack(
         keys.orphans(inputs[child], [column], inputs[parent], [parent_column], first).selectExpr(
@@ -75,26 +93,41 @@ def dq_foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_bulk_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null keys, repeated keys and repeated rows of each bulk-loaded table."""
+    """Count the null keys, repeated keys and repeated rows of each bulk-loaded table.
+
+    These checks need nothing declared but a key. All counts are exact.
+    """
     inputs = tables(spark, data_dir)
-    return stack(
-        keys.table_checks(inputs[name], key).select(F.lit(name).alias("table_name"), "*")
-        for name, key in BULK_KEYS.items()
-    )
+
+    def check(name: str) -> DataFrame:
+        counts = keys.table_checks(inputs[name], BULK_KEYS[name])
+        return counts.select(F.lit(name).alias("table_name"), "*")
+
+    return stack(side_by_side(spark, [partial(check, name) for name in BULK_KEYS]))
 
 
 def dq_raw_sensitive_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find personal data that would reach bronze through the customers' unmasked remarks."""
+    """Find personal data that would reach bronze through the customers' unmasked remarks.
+
+    Returns the row, the masked column whose value the remarks repeat, and where. The value itself
+    is not returned.
+    """
     customers = tables(spark, data_dir)["customer_master"]
-    found = leaks(customers, ["row_id", "customerid"], SENSITIVE_COLUMNS, "remarks")
+    found = leaks(customers, ["row_id", "customerid"], MASKED_COLUMNS, "remarks")
     return found.select("row_id", "column_name", "customerid", "first_position")
 
 
-def masked_keys_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load readings and meters under hashed keys, and total the readings per hashed customer."""
+def masked_keys_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Load readings and meters under hashed keys, and total the readings per hashed customer.
+
+    Hashing keeps equal keys equal, so the landed tables join as the raw ones do. Each load checks
+    that its masked values have the form of their policy.
+    """
     loader = loader_for(spark, data_dir, output_dir)
     definitions = [bundled("meter_readings_masked"), bundled("meter_points_masked")]
-    readings, meters = map(loader.landed, definitions, loader.run_many(definitions, now=AS_OF))
+    readings, meters = map(loader.landed, definitions, loader.run_many(definitions, now=now))
     per_meter = readings.groupBy(F.col("p_mtrid").alias("meter_id")).agg(
         F.expr("count(*) AS readings"), F.expr("max(load_ts) AS last_load_ts")
     )
@@ -113,5 +146,8 @@ def masked_keys_join(spark: SparkSession, data_dir: str, output_dir: str | None
 def profile_columns_approx(
     spark: SparkSession, data_dir: str, table: str = "meter_profile"
 ) -> DataFrame:
-    """Profile every column of a table in one pass."""
+    """Profile every column of a table in one pass, to choose keys and watermark columns.
+
+    Row and null counts are exact. The number of different values is estimated to about a percent.
+    """
     return profile_columns(tables(spark, data_dir)[table])

@@ -14,17 +14,19 @@ from pyspark.sql.types import StructType
 from ingot.catalog import documents
 from ingot.plans.definition import Definition
 from ingot.plans.loader import Loader
-from ingot.plans.run import Resources, Source
+from ingot.plans.run import Resources, RunResult, Source
 from ingot.plans.storage import load_storages
 from ingot.session import fresh_folder, tune
 from ingot.sources.api.fetch import RESPONSE_SCHEMA
 from ingot.sources.database import SparkTables
 from ingot.sources.tables import ParquetTables
 from ingot.store.ledger import EVENT_SCHEMA
+from ingot.store.listing import LISTING_SCHEMA
 
-# The time up to which the input tables reach, and the id of a job's first run.
+# The time up to which the input tables reach. Jobs take it as now, unless they are told another.
 AS_OF = datetime(2026, 7, 1, tzinfo=UTC)
-FIRST_RUN = "run-0001"
+# What identifies a meter reading: its meter, channel, time and billing period.
+READING_KEY = ("p_mtrid", "p_mtrchn", "p_dtm", "billing_period_dt")
 DEFINITIONS = Path(__file__).with_name("definitions")
 SQL = Path(__file__).with_name("sql")
 
@@ -33,6 +35,7 @@ def _texts(names: str) -> str:
     return ", ".join(f"{name} string" for name in names.split())
 
 
+# The input tables whose schema is declared, which streams need and which spares reading a footer.
 SCHEMAS = {
     "meter_profile": (
         "row_id bigint, p_mtrid string, p_mtrchn int, p_dtm string, billing_period_dt timestamp, "
@@ -70,20 +73,20 @@ SCHEMAS = {
     + _texts("workbook section_name field_name filled_value field_path notes"),
     "definition_files": "file_path string, modified_at timestamp, file_content string",
     "run_log": EVENT_SCHEMA,
-    "bronze_files": (
-        "file_path string, size_bytes bigint, modified_at timestamp, row_count bigint, "
-        "manifest string"
-    ),
+    "bronze_files": LISTING_SCHEMA,
 }
 
 
 def tables(spark: SparkSession, data_dir: str) -> ParquetTables:
+    """The input tables by name."""
     return ParquetTables(tune(spark), data_dir, SCHEMAS)
 
 
-def catalog_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable definitions among the input tables' YAML files."""
-    return documents.definitions(tables(spark, data_dir).spread("definition_files"))
+def catalog_definitions(
+    spark: SparkSession, data_dir: str, source_type: str | None = None
+) -> DataFrame:
+    """The readable definitions among the input tables' YAML files, of all types or of one."""
+    return documents.definitions(tables(spark, data_dir).spread("definition_files"), source_type)
 
 
 def bundled(name: str) -> Definition:
@@ -91,23 +94,48 @@ def bundled(name: str) -> Definition:
     return Definition.load(DEFINITIONS / f"{name}.yaml")
 
 
+def erp_definitions() -> list[Path]:
+    """The files of the ERP's historical load."""
+    return sorted((DEFINITIONS / "erp").glob("*.yaml"))
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The given folder, or a new one that all executors can reach."""
     return str(output_dir).rstrip("/") if output_dir else fresh_folder(spark)
 
 
 def loader_for(
-    spark: SparkSession, data_dir: str, output_dir: str | None, resources: Resources | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None,
+    resources: Resources | None = None,
 ) -> Loader:
-    """A loader whose databases are the input tables, and whose lake and ledger lie in the output."""
+    """A loader with ``lake`` and ``ledger`` in the output. Its databases are the input tables."""
     folder = output_folder(spark, output_dir)
     storages = load_storages(DEFINITIONS / "storage.yaml", base_dir=folder)
-    databases = dict.fromkeys(("metering", "erp"), SparkTables(tables(spark, data_dir)))
+    connections = ("metering", "erp") if data_dir else ()
+    databases = {name: SparkTables(tables(spark, data_dir)) for name in connections}
     return Loader(spark, storages, f"{folder}/ledger", databases, resources)
 
 
-def load_once(loader: Loader, definition: Definition, source: Source | None = None) -> DataFrame:
-    """Make the object's first run, and return the rows that it has landed."""
-    return loader.landed(definition, loader.run(definition, source, run_id=FIRST_RUN, now=AS_OF))
+def next_run_id(loader: Loader, definition: Definition) -> str:
+    """The jobs number each object's runs: ``run-0001``, ``run-0002``, ..."""
+    return f"run-{loader.ledger.runs_started(definition.object_id) + 1:04d}"
+
+
+def run_next(
+    loader: Loader, definition: Definition, now: datetime, source: Source | None = None
+) -> RunResult:
+    """Make the object's next run, and raise its error unless it succeeds."""
+    run_id = next_run_id(loader, definition)
+    return loader.run(definition, source, run_id=run_id, now=now).require_success()
+
+
+def load_once(
+    loader: Loader, definition: Definition, now: datetime, source: Source | None = None
+) -> DataFrame:
+    """Make the object's next run, and return the rows that it has landed."""
+    return loader.landed(definition, run_next(loader, definition, now, source))
 
 
 def outcomes(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -6,7 +6,6 @@ its checkpoint and handles only the new files.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +19,21 @@ from ingot.streaming import landing, upserts
 _QUARTER = timedelta(weeks=13)
 
 
-def stream_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land each arriving customer file once, and return what bronze holds."""
+def stream_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land each arriving customer file exactly once, and return what bronze holds.
+
+    The same content under a new path lands again; the same path never does. A file without a
+    customer id column is reported, and does not stop the stream.
+    """
     folder, definition = output_folder(spark, output_dir), bundled("customer_file_arrivals")
-    loader, files = loader_for(spark, data_dir, folder), tables(spark, data_dir).stream("landed_files")
+    loader = loader_for(spark, data_dir, folder)
+    files = tables(spark, data_dir).stream("landed_files")
     landing.land_files(files, loader, definition, f"{folder}/checkpoint")
-    return (
-        loader.bronze(definition)
-        .read()
-        .selectExpr(
-            *("source_file_path AS file_path", "source_record_no AS record_no"),
-            *("customer_id", "customer_name", "updated_timestamp"),
-        )
-    )
+    origin = ["source_file_path AS file_path", "int(source_record_no) AS record_no"]
+    landed = loader.bronze(definition).read()
+    return landed.selectExpr(*origin, "customer_id", "customer_name", "updated_timestamp")
 
 
 def stream_meter_readings(
@@ -41,11 +42,14 @@ def stream_meter_readings(
     output_dir: str | None = None,
     late_after: timedelta = timedelta(minutes=1440),
 ) -> DataFrame:
-    """Land each arriving meter reading once, marking the late ones, and return what bronze holds."""
+    """Land each arriving meter reading exactly once, and return what bronze holds.
+
+    A repeated delivery is dropped however late it comes. No row is dropped for being late; one
+    that became visible more than ``late_after`` after its load time is marked ``arrived_late``.
+    """
     folder = output_folder(spark, output_dir)
     loader = loader_for(spark, data_dir, folder)
-    # The stream's checkpoint takes the place of the watermark.
-    definition = replace(bundled("meter_readings"), watermark=None, checks=())
+    definition = bundled("meter_reading_arrivals")
     late = seconds_between("load_ts", "visible_ts") > late_after.total_seconds()
     readings = tables(spark, data_dir).stream("meter_profile").withColumn("arrived_late", late)
     landing.land_rows(readings, loader, definition, definition.primary_key, f"{folder}/checkpoint")
@@ -59,7 +63,11 @@ def stream_meter_readings(
 def stream_api_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of the newest metered load per hour and zone, and return it."""
+    """Keep the table ``current`` at the newest metered load per hour and zone, and return it.
+
+    A late, older response never replaces a newer one. Invalid bodies and records without a key go
+    to ``set_aside``.
+    """
     responses = tables(spark, data_dir).stream("api_responses").where("feed = 'load_metered'")
     quarter = period_number("datetime_beginning_utc", int(_QUARTER.total_seconds()))
     folder = output_folder(spark, output_dir)
@@ -70,8 +78,14 @@ def stream_api_responses(
     )
 
 
-def stream_run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each object's run counts, last status and watermark up to date, and return them."""
+def stream_run_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each object's run counts, last status and watermark up to date, and return them.
+
+    Events count by their own time, whenever they arrive. So a late failure withdraws the watermark
+    that its run had committed.
+    """
     events = tables(spark, data_dir).stream("run_log")
     return upserts.track_runs(events, output_folder(spark, output_dir)).read()
 
@@ -79,7 +93,11 @@ def stream_run_ledger(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_quality_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily counts of the meter readings that arrive faulty, and return them."""
+    """Keep daily counts of the meter readings that arrive faulty, and return them.
+
+    The table ``counts`` is updated after each batch. ``failing_rows`` counts a row once, however
+    many checks it fails.
+    """
     checks = {check.name: check for check in bundled("meter_readings_checked").checks}
     counted = {
         "null_key_rows": "composite_pk_not_null",
@@ -87,8 +105,9 @@ def stream_quality_counts(
         "future_rows": "no_future_load_ts",
         "bad_changetype_rows": "changetype_valid_values",
     }
-    failures = {name: offends(checks[check], F.col("visible_ts")) for name, check in counted.items()}
+    arrival = F.col("visible_ts")
+    failures = {name: offends(checks[check], now=arrival) for name, check in counted.items()}
     readings = tables(spark, data_dir).stream("meter_profile")
-    dated = readings.withColumn("arrival_date", utc_date("visible_ts"))
+    dated = readings.withColumn("arrival_date", utc_date(arrival))
     folder = output_folder(spark, output_dir)
     return upserts.track_failures(dated, "arrival_date", failures, folder).read()

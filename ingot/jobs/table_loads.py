@@ -1,11 +1,14 @@
-"""Loading database tables into bronze."""
+"""Loading database tables into bronze.
+
+Every load passes the security gate, writes a run folder and then its manifest, and records the
+run in the ledger. Run again with the same ``output_dir``, a job makes the object's next run.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import astuple, replace
-from datetime import UTC, datetime
+from dataclasses import astuple
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,92 +16,120 @@ from pyspark.sql import functions as F
 from ingot.audit.runs import run_states
 from ingot.functions.values import parse
 from ingot.jobs import site
-from ingot.jobs.site import AS_OF, FIRST_RUN, bundled, load_once, loader_for
+from ingot.jobs.site import AS_OF, bundled, load_once, loader_for
 from ingot.plans.definition import Definition
 from ingot.plans.loader import Loader
-from ingot.plans.run import Resources
-from ingot.sources.database import SparkTables
+from ingot.plans.run import Resources, Source
 
 TOKEN_KEY_SETTING = "spark.ingot.token.secret"
-POLL_TIMES = tuple(datetime(2026, month, 1, tzinfo=UTC) for month in range(2, 9))
-SNAPSHOT_TIMES = (
-    datetime(2026, 3, 1, 6, tzinfo=UTC),
-    datetime(2026, 3, 1, 18, tzinfo=UTC),
-    datetime(2026, 6, 1, 6, tzinfo=UTC),
-)
-_START_OF_APRIL = datetime(2026, 4, 1, tzinfo=UTC)
+_TRIAL_KEY = "public trial key"
+# The fields of a manifest that ``ingest_table_chunked`` shows, and their types.
+_MANIFEST_FIELDS = {
+    "run_id": "string",
+    "object_id": "string",
+    "load_strategy": "string",
+    "schema_mode": "string",
+    "write_mode": "string",
+    "classification": "string",
+    "storage_encryption_mode": "string",
+    "masking_policy_applied": "boolean",
+    "rows_extracted": "bigint",
+    "rows_written": "bigint",
+    "runtime_schema_columns": "int",
+}
 _log = logging.getLogger(__name__)
 
 
-def ingest_table_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all service delivery points, with the columns and types that the source has."""
-    return load_once(loader_for(spark, data_dir, output_dir), bundled("meter_points"))
+def ingest_table_full(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Load all service delivery points, with the columns and types that the source has.
+
+    Nothing is declared, so a table can be onboarded without listing its columns. Integers land
+    as bigint and decimals as double; text is neither trimmed nor parsed. Returns the landed rows.
+    """
+    return load_once(loader_for(spark, data_dir, output_dir), bundled("meter_points"), now)
 
 
 def ingest_table_incremental(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    now: datetime = AS_OF,
     since: str = "2026-04-01T00:00:00Z",
 ) -> DataFrame:
-    """Load the meter readings beyond a stored watermark, and return them with the new watermark."""
-    loader, definition = loader_for(spark, data_dir, output_dir), bundled("meter_readings")
-    loader.ledger.set_watermark(definition, since)
-    landed = load_once(loader, definition)
-    committed = parse(F.lit(loader.ledger.watermark(definition.object_id)), "timestamp")
-    return landed.select(
-        *("row_id", "p_mtrid", "p_mtrchn", "p_dtm", "billing_period_dt", "p_value", "changetype"),
-        *("load_ts", "_ingest_run_id", committed.alias("committed_watermark")),
-    )
+    """Load the meter readings beyond the stored watermark, and advance it.
+
+    A ledger that has no watermark yet is given ``since``. Rows at the watermark, or without a
+    load time, stay out. Returns the landed rows with the ``committed_watermark``.
+    """
+    loader = loader_for(spark, data_dir, output_dir)
+    landed = _load_increment(loader, bundled("meter_readings"), now, since)
+    reading = ["row_id", *site.READING_KEY, "p_value", "changetype", "load_ts"]
+    committed = parse("committed_watermark", "timestamp").alias("committed_watermark")
+    return landed.select(*reading, "_ingest_run_id", committed)
 
 
 def ingest_query_hybrid(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since_batch: int = 999
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = AS_OF,
+    since_batch: int = 999,
 ) -> DataFrame:
-    """Load new customer batches through a custom query, with some columns renamed and retyped."""
+    """Load new customer batches through a custom query, with some columns renamed and retyped.
+
+    The query binds the watermark, a batch number, as ``:last_watermark``. Columns that the
+    definition does not declare land as discovered. Returns the landed rows with the
+    ``committed_watermark``.
+    """
     loader, definition = loader_for(spark, data_dir, output_dir), bundled("customer_batches")
-    loader.ledger.set_watermark(definition, str(since_batch))
-    landed = load_once(loader, definition)
-    committed = F.lit(loader.ledger.watermark(definition.object_id))
-    return landed.select(
-        *("row_id", "customer_id", "cycle_day", "loaded_at", "region_code", "logchannels"),
-        *("changetype", "etl_batch_nbr", committed.alias("committed_watermark")),
-    )
+    landed = _load_increment(loader, definition, now, str(since_batch))
+    discovered = ["logchannels", "changetype", "etl_batch_nbr"]
+    return landed.select("row_id", *definition.column_names, *discovered, "committed_watermark")
 
 
 def ingest_table_chunked(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = AS_OF,
+    database: Source | None = None,
 ) -> DataFrame:
-    """Load the ERP's largest table, and return its manifest beside a count of the files it lists."""
+    """Load the ERP's largest table in chunks, and show the manifest that the run has written.
+
+    Pass a ``JdbcDatabase`` with its credentials as ``database`` to read a live table in parallel
+    ranges; otherwise the export in ``data_dir`` is read by its file splits. No task holds more
+    than a chunk. ``rows_read_back`` counts the rows in the files that the manifest lists.
+    """
     loader, definition = loader_for(spark, data_dir, output_dir), bundled("erp/lineitem")
-    loader.run(definition, run_id=FIRST_RUN, now=AS_OF).require_success()
+    run_id = site.run_next(loader, definition, now, database).run_id
     bronze = loader.bronze(definition)
-    manifest = next(bronze.runs())
-    described = (
-        *("run_id", "object_id", "load_strategy", "schema_mode", "write_mode", "classification"),
-        *("storage_encryption_mode", "masking_policy_applied"),
-    )
+    manifest = next(run for run in bronze.runs() if run["run_id"] == run_id)
     return bronze.read_runs([manifest]).agg(
-        *(F.lit(manifest[name]).alias(name) for name in described),
-        *(F.lit(manifest[n]).cast("bigint").alias(n) for n in ("rows_extracted", "rows_written")),
-        F.lit(manifest["runtime_schema_columns"]).alias("runtime_schema_columns"),
+        *(F.lit(manifest[name]).cast(kind).alias(name) for name, kind in _MANIFEST_FIELDS.items()),
         F.count("*").alias("rows_read_back"),
         F.lit(manifest["run_folder"]).alias("run_folder"),
     )
 
 
 def ingest_many_objects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Run all ERP definitions side by side, and return each outcome as the ledger has it too."""
+    """Run the historical load of all ERP definitions side by side, and report each outcome.
+
+    A disabled object is SKIPPED and one that the security gate stops is REJECTED; neither has a
+    ``ledger_status``. A missing or empty table has FAILED, and affects no other object.
+    ``python -m ingot run`` does the same for any definitions, storages and ledger.
+    """
     loader = loader_for(spark, data_dir, output_dir)
-    results = loader.run_many(sorted((site.DEFINITIONS / "erp").glob("*.yaml")), now=AS_OF)
+    results = loader.run_many(site.erp_definitions(), now=now)
     reported = site.outcomes(
         spark,
         [(one.object_id, one.status, one.rows_written, bool(one.manifest)) for one in results],
         "object_id string, status string, rows_written bigint, has_manifest boolean",
     )
-    own_runs = F.col("run_id").isin([result.run_id for result in results])
+    own_runs = F.col("run_id").isin([result.run_id for result in results if result.run_id])
     recorded = run_states(loader.ledger.events().where(own_runs))
     return reported.join(
         recorded.selectExpr("object_id", "status AS ledger_status"), "object_id", "left"
@@ -106,141 +137,43 @@ def ingest_many_objects(
 
 
 def ingest_customers_masked(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, token_key: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = AS_OF,
+    token_key: str | None = None,
 ) -> DataFrame:
-    """Load the customer master with its personal data masked.
+    """Load the customer master with its personal data masked before it is written.
 
-    Card numbers are tokenized under ``token_key``, else under the session's
+    Names, addresses and phone numbers are redacted, tax ids hashed, and account numbers starred
+    but for their ends. Card numbers are tokenized under ``token_key``, else under the session's
     ``spark.ingot.token.secret``. With neither, a public trial key is used and a warning logged.
     """
     key = token_key or spark.conf.get(TOKEN_KEY_SETTING, None)
     if not key:
         _log.warning("%s is not set: these tokens protect nothing", TOKEN_KEY_SETTING)
-    loader = loader_for(spark, data_dir, output_dir, Resources(token_key=key or "public trial key"))
-    return load_once(loader, bundled("customers_masked")).select(
-        *("row_id", "customerid", "cust_name", "addr1", "addr2", "contact", "phone", "tax_id"),
-        *("accountnum", "card_number", "load_tstz"),
-    )
-
-
-def ingest_restart_after_failure(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """A recovery drill: of three incremental runs, the second stops between data and manifest.
+    loader = loader_for(spark, data_dir, output_dir, Resources(token_key=key or _TRIAL_KEY))
+    definition = bundled("customers_masked")
+    landed = load_once(loader, definition, now)
+    return landed.select("row_id", "customerid", *definition.column_names, "load_tstz")
 
-    Returns each run's status, how it moved the watermark, and what readers see of it in the end.
-    """
-    folder, definition = site.output_folder(spark, output_dir), _polled_readings()
-    readings = site.tables(spark, data_dir)["meter_profile"]
-    moves = []
-    for run_id, month, stops in (("run-0001", 3, False), ("run-0002", 5, True), ("run-0003", 6, False)):
-        loader, now = loader_for(spark, data_dir, folder), datetime(2026, month, 1, tzinfo=UTC)
-        before, source = _watermark(loader, definition), _visible_at(readings, now)
-        if stops:
-            run = loader.start(definition, run_id=run_id, now=now)
-            run.write(source.extract(run))
-            run.fail(InterruptedError("Stopped before the manifest by the recovery drill"))
-        else:
-            loader.run(definition, source, run_id=run_id, now=now).require_success()
-        moves.append((run_id, before, _watermark(loader, definition)))
 
-    schema = "run_id string, watermark_before timestamp, watermark_after timestamp"
-    visible = (
-        loader.bronze(definition)
-        .read()
-        .groupBy(F.col("_ingest_run_id").alias("run_id"))
-        .agg(F.expr("count(*) AS committed_rows"), F.expr("count(DISTINCT row_id) AS distinct_row_ids"))
-    )
-    return (
-        run_states(loader.ledger.events())
-        .select("run_id", "status")
-        .join(site.outcomes(spark, moves, schema), "run_id")
-        .join(visible, "run_id", "left")
-        .fillna(0)
-    )
-
-
-def ingest_incremental_catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_times: Sequence[datetime] = POLL_TIMES,
+def ingest_quality_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Poll the meter readings as they stood at each time, and count the rows that polling misses.
+    """Load two tables behind their quality checks, and list every check beside its run's outcome.
 
-    A row is missed if it became visible only after the watermark had passed it.
+    A failed check of severity ``error`` keeps the whole run from being published; a failed
+    warning is only recorded. All checks are evaluated either way.
     """
-    loader, definition = loader_for(spark, data_dir, output_dir), _polled_readings()
-    readings = site.tables(spark, data_dir)["meter_profile"]
-    seen = readings.agg(*(F.count_if(F.col("visible_ts") <= now) for now in run_times)).first()
-    polls, loaded = [], 0
-    for now, visible in zip(run_times, seen, strict=True):
-        before = _watermark(loader, definition)
-        result = loader.run(definition, _visible_at(readings, now), now=now).require_success()
-        loaded += result.rows_written
-        after = _watermark(loader, definition)
-        polls.append((now, before, after, result.rows_written, visible - loaded))
-    return site.outcomes(
-        spark,
-        polls,
-        "run_at timestamp, watermark_before timestamp, watermark_after timestamp, "
-        "rows_loaded bigint, rows_missed bigint",
-    )
-
-
-def ingest_late_overlap(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_run_at: datetime = _START_OF_APRIL,
-) -> DataFrame:
-    """Load the meter readings twice with an overlap, and mark the late rows that it has recovered."""
-    loader, definition = loader_for(spark, data_dir, output_dir), bundled("meter_readings_overlap")
-    early = _visible_at(site.tables(spark, data_dir)["meter_profile"], first_run_at)
-    loader.run(definition, early, run_id=FIRST_RUN, now=first_run_at).require_success()
-    passed = F.col("load_ts") <= _watermark(loader, definition)
-    loader.run(definition, run_id="run-0002", now=AS_OF).require_success()
-    return (
-        loader.bronze(definition)
-        .read()
-        .selectExpr("row_id", "p_mtrid", "load_ts", "_ingest_run_id AS run_id")
-        .withColumn("recovered", (F.col("run_id") != FIRST_RUN) & passed)
-    )
-
-
-def ingest_snapshot_overwrite(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_times: Sequence[datetime] = SNAPSHOT_TIMES,
-) -> DataFrame:
-    """Snapshot the customer master at each time, and return the one snapshot left for each day."""
-    loader, definition = loader_for(spark, data_dir, output_dir), bundled("customer_snapshots")
-    versions = site.tables(spark, data_dir)["customer_master"]
-    for number, now in enumerate(run_times, 1):
-        known = versions.where(F.isnull("load_tstz") | (F.col("load_tstz") <= now))
-        source = SparkTables({"customer_master": known})
-        loader.run(definition, source, run_id=f"run-{number:04d}", now=now).require_success()
-    return (
-        loader.bronze(definition)
-        .read()
-        .selectExpr(
-            "date(left(_ingest_timestamp_utc, 10)) AS snapshot_date",
-            *("row_id", "_ingest_run_id AS run_id", "customerid", "load_tstz"),
-        )
-    )
-
-
-def ingest_quality_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load two tables behind their checks, and return every check beside its run's outcome."""
     definitions = [bundled("meter_points_checked"), bundled("customers_checked")]
-    results = loader_for(spark, data_dir, output_dir).run_many(definitions, now=AS_OF)
-    rows = []
-    for definition, result in zip(definitions, results, strict=True):
-        for check in result.checks or result.require_success().checks:
-            rows.append((definition.object_name, *astuple(check), result.status, result.rows_written))
+    results = loader_for(spark, data_dir, output_dir).run_many(definitions, now=now)
+    rows = [
+        (definition.object_name, *astuple(check), result.status, result.rows_written)
+        for definition, result in zip(definitions, results, strict=True)
+        # A run without results never reached its checks, and raises what stopped it.
+        for check in result.checks or result.require_success().checks
+    ]
     return site.outcomes(
         spark,
         rows,
@@ -249,14 +182,9 @@ def ingest_quality_gate(
     )
 
 
-def _polled_readings() -> Definition:
-    """The incremental meter readings, for which an idle source is no failure."""
-    return replace(bundled("meter_readings"), checks=())
-
-
-def _visible_at(readings: DataFrame, now: datetime) -> SparkTables:
-    return SparkTables({"meter_profile": readings.where(F.col("visible_ts") <= now)})
-
-
-def _watermark(loader: Loader, definition: Definition) -> datetime:
-    return definition.watermark.value(loader.ledger.watermark(definition.object_id))
+def _load_increment(loader: Loader, definition: Definition, now: datetime, since: str) -> DataFrame:
+    if loader.ledger.watermark(definition.object_id) is None:
+        loader.ledger.set_watermark(definition, since)
+    landed = load_once(loader, definition, now)
+    committed = loader.ledger.watermark(definition.object_id)
+    return landed.withColumn("committed_watermark", F.lit(committed))

@@ -46,7 +46,10 @@ def column_faults(overrides: DataFrame) -> DataFrame:
     """Per object its ``column_count``, and whether a column is unnamed, repeated or mistyped."""
     return (
         overrides.groupBy("object_id", "column_name")
-        .agg(F.expr("count(*) AS uses"), F.expr(f"any(data_type NOT IN {DECLARED_TYPES}) AS mistyped"))
+        .agg(
+            F.expr("count(*) AS uses"),
+            F.expr(f"any(data_type NOT IN {DECLARED_TYPES}) AS mistyped"),
+        )
         .groupBy("object_id")
         .agg(
             F.expr("sum(uses) AS column_count"),
@@ -70,7 +73,7 @@ def with_sensitivity(overrides: DataFrame) -> DataFrame:
 
 
 def special_columns(overrides: DataFrame) -> DataFrame:
-    """The columns that discovery alone would get wrong, with the ``reasons`` to keep them declared."""
+    """The columns that discovery alone would get wrong, with the ``reasons`` to declare them."""
     reasons = {
         "primary_key": "is_primary_key",
         "watermark": "is_watermark",

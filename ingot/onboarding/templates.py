@@ -7,69 +7,50 @@ a column (section ``Schema``), or starts a table (``TABLE: name``) for the colum
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.catalog.documents import DEFINITION_SCHEMA
-from ingot.catalog.validation import broken_rules
 from ingot.functions.names import slug, stem
-from ingot.functions.source_types import database_kind
-from ingot.functions.text import (
-    all_labels,
-    attribute,
-    cell,
-    comma_items,
-    count,
-    first_label,
-    flag,
-    joined,
-    mentions,
-    or_else,
-    trim,
-)
-from ingot.functions.values import DECLARED_TYPES
-from ingot.onboarding import output
-from ingot.operators.keyed import lookup, repeated
+from ingot.functions.text import attribute, cell, flag, mentions, or_else, trim
+from ingot.operators.keyed import lookup, stack
 from ingot.operators.ordered import LARGE_GROUP, running, running_max
 from ingot.operators.unique_names import unique_names
-from ingot.plans.definition import DEFAULT_RETENTION_DAYS
-from ingot.plans.schema import MAX_COLUMNS
-from ingot.quality.checks import ROW_COUNT
+from ingot.plans.definition import SECURITY_FLAGS
 from ingot.session import checkpoint
 
-GRADES = ("pass", "warn", "fail")
-# The settings that a template must fill in, and the others that an import reads. Any further
-# setting, such as a password that someone typed in, never reaches a document.
-REQUIRED_SETTINGS = {
-    "source": ("object_id", "source_system", "source_type", "object_name", "load_strategy"),
-    "extraction": ("db_type", "connection_name"),
-    "target": ("storage_name", "zone", "format"),
-    "security": ("classification", "access_group"),
-}
-OPTIONAL_SETTINGS = {
-    "source": ("enabled", "description"),
-    "extraction": (
-        *("database_name", "schema_name", "table_name", "query", "fetch_size"),
-        *("incremental_column", "watermark_type"),
-        *("file_type", "path", "delimiter", "header", "encoding", "quote_char", "escape_char"),
-        "expected_file_pattern",
-        *("base_url", "endpoint", "method", "auth_type", "pagination_type", "response_record_path"),
-        *("incremental_parameter", "rate_limit_per_minute"),
-    ),
-    "target": ("write_mode", "compression", "partition_by"),
-    "audit": ("dq_checks", "primary_key"),
-    "security": (
-        *("contains_bcsi", "contains_pii", "encryption_required", "masking_required"),
-        "raw_payload_retention_days",
-    ),
-}
+SECTIONS = ("source", "extraction", "target", "audit", "security")
 # What the name of a setting contains if its value may be a secret.
 SECRET_NAMES = "password|secret|token|credential|api[_ -]?key"
 
-_REQUIRED = [f"{part}.{name}" for part, names in REQUIRED_SETTINGS.items() for name in names]
-_KNOWN = (*_REQUIRED, *(f"{p}.{name}" for p, names in OPTIONAL_SETTINGS.items() for name in names))
+
+def _in_sections(**names: str) -> tuple[str, ...]:
+    return tuple(f"{section}.{name}" for section in names for name in names[section].split())
+
+
+# The settings that a database template must fill in, and all that an import reads. Any further
+# setting, such as a password that someone typed in, never reaches a document.
+REQUIRED_SETTINGS = _in_sections(
+    source="object_id source_system source_type object_name load_strategy",
+    extraction="db_type connection_name",
+    target="storage_name zone format",
+    security="classification access_group",
+)
+KNOWN_SETTINGS = REQUIRED_SETTINGS + _in_sections(
+    source="enabled description",
+    extraction="""
+        database_name schema_name table_name query fetch_size incremental_column watermark_type
+        file_type path delimiter header encoding quote_char escape_char expected_file_pattern
+        base_url endpoint method auth_type pagination_type response_record_path
+        incremental_parameter rate_limit_per_minute""",
+    target="write_mode compression partition_by",
+    audit="dq_checks primary_key",
+    security=" ".join([*SECURITY_FLAGS, "raw_payload_retention_days"]),
+)
+
+
+def setting(name: str) -> Column:
+    """One of a form's ``settings``, such as ``source.object_id``; null if it is absent."""
+    return F.expr(f"settings['{name}']")
 
 
 def id_from_name(workbook: Column | str) -> Column:
@@ -79,6 +60,8 @@ def id_from_name(workbook: Column | str) -> Column:
 
 
 class Templates:
+    """The forms, columns and tables that the stacked template rows describe."""
+
     def __init__(self, template_rows: DataFrame) -> None:
         table = F.regexp_extract("section_name", r"(?s)\A.*(?i:table:)(?U:\s*)([\w.$-]*)", 1)
         self._rows = template_rows.withColumns(
@@ -89,123 +72,84 @@ class Templates:
             }
         ).withColumn("is_column", F.expr("section <=> 'schema' AND field IS NOT NULL"))
 
+    def forms(self) -> DataFrame:
+        """One row per template: its known ``settings`` as a map, and counts of its other rows.
+
+        A setting's last row counts, even if it is blank. ``names_secret`` tells whether any
+        filled-in setting looks as if it held a secret.
+        """
+        name = f"if(section IN {SECTIONS}, section || '.' || field, NULL) AS name"
+        known = f"name IN {KNOWN_SETTINGS} AND value IS NOT NULL"
+        secret = F.isnotnull("value") & mentions("name", SECRET_NAMES)
+        return (
+            self._rows.groupBy("workbook", F.expr(name))
+            .agg(
+                cell(F.max_by("filled_value", "row_id")).alias("value"),
+                F.expr("count_if(is_column) AS column_count"),
+                F.expr("count(separator) AS separators"),
+            )
+            .withColumn("entry", F.expr(f"if({known}, struct(name, value), NULL)"))
+            .groupBy("workbook")
+            .agg(
+                F.expr("map_from_entries(collect_list(entry)) AS settings"),
+                F.bool_or(secret).alias("names_secret"),
+                F.expr("sum(column_count) AS column_count"),
+                F.expr("sum(separators) AS separators"),
+            )
+        )
+
+    def column_rows(self) -> DataFrame:
+        """One row per column row, with its parsed attributes."""
+        return self._rows.where("is_column").select("row_id", "workbook", *_column_attributes())
+
     def columns(self) -> DataFrame:
-        """One row per column row, with its ``table_name`` and its parsed attributes."""
+        """The ``column_rows``, each with the ``table_name`` of the latest separator above it."""
         in_tables = self._in_tables().where("is_column")
         return in_tables.select("row_id", "workbook", "table_name", *_column_attributes())
 
-    def objects(self) -> DataFrame:
-        """One source object per table of each template, with an id that is unique in it."""
+    def objects(self, forms: DataFrame | None = None) -> DataFrame:
+        """One source object per table of each template, with an id that is unique in it.
+
+        ``separated`` is false for the one object of a template without separators. Pass the
+        ``forms`` if they are stored already.
+        """
         tables = (
             self._in_tables()
             .dropna(subset="table_name")
-            .groupBy("workbook", "table_name")
+            .groupBy("workbook", F.col("table_name").alias("separator"))
             .agg(F.expr("min(row_id) AS row_id"), F.expr("count_if(is_column) AS table_columns"))
         )
-        forms, system = checkpoint(self._forms()), _setting("source.source_system")
-        query, only_table = _setting("extraction.query"), _setting("extraction.table_name")
-        split = lookup(tables, forms, ["workbook"], "inner").select(
+        described = (checkpoint(self.forms()) if forms is None else forms).selectExpr(
             "workbook",
-            "row_id",
-            F.concat_ws("_", system, _setting("extraction.database_name"), "table_name").alias("base"),
-            "table_name",
-            F.replace(query, F.lit("<TABLE_NAME>"), "table_name").alias("query_text"),
-            F.col("table_columns").alias("column_count"),
-        )
-        base = F.nvl(_setting("source.object_id"), F.concat_ws("_", system, only_table))
-        whole = forms.where("separators = 0").select(
-            "workbook", F.lit(0), base, only_table, query, "column_count"
-        )
-        unmarked = mentions(stem("workbook"), r"_archive\z") & ~slug("base").endswith("_archive")
-        based = split.union(whole).withColumn(
-            "base", F.concat_ws("_", slug("base"), F.when(unmarked, "archive"))
-        )
-        return unique_names(checkpoint(based), ["workbook"], ["row_id"], "base", "object_id").select(
-            "workbook", "object_id", "table_name", "query_text", "column_count"
-        )
-
-    def grades(self) -> DataFrame:
-        """Each database template's ``errors`` and ``warnings``, and the ``status`` they lead to."""
-        of_columns = {
-            "unsupported_type": f"lower(data_type) NOT IN {DECLARED_TYPES}",
-            "has_mask": "lower(mask_policy) != 'none'",
-            "has_key": "is_primary_key",
-            "has_watermark": "is_watermark",
-        }
-        facts = _column_facts(self.columns(), of_columns, F.lower("table_name"))
-        stated = F.regexp_substr(_setting("source.description"), F.lit(r"(?iU)[0-9][0-9,]*(?=\s+tables)"))
-        errors = {
-            "mask_missing": flag(_setting("security.masking_required"), False) & F.expr("has_mask IS NOT TRUE"),
-            "missing_field": F.size(F.array_except(F.lit(_REQUIRED), F.map_keys("settings"))) > 0,
-            "no_columns": "column_count = 0",
-            "no_table_or_query": "nvl(settings['extraction.table_name'], settings['extraction.query']) IS NULL",
-            "unsupported_type": "unsupported_type",
-            "wrong_source_type": "lower(settings['source.source_type']) != 'database'",
-        }
-        warnings = {
-            "duplicate_column": "duplicate_column",
-            "no_primary_key": "has_key IS NOT TRUE",
-            "no_watermark": "lower(settings['source.load_strategy']) = 'incremental' AND has_watermark IS NOT TRUE",
-            "secret_field": "names_secret",
-            "table_count": F.replace(stated, F.lit(",")).cast("double") != F.col("separators"),
-        }
-        return (
-            self._forms()
-            .join(facts, "workbook", "left")
-            .select("workbook", joined(all_labels(errors)).alias("errors"), joined(all_labels(warnings)).alias("warnings"))
-            .withColumn("status", first_label({"fail": "errors != ''", "warn": "warnings != ''"}, "pass"))
-            .select("workbook", "status", "errors", "warnings")
-        )
-
-    def definitions(self) -> DataFrame:
-        """One row per template, with its ``document`` and the ``problems`` that stop its import."""
-        facts = _column_facts(self._column_rows(), {"mistyped": f"data_type NOT IN {DECLARED_TYPES}"})
-        drafts = self._forms().join(facts, "workbook", "left").withColumn("document", _document())
-        # The document is read back as the catalog will read it, and held to the same rules.
-        as_read = F.from_json(F.to_json("document"), DEFINITION_SCHEMA)
-        own_rules = {
-            "unsupported_column_type": "mistyped",
-            "duplicate_column": "duplicate_column",
-            "too_many_columns": f"column_count > {MAX_COLUMNS}",
-        }
-        checked = (
-            drafts.withColumn("as_read", as_read)
-            .select("*", "as_read.*")
-            .withColumn("problems", F.concat(broken_rules(), all_labels(own_rules)))
-            .select("workbook", "object_id", "document", "column_count", "problems")
+            "column_count",
+            "separators",
+            "settings['source.object_id'] AS object_id",
+            "settings['source.source_system'] AS source_system",
+            "settings['extraction.database_name'] AS database_name",
+            "settings['extraction.table_name'] AS table_name",
+            "settings['extraction.query'] AS query",
         )
-        problems = F.concat("problems", all_labels({"duplicate_object_id": "repeated"}))
-        return (
-            repeated(checkpoint(checked), "object_id")
-            .withColumns({"problems": problems, "status": output.import_status(problems)})
-            .drop("repeated")
-        )
-
-    def import_to(self, folder: str, now: datetime) -> DataFrame:
-        """Write a document per valid template, and return the report on all of them."""
-        report = output.write_report(self.definitions(), output.IMPORT_STATUSES, folder)
-        columns = self._column_rows().selectExpr(
+        split = lookup(tables, described, ["workbook"], "inner")
+        drafts = stack([split, described.where("separators = 0")]).selectExpr(
             "workbook",
-            "row_id AS order",
-            "lower(column_name) AS name",
-            "is_primary_key AS is_key",
-            "struct(data_type AS type, is_nullable AS nullable, mask_policy, "
-            "column_name AS source_column_name) AS settings",
+            "row_id",
+            "separator IS NOT NULL AS separated",
+            """if(separated,
+                concat_ws('_', source_system, database_name, separator),
+                nvl(object_id, concat_ws('_', source_system, table_name))) AS base""",
+            "nvl(separator, table_name) AS table_name",
+            "if(separated, replace(query, '<TABLE_NAME>', separator), query) AS query_text",
+            "nvl(table_columns, column_count) AS column_count",
         )
-        valid = output.with_column_block(report.where("status = 'imported'"), columns, "workbook")
-        document = (
-            F.col("document")
-            .withField("schema", F.expr("if(columns IS NULL, NULL, struct(columns))"))
-            .withField("audit.primary_key", F.nvl("primary_key", "document.audit.primary_key"))
+        unmarked = mentions(stem("workbook"), r"_archive\z") & ~slug("base").endswith("_archive")
+        base = F.concat_ws("_", slug("base"), F.when(unmarked, "archive"))
+        based = checkpoint(drafts.withColumn("base", base))
+        return unique_names(based, ["workbook"], ["row_id"], "base", "object_id").select(
+            "workbook", "object_id", "table_name", "query_text", "column_count", "separated"
         )
-        output.write_documents(valid, document, now, folder)
-        return report
-
-    def _column_rows(self) -> DataFrame:
-        return self._rows.where("is_column").select("row_id", "workbook", *_column_attributes())
 
     def _in_tables(self) -> DataFrame:
-        """The separators and column rows, with the ``table_name`` of the latest separator."""
+        """The separators and column rows. A long template is scanned in blocks of row ids."""
         latest_separator = running_max(F.expr("if(is_column, NULL, struct(row_id, separator))"))
         return running(
             self._rows.where("is_column OR separator IS NOT NULL"),
@@ -215,30 +159,20 @@ class Templates:
             block=F.expr(f"row_id DIV {LARGE_GROUP}"),
         ).withColumn("table_name", F.col("latest.separator"))
 
-    def _forms(self) -> DataFrame:
-        """One row per template: its known ``settings`` as a map, and counts of its other rows."""
-        setting = f"if(section IN {tuple(OPTIONAL_SETTINGS)}, section || '.' || field, NULL) AS setting"
-        known = f"collect_list(struct(setting, value)) FILTER (WHERE setting IN {_KNOWN} AND present)"
-        return (
-            self._rows.groupBy("workbook", F.expr(setting))
-            .agg(
-                cell(F.max_by("filled_value", "row_id")).alias("value"),
-                F.expr("count_if(is_column) AS column_count"),
-                F.expr("count(separator) AS separators"),
-            )
-            .withColumn("present", F.isnotnull("value"))
-            .groupBy("workbook")
-            .agg(
-                F.expr(f"map_from_entries({known}) AS settings"),
-                F.bool_or(F.col("present") & mentions("setting", SECRET_NAMES)).alias("names_secret"),
-                F.expr("sum(column_count) AS column_count"),
-                F.expr("sum(separators) AS separators"),
-            )
-        )
-
 
-def _setting(name: str) -> Column:
-    return F.expr(f"settings['{name}']")
+def column_facts(
+    columns: DataFrame, owner: list[str], conditions: dict[str, str], *scope: Column
+) -> DataFrame:
+    """Per owner: whether any column meets each condition, and whether a scope repeats a name."""
+    return (
+        columns.groupBy(*owner, *scope, F.lower("column_name"))
+        .agg(
+            F.expr("count(*) > 1 AS duplicate_column"),
+            *(F.expr(f"any({test}) AS {name}") for name, test in conditions.items()),
+        )
+        .groupBy(*owner)
+        .agg(*(F.expr(f"any({name}) AS {name}") for name in ("duplicate_column", *conditions)))
+    )
 
 
 def _column_attributes() -> list[Column]:
@@ -252,50 +186,3 @@ def _column_attributes() -> list[Column]:
         named_key.alias("is_primary_key"),
         named_watermark.alias("is_watermark"),
     ]
-
-
-def _column_facts(columns: DataFrame, conditions: dict[str, str], *scope: Column) -> DataFrame:
-    """Per template, whether any column meets each condition, and whether a scope repeats a name."""
-    return (
-        columns.groupBy("workbook", *scope, F.lower("column_name"))
-        .agg(
-            F.expr("count(*) > 1 AS duplicate_column"),
-            *(F.expr(f"any({test}) AS {name}") for name, test in conditions.items()),
-        )
-        .groupBy("workbook")
-        .agg(*(F.expr(f"any({name}) AS {name}") for name in ("duplicate_column", *conditions)))
-    )
-
-
-def _document() -> Column:
-    """A template's settings as a definition, with defaults filled in and without its columns."""
-    incremental = _setting("extraction.incremental_column")
-    flags = ("contains_bcsi", "contains_pii", "encryption_required", "masking_required")
-    defaults = {
-        "target.storage_name": output.DEFAULT_STORAGE,
-        "target.zone": "bronze",
-        "target.format": "parquet",
-        "target.write_mode": "append",
-        "target.compression": "snappy",
-        "security.classification": "internal",
-        "security.access_group": output.DEFAULT_ACCESS_GROUP,
-    }
-    days = count(_setting("security.raw_payload_retention_days"))
-    derived = {
-        **{name: or_else(_setting(name), default) for name, default in defaults.items()},
-        **{f"security.{name}": flag(_setting(f"security.{name}"), False) for name in flags},
-        "source.object_id": F.nvl(_setting("source.object_id"), id_from_name("workbook")),
-        "source.enabled": flag(_setting("source.enabled"), True),
-        "extraction.db_type": database_kind(_setting("extraction.db_type")),
-        "extraction.incremental_column": F.when(~mentions(incremental, r"\A(?:na\z|n/a)"), incremental),
-        "audit.dq_checks": F.split(joined(comma_items(_setting("audit.dq_checks")), ROW_COUNT), ","),
-        "audit.primary_key": F.nullif(comma_items(_setting("audit.primary_key")), F.array()),
-        "security.raw_payload_retention_days": or_else(days, DEFAULT_RETENTION_DAYS),
-    }
-    sections: dict[str, list[Column]] = {part: [] for part in OPTIONAL_SETTINGS}
-    for setting in _KNOWN:
-        part, name = setting.split(".")
-        value = derived[setting].alias(name) if setting in derived else F.expr(f"settings['{setting}'] AS {name}")
-        sections[part].append(value)
-    top = sections.pop("source")
-    return F.struct(*top, *(F.struct(*values).alias(part) for part, values in sections.items()))

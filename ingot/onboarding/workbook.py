@@ -7,15 +7,16 @@ in ``Objects`` and the last one in the other sheets.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.text import all_labels, cell, comma_items, count, flag, joined, or_else
-from ingot.onboarding import output
+from ingot.onboarding.output import DEFAULT_ACCESS_GROUP, DEFAULT_STORAGE
 from ingot.onboarding.overrides import column_faults, with_sensitivity
-from ingot.operators.keyed import latest, lookup
+from ingot.operators.keyed import latest, lookup, stack
 from ingot.operators.waves import waves
 from ingot.plans.definition import (
     DATE_FOLDERS,
@@ -23,96 +24,141 @@ from ingot.plans.definition import (
     LOAD_STRATEGIES,
     REQUIRED_EXTRACTION,
     SCHEMA_MODES,
+    SECURITY_FLAGS,
 )
-from ingot.plans.schema import MAX_COLUMNS
 from ingot.plans.watermark import initial_value
 from ingot.quality.checks import ROW_COUNT
 from ingot.session import checkpoint
 
-_SECURITY_FLAGS = ("contains_pii", "contains_bcsi", "encryption_required", "masking_required")
+OBJECTS = "Objects"
+SYSTEMS = "Source_System"
+STRATEGIES = "Load_Strategy"
+SECURITY = "Object_Security"
+AUDITS = "Object_Audit"
+ORCHESTRATION = "Orchestration"
+SHEETS = (OBJECTS, SYSTEMS, STRATEGIES, SECURITY, AUDITS, ORCHESTRATION)
+
+
+class Setting(NamedTuple):
+    """The sheets that may give a setting, the strongest first, and its default."""
+
+    sheets: tuple[str, ...] = (OBJECTS,)
+    default: str | None = None
+
+
+SETTINGS = {
+    "source_type": Setting((OBJECTS, SYSTEMS), "database"),
+    "load_strategy": Setting((STRATEGIES, OBJECTS, SYSTEMS), "full"),
+    "schema_mode": Setting(default="auto"),
+    "db_type": Setting(default="sql_server"),
+    "schema_name": Setting(default="dbo"),
+    "file_type": Setting(default="csv"),
+    **dict.fromkeys(("object_name", "connection_name", "database_name", "table_name"), Setting()),
+    **dict.fromkeys(("query", "fetch_size", "path", "base_url", "endpoint"), Setting()),
+    "response_record_path": Setting(),
+    "watermark_column": Setting((STRATEGIES, OBJECTS)),
+    "watermark_type": Setting((STRATEGIES, OBJECTS), "timestamp"),
+    "initial_value": Setting((STRATEGIES,)),
+    "watermark_operator": Setting((STRATEGIES,), ">"),
+    "late_arriving_overlap": Setting((STRATEGIES,), "0 minutes"),
+    "storage_name": Setting((OBJECTS, SYSTEMS), DEFAULT_STORAGE),
+    "zone": Setting((OBJECTS, SYSTEMS), "bronze"),
+    "write_mode": Setting(default="append"),
+    "partition_by": Setting(),
+    "classification": Setting((SECURITY, SYSTEMS), "internal"),
+    "access_group": Setting((SECURITY, SYSTEMS), DEFAULT_ACCESS_GROUP),
+    **dict.fromkeys((*SECURITY_FLAGS, "retention_days"), Setting((SECURITY,))),
+}
+# What stops the import of an object, over its resolved settings and the faults of its columns.
+RULES = {
+    "unsupported_load_strategy": f"load_strategy NOT IN {LOAD_STRATEGIES}",
+    "unsupported_source_type": f"source_type NOT IN {tuple(REQUIRED_EXTRACTION)}",
+    "unsupported_schema_mode": f"schema_mode NOT IN {('auto', *SCHEMA_MODES)}",
+    "missing_connection": "source_type = 'database' AND connection_name IS NULL",
+    "missing_table": "source_type = 'database' AND table_name IS NULL",
+    "unnamed_column": "unnamed_column",
+    "duplicate_column": "duplicate_column",
+    "unsupported_type": "unsupported_type",
+}
+_CHECKED = ("source_type", "load_strategy", "schema_mode", "connection_name", "table_name")
+_OF_READING = (
+    "watermark_column",
+    "watermark_type",
+    "initial_value",
+    "fetch_size",
+    "partition_by",
+    "watermark_operator",
+    "late_arriving_overlap",
+)
 
 
 class Workbook:
+    """What the stacked sheets say about their objects. A cell column that they lack is blank."""
+
     def __init__(self, sheet_rows: DataFrame) -> None:
-        cells = [name for name in sheet_rows.columns if name not in ("row_id", "sheet")]
-        self._rows = sheet_rows.withColumns({name: cell(name) for name in cells}).withColumns(
-            {"filled": F.isnotnull(F.coalesce(*cells)), "enabled": flag("enabled", True)}
+        self._cells = [name for name in sheet_rows.columns if name not in ("row_id", "sheet")]
+        keys = {name: cell(name) for name in ("object_id", "source_system")}
+        self._rows = sheet_rows.withColumns(keys | {"is_enabled": flag("enabled", True)})
+
+    def objects(self, overrides: DataFrame) -> DataFrame:
+        """One row per object, with all ``SETTINGS``, its checks and the faults of its columns."""
+        check = F.when(F.expr(f"sheet = '{AUDITS}' AND is_enabled"), cell("dq_check"))
+        checks = F.expr("listagg(dq_check, ',') WITHIN GROUP (ORDER BY row_id) AS dq_checks")
+        picked = self._picked(SETTINGS, checks, rows=self._rows.withColumn("dq_check", check))
+        resolved = self._with_system(picked.where(F.isnotnull(_row(OBJECTS))), SETTINGS).select(
+            "object_id", "source_system", "dq_checks", *self._resolved(SETTINGS)
         )
-
-    def object_rows(self) -> DataFrame:
-        """The enabled rows of ``Objects`` that have any cell filled."""
-        return self._rows.where("sheet = 'Objects' AND enabled AND filled")
-
-    def catalog_entries(self) -> DataFrame:
-        """Each object's system and name, from its last enabled row."""
-        described = self.object_rows().selectExpr(
-            "object_id", "source_system", "nvl(object_name, table_name) AS object_name", "row_id"
+        mode = "nvl(nullif(schema_mode, 'auto'), if(column_count > 0, 'hybrid', 'infer'))"
+        days = or_else(F.nullifzero(count("retention_days")), DEFAULT_RETENTION_DAYS)
+        return lookup(resolved, column_faults(overrides), ["object_id"]).withColumns(
+            {
+                "object_name": F.nvl("object_name", "table_name"),
+                "schema_mode": F.expr(mode),
+                "retention_days": days,
+                "dq_checks": or_else("dq_checks", ROW_COUNT),
+                "column_count": or_else("column_count", 0),
+                **{name: flag(name, False) for name in SECURITY_FLAGS},
+                **_reading(),
+            }
         )
-        return latest(described.dropna(subset="object_id"), ["object_id"], ["row_id"]).drop("row_id")
 
     def watermarks(self) -> DataFrame:
-        """The extraction settings of each object that has a watermark column."""
-        objects = self._per_object().where("object IS NOT NULL")
-        return objects.select("object_id", *_extraction()).dropna(subset="watermark_column")
-
-    def definitions(self, overrides: DataFrame) -> DataFrame:
-        """One row per object, with every setting resolved and the ``problems`` that stop its import."""
-        objects = self._resolved(self._per_object().where("object IS NOT NULL"), overrides)
-        beyond_rules = {
-            "too_many_columns": f"column_count > {MAX_COLUMNS}",
-            "no_watermark_column": "source_type = 'database' AND load_strategy = 'incremental' "
-            "AND nvl(strategy.watermark_column, object.watermark_column) IS NULL",
-        }
-        mode = "nvl(nullif(object.schema_mode, 'auto'), if(column_count > 0, 'hybrid', 'infer'))"
-        days = or_else(F.nullifzero(count("security.retention_days")), DEFAULT_RETENTION_DAYS)
-        return objects.select(
-            "object_id",
-            "object.source_system",
-            "source_type",
-            F.expr("nvl(object.object_name, object.table_name) AS object_name"),
-            "load_strategy",
-            F.expr(f"coalesce(object.storage_name, system.storage_name, '{output.DEFAULT_STORAGE}') AS storage_name"),
-            F.expr("coalesce(security.classification, system.classification, 'internal') AS classification"),
-            *(flag(f"security.{name}", False).alias(name) for name in _SECURITY_FLAGS),
-            days.alias("retention_days"),
-            or_else("dq_checks", ROW_COUNT).alias("dq_checks"),
-            F.expr("nvl(column_count, 0) AS column_count"),
-            F.expr(f"{mode} AS schema_mode"),
-            "object.connection_name",
-            "object.table_name",
-            *_extraction(),
-            all_labels(_RULES | beyond_rules).alias("problems"),
-        ).withColumn("status", output.import_status("problems"))
-
-    def import_to(self, folder: str | None, overrides: DataFrame, now: datetime) -> DataFrame:
-        """Write a document per valid object and return the report. Without a folder, a dry run."""
-        if folder is None:
-            return self.definitions(overrides)
-        report = output.write_report(self.definitions(overrides), output.IMPORT_STATUSES, folder)
-        columns = overrides.selectExpr(
-            "object_id",
-            "struct(ordinal, row_id) AS order",
-            "column_name AS name",
-            "is_primary_key AS is_key",
-            "struct(data_type AS type, is_nullable AS nullable, mask_policy, source_column_name) "
-            "AS settings",
+        """How each object that has a watermark column is read."""
+        return (
+            self._picked(_OF_READING)
+            .where(F.isnotnull(_row(OBJECTS)))
+            .select("object_id", *self._resolved(_OF_READING))
+            .dropna(subset="watermark_column")
+            .withColumns(_reading())
         )
-        valid = output.with_column_block(report.where("status = 'imported'"), columns, "object_id")
-        output.write_documents(valid, F.expr(_DOCUMENT), now, folder)
-        return report
 
     def errors(self, overrides: DataFrame) -> DataFrame:
-        """One row per row of ``Objects`` and ``rule_name`` that it breaks."""
-        rows = self.object_rows().selectExpr("row_id", "object_id", f"{_OBJECT_CELLS} AS object")
-        shared = self._per_object().select("object_id", "first_row_id", "strategy")
-        rules = {"duplicate_object_id": "row_id > first_row_id"} | _RULES
-        broken = F.when(F.isnull("object_id"), F.lit(["missing_object_id"])).otherwise(all_labels(rules))
-        return self._resolved(lookup(rows, shared, ["object_id"]), overrides).select(
+        """One row per filled, enabled row of ``Objects`` and ``rule_name`` that it breaks."""
+        filled = F.isnotnull(cell(F.concat_ws("", *self._cells)))
+        own_cells = self._cells_of(OBJECTS, _CHECKED).alias(_row(OBJECTS))
+        rows = self._enabled_objects().where(filled).select("row_id", "object_id", own_cells)
+        shared = self._picked(_CHECKED).selectExpr(
+            "object_id", f"{_row(OBJECTS)}.row_id AS first_row_id", _row(STRATEGIES)
+        )
+        resolved = self._with_system(lookup(rows, shared, ["object_id"]), _CHECKED).select(
+            "row_id", "object_id", "first_row_id", *self._resolved(_CHECKED)
+        )
+        broken = F.when(F.isnull("object_id"), F.lit(["missing_object_id"])).otherwise(
+            all_labels({"duplicate_object_id": "row_id > first_row_id"} | RULES)
+        )
+        return lookup(resolved, column_faults(overrides), ["object_id"]).select(
             "row_id", F.explode(broken).alias("rule_name"), "object_id"
         )
 
+    def catalog_entries(self) -> DataFrame:
+        """Each object's system and name, from its last enabled row."""
+        name = F.nvl(cell("object_name"), cell("table_name")).alias("object_name")
+        described = self._enabled_objects().select("object_id", "source_system", name, "row_id")
+        named = described.dropna(subset="object_id")
+        return latest(named, ["object_id"], ["row_id"]).drop("row_id")
+
     def security_rollup(self, overrides: DataFrame) -> DataFrame:
-        """Each object's security flags as its columns imply them, and whether it has ``understated`` them."""
+        """The security flags that each object's columns imply, and whether it declares less."""
         derived = (
             with_sensitivity(overrides)
             .groupBy("object_id")
@@ -124,29 +170,31 @@ class Workbook:
             )
         )
         flags = ["masking_required", "contains_pii", "contains_bcsi"]
-        undeclared = F.greatest(*(F.col(n) & ~flag(f"security.{n}", False) for n in flags))
-        level = "if(contains_bcsi, 'bcsi', nvl(security.classification, 'internal')) AS classification"
+        cells = F.col(_row(SECURITY))
+        understated = F.greatest(*(F.col(name) & ~flag(cells[name], False) for name in flags))
+        declared = or_else(cell(cells["classification"]), "internal")
         return (
-            self._per_object()
+            self._picked([*flags, "classification"], F.expr(f"any(sheet = '{OBJECTS}') AS listed"))
             .where("listed")
             .join(derived, "object_id", "left")
             .fillna({"masked_columns": 0} | dict.fromkeys(flags, False))
-            .select("object_id", "masked_columns", *flags, F.expr(level), undeclared.alias("understated"))
+            .select(
+                "object_id",
+                "masked_columns",
+                *flags,
+                F.when(F.col("contains_bcsi"), "bcsi").otherwise(declared).alias("classification"),
+                understated.alias("understated"),
+            )
         )
 
     def load_waves(self) -> DataFrame:
-        """Each object's number of known and unknown dependencies, and the ``wave`` in which it loads."""
-        listed = self._rows.where("sheet = 'Objects' AND object_id IS NOT NULL")
-        objects = listed.selectExpr("object_id AS node").distinct()
-        named = (
-            self._rows.where("sheet = 'Orchestration'")
-            .select(F.col("object_id").alias("node"), F.explode(comma_items("depends_on")).alias("needs"))
-            .distinct()
-        )
-        marked = lookup(named, objects.selectExpr("node AS needs", "true AS known"), ["needs"])
-        graph = checkpoint(
-            lookup(marked, objects, ["node"], "left_semi").unionByName(objects, allowMissingColumns=True)
-        )
+        """Each object's number of known and unknown dependencies, and its ``wave``."""
+        listed = self._sheet(OBJECTS).selectExpr("object_id AS node").dropna().distinct()
+        needs = F.explode(comma_items("depends_on")).alias("needs")
+        named = self._sheet(ORCHESTRATION).select(F.col("object_id").alias("node"), needs)
+        known = listed.selectExpr("node AS needs", "true AS known")
+        marked = lookup(named.distinct(), known, ["needs"])
+        graph = checkpoint(stack([lookup(marked, listed, ["node"], "left_semi"), listed]))
         counts = graph.groupBy("node").agg(
             F.expr("int(count(known)) AS dependencies"),
             F.expr("int(count(needs) - count(known)) AS unknown_dependencies"),
@@ -154,85 +202,53 @@ class Workbook:
         layered = waves(graph.where("needs IS NULL"), graph.where("known"))
         return counts.join(layered, "node").withColumnRenamed("node", "object_id")
 
-    def _per_object(self) -> DataFrame:
-        """The rows that count for each object id, picked from all sheets in one aggregation."""
-        first = "if(sheet = 'Objects' AND enabled, row_id, NULL)"
-        strategy = "struct(load_strategy, watermark_column, watermark_type, initial_value)"
-        security = f"struct(classification, retention_days, {', '.join(_SECURITY_FLAGS)})"
-        check = "if(sheet = 'Object_Audit' AND enabled, dq_check, NULL)"
-        picks = (
-            "any(sheet = 'Objects') AS listed",
-            f"min({first}) AS first_row_id",
-            f"min_by({_OBJECT_CELLS}, {first}) AS object",
-            f"max_by({strategy}, if(sheet = 'Load_Strategy', row_id, NULL)) AS strategy",
-            f"max_by({security}, if(sheet = 'Object_Security', row_id, NULL)) AS security",
-            f"listagg({check}, ',') WITHIN GROUP (ORDER BY row_id) AS dq_checks",
-        )
-        return self._rows.dropna(subset="object_id").groupBy("object_id").agg(*map(F.expr, picks))
-
-    def _resolved(self, objects: DataFrame, overrides: DataFrame) -> DataFrame:
-        """Add the defaults of each object's ``system``, its type and strategy, and its columns' faults."""
-        defaults = self._rows.where("sheet = 'Source_System' AND source_system IS NOT NULL")
-        system = "max_by(struct(source_type, load_strategy, storage_name, classification), row_id)"
-        systems = defaults.groupBy("source_system").agg(F.expr(f"{system} AS system"))
-        with_columns = lookup(objects, column_faults(overrides), ["object_id"])
-        return lookup(with_columns.selectExpr("*", "object.source_system"), systems, ["source_system"]).selectExpr(
-            "*",
-            "coalesce(object.source_type, system.source_type, 'database') AS source_type",
-            "coalesce(strategy.load_strategy, object.load_strategy, system.load_strategy, 'full') "
-            "AS load_strategy",
-        )
-
-
-def _extraction() -> list[Column]:
-    value_type = F.expr("coalesce(strategy.watermark_type, object.watermark_type, 'timestamp')")
-    return [
-        F.expr("nvl(strategy.watermark_column, object.watermark_column) AS watermark_column"),
-        value_type.alias("watermark_type"),
-        F.nvl("strategy.initial_value", initial_value(F.lower(value_type))).alias("initial_value"),
-        count("object.fetch_size").alias("fetch_size"),
-        joined(comma_items("object.partition_by"), ",".join(DATE_FOLDERS)).alias("partition_by"),
-        F.expr("'>' AS watermark_operator"),
-        F.expr("'0 minutes' AS late_arriving_overlap"),
-    ]
-
-
-_OBJECT_CELLS = """struct(
-    source_system, source_type, object_name, table_name, connection_name, load_strategy,
-    schema_mode, fetch_size, storage_name, partition_by, watermark_column, watermark_type)"""
-_RULES = {
-    "unsupported_load_strategy": f"load_strategy NOT IN {LOAD_STRATEGIES}",
-    "unsupported_source_type": f"source_type NOT IN {tuple(REQUIRED_EXTRACTION)}",
-    "unsupported_schema_mode": f"object.schema_mode NOT IN {('auto', *SCHEMA_MODES)}",
-    "missing_connection": "source_type = 'database' AND object.connection_name IS NULL",
-    "missing_table": "source_type = 'database' AND object.table_name IS NULL",
-    "unnamed_column": "unnamed_column",
-    "duplicate_column": "duplicate_column",
-    "unsupported_type": "unsupported_type",
-}
-_DOCUMENT = f"""struct(
-    object_id, source_system, source_type, object_name, true AS enabled, load_strategy,
-    struct(
-        if(source_type = 'file', 'csv', NULL) AS file_type,
-        if(source_type = 'api', 'GET', NULL) AS method,
-        if(source_type = 'database', 'sql_server', NULL) AS db_type,
-        if(source_type = 'database', 'dbo', NULL) AS schema_name,
-        connection_name, table_name, fetch_size,
-        if(watermark_column IS NULL, NULL, struct(
-            watermark_column AS column, watermark_operator AS operator, initial_value,
-            watermark_type AS value_type, late_arriving_overlap
-        )) AS watermark
-    ) AS extraction,
-    struct(
-        schema_mode AS mode, true AS allow_schema_evolution, true AS include_unmodeled_columns
-    ) AS schema_policy,
-    if(columns IS NULL, NULL, struct(columns)) AS schema,
-    struct(
-        storage_name, 'bronze' AS zone, 'parquet' AS format, 'append' AS write_mode,
-        'snappy' AS compression, split(partition_by, ',') AS partition_by
-    ) AS target,
-    struct(split(dq_checks, ',') AS dq_checks, primary_key) AS audit,
-    struct(
-        classification, {", ".join(_SECURITY_FLAGS)}, retention_days AS raw_payload_retention_days,
-        '{output.DEFAULT_ACCESS_GROUP}' AS access_group
-    ) AS security)"""
+    def _sheet(self, name: str) -> DataFrame:
+        return self._rows.where(F.col("sheet") == name)
+
+    def _enabled_objects(self) -> DataFrame:
+        return self._sheet(OBJECTS).where("is_enabled")
+
+    def _picked(
+        self, settings: Collection[str], *totals: Column, rows: DataFrame | None = None
+    ) -> DataFrame:
+        """Per object id, the cells of the row that counts in each sheet, from one aggregation."""
+        first = F.expr(f"if(sheet = '{OBJECTS}' AND is_enabled, row_id, NULL)")
+        picks = [F.min_by(self._cells_of(OBJECTS, settings), first).alias(_row(OBJECTS))]
+        for sheet in (STRATEGIES, SECURITY):
+            position = F.expr(f"if(sheet = '{sheet}', row_id, NULL)")
+            picks.append(F.max_by(self._cells_of(sheet, settings), position).alias(_row(sheet)))
+        named = (self._rows if rows is None else rows).dropna(subset="object_id")
+        return named.groupBy("object_id").agg(*picks, *totals)
+
+    def _with_system(self, objects: DataFrame, settings: Collection[str]) -> DataFrame:
+        """Add the cells of the last row of each object's source system."""
+        last_row = F.max_by(self._cells_of(SYSTEMS, settings), "row_id").alias(_row(SYSTEMS))
+        systems = self._sheet(SYSTEMS).dropna(subset="source_system").groupBy("source_system")
+        keyed = objects.withColumn("source_system", F.col(f"{_row(OBJECTS)}.source_system"))
+        return lookup(keyed, systems.agg(last_row), ["source_system"])
+
+    def _cells_of(self, sheet: str, settings: Collection[str]) -> Column:
+        own = (n for n in settings if n in self._cells and sheet in SETTINGS[n].sheets)
+        return F.expr(f"struct({', '.join(['row_id', 'source_system', *own])})")
+
+    def _resolved(self, settings: Collection[str]) -> list[Column]:
+        """Each setting from the strongest sheet that fills it in, else its default."""
+        resolved = []
+        for name in settings:
+            sheets, default = SETTINGS[name]
+            given = [cell(f"{_row(sheet)}.{name}") for sheet in sheets if name in self._cells]
+            resolved.append(F.coalesce(*given, F.lit(default).cast("string")).alias(name))
+        return resolved
+
+
+def _row(sheet: str) -> str:
+    """The column that holds the cells of an object's row in a sheet."""
+    return f"_{sheet.lower()}_row"
+
+
+def _reading() -> dict[str, Column]:
+    return {
+        "initial_value": F.nvl("initial_value", initial_value(F.lower("watermark_type"))),
+        "fetch_size": count("fetch_size"),
+        "partition_by": joined(comma_items("partition_by"), ",".join(DATE_FOLDERS)),
+    }

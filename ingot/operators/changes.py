@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.operators.keyed import latest
+from ingot.operators.repeats import split_repeats
 
 
 @dataclass(frozen=True)
 class ChangeFeed:
-    """The current version of a ``key`` is the greatest in ``order``, whenever it arrived."""
+    """The current version of a ``key`` is the greatest in ``order``, whenever it arrived.
+
+    A version whose ``change_type`` column holds ``deletion`` ends its key.
+    """
 
     key: Sequence[str]
     order: Sequence[str]
@@ -30,4 +34,6 @@ class ChangeFeed:
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The live rows, each with the number of different ``versions`` of its key."""
-        return self.live(self.newest(versions.distinct(), F.expr("count(*) AS versions")))
+        single, revised = split_repeats(versions, self.key)
+        newest = self.newest(revised.distinct(), F.expr("count(*) AS versions"))
+        return self.live(newest.unionByName(single.withColumn("versions", F.lit(1))))

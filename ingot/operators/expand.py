@@ -17,13 +17,13 @@ _ROWS_PER_BATCH = 16_384
 def expand(
     rows: DataFrame, column: str, produce: Callable[[Any], Iterable[tuple]], fields: str
 ) -> DataFrame:
-    """One row per tuple that ``produce`` yields for a value of ``column``, beside the other columns.
+    """In place of ``column``, a row per tuple that ``produce`` yields for its value.
 
     ``fields`` is the schema of the tuples. They leave in Arrow batches of a fixed size, so a
     value that yields millions of rows needs no more memory than any other.
     """
     added = T.StructType.fromDDL(fields)
-    arrow_fields = list(to_arrow_schema(added))
+    arrow_types = to_arrow_schema(added).types
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -33,7 +33,7 @@ def expand(
             for chunk in batched(produced, _ROWS_PER_BATCH):
                 origins, *columns = zip(*chunk, strict=True)
                 kept = others.take(pa.array(origins, pa.int32()))
-                new = [_array(v, field.type) for v, field in zip(columns, arrow_fields, strict=True)]
+                new = map(_array, columns, arrow_types)
                 yield pa.record_batch([*kept.columns, *new], [*kept.schema.names, *added.names])
 
     return rows.mapInArrow(expand_batches, T.StructType([*rows.drop(column).schema, *added]))

@@ -45,3 +45,8 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. A filter on a plain column would compute it a second time."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -36,12 +36,13 @@ def _walk_in_rows(links: DataFrame, max_hops: int) -> DataFrame:
         is_new = (following > 0) & ~F.array_contains(visited, following)
         return F.when(is_new, F.array_append(visited, following)).otherwise(visited)
 
+    successors = F.expr("transform(links.next, next -> int(array_position(nodes, next)))")
     steps = F.slice("successors", 2, max_hops - 1)
     return (
         links.groupBy("chain")
         .agg(F.expr("sort_array(collect_list(struct(rank, struct(*) AS link))).link AS links"))
         .withColumn("nodes", F.col("links.node"))
-        .withColumn("successors", F.expr("transform(links.next, n -> int(array_position(nodes, n)))"))
+        .withColumn("successors", successors)
         .withColumn("visited", F.aggregate(steps, F.lit([1]), step))
         .selectExpr("chain", "transform(visited, position -> element_at(links, position)) AS path")
     )

@@ -13,6 +13,9 @@ from ingot.functions.names import NamePool
 from ingot.functions.text import or_else
 from ingot.operators.keyed import lookup
 from ingot.operators.ordered import LARGE_GROUP, running, running_count
+from ingot.session import checkpoint
+
+_NUMBERED_ENDING = r"(?:_[0-9]++)++\z"
 
 
 def unique_names(
@@ -30,7 +33,7 @@ def unique_names(
     settled one after another.
     """
     ranked = running(rows, [*scope, base], order, {"_rank": running_count()}, None, large_group)
-    ranked = ranked.withColumn("_root", F.regexp_replace(base, r"(?:_[0-9]++)++\z", ""))
+    ranked = checkpoint(ranked.withColumn("_root", F.regexp_replace(base, _NUMBERED_ENDING, "")))
     own_number = F.regexp_substr(base, F.lit(r"(?<=_)[0-9]{1,18}\z")).cast("bigint")
     contests = (
         ranked.where((F.col("_rank") > 1) | (F.col(base) != F.col("_root")))
@@ -41,13 +44,11 @@ def unique_names(
     )
     # Past the highest number that a relative spells nothing is in the way any more, so all
     # later repeats are displaced as far as the one at that rank.
-    ranked = lookup(ranked, contests, [*scope, "_root"]).withColumn(
-        "_turn", F.least("_rank", "_reach")
-    )
-    contested = ranked.where("_rank <= _reach")
-    settled = lookup(ranked, _displacements(contested, scope, order, base), [*scope, base, "_turn"])
+    ranked = lookup(ranked, contests, [*scope, "_root"])
+    ranked = ranked.withColumn("_turn", F.least("_rank", "_reach"))
+    displaced = _displacements(ranked.where("_rank <= _reach"), scope, order, base)
     number = F.col("_rank") + or_else("_displaced", 0)
-    return settled.select(
+    return lookup(ranked, displaced, [*scope, base, "_turn"]).select(
         *rows.columns, F.concat_ws("_", base, F.when(number > 1, number)).alias(name)
     )
 

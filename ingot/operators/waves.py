@@ -2,65 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.operators.keyed import lookup, stack
 from ingot.session import checkpoint
 
-# Links may be joined to links of twice the span while that gives at most this many per edge.
-MAX_GROWTH = 8
+# A node with more open links than this is a hub. Nothing is extended through a hub until it has
+# fewer, since every link to it would be paired with every link from it.
+MAX_FAN_OUT = 8
+# Lengths double forever on a cycle, and are held here so that they cannot overflow.
+_ENDLESS = 2**61
 
 
-def waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def waves(nodes: DataFrame, edges: DataFrame, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
     """Each ``node`` with its ``wave``: 1 plus the greatest wave of the nodes that it ``needs``.
 
-    A node on a cycle, or behind one, has no wave. ``edges`` must name known nodes only.
+    A node on a cycle, or behind one, has no wave. ``edges`` must be distinct and name known
+    nodes only.
 
-    A link joins a node to one that lies exactly ``span`` edges before it, so one pass settles
-    ``span`` further waves. The span doubles after a pass unless a hub would multiply the links,
-    which takes a chain of any length in a logarithmic number of passes.
+    A link holds the longest known path from a node to one that it needs, or to the start if it
+    needs null. Each pass replaces a link by its target's own links, which halves every chain, so
+    a chain of any length takes a logarithmic number of passes. A node is settled once its link
+    to the start is its only one. When a pass settles nothing, all that remain are blocked.
     """
-    links = edges.select("node", "needs")
-    waiting = stack([nodes.select("node"), links]).groupBy("node")
-    state = waiting.agg(F.expr("if(count(needs) = 0, 1, NULL) AS wave"))
-    settled, span, budget = 1, 1, None
+    links = stack([nodes.select("node"), edges.select("node", "needs")])
+    links = links.withColumn("length", F.lit(1).cast("bigint"))
+    unsettled_before = None
     while True:
-        state, seen = _settle(state, links, span)
-        settled += span
-        if (seen["deepest"] or 0) < settled or not seen["open_links"]:
-            return state
-        budget = budget or MAX_GROWTH * seen["links"]
-        links = lookup(links, state.where("wave IS NULL"), ["node"], "left_semi")
-        if seen["doubled_links"] <= budget:
-            onward = links.selectExpr("node AS needs", "needs AS beyond")
-            links = links.join(onward, "needs").selectExpr("node", "beyond AS needs").distinct()
-            span *= 2
-        links = checkpoint(links)
-
-
-def _settle(state: DataFrame, links: DataFrame, span: int) -> tuple[DataFrame, dict[str, int]]:
-    """Give a wave to each node whose links all lead to settled nodes, and measure the rest."""
-    needed = lookup(links, state.selectExpr("node AS needs", "wave AS needed_wave"), ["needs"])
-    facts = stack(
-        [
-            state,
-            needed.selectExpr("node", "needed_wave", "1 AS outgoing"),
-            links.selectExpr("needs AS node", "1 AS incoming"),
-        ]
-    )
-    ready = "count(outgoing) = count(needed_wave)"
-    per_node = facts.groupBy("node").agg(
-        F.expr(f"coalesce(max(wave), if({ready}, max(needed_wave) + {span}, NULL)) AS wave"),
-        F.expr("count(outgoing) AS outgoing"),
-        F.expr("count(incoming) AS incoming"),
-    )
-    seen = Observation()
-    measured = per_node.observe(
-        seen,
-        F.expr("max(wave) AS deepest"),
-        F.expr("sum(outgoing) AS links"),
-        F.expr("sum(if(wave IS NULL, outgoing, 0)) AS open_links"),
-        F.expr("sum(if(wave IS NULL, double(incoming) * outgoing, 0)) AS doubled_links"),
+        per_node = links.groupBy("node").agg(
+            F.count("needs").alias("open_links"), F.max("length").alias("length")
+        )
+        unsettled, hubs = per_node.selectExpr(
+            "count_if(open_links > 0)", f"count_if(open_links > {max_fan_out})"
+        ).first()
+        if unsettled in (0, unsettled_before):
+            return per_node.selectExpr("node", "int(if(open_links = 0, length, NULL)) AS wave")
+        passable = links
+        if hubs:
+            hub_nodes = per_node.where(F.col("open_links") > max_fan_out)
+            passable = lookup(links, hub_nodes, ["node"], "left_anti")
+        links, unsettled_before = checkpoint(_extended(links, passable)), unsettled
+
+
+def _extended(links: DataFrame, passable: DataFrame) -> DataFrame:
+    onward = passable.selectExpr("node AS needs", "needs AS beyond", "length AS further")
+    extended = lookup(links.where("needs IS NOT NULL"), onward, ["needs"]).selectExpr(
+        "node",
+        "if(further IS NULL, needs, beyond) AS needs",
+        f"least(length + nvl(further, 0), {_ENDLESS}) AS length",
     )
-    return checkpoint(measured.select("node", "wave")), seen.get
+    to_start = links.where("needs IS NULL")
+    return to_start.union(extended).groupBy("node", "needs").agg(F.max("length").alias("length"))

@@ -23,6 +23,7 @@ SCHEMA_MODES = ("explicit", "infer", "hybrid")
 COMPRESSIONS = ("snappy", "gzip", "zstd", "lz4", "none")
 DATE_FOLDERS = ("ingest_year", "ingest_month", "ingest_day")
 DEFAULT_RETENTION_DAYS = 30
+SECURITY_FLAGS = ("contains_bcsi", "contains_pii", "encryption_required", "masking_required")
 # The extraction settings that each type of source requires.
 REQUIRED_EXTRACTION = {
     "file": ("file_type", "path"),
@@ -37,6 +38,9 @@ SQL_IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 class DeclaredColumn:
     """A column as it lands, and where the source keeps it if not under the same name.
 
+    A column that the source lacks lands as null, fails the run if it is not ``nullable``, and is
+    left out if it is ``optional``.
+
     ``positions`` are the first and last character in a fixed-width line, such as ``13-23``.
     ``source_xml_path`` names a child element, or an attribute as in ``@id``.
     """
@@ -44,6 +48,7 @@ class DeclaredColumn:
     name: str
     type: str
     nullable: bool = True
+    optional: bool = False
     mask_policy: str = "none"
     source_column_name: str | None = None
     source_json_path: str | None = None
@@ -112,6 +117,8 @@ class Target:
 
 @dataclass(frozen=True)
 class Security:
+    """How sensitive the object is. BCSI is protected grid information, PII personal data."""
+
     classification: str
     raw_payload_retention_days: int
     access_group: str
@@ -129,7 +136,10 @@ class _Audit:
 
 @dataclass(frozen=True)
 class Definition:
-    """A valid definition. ``extraction`` is read by the source; ``watermark`` is set if it applies."""
+    """A valid definition: building one raises ``DefinitionError`` if anything is wrong.
+
+    ``extraction`` is left for the source to read. Only an incremental load has a ``watermark``.
+    """
 
     object_id: str
     source_system: str
@@ -159,6 +169,7 @@ class Definition:
 
     @classmethod
     def from_mapping(cls, document: Mapping[str, Any]) -> Definition:
+        """The definition in a parsed YAML or JSON document."""
         extraction = section(document.get("extraction"), "extraction")
         audit = build(_Audit, document.get("audit"), "audit")
         columns = section(document.get("schema"), "schema").get("columns")
@@ -182,6 +193,7 @@ class Definition:
 
     @classmethod
     def load(cls, path: str | Path) -> Definition:
+        """The definition in a YAML file."""
         return cls.from_mapping(read_mapping(path))
 
     @property
@@ -190,6 +202,11 @@ class Definition:
         names = ("object_id", "source_system", "source_type", "object_name")
         return {name: getattr(self, name) for name in names}
 
+    @property
+    def query(self) -> str:
+        """The custom query of a database source; empty if it reads a whole table."""
+        return str(self.extraction.get("query", "")).strip()
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
@@ -213,7 +230,7 @@ class Definition:
     def _validate_database(self) -> None:
         if self.load_strategy == "incremental" and not self.watermark:
             raise DefinitionError("An incremental load requires a watermark column")
-        if str(self.extraction.get("query", "")).strip():
+        if self.query:
             return
         require(self.extraction, ("table_name",), "A database source without a query")
         names = [self.extraction.get("schema_name"), self.extraction["table_name"]]
@@ -231,12 +248,14 @@ class Definition:
 
 
 def require_identifier(name: object) -> str:
+    """The name, if it can go into a SQL statement without quoting."""
     if not re.fullmatch(SQL_IDENTIFIER, str(name)):
         raise DefinitionError(f"Unsafe database identifier: {name!r}")
     return str(name)
 
 
 def require_folder_name(name: str) -> str:
+    """The name, if it cannot lead out of the folder that it is placed in."""
     if name in ("", ".", "..") or re.search(r"[/\\:\x00-\x1f]", name):
         raise DefinitionError(f"Not usable as a folder name: {name!r}")
     return name

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.errors import ConcurrentWrite, DefinitionError
 from ingot.plans.definition import Definition, require_folder_name
 from ingot.plans.run import Resources, Run, RunResult, Source
 from ingot.plans.storage import Storage
-from ingot.session import tune
+from ingot.session import side_by_side, tune
 from ingot.sources.api.source import HttpApi
 from ingot.sources.files import FileFolder
+from ingot.sources.jdbc import JdbcDatabase
 from ingot.store.bronze import BronzeObject
 from ingot.store.ledger import Ledger
 
+_log = logging.getLogger(__name__)
+
 
 class Loader:
     """Loads objects into their storages and records every run in the ledger.
 
-    ``sources`` maps a definition's ``connection_name`` to its source. File and API definitions
-    that name no known connection read their path, or call their URL.
+    ``sources`` maps a ``connection_name`` to its source. A definition that names none of them is
+    read from where it says itself: its files' path, its database or its URL.
     """
 
     def __init__(
@@ -53,22 +56,24 @@ class Loader:
         once_by: Sequence[str] = (),
         take_over: bool = False,
     ) -> RunResult:
-        """Run one object. Its outcome is in the result; ``require_success`` raises a failure."""
+        """Run one object. Its outcome is in the result; ``require_success`` raises a failure.
+
+        With ``once_by``, a row lands only if bronze has none with its values in those columns.
+        With ``take_over``, the caller vouches that an unfinished run of the object is dead.
+        """
         if not definition.enabled:
             return RunResult(definition.object_id, "SKIPPED")
         try:
             source = source or self._source_of(definition)
             run = self.start(definition, run_id=run_id, now=now, take_over=take_over)
         except (DefinitionError, ConcurrentWrite) as error:
-            return RunResult(definition.object_id, "REJECTED", error=error)
+            return _logged(RunResult(definition.object_id, "REJECTED", error=error))
         try:
             run.write(source.extract(run), once_by)
             run.publish()
-        except ConcurrentWrite as error:
-            return RunResult(definition.object_id, "FAILED", run.run_id, error=error)
         except Exception as error:
-            return run.fail(error)
-        return run.complete()
+            return _logged(run.fail(error))
+        return _logged(run.complete())
 
     def run_many(
         self,
@@ -81,23 +86,8 @@ class Loader:
         Small tables would leave a cluster idle if they ran one by one. No object's failure
         affects another's run.
         """
-
-        def run_one(item: Definition | str | Path) -> RunResult:
-            try:
-                definition = item if isinstance(item, Definition) else Definition.load(item)
-            except (DefinitionError, OSError, UnicodeError) as error:
-                return RunResult(Path(item).stem, "REJECTED", error=error)
-            self.spark.sparkContext.setJobDescription(f"Load {definition.object_id}")
-            try:
-                return self.run(definition, now=now)
-            except Exception as error:
-                return RunResult(definition.object_id, "FAILED", error=error)
-
-        with ThreadPoolExecutor(parallelism) as pool:
-            # Each run gets its own copy of the caller's job group and scheduler pool.
-            inherit = inheritable_thread_target(self.spark)
-            runs = [pool.submit(inherit(run_one), item) for item in definitions]
-            return [run.result() for run in runs]
+        steps = (partial(self._run_isolated, item, now) for item in definitions)
+        return side_by_side(self.spark, steps, parallelism)
 
     def start(
         self,
@@ -107,7 +97,7 @@ class Loader:
         now: datetime | None = None,
         take_over: bool = False,
     ) -> Run:
-        """Pass the security gate and record a run as active, for callers that drive its steps."""
+        """Pass the security gate and record a run as active, for callers that take its steps."""
         storage = self._storage_of(definition)
         definition.require_allowed_on(storage)
         now = (now or datetime.now(UTC)).astimezone(UTC)
@@ -130,15 +120,30 @@ class Loader:
         """The rows that a run has landed; raises the error of a run that failed."""
         return self.bronze(definition).read_runs([result.require_success().manifest])
 
+    def _run_isolated(self, item: Definition | str | Path, now: datetime | None) -> RunResult:
+        try:
+            definition = item if isinstance(item, Definition) else Definition.load(item)
+        except (DefinitionError, OSError, UnicodeError) as error:
+            return _logged(RunResult(Path(item).stem, "REJECTED", error=error))
+        self.spark.sparkContext.setJobDescription(f"Load {definition.object_id}")
+        try:
+            return self.run(definition, now=now)
+        except Exception as error:
+            return _logged(RunResult(definition.object_id, "FAILED", error=error))
+
     def _storage_of(self, definition: Definition) -> Storage:
         if definition.target.storage_name not in self._storages:
             raise DefinitionError(f"Unknown storage: {definition.target.storage_name}")
         return self._storages[definition.target.storage_name]
 
     def _source_of(self, definition: Definition) -> Source:
-        name = definition.extraction.get("connection_name")
-        if name in self._sources:
-            return self._sources[name]
+        if source := self._sources.get(definition.extraction.get("connection_name")):
+            return source
         if definition.source_type == "database":
-            raise DefinitionError(f"Unknown connection: {name}")
+            return JdbcDatabase.declared_in(definition.extraction, self._resources.secrets)
         return FileFolder() if definition.source_type == "file" else HttpApi()
+
+
+def _logged(result: RunResult) -> RunResult:
+    _log.info("Run ended: %s", result.summary())
+    return result

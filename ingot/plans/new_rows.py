@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingot.functions.text import quoted
+from ingot.functions.values import discovered_type
 from ingot.operators.keyed import lookup
 from ingot.plans.definition import Definition
 from ingot.plans.schema import LandedColumn, RunSchema
@@ -21,7 +22,7 @@ def past_watermark(
     rows: DataFrame, definition: Definition, schema: RunSchema, bound: Value
 ) -> DataFrame:
     """The source's rows beyond the bound, unless its own query has selected them already."""
-    if binds_watermark(str(definition.extraction.get("query", ""))):
+    if binds_watermark(definition.query):
         return rows
     source = schema.require(definition.watermark.column).source
     column = F.col(quoted(source.name))
@@ -36,13 +37,14 @@ def not_landed(
     bound: Value | None,
     token_key: str | None,
 ) -> DataFrame:
-    """One row per identity that bronze does not hold yet.
+    """The rows whose identity bronze does not hold yet, each once however often it comes.
 
     Only the identity columns of bronze are read, and only where a match can lie: beyond the
     watermark's bound, or else within the range of the new rows' first identity column.
     """
     identity = list({column.name: column for column in identity}.values())
-    distinct = rows.dropDuplicates([column.name for column in identity])
+    comparable = [f.name for f in rows.schema if discovered_type(f.dataType)]
+    distinct = rows.dropDuplicates(comparable)
     runs = [run for run in bronze.runs() if _may_overlap(run, watermark, bound)]
     if not runs:
         return distinct

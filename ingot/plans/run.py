@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Protocol
@@ -11,14 +12,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.errors import DefinitionError, IngestionError, SchemaError
+from ingot.errors import ConcurrentWrite, IngestionError, SchemaError
 from ingot.functions.names import normal_names
 from ingot.functions.redaction import storable_message
 from ingot.functions.text import quoted
 from ingot.functions.values import SPARK_TYPES, convert
-from ingot.plans.definition import DATE_FOLDERS, Definition
+from ingot.plans.definition import DATE_FOLDERS, SECURITY_FLAGS, Definition
 from ingot.plans.new_rows import not_landed, past_watermark
 from ingot.plans.schema import RunSchema
+from ingot.plans.secrets import Resolver, from_environment
 from ingot.plans.storage import Storage
 from ingot.plans.watermark import Value
 from ingot.quality.gate import CheckResult, Gate, require_passed
@@ -33,11 +35,8 @@ MAX_ROWS_PER_FILE = 20_000_000
 class Source(Protocol):
     """Anything that can deliver the rows of a run."""
 
-    def extract(self, run: Run) -> DataFrame: ...
-
-
-def no_secrets(location: str) -> str:
-    raise DefinitionError("A secret is needed, but the loader was given no way to resolve one")
+    def extract(self, run: Run) -> DataFrame:
+        """The rows under the source's own names and types. The run applies its watermark."""
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ class Resources:
     policy, and ``parents`` holds the tables that foreign-key checks refer to.
     """
 
-    secrets: Callable[[str], str] = no_secrets
+    secrets: Resolver = from_environment
     token_key: str | None = field(default=None, repr=False)
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
 
@@ -124,7 +123,8 @@ class Run:
     def write(self, rows: DataFrame, once_by: Sequence[str] = ()) -> None:
         """Type, check, mask and write the rows. Readers see nothing until ``publish``.
 
-        Rows whose ``once_by`` columns have landed before, or come twice, land only once.
+        With ``once_by``, rows that bronze holds already, judged by those columns, are left out,
+        and so are further copies of a row.
         """
         if self.definition.source_type != "api":
             rows = rows.toDF(*normal_names(rows.columns))
@@ -158,7 +158,9 @@ class Run:
 
     def fail(self, error: Exception) -> RunResult:
         """Record the failure of an unpublished run. The watermark stays where it was."""
-        self.entry.fail(storable_message(error))
+        # A run that was taken over has been recorded as failed by its successor.
+        with suppress(ConcurrentWrite):
+            self.entry.fail(storable_message(error))
         return self._result("FAILED", error=error)
 
     def _result(self, status: str, **details: object) -> RunResult:
@@ -169,8 +171,7 @@ class Run:
         if self.definition.schema_policy.allow_schema_evolution:
             return
         if previous := next(self.bronze.runs(), None):
-            known = {entry["name"] for entry in previous["schema"]["fields"]}
-            known |= {column.name for column in self.definition.columns}
+            known = {*self.bronze.read_runs([previous]).columns, *self.definition.column_names}
             if added := [column.name for column in schema.columns if column.name not in known]:
                 raise SchemaError(f"Schema evolution is not allowed; new: {', '.join(added)}")
 
@@ -217,7 +218,6 @@ class Run:
     def _describe(self, schema: RunSchema, landed: DataFrame, seen: Mapping) -> Manifest:
         definition, security = self.definition, self.definition.security
         files = self.bronze.files.find(self.folder, "*.parquet")
-        flags = ("contains_bcsi", "contains_pii", "encryption_required", "masking_required")
         manifest = {
             "run_id": self.run_id,
             **definition.identity,
@@ -228,7 +228,7 @@ class Run:
             "target_files": [f"{self.key}/{name}" for name in files],
             "created_at_utc": self.now.isoformat(),
             "classification": security.classification,
-            **{name: getattr(security, name) for name in flags},
+            **{name: getattr(security, name) for name in SECURITY_FLAGS},
             "masking_policy_applied": any(column.masked for column in definition.columns),
             "storage_encryption_mode": self.storage.encryption.mode,
             "schema": landed.schema.jsonValue(),

@@ -35,7 +35,7 @@ def parse_columns(rows: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFra
 
 @dataclass(frozen=True)
 class LandedColumn:
-    """``source`` is None for a column that the source lacks, ``type`` for one that lands as it is."""
+    """``source`` is None if the source lacks the column, ``type`` if it lands as it is."""
 
     name: str
     type: str | None
@@ -66,8 +66,7 @@ class RunSchema:
     """Matches declared columns to a source whose column names are normalized already.
 
     The source's columns keep their order and take their types from its metadata. A declared
-    column replaces the one that it comes from; if there is none it lands as null, unless it is
-    not nullable.
+    column replaces the one that it comes from.
     """
 
     def __init__(self, source: T.StructType, declared: Sequence[DeclaredColumn]) -> None:
@@ -78,7 +77,8 @@ class RunSchema:
             origin = next((fields[name] for name in names if name in fields), None)
             if origin is None and not column.nullable:
                 raise SchemaError(f"The source lacks the required column {column.name}")
-            overrides.append(LandedColumn(column.name, column.type, origin, column.mask_policy))
+            if origin is not None or not column.optional:
+                overrides.append(LandedColumn(column.name, column.type, origin, column.mask_policy))
 
         taken = {column.name.lower() for column in overrides}
         self.columns: list[LandedColumn] = []

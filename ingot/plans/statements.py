@@ -1,8 +1,12 @@
-"""Preparing the custom query of a database source."""
+"""Preparing the custom query of a database source, and spelling its watermark."""
 
 from __future__ import annotations
 
 import re
+from datetime import date, datetime
+
+from ingot.errors import SourceError
+from ingot.plans.watermark import Value, sql_text
 
 WATERMARK_MARKER = ":last_watermark"
 # Quoted text and comments, inside which a marker or a semicolon means nothing.
@@ -10,6 +14,13 @@ _QUOTED = r"""'[^']*'|"[^"]*\""""
 _COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
 _MARKERS = re.compile(rf"{_QUOTED}|{_COMMENT}|(?<!:)({WATERMARK_MARKER})\b", re.DOTALL)
 _ENDING = re.compile(rf"((?:\s|;|{_COMMENT})++\Z)|{_QUOTED}|{_COMMENT}", re.DOTALL)
+# How a database spells a date and a timestamp, where that differs from standard SQL.
+_STANDARD_LITERALS = ("DATE '{}'", "TIMESTAMP '{}'")
+_LITERALS = {
+    "spark": ("DATE '{}'", "TIMESTAMP '{}Z'"),
+    "derby": ("DATE('{}')", "TIMESTAMP('{}')"),
+    "sql_server": ("CAST('{}' AS DATE)", "CAST('{}' AS DATETIME2)"),
+}
 
 
 def binds_watermark(query: str) -> bool:
@@ -18,8 +29,24 @@ def binds_watermark(query: str) -> bool:
 
 
 def as_subquery(query: str, watermark_literal: str | None) -> str:
-    """The query in brackets, without closing semicolons and comments, and with its marker filled."""
+    """The query in brackets, with its marker filled and no closing semicolon or comment."""
     body = _ENDING.sub(lambda match: "" if match[1] else match[0], query)
     if watermark_literal is not None:
         body = _MARKERS.sub(lambda match: watermark_literal if match[1] else match[0], body)
     return f"({body.strip()})"
+
+
+def sql_literal(value: Value | None, dialect: str) -> str | None:
+    """A watermark value as a typed literal of the database."""
+    if value is None:
+        return None
+    if isinstance(value, str):
+        if "\\" in value:
+            raise SourceError("A text watermark with a backslash cannot be quoted safely")
+        return "'" + value.replace("'", "''") + "'"
+    if not isinstance(value, date):
+        return str(value)
+    if dialect == "sqlite":
+        return f"'{value.isoformat()}'".replace("+00:00", "Z")
+    of_date, of_timestamp = _LITERALS.get(dialect, _STANDARD_LITERALS)
+    return (of_timestamp if isinstance(value, datetime) else of_date).format(sql_text(value))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from pathlib import Path
 from typing import Any
 
+from ingot.plans.secrets import Resolver
 from ingot.plans.settings import build, require, require_one_of, section
 from ingot.plans.yaml_files import read_mapping
 from ingot.store.files import resolve_path
@@ -61,8 +61,8 @@ class Storage:
 
     @classmethod
     def from_mapping(cls, document: Any) -> Storage:
-        encryption = section(document, "storage").get("encryption")
-        return build(cls, document, "storage", encryption=build(Encryption, encryption, "encryption"))
+        encryption = build(Encryption, section(document, "storage").get("encryption"), "encryption")
+        return build(cls, document, "storage", encryption=encryption)
 
     @property
     def root(self) -> str:
@@ -85,7 +85,7 @@ class Storage:
         """The secrets that signing in needs, by the name of their setting."""
         return {name: getattr(self, name) for name in self._required() if name.endswith("_ref")}
 
-    def hadoop_settings(self, secret: Callable[[str], str]) -> dict[str, str]:
+    def hadoop_settings(self, secret: Resolver) -> dict[str, str]:
         """The file system settings that sign in to this bucket or account, and to no other."""
         if self.type == "local":
             return {}
@@ -105,7 +105,7 @@ class Storage:
     def _lake_host(self) -> str:
         return f"{self.account_name}.dfs.core.windows.net"
 
-    def _lake_sign_in(self, secret: Callable[[str], str]) -> dict[str, str]:
+    def _lake_sign_in(self, secret: Resolver) -> dict[str, str]:
         if self.auth_method == "account_key":
             return {"auth.type": "SharedKey", "key": secret(self.account_key_ref)}
         token_url = f"https://login.microsoftonline.com/{self.tenant_id}/oauth2/token"

@@ -86,7 +86,7 @@ class Watermark:
         return greatest if greatest and self.value(greatest) > self.value(stored) else None
 
     def is_new(self, column: Column, column_type: T.DataType, bound: Value) -> Column:
-        """The test for new rows. It leaves the column bare where it can, so that it is pushed down."""
+        """The test for new rows. Where it can, it leaves the column bare, to be pushed down."""
         if isinstance(column_type, T.TimestampNTZType) and self.value_type == "timestamp":
             limit = F.lit(sql_text(bound)).cast("timestamp_ntz")
         elif isinstance(column_type, T.NumericType) and isinstance(bound, int | Decimal):

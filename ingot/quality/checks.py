@@ -3,7 +3,7 @@
 A definition lists checks by name, such as ``load_ts_not_null``; the name tells the kind of check
 and its column. A mapping in place of the name can set the ``kind``, ``columns`` and ``severity``,
 and gives what a name cannot: ``values``, ``pattern``, ``time_format``, ``parent`` and
-``parent_columns``.
+``parent_columns``. A check of one's own has a ``condition`` in Spark SQL that no row may fail.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from ingot.plans.settings import build, require_one_of
 ROW_COUNT = "row_count_gt_zero"
 SEVERITIES = ("info", "warning", "error")
 # Decided by looking at one row.
-ROW_KINDS = ("not_null", "populated", "accepted_values", "positive", "not_future", "format")
+COLUMN_KINDS = ("not_null", "populated", "accepted_values", "positive", "not_future", "format")
+ROW_KINDS = (*COLUMN_KINDS, "condition")
 # Decided by comparing rows with each other, or with another table.
 SET_KINDS = ("unique", "distinct_rows", "foreign_key")
 # Decided from the facts of a run. An attestation needs evidence that no single run has.
@@ -79,6 +80,7 @@ class Check:
     parent: str | None = None
     parent_columns: tuple[str, ...] = ()
     policy: str | None = None
+    condition: str | None = None
     guessed: bool = False
 
     def __post_init__(self) -> None:
@@ -92,9 +94,10 @@ class Check:
             "accepted_values": self.values,
             "format": self.pattern or self.time_format,
             "foreign_key": self.parent,
+            "condition": self.condition,
             "attestation": False,
         }
-        needs_columns = self.kind in (*ROW_KINDS, "unique", "foreign_key")
+        needs_columns = self.kind in (*COLUMN_KINDS, "unique", "foreign_key")
         return bool(needs.get(self.kind, True) and (self.columns or not needs_columns))
 
 
@@ -111,12 +114,15 @@ def declared_checks(entries: Iterable[Any] | str, primary_key: Sequence[str]) ->
 
 def _check(name: str, settings: dict[str, Any], primary_key: Sequence[str]) -> Check:
     implied: dict[str, Any] = {"kind": name} if name in _KINDS else {}
-    if name in _OF_PRIMARY_KEY:
+    if "condition" in settings:
+        implied = {"kind": "condition"}
+    elif name in _OF_PRIMARY_KEY:
         implied = {"kind": _OF_PRIMARY_KEY[name], "columns": primary_key}
     else:
         for pattern, kind in _OF_COLUMN.items():
             if match := re.fullmatch(pattern, name):
-                implied = {"kind": kind, "columns": [match[1]], "guessed": "columns" not in settings}
+                guessed = "columns" not in settings
+                implied = {"kind": kind, "columns": [match[1]], "guessed": guessed}
     settings = implied | _NAMED.get(name, {}) | settings
     if "kind" not in settings:
         raise DefinitionError(f"Unknown quality check: {name}")

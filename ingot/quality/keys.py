@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.functions.text import quoted
+from ingot.functions.text import first_label, quoted
+from ingot.operators.repeats import split_repeats
 
 
 def whole_key(key: Sequence[str]) -> Column:
@@ -39,45 +40,47 @@ def duplicate_keys(
     """The keys that occur more than once, and the ``kind`` of each repetition.
 
     A key is ``redelivered`` if its rows share one row id, ``conflicting`` if their values
-    differ, and else ``same_value``. Only the rows of repeated keys reach the distinct counts.
+    differ, and else ``same_value``.
     """
-    repeated = key_counts(rows, key).where("_rows > 1").select(*key)
-    deliveries = rows.where(whole_key(key)).groupBy(*key, row_id, value, loaded_at).count()
+    kinds = {"redelivered": "distinct_row_ids = 1", "conflicting": "distinct_values > 1"}
     return (
-        deliveries.join(repeated, list(key), "left_semi")
-        .groupBy(*key)
+        split_repeats(rows.where(whole_key(key)), key)
+        .maybe_repeated.groupBy(*key)
         .agg(
-            F.sum("count").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct(row_id).alias("distinct_row_ids"),
             F.count_distinct(F.struct(value)).alias("distinct_values"),
             F.min(loaded_at).alias(f"first_{loaded_at}"),
             F.max(loaded_at).alias(f"last_{loaded_at}"),
         )
-        .withColumn(
-            "kind",
-            F.expr(
-                "CASE WHEN distinct_row_ids = 1 THEN 'redelivered' "
-                "WHEN distinct_values > 1 THEN 'conflicting' ELSE 'same_value' END"
-            ),
-        )
+        .where("row_count > 1")
+        .withColumn("kind", first_label(kinds, "same_value"))
     )
 
 
 def table_checks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row with the standard checks of a bulk-loaded table, all exact."""
-    per_key = (
-        rows.groupBy(*map(quoted, rows.columns))
+    """One row with the standard checks of a bulk-loaded table, all exact.
+
+    Keys are counted without the other columns. Whole rows are compared only where their
+    fingerprint repeats.
+    """
+    of_keys = (
+        rows.groupBy(*map(quoted, key))
         .agg(F.expr("count(*) AS _rows"))
-        .groupBy(*map(quoted, key))
-        .agg(F.expr("sum(_rows) AS _rows"), F.expr("count(*) AS _different"))
         .withColumn("_whole", whole_key(key))
+        .selectExpr("_rows", "_whole", "0 AS _surplus")
+    )
+    of_rows = (
+        split_repeats(rows, rows.columns)
+        .maybe_repeated.groupBy(*map(quoted, rows.columns))
+        .agg(F.expr("count(*) - 1 AS _surplus"))
+        .selectExpr("0 AS _rows", "true AS _whole", "_surplus")
     )
-    return per_key.selectExpr(
-        "coalesce(sum(_rows), 0) AS total_rows",
+    return of_keys.union(of_rows).selectExpr(
+        "nvl(sum(_rows), 0) AS total_rows",
         f"{len(rows.columns)} AS column_count",
-        "coalesce(sum(_rows) FILTER (WHERE NOT _whole), 0) AS null_key_rows",
+        "nvl(sum(if(_whole, 0, _rows)), 0) AS null_key_rows",
         "count_if(_whole AND _rows > 1) AS repeated_keys",
-        "coalesce(sum(_rows - _different), 0) AS surplus_rows",
-    ).withColumn(
-        "passed", F.expr("total_rows > 0 AND null_key_rows + repeated_keys + surplus_rows = 0")
+        "nvl(sum(_surplus), 0) AS surplus_rows",
+        "total_rows > 0 AND null_key_rows + repeated_keys + surplus_rows = 0 AS passed",
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
-from ingot.functions.text import all_labels, cell, matches, quoted
+from ingot.functions.text import all_labels, cell, matches, quoted, texts_array
 from ingot.operators.keyed import stack
 from ingot.quality.checks import ROW_KINDS, SET_KINDS, Check
 from ingot.quality.keys import key_counts, orphans
@@ -24,6 +24,8 @@ from ingot.store.files import Files, literal_path
 
 def offends(check: Check, now: datetime | Column) -> Column:
     """Whether a row fails a row-level check. Only the tests for missing values mind a null."""
+    if check.kind == "condition":
+        return ~F.expr(check.condition)
     columns = [F.col(quoted(name)) for name in check.columns]
     return reduce(or_, (_offending_value(check, column, F.lit(now)) for column in columns))
 
@@ -53,7 +55,7 @@ def evaluate(
     """One row per check: ``check_name``, ``failed_rows``, ``total_rows`` and ``passed``."""
     _require_kinds(checks, ("row_count", *ROW_KINDS, *SET_KINDS))
     counted = {c.name: failed_rows(c, now) for c in checks if c.kind not in SET_KINDS}
-    names = F.lit(list(counted)).cast("array<string>")
+    names = texts_array(counted)
     counts = F.array(*counted.values()).cast("array<bigint>")
     one_pass = rows.agg(
         F.count("*").alias("total_rows"),

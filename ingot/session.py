@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     # Split a hot join key even when that costs one more shuffle, and split it early.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Rows that go to one of two folders, such as clean and quarantined, need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # INT96 timestamps carry no statistics, so time filters on bronze could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is valid; its last value counts.
@@ -22,12 +30,14 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """A session for batch loads. Without ``master``, ``spark-submit`` decides where it runs."""
+    """A session for loads. Without ``master``, ``spark-submit`` decides where it runs."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         # Recording call sites makes building a wide projection several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Runs of one object repeat their plans, so compiled code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("ingot").config(map=defaults | settings)
     return tune((builder.master(master) if master else builder).getOrCreate())
@@ -66,3 +76,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], parallelism: int = 8
+) -> list[Result]:
+    """The results of independent steps whose Spark jobs run at the same time.
+
+    Each step inherits the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(parallelism) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

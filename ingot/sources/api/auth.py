@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from base64 import b64encode
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any
 from urllib.parse import urlencode
 
 from ingot.errors import SourceError
+from ingot.plans import secrets
 from ingot.plans.settings import require, require_one_of
 from ingot.sources.api.fetch import Transport
 
@@ -24,22 +25,17 @@ SECRETS = {
 
 
 def secret_locations(extraction: Mapping[str, Any]) -> dict[str, str]:
-    """Where each needed secret lies: at ``<name>_secret_ref``, else under the connection's name."""
+    """Where the secrets of the definition's ``auth_type`` lie, by the name of their setting."""
     auth_type = extraction.get("auth_type", "none")
     require_one_of(auth_type, SECRETS, "auth_type")
-    locations = {}
-    for name in SECRETS[auth_type]:
-        setting = f"{name}_secret_ref"
-        if setting not in extraction:
-            require(extraction, ["connection_name"], f"An API without {setting}")
-        locations[setting] = extraction.get(setting) or f"{extraction['connection_name']}#{name}"
-    return locations
+    return secrets.locations(extraction, SECRETS[auth_type])
 
 
 def auth_headers(
-    extraction: Mapping[str, Any], secret: Callable[[str], str], transport: Transport
+    extraction: Mapping[str, Any], resolve: secrets.Resolver, transport: Transport
 ) -> dict[str, str]:
-    values = [secret(location) for location in secret_locations(extraction).values()]
+    """The headers for every call of a run. An OAuth token is asked for once, before the calls."""
+    values = [resolve(location) for location in secret_locations(extraction).values()]
     match extraction.get("auth_type", "none"):
         case "api_key_header" | "api_key":
             require(extraction, ["api_key_header_name"], "Signing in with an API key")
@@ -58,7 +54,9 @@ def _basic(user: str, password: str) -> dict[str, str]:
     return {"Authorization": "Basic " + b64encode(f"{user}:{password}".encode()).decode()}
 
 
-def _access_token(extraction: Mapping[str, Any], headers: dict[str, str], transport: Transport) -> str:
+def _access_token(
+    extraction: Mapping[str, Any], headers: dict[str, str], transport: Transport
+) -> str:
     require(extraction, ["token_url"], "Signing in with client credentials")
     form = {"grant_type": "client_credentials"}
     if scope := extraction.get("scope"):

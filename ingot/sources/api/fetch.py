@@ -82,12 +82,12 @@ class Fetcher:
     _given_up: bool = field(default=False, init=False)
 
     def responses(self, requests: DataFrame) -> DataFrame:
-        """The log of calling requests with a ``parameter_set``, ``url`` and ``parameters``.
+        """The log of calling requests with a ``url`` and ``parameters``; other columns stay.
 
         Every action on the result calls the API again, so store it before using it.
         """
         planned = (
-            requests.selectExpr("parameter_set", "struct(url, parameters) AS request")
+            requests.selectExpr("* EXCEPT (url, parameters)", "struct(url, parameters) AS request")
             .repartition(self.policy.max_concurrency)
             .withColumn("request_id", F.monotonically_increasing_id())
         )
@@ -110,7 +110,8 @@ class Fetcher:
         for page_no in range(1, paging.max_pages + 1):
             url = urljoin(url, link)
             # Credentials go with every call, so no link may lead to another host.
-            if self._given_up or link in visited or urlsplit(url)[:2] != urlsplit(request["url"])[:2]:
+            elsewhere = urlsplit(url)[:2] != urlsplit(request["url"])[:2]
+            if self._given_up or link in visited or elsewhere:
                 return
             visited.add(link)
             for status, body in self._call_with_retries(url):

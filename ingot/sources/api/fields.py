@@ -40,9 +40,9 @@ def flatten(pages: DataFrame, record_path: Path) -> DataFrame:
         if len(names) > 100_000:
             names.clear()
 
-    found = expand(pages, "body", fields, "record_no int, field_name string, kind string, text string")
+    schema = "record_no int, field_name string, kind string, text string"
     is_number = "kind IN ('bigint', 'float')"
-    return found.selectExpr(
+    return expand(pages, "body", fields, schema).selectExpr(
         "* EXCEPT (kind, text)",
         f"if({is_number}, 'number', kind) AS value_kind",
         f"if({is_number}, NULL, text) AS text_value",
@@ -51,7 +51,7 @@ def flatten(pages: DataFrame, record_path: Path) -> DataFrame:
 
 
 def field_kinds(pages: DataFrame, record_path: Path) -> DataFrame:
-    """In place of each page's ``body``, how many ``values`` of each ``kind`` lie at which ``keys``.
+    """In place of each ``body``, how many ``values`` of each ``kind`` lie at which ``keys``.
 
     The kinds are null, list, boolean, string, bigint (no point, no exponent) and float.
     """

@@ -8,15 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.documents import Path, parse_document, path_keys, records_at, text_at, value_at
+from ingot.functions.text import texts_array
 from ingot.plans.definition import DeclaredColumn
 from ingot.plans.schema import parse_columns
 
 
-def page_records(pages: DataFrame, record_path: Path) -> DataFrame:
+def parse_for(columns: Sequence[DeclaredColumn], text: Column | str) -> Column:
+    """A JSON text as a document from which the columns can be read."""
+    return parse_document(text, [column.json_path for column in columns if column.type == "string"])
+
+
+def page_records(
+    pages: DataFrame, record_path: Path, columns: Sequence[DeclaredColumn]
+) -> DataFrame:
     """In place of each page's ``body``, a row per ``_record`` with its ``_record_no`` from 1."""
     found = F.posexplode(records_at("body", record_path)).alias("_record_no", "_record")
     return (
-        pages.withColumn("body", parse_document("body"))
+        pages.withColumn("body", parse_for(columns, "body"))
         .select("*", found)
         .withColumn("_record_no", F.expr("_record_no + 1"))
         .drop("body")
@@ -36,6 +44,6 @@ def typed_records(records: DataFrame, columns: Sequence[DeclaredColumn]) -> Data
 
 def unmapped_fields(columns: Sequence[DeclaredColumn]) -> Column:
     """The top-level fields of a ``_record`` that no column's path enters, as a map."""
-    mapped = F.lit([key for column in columns for key in path_keys(column.json_path)[:1]])
+    mapped = texts_array(key for column in columns for key in path_keys(column.json_path)[:1])
     fields = value_at("_record", (), "map<string,variant>")
-    return F.map_filter(fields, lambda key, _: ~F.array_contains(mapped.cast("array<string>"), key))
+    return F.map_filter(fields, lambda key, _: ~F.array_contains(mapped, key))

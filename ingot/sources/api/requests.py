@@ -29,6 +29,7 @@ REQUEST_SETTINGS = {
         "offset_days:int,format:string,timezone:string>>"
     ),
 }
+_MISSING_REQUIRED = "exists(parameters, one -> one.required IS TRUE AND one.value = '')"
 _RUNTIME_PREFIX = "runtime."
 
 
@@ -77,9 +78,7 @@ def plan_requests(rows: DataFrame, now: datetime, counter: str | None = None) ->
         .withColumns(
             {"url": F.concat(base, F.lit("/"), endpoint), "parameters": F.nvl(declared, F.array())}
         )
-        .withColumn(
-            "missing_required", F.expr("exists(parameters, p -> p.required IS TRUE AND p.value = '')")
-        )
+        .withColumn("missing_required", F.expr(_MISSING_REQUIRED))
         .drop("_values")
     )
 
@@ -123,7 +122,8 @@ def parameter_rows(file_texts: DataFrame, mappings: Sequence[Mapping[str, Any]])
 
 def _day(parameter: Column, now: datetime) -> Column:
     """The run's date, moved by the parameter's offset and written in its format."""
-    zone = F.nvl(F.when(F.col("extraction.use_parameter_timezones"), parameter["timezone"]), F.lit("UTC"))
+    own_zone = F.when(F.col("extraction.use_parameter_timezones"), parameter["timezone"])
+    zone = F.nvl(own_zone, F.lit("UTC"))
     today = F.convert_timezone(F.lit("UTC"), zone, utc_clock(F.lit(now))).cast("date")
     default_offset = F.when(parameter["default_strategy"] == "yesterday", -1).otherwise(0)
     day = F.date_add(today, F.nvl(F.nullifzero(parameter["offset_days"]), default_offset))

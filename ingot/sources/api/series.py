@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.documents import Path, parse_document, path_keys, text_at, value_at
+from ingot.functions.text import texts_array
 from ingot.operators.keyed import lookup
 from ingot.plans.definition import DeclaredColumn
+from ingot.sources.api.records import parse_for
 
 
 @dataclass(frozen=True)
 class Series:
-    """Where a page keeps its lists. ``metadata_paths`` name single values that land undeclared."""
+    """Where a page keeps its lists. ``metadata_paths`` name single values to land undeclared."""
 
     time_path: str = "$.hourly.time[*]"
     array_parent_path: str = "$.hourly"
@@ -23,7 +25,7 @@ class Series:
     metadata_paths: tuple[str, ...] = ()
 
     def rows(self, pages: DataFrame, page_id: str, columns: Sequence[DeclaredColumn]) -> DataFrame:
-        """In place of each page's ``body``, a row per time with its ``_record_no`` and text columns.
+        """In place of each ``body``, a row per time with its ``_record_no`` and text columns.
 
         A column's path tells how it is read. A single value repeats on every row. A list gives
         its element at the row's position, or null if it is shorter. A daily list gives its
@@ -35,7 +37,7 @@ class Series:
         by_day = [column for column in daily if path_keys(column.json_path)[-1] != "time"]
         single = {c.name: text_at("_page", c.json_path, c.type) for c in columns if c not in lists}
 
-        parsed = pages.withColumn("_page", parse_document("body")).drop("body")
+        parsed = pages.withColumn("_page", parse_for(columns, "body")).drop("body")
         by_position = [column for column in lists if column not in daily]
         day = F.substring_index("_time", "T", 1)
         rows = _zipped(parsed.withColumns(single), self.time_path, by_position).withColumns(
@@ -49,8 +51,8 @@ class Series:
         return rows.drop("_time", "_day")
 
     def field_kinds(self, pages: DataFrame) -> DataFrame:
-        """The ``keys`` of each page's parallel lists (``in_list``) and metadata, with their ``kind``."""
-        parent = F.lit(list(path_keys(self.array_parent_path))).cast("array<string>")
+        """The ``keys`` and ``kind`` of each page's lists (``in_list``) and of its metadata."""
+        parent = texts_array(path_keys(self.array_parent_path))
 
         def described(keys: Column, value: Column, in_list: bool) -> Column:
             shape = F.schema_of_variant(value).alias("shape")
@@ -61,7 +63,7 @@ class Series:
             lambda entry: described(F.array_append(parent, entry["key"]), entry["value"], True),
         )
         metadata = [
-            described(F.lit(list(path_keys(path))), value_at("_page", path), False)
+            described(texts_array(path_keys(path)), value_at("_page", path), False)
             for path in self.metadata_paths
         ]
         kind = """

@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 import time
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError, SourceError
-from ingot.functions.documents import path_keys
-from ingot.functions.names import field_name
-from ingot.functions.values import parse
 from ingot.operators.keyed import stack
-from ingot.plans.definition import DeclaredColumn, Definition
+from ingot.plans.definition import Definition
 from ingot.plans.run import Run
-from ingot.plans.schema import discovered_rows
 from ingot.plans.settings import build, require, require_one_of
+from ingot.session import side_by_side
 from ingot.sources import contents
 from ingot.sources.api.auth import auth_headers
 from ingot.sources.api.fetch import COUNTER, CallPolicy, Fetcher, Transport, send
-from ingot.sources.api.fields import common_kind, field_kinds
-from ingot.sources.api.paging import Pagination, taken_pages
-from ingot.sources.api.records import page_records, record_columns, unmapped_fields
+from ingot.sources.api.paging import ANSWERED, Pagination, taken_pages
 from ingot.sources.api.requests import parameter_rows, plan_requests, request_settings
-from ingot.sources.api.series import Series
+from ingot.sources.api.rows import page_rows, record_path, undeclared_fields
 from ingot.sources.files import FileFolder, FileSource
 
-SERIES_SHAPE = "timeseries_arrays"
+_SET_COLUMNS = ("parameter_set", "parameter_set_path")
 
 
 @dataclass(frozen=True)
@@ -44,7 +39,7 @@ class ResponseLog:
     def extract(self, run: Run) -> DataFrame:
         feed = run.definition.extraction.get("feed")
         responses = self.responses.where(F.col("feed") == feed) if feed else self.responses
-        return page_rows(taken_pages(responses, _report_paging(run, responses)), run.definition)
+        return _load(run, responses, require_complete=False)
 
 
 @dataclass(frozen=True)
@@ -73,16 +68,14 @@ class HttpApi:
         requests = run.report("requests", self._requests(run))
         if policy.fail_fast and (unusable := requests.where("problem IS NOT NULL").first()):
             raise SourceError(f"A request lacks a required value: {unusable.problem}")
-        responses = run.report("responses", fetcher.responses(requests.where("problem IS NULL")))
-        walks = _report_paging(run, responses)
-        if policy.fail_fast:
-            _require_complete(walks, responses)
-        return page_rows(taken_pages(responses, walks), run.definition)
+        responses = fetcher.responses(requests.where("problem IS NULL").drop("problem"))
+        return _load(run, run.report("responses", responses), policy.fail_fast)
 
     def _requests(self, run: Run) -> DataFrame:
         extraction = run.definition.extraction
         contexts = [self._contexts(run, one) for one in extraction.get("parameter_sets", ())]
-        lone = run.spark.sql("SELECT string(NULL) AS parameter_set, string(NULL) AS problem")
+        unset = (f"string(NULL) AS {name}" for name in (*_SET_COLUMNS, "problem"))
+        lone = run.spark.range(1, numPartitions=1).selectExpr(*unset)
         rows = stack(contexts or [lone]).withColumn("extraction", request_settings(extraction))
         parameters = F.col("parameters")
         if run.definition.watermark and (name := extraction.get("incremental_parameter")):
@@ -90,7 +83,7 @@ class HttpApi:
             added = F.struct(F.lit(name).alias("name"), F.lit(since).alias("value"))
             parameters = F.array_append(parameters, added.withField("required", F.lit(True)))
         return plan_requests(rows, run.now, COUNTER).select(
-            "parameter_set",
+            *_SET_COLUMNS,
             "url",
             parameters.alias("parameters"),
             F.expr("coalesce(problem, if(missing_required, 'a query parameter', NULL)) AS problem"),
@@ -101,95 +94,23 @@ class HttpApi:
         require_one_of(parameter_set.get("file_type", "csv"), ["csv"], "type of parameter set")
         files = self.parameter_files.whole_files(run.spark, parameter_set)
         rows = parameter_rows(contents.texts(files), parameter_set.get("columns") or ())
-        return rows.withColumn("parameter_set", F.lit(parameter_set.get("set_name")).cast("string"))
+        name = F.lit(parameter_set.get("set_name")).cast("string")
+        return rows.withColumns(dict(zip(_SET_COLUMNS, (name, rows.source_file_path), strict=True)))
 
 
-@dataclass(frozen=True)
-class _FoundColumn(DeclaredColumn):
-    """A field that no column declares. Its keys may hold dots, so they are kept apart."""
-
-    keys: tuple[str, ...] = ()
-    in_list: bool = False
-
-    @property
-    def json_path(self) -> tuple[str, ...]:
-        return self.keys
-
-    @property
-    def is_json_list(self) -> bool:
-        return self.in_list
+def _load(run: Run, responses: DataFrame, require_complete: bool) -> DataFrame:
+    """The rows of the pages that count. Paging and the search for new fields run side by side."""
+    definition = run.definition
 
+    def walk() -> DataFrame:
+        paging = Pagination.declared_in(definition.extraction)
+        return run.report("paging", paging.walks(responses, record_path(definition)))
 
-def page_rows(pages: DataFrame, definition: Definition) -> DataFrame:
-    """The rows in the given responses: the declared columns as text, and undeclared fields typed.
-
-    Every row tells its origin in ``_request_id``, ``_response_id``, ``_page_no``, ``_record_no``,
-    ``_parameter_set_name`` and ``_fetched_at``.
-    """
-    pages = pages.selectExpr(
-        *(f"{name} AS _{name}" for name in ("request_id", "response_id", "page_no", "fetched_at")),
-        "parameter_set AS _parameter_set_name",
-        "body",
-    )
-    policy = definition.schema_policy
-    found = _undeclared(pages, definition) if policy.include_unmodeled_columns else {}
-    columns = [*definition.columns, *(column for group in found.values() for column in group)]
-    if series := _series(definition):
-        rows = series.rows(pages, "_response_id", columns)
-    else:
-        records = page_records(pages, record_path(definition))
-        if policy.capture_unmapped_payload:
-            payload = F.nullif(F.to_json(unmapped_fields(definition.columns)), F.lit("{}"))
-            records = records.withColumn("_unmapped_payload", payload)
-        rows = record_columns(records, columns)
-
-    merged = {}
-    for name, group in found.items():
-        types = {column.type for column in group}
-        text = F.coalesce(*(column.name for column in group))
-        merged[name] = parse(text, types.pop() if len(types) == 1 else "string")
-    return rows.withColumns(merged).drop(*(c.name for group in found.values() for c in group))
-
-
-def _undeclared(pages: DataFrame, definition: Definition) -> dict[str, list[_FoundColumn]]:
-    """The fields that land beside the declared columns, by name, from one pass over the pages.
-
-    A declared column wins over a field of its name, and the field that a masked column reads
-    never lands a second time in clear.
-    """
-    bodies = pages.select("body")
-    if series := _series(definition):
-        kinds = series.field_kinds(bodies)
-    else:
-        kinds = field_kinds(bodies, record_path(definition)).where("kind != 'list'")
-        kinds = kinds.withColumn("in_list", F.lit(False))
-    declared = {column.name.lower() for column in definition.columns}
-    masked = {path_keys(column.json_path) for column in definition.columns if column.masked}
-    found = defaultdict(list)
-    fields = discovered_rows(kinds.groupBy("keys", "in_list").agg(common_kind()))
-    for at, (keys, in_list, kind) in enumerate(sorted(fields)):
-        name = field_name(keys[-1:] if in_list else keys)
-        if name not in declared and tuple(keys) not in masked:
-            as_type = "string" if kind == "mixed" else kind
-            found[name].append(_FoundColumn(f"_{at}", as_type, keys=tuple(keys), in_list=in_list))
-    return found
-
-
-def _series(definition: Definition) -> Series | None:
-    is_series = definition.extraction.get("response_shape") == SERIES_SHAPE
-    return build(Series, definition.extraction, "extraction") if is_series else None
-
-
-def record_path(definition: Definition) -> str:
-    if series := _series(definition):
-        return series.array_parent_path
-    require(definition.extraction, ["response_record_path"], "An API that sends records")
-    return definition.extraction["response_record_path"]
-
-
-def _report_paging(run: Run, responses: DataFrame) -> DataFrame:
-    paging = Pagination.declared_in(run.definition.extraction)
-    return run.report("paging", paging.walks(responses, record_path(run.definition)))
+    discover = partial(undeclared_fields, responses.where(ANSWERED), definition)
+    walks, undeclared = side_by_side(run.spark, [walk, discover])
+    if require_complete:
+        _require_complete(walks, responses)
+    return page_rows(taken_pages(responses, walks), definition, undeclared)
 
 
 def _call_policy(definition: Definition) -> CallPolicy:

@@ -11,7 +11,7 @@ from ingot.sources.api.fetch import REFUSALS, backoff_seconds
 
 
 def retry_outcomes(attempts: DataFrame, retry_count: int) -> DataFrame:
-    """How the policy ends each page request: ``success``, ``refused``, ``exhausted`` or ``unfinished``.
+    """How the policy ends each page request: in success, refused, exhausted or unfinished.
 
     Spark keeps only the first attempts of a page in each task before it shuffles, so a page that
     was called without end is no larger than any other.

@@ -1,142 +1,48 @@
-"""Database sources: a table or a custom query, over JDBC or over tables that Spark can read."""
+"""A database whose tables Spark reads by itself, such as an export to Parquet."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import date, datetime
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from ingot.errors import SourceError
-from ingot.plans.definition import SQL_IDENTIFIER, require_identifier
+from ingot.plans.definition import SQL_IDENTIFIER
 from ingot.plans.run import Run
-from ingot.plans.schema import RunSchema
-from ingot.plans.statements import as_subquery
-from ingot.plans.watermark import Value, sql_text
-
-DEFAULT_FETCH_SIZE = 10_000
-_SQLITE = ("sqlite", "sqlite3")
-# How a database spells a date and a timestamp, where that differs from standard SQL.
-_STANDARD_LITERALS = ("DATE '{}'", "TIMESTAMP '{}'")
-_LITERALS = {
-    "spark": ("DATE '{}'", "TIMESTAMP '{}Z'"),
-    "derby": ("DATE('{}')", "TIMESTAMP('{}')"),
-    **dict.fromkeys(("sql_server", "mssql"), ("CAST('{}' AS DATE)", "CAST('{}' AS DATETIME2)")),
-}
-_RANGE_TYPES = (T.IntegralType, T.DecimalType, T.DateType)
-
-
-def sql_literal(value: Value | None, db_type: str) -> str | None:
-    """A watermark value as a typed literal of the database."""
-    if value is None:
-        return None
-    if isinstance(value, str):
-        if "\\" in value:
-            raise SourceError("A text watermark with a backslash cannot be quoted safely")
-        return "'" + value.replace("'", "''") + "'"
-    if not isinstance(value, date):
-        return str(value)
-    if db_type in _SQLITE:
-        return f"'{value.isoformat()}'".replace("+00:00", "Z")
-    of_date, of_timestamp = _LITERALS.get(db_type, _STANDARD_LITERALS)
-    return (of_timestamp if isinstance(value, datetime) else of_date).format(sql_text(value))
+from ingot.plans.statements import as_subquery, sql_literal
 
 
 @dataclass(frozen=True)
 class SparkTables:
-    """A database whose tables Spark reads itself, such as an export as ``ParquetTables``."""
+    """Serves a definition's table, or its query in Spark SQL. Table names match in any case."""
 
     tables: Mapping[str, DataFrame]
 
     def extract(self, run: Run) -> DataFrame:
-        extraction = run.definition.extraction
-        names = {name.lower(): name for name in self.tables}
-        if not (query := str(extraction.get("query", "")).strip()):
-            if (name := extraction["table_name"].lower()) not in names:
-                raise SourceError(f"The table {extraction['table_name']} does not exist")
-            return self.tables[names[name]]
-
-        if schema := extraction.get("schema_name"):
+        if run.definition.query:
+            return self._query(run)
+        wanted = run.definition.extraction["table_name"]
+        if (table := self.tables.get(wanted)) is not None:
+            return table
+        if name := self._names().get(wanted.lower()):
+            return self.tables[name]
+        raise SourceError(f"The table {wanted} does not exist")
+
+    def _names(self) -> dict[str, str]:
+        return {name.lower(): name for name in self.tables}
+
+    def _query(self, run: Run) -> DataFrame:
+        """The query with its tables bound in a WITH clause, so that no view is left behind."""
+        query, names = run.definition.query, self._names()
+        if schema := run.definition.extraction.get("schema_name"):
             query = re.sub(rf"(?i)\b(from|join)(\s+){re.escape(schema)}\.", r"\1\2", query)
+        body = as_subquery(query, sql_literal(run.lower_bound, "spark"))
         used = sorted(names.keys() & set(re.findall(SQL_IDENTIFIER, query.lower())))
+        if not used:
+            return run.spark.sql(f"SELECT * FROM {body}")
         frames = {f"table{at}": self.tables[names[name]] for at, name in enumerate(used)}
         views = [f"`{name}` AS (SELECT * FROM {{table{at}}})" for at, name in enumerate(used)]
-        body = as_subquery(query, sql_literal(run.lower_bound, "spark"))
-        if not views:
-            return run.spark.sql(f"SELECT * FROM {body}")
         escaped = body.replace("{", "{{").replace("}", "}}")
         return run.spark.sql(f"WITH {', '.join(views)} SELECT * FROM {escaped}", **frames)
-
-
-@dataclass(frozen=True)
-class JdbcDatabase:
-    """A database behind a JDBC URL.
-
-    The watermark test is pushed into the statement. The table is read in up to
-    ``max_connections`` ranges at once, each streamed ``fetch_size`` rows at a time. The ranges
-    are those of ``extraction.partition_column``, else of the first numeric or date column of the
-    primary key, else of the table. Credentials come from the definition's ``username_secret_ref``
-    and ``password_secret_ref``, or from ``options``.
-    """
-
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
-
-    def extract(self, run: Run) -> DataFrame:
-        relation = self._relation(run)
-        whole = self._reader(run).load(dbtable=relation)
-        column = self._range_column(run, whole.schema) if self.max_connections > 1 else None
-        if column is None:
-            return whole
-        name = require_identifier(column.name)
-        bounds = f"(SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {relation}) bounds"
-        lowest, highest = self._reader(run).load(dbtable=bounds).first()
-        if lowest == highest:
-            return whole
-        as_bound = str if isinstance(lowest, date) else int
-        return self._reader(run).load(
-            dbtable=relation,
-            partitionColumn=name,
-            lowerBound=as_bound(lowest),
-            upperBound=as_bound(highest),
-            numPartitions=self.max_connections,
-        )
-
-    def _reader(self, run: Run) -> DataFrameReader:
-        extraction = run.definition.extraction
-        locations = {"user": "username_secret_ref", "password": "password_secret_ref"}
-        credentials = {
-            option: run.resources.secrets(extraction[setting])
-            for option, setting in locations.items()
-            if setting in extraction and option not in self.options
-        }
-        defaults = {
-            "url": self.url,
-            "fetchsize": extraction.get("fetch_size", DEFAULT_FETCH_SIZE),
-            # Otherwise a time without a zone would be shifted by the zone of the machine.
-            "preferTimestampNTZ": True,
-        }
-        return run.spark.read.format("jdbc").options(**defaults | credentials | dict(self.options))
-
-    @staticmethod
-    def _relation(run: Run) -> str:
-        extraction = run.definition.extraction
-        db_type = str(extraction["db_type"]).lower().replace(" ", "_")
-        if query := str(extraction.get("query", "")).strip():
-            return f"{as_subquery(query, sql_literal(run.lower_bound, db_type))} extracted"
-        schema = None if db_type in _SQLITE else extraction.get("schema_name")
-        return ".".join(filter(None, [schema, extraction["table_name"]]))
-
-    @staticmethod
-    def _range_column(run: Run, source: T.StructType) -> T.StructField | None:
-        schema = RunSchema(source, ())
-        if declared := run.definition.extraction.get("partition_column"):
-            return schema.require(declared).source
-        key = filter(None, map(schema.find, run.definition.primary_key))
-        candidates = [*(column.source for column in key), *source]
-        usable = (c for c in candidates if re.fullmatch(SQL_IDENTIFIER, c.name))
-        return next((c for c in usable if isinstance(c.dataType, _RANGE_TYPES)), None)

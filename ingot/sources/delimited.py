@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
 from ingot.functions.names import header_names
-from ingot.functions.text import all_labels, first_label, quoted
+from ingot.functions.text import all_labels, first_label, quoted, sql_string, texts_array
+from ingot.operators.keyed import computed_once
 from ingot.plans.definition import DeclaredColumn
 from ingot.sources.contents import FILE_COLUMNS
 
@@ -67,7 +68,7 @@ class Dialect:
 
     def present(self, text: Column) -> Column:
         """The text, or null if it marks a missing value."""
-        return F.when(~F.array_contains(F.lit([str(mark) for mark in self.na_values]), text), text)
+        return F.when(~F.array_contains(texts_array(map(str, self.na_values)), text), text)
 
     @property
     def _inside(self) -> str:
@@ -85,7 +86,7 @@ def with_header(file_texts: DataFrame, dialect: Dialect) -> DataFrame:
     """Add ``_header``: the unique, normalized names in each file's first record."""
     first_record = F.regexp_substr("_text", dialect.record_pattern())
     names = header_names(_fields(first_record, dialect.field_pattern(), dialect))
-    return file_texts.withColumn("_header", F.nvl(names, F.array()))
+    return computed_once(file_texts, "_header", F.nvl(names, F.array()))
 
 
 def records(file_texts: DataFrame, dialect: Dialect) -> DataFrame:
@@ -104,11 +105,8 @@ def records(file_texts: DataFrame, dialect: Dialect) -> DataFrame:
 
 def locate(headed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each file's ``_header`` by the ``_positions`` of the names in it, -1 if absent."""
-    positions = F.transform(
-        F.lit(list(names)).cast("array<string>"),
-        lambda name: F.array_position("_header", name).cast("int") - 1,
-    )
-    return headed.withColumn("_positions", positions).drop("_header")
+    found = ", ".join(f"array_position(_header, {sql_string(name)}) - 1" for name in names)
+    return headed.selectExpr("* EXCEPT (_header)", f"array({found})::array<int> AS _positions")
 
 
 def named_values(located: DataFrame, names: Sequence[str]) -> DataFrame:

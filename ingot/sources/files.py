@@ -9,20 +9,22 @@ for the file names, the settings of a ``Dialect``, the ``record_element`` of XML
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.errors import DefinitionError, SchemaError
+from ingot.errors import SchemaError
 from ingot.functions.names import file_name
 from ingot.operators.keyed import lookup
 from ingot.plans.run import Run
 from ingot.plans.schema import discovered_rows
 from ingot.plans.settings import build, require, require_one_of
 from ingot.quality.profile import with_inferred_types
+from ingot.session import checkpoint, side_by_side
 from ingot.sources import contents, delimited
 from ingot.sources.contents import FILE_COLUMNS
 from ingot.sources.delimited import Dialect
@@ -33,6 +35,7 @@ from ingot.store.files import resolve_path
 
 FILE_TYPES = ("csv", "delimited", "fixed_width", "json", "xml", "excel")
 RECORD_NUMBER = "source_record_no"
+REJECTED_FILES = "rejected_files"
 
 
 def dialect_of(extraction: Mapping[str, Any]) -> Dialect:
@@ -92,15 +95,19 @@ class FileSource(ABC):
         require(extraction, ["record_element"], "An XML source")
         file_texts = contents.texts(self.whole_files(run.spark, extraction), dialect.encoding)
         rows, broken = xml_records(file_texts, extraction["record_element"], run.definition.columns)
-        run.report("rejected_files", broken)
+        run.report(REJECTED_FILES, broken)
         return rows
 
     def _workbooks(self, run: Run) -> DataFrame:
+        """Unpacked once, unless storing the cells would leave masked values in clear."""
         sheet = run.definition.extraction.get("sheet_name")
         wanted = F.col("sheet") == str(sheet) if sheet else F.col("sheet_no") == 1
         files = self.whole_files(run.spark, run.definition.extraction)
         rows = sheet_rows(files).where(wanted | F.isnotnull("problem"))
-        rows, names = _accept(run, rows.withColumn("_header", F.map_keys("cells")), F.col("problem"))
+        if not any(column.masked for column in run.definition.columns):
+            rows = checkpoint(rows)
+        headed = rows.withColumn("_header", F.map_keys("cells"))
+        rows, names = _accept(run, headed, unreadable=F.col("problem"))
         values = [F.col("cells")[name].alias(name) for name in names]
         return rows.select(*FILE_COLUMNS, F.col("row_no").alias(RECORD_NUMBER), *values)
 
@@ -224,14 +231,13 @@ def _accept(
     problem = F.concat(F.lit("Lacks the required column "), lacks)
     judged = headed.withColumn("_problem", F.nvl(F.lit(unreadable), problem))
 
-    # A rejected file gives one null in place of its names.
-    places = judged.selectExpr("posexplode(if(_problem IS NULL, _header, array(NULL)))")
-    found = discovered_rows(places.groupBy("col").agg(F.min("pos")))
-    names = [name for _, name in sorted((at, name) for name, at in found if name is not None)]
-    if len(names) < len(found):
-        rejected = judged.selectExpr("source_file_path", "_problem AS problem").dropna().distinct()
-        rejected = run.report("rejected_files", rejected)
-        if not names and run.definition.load_strategy != "incremental":
-            raise SchemaError(f"No file is usable. {rejected.first().problem}")
-    names += [c.name for c in required if not set(c.source_names) & set(names)]
-    return judged.where("_problem IS NULL").drop("_problem"), names
+    accepted = judged.where("_problem IS NULL").drop("_problem")
+    refused = judged.selectExpr("source_file_path", "_problem AS problem").dropna().distinct()
+    places = accepted.selectExpr("posexplode(_header)").groupBy("col").agg(F.min("pos"))
+    found, rejected = side_by_side(
+        run.spark, [partial(discovered_rows, places), partial(run.report, REJECTED_FILES, refused)]
+    )
+    names = [name for _, name in sorted((at, name) for name, at in found)]
+    if not names and run.definition.load_strategy != "incremental" and (first := rejected.first()):
+        raise SchemaError(f"No file is usable. {first.problem}")
+    return accepted, names + [c.name for c in required if not set(c.source_names) & set(names)]

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
-from ingot.functions.documents import is_object, parse_document, text_at
+from ingot.functions.documents import is_object, text_at
 from ingot.functions.text import cell
 from ingot.plans.definition import DeclaredColumn
+from ingot.sources.api.records import parse_for
 from ingot.sources.contents import FILE_COLUMNS
 
 
@@ -24,7 +25,7 @@ def json_lines(lines: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame
     """The text at each column's path. A line that is no JSON object lands in ``corrupt_line``."""
     values = [text_at("_record", c.json_path, c.type).alias(c.name) for c in columns]
     corrupt = F.when(~is_object("_record"), F.col("_line")).alias("corrupt_line")
-    parsed = _records(lines).withColumn("_record", parse_document("_line"))
+    parsed = _records(lines).withColumn("_record", parse_for(columns, "_line"))
     return parsed.select(*FILE_COLUMNS, *values, corrupt)
 
 

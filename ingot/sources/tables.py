@@ -41,7 +41,7 @@ class ParquetTables(Mapping[str, DataFrame]):
         return len(self._names)
 
     def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to parse, shuffled only if too small to occupy all cores."""
+        """A table that is costly to parse, shuffled only if too small to occupy all cores."""
         cores = self._spark.sparkContext.defaultParallelism
         size = self._files.size(f"{self._folder}/{name}{_SUFFIX}")
         return self[name].repartition(cores) if size < cores * _SMALL_SPLIT else self[name]

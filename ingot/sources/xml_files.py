@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ingot.functions.text import cell
 from ingot.operators.expand import expand
 from ingot.plans.definition import DeclaredColumn
+from ingot.session import checkpoint
 from ingot.sources.contents import FILE_COLUMNS
 
 
@@ -38,6 +39,9 @@ def xml_records(
 
     files = file_texts.select(*FILE_COLUMNS, "_text")
     parsed = expand(files, "_text", read, "_values array<string>, problem string")
+    # Both results share one parse, unless storing it would leave masked values in clear.
+    if not any(column.masked for column in columns):
+        parsed = checkpoint(parsed)
     values = [cell(F.get("_values", at)).alias(column.name) for at, column in enumerate(columns)]
     return (
         parsed.where("problem IS NULL").select(*FILE_COLUMNS, *values),

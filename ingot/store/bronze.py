@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from typing import Any
 
@@ -74,8 +74,13 @@ class BronzeObject:
         """The rows of the committed runs in a range of ingest dates. No other file is opened."""
         return self.read_runs(list(self.runs(first_day, last_day)))
 
+    def report(self, name: str, manifests: Iterable[Manifest]) -> DataFrame | None:
+        """A side output of the given runs, such as ``rejected_files``; None if none has it."""
+        paths = [run["reports"][name] for run in manifests if name in run.get("reports", ())]
+        return self._spark.read.parquet(*map(self._address, paths)) if paths else None
+
     def read_runs(self, manifests: Sequence[Manifest]) -> DataFrame:
-        """The rows of the given runs, with every column that any of them has.
+        """The rows of the given runs, with every column that is declared or that any run has.
 
         The schemas come from the manifests, so no footer is read to plan the scan. A column
         whose type differs between runs is widened to a double, or failing that to text.
@@ -87,15 +92,20 @@ class BronzeObject:
         for field in (field for schema in schemas for field in schema):
             if field.dataType not in types[field.name]:
                 types[field.name].append(field.dataType)
+        for field in self._declared_schema():
+            types.setdefault(field.name, [field.dataType])
 
         scans = defaultdict(list)
         for manifest, schema in zip(manifests, schemas, strict=True):
             own = {field.name: field.dataType for field in schema}
             as_read = tuple((name, own.get(name, seen[0])) for name, seen in types.items())
-            scans[as_read] += [literal_path(f"{self.root}/{f}") for f in manifest["target_files"]]
+            scans[as_read] += map(self._address, manifest["target_files"])
         widened = {name: _common_type(seen) for name, seen in types.items() if len(seen) > 1}
         return stack(self._scan(dict(fields), paths, widened) for fields, paths in scans.items())
 
+    def _address(self, key: str) -> str:
+        return literal_path(f"{self.root}/{key}")
+
     def _scan(
         self, fields: dict[str, T.DataType], paths: list[str], widened: dict[str, str]
     ) -> DataFrame:
@@ -109,13 +119,22 @@ class BronzeObject:
         """One day's runs of this object without the replaced ones, newest first."""
         for path in paths:
             if path not in self._manifests and (manifest := self.files.read_json(path)):
-                self._manifests[path] = manifest
+                self._manifests[path] = self._completed(manifest, path.rpartition("/")[0])
         known = [self._manifests[path] for path in paths if path in self._manifests]
         own = [run for run in known if run.get("object_id") == self._definition.object_id]
         replaced = {run_id for run in own for run_id in run.get("replaces", ())}
         standing = (run for run in own if run["run_id"] not in replaced)
         return sorted(standing, key=lambda run: run["created_at_utc"], reverse=True)
 
+    def _completed(self, manifest: Manifest, folder: str) -> Manifest:
+        """A run that another tool has landed has no schema in its manifest; its files tell it."""
+        if "schema" in manifest:
+            return manifest
+        key = folder.removeprefix(f"{self.root}/")
+        files = [f"{key}/{name}" for name in self.files.find(folder, "*.parquet")]
+        schema = self._spark.read.parquet(literal_path(folder)).schema if files else T.StructType()
+        return manifest | {"target_files": files, "schema": schema.jsonValue()}
+
     def _declared_schema(self) -> T.StructType:
         declared = [
             T.StructField(column.name, SPARK_TYPES["string" if column.masked else column.type])

@@ -78,6 +78,12 @@ class KeyedTable:
         stored = self._read(versions, touched)
         self._commit(versions, lookup(stored, keys, self._key, "left_anti"), touched)
 
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that the current version does not use, for a clean-up job."""
+        used = {f"{data}/{part}" for part, data in self._versions().last["partitions"].items()}
+        found = self._files.find(self._folder, "data-*/part=*")
+        return [f"{self._folder}/{name}" for name in found if name not in used]
+
     def _versions(self) -> Journal:
         return Journal(self._files, f"{self._folder}/versions")
 
@@ -92,7 +98,9 @@ class KeyedTable:
         return F.pmod(F.hash(*self._key), F.lit(self._buckets(versions)))
 
     def _touched(self, versions: Journal, rows: DataFrame) -> list[str]:
-        return [f"part={part}" for (part,) in rows.select(self._part(versions)).distinct().collect()]
+        """The partitions in which the rows lie. Only their numbers are collected."""
+        parts = rows.select(self._part(versions)).distinct().collect()
+        return [f"part={part}" for (part,) in parts]
 
     def _read(self, versions: Journal, parts: Iterable[str]) -> DataFrame:
         stored = versions.last["partitions"]

@@ -43,6 +43,10 @@ class Ledger:
         """The last committed watermark, as text."""
         return self._journal(object_id).last.get("stored_watermark")
 
+    def runs_started(self, object_id: str) -> int:
+        """How many loads of the object have been started, whatever became of them."""
+        return self._journal(object_id).last.get("runs_started", 0)
+
     def set_watermark(self, definition: Definition, value: str) -> None:
         """Store a watermark by hand, to adopt an object from another loader or to reload it."""
         self.start(definition, f"set-watermark-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}").succeed(
@@ -70,7 +74,8 @@ class Ledger:
                 )
             self._close_dead_run(journal, definition)
         entry = LedgerEntry(journal, definition, run_id, run_folder)
-        entry.record("RUNNING", unfinished=True)
+        loads = journal.last.get("runs_started", 0) + (run_folder is not None)
+        entry.record("RUNNING", unfinished=True, runs_started=loads)
         return entry
 
     def _close_dead_run(self, journal: Journal, definition: Definition) -> None:
@@ -100,9 +105,11 @@ class LedgerEntry:
 
     @property
     def watermark(self) -> str | None:
+        """The object's last committed watermark."""
         return self._journal.last.get("stored_watermark")
 
     def require_active(self) -> None:
+        """Fail if another run has taken the object over."""
         self._journal.require_current()
 
     def succeed(self, manifest: dict[str, Any]) -> None:
@@ -114,16 +121,20 @@ class LedgerEntry:
             self.commit_watermark(reached)
 
     def commit_watermark(self, value: str) -> None:
+        """Make the value the one from which the next run starts."""
         self.record("WATERMARK", watermark_value=value, stored_watermark=value)
 
     def fail(self, message: str) -> None:
+        """Record a failure. The message must be free of secrets."""
         self.record("FAILED", error_message=message)
 
     def record(self, event_type: str, **details: Any) -> None:
+        """Append an event that carries the object's state forward."""
         event = {
             "event_id": self._journal.length + 1,
             "event_type": event_type,
             "event_at": datetime.now(UTC).isoformat(),
             "stored_watermark": self.watermark,
+            "runs_started": self._journal.last.get("runs_started", 0),
         }
         self._journal.append(event | self._identity | details)

@@ -1,8 +1,8 @@
 """Streams into bronze: each batch is a run, with its own folder, manifest and ledger entry.
 
-Bronze itself is the memory of what has landed. So no state grows beside it, and a repeat is
-caught however late it comes. A stream is its object's only writer, and takes over a run that its
-previous attempt left unfinished.
+The committed runs are the memory of what has landed. So no state grows beside them, and a repeat
+is caught however late it comes. A stream is its object's only writer, and takes over a run that
+its previous attempt left unfinished.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ingot.operators.keyed import lookup
+from ingot.operators.keyed import latest, lookup
+from ingot.operators.repeats import split_repeats
 from ingot.plans.definition import Definition
 from ingot.plans.loader import Loader
 from ingot.plans.run import Run
-from ingot.sources.files import RECORD_NUMBER, DropZone
+from ingot.sources.files import DropZone
 from ingot.streaming.batches import drain
 
+_HANDLED_FILES = "handled_files"
+
 
 @dataclass(frozen=True)
 class GivenRows:
@@ -30,10 +33,33 @@ class GivenRows:
         return self.rows
 
 
+@dataclass(frozen=True)
+class UnseenFiles:
+    """The dropped files whose path no committed run has handled. Of one path the newest counts.
+
+    Each run reports its paths, so the next one reads a row per earlier file, not per record.
+    """
+
+    files: DataFrame
+
+    def extract(self, run: Run) -> DataFrame:
+        files = self.files
+        if (handled := run.bronze.report(_HANDLED_FILES, run.bronze.runs())) is not None:
+            files = lookup(files, handled, ["file_path"], "left_anti")
+        single, again = split_repeats(files, ["file_path"])
+        files = single.unionByName(latest(again, ["file_path"], ["modified_at", "file_content"]))
+        run.report(_HANDLED_FILES, files.select("file_path"))
+        return DropZone(files).extract(run)
+
+
 def land_rows(
-    stream: DataFrame, loader: Loader, definition: Definition, once_by: Sequence[str], checkpoint: str
+    stream: DataFrame,
+    loader: Loader,
+    definition: Definition,
+    once_by: Sequence[str],
+    checkpoint: str,
 ) -> None:
-    """Land the rows that have arrived, each identity in ``once_by`` exactly once."""
+    """Land the rows that have arrived. ``once_by`` identifies a row that is delivered again."""
 
     def land(batch: DataFrame) -> None:
         loader.run(definition, GivenRows(batch), once_by=once_by, take_over=True).require_success()
@@ -43,13 +69,8 @@ def land_rows(
 
 def land_files(stream: DataFrame, loader: Loader, definition: Definition, checkpoint: str) -> None:
     """Land the dropped files that have arrived, each path exactly once."""
-    bronze = loader.bronze(definition)
 
-    def land(files: DataFrame) -> None:
-        if runs := [run for run in bronze.runs() if run["rows_written"]]:
-            landed = bronze.read_runs(runs).selectExpr("source_file_path AS file_path").distinct()
-            files = lookup(files, landed, ["file_path"], "left_anti")
-        once_by = ("source_file_path", RECORD_NUMBER)
-        loader.run(definition, DropZone(files), once_by=once_by, take_over=True).require_success()
+    def land(batch: DataFrame) -> None:
+        loader.run(definition, UnseenFiles(batch), take_over=True).require_success()
 
-    drain(stream, checkpoint, land)
+    drain(DropZone(stream).select(definition.extraction), checkpoint, land)

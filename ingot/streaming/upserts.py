@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.audit.runs import RUN, fold, object_states, run_facts
-from ingot.functions.documents import parse_document, records_at
+from ingot.functions.documents import records_at
 from ingot.functions.text import first_label
 from ingot.operators.keyed import latest, lookup
 from ingot.plans.definition import Definition
 from ingot.quality.keys import whole_key
 from ingot.session import checkpoint
-from ingot.sources.api.records import typed_records
+from ingot.sources.api.paging import ANSWERED
+from ingot.sources.api.records import parse_for, typed_records
 from ingot.store.keyed_table import KeyedTable
 from ingot.streaming.batches import drain
 
@@ -33,33 +34,18 @@ def upsert_records(
     set_aside = set_aside_table(spark, folder)
     newest = partial(latest, keys=key, order=["fetched_at", "response_id", "record_no"])
 
-    found = records_at("document", definition.extraction["response_record_path"])
-    # An invalid body gives one null record, so that it is not lost.
-    records = F.posexplode(F.when(F.isnotnull("document"), found).otherwise(F.array("document")))
-    pages = responses.where("status_code = 200").withColumn("document", parse_document("body"))
-    exploded = pages.withColumn("invalid", F.expr("if(document IS NULL, nvl(body, ''), NULL)")).select(
-        "response_id", "fetched_at", "invalid", records.alias("record_no", "_record")
-    )
-    problem = first_label({"invalid_body": "invalid IS NOT NULL", "incomplete_key": ~whole_key(key)})
-    rows = (
-        typed_records(exploded.withColumn("raw", F.col("_record")), definition.columns)
-        .withColumns({"problem": problem, "record_no": F.expr("record_no + 1")})
-        .withColumn("raw", F.expr("if(problem IS NULL, NULL, nvl(invalid, to_json(raw)))"))
-        .drop("invalid")
-    )
-
     def merge(batch: DataFrame) -> None:
         batch = checkpoint(batch)
         unusable = batch.where("problem IS NOT NULL")
         set_aside.upsert(unusable.select("response_id", "record_no", "problem", "raw").distinct())
         current.upsert(batch.where("problem IS NULL").drop("problem", "raw"), newest)
 
-    drain(rows, f"{folder}/checkpoint", merge)
+    drain(_judged_records(responses, definition), f"{folder}/checkpoint", merge)
     return current
 
 
 def set_aside_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The side output of ``upsert_records``. Response ids grow, so a batch touches its newest part."""
+    """The side output of ``upsert_records``. Ids grow, so a batch touches its newest part."""
     part = F.expr("response_id DIV 1000000")
     return KeyedTable(spark, f"{folder}/set_aside", ["response_id", "record_no"], part)
 
@@ -75,8 +61,8 @@ def track_runs(events: DataFrame, folder: str) -> KeyedTable:
 
     def merge(facts: DataFrame) -> None:
         runs.upsert(facts, fold)
-        touched = lookup(runs.read(), facts.select("object_id").distinct(), ["object_id"], "left_semi")
-        objects.upsert(object_states(touched))
+        touched = facts.select("object_id").distinct()
+        objects.upsert(object_states(lookup(runs.read(), touched, ["object_id"], "left_semi")))
 
     drain(run_facts(events), f"{folder}/checkpoint", merge)
     return objects
@@ -97,3 +83,27 @@ def track_failures(
     )
     drain(totals, f"{folder}/checkpoint", counts.upsert, mode="update")
     return counts
+
+
+def _judged_records(responses: DataFrame, definition: Definition) -> DataFrame:
+    """The typed records. An unusable one has a ``problem``, and its ``raw`` text."""
+    found = records_at("document", definition.extraction["response_record_path"])
+    # An invalid body gives one null record, so that it is not lost.
+    records = F.when(F.isnotnull("document"), found).otherwise(F.array("document"))
+    exploded = (
+        responses.where(ANSWERED)
+        .withColumn("document", parse_for(definition.columns, "body"))
+        .withColumn("invalid", F.expr("if(document IS NULL, nvl(body, ''), NULL)"))
+        .select("response_id", "fetched_at", "invalid", F.posexplode(records))
+        .selectExpr("* EXCEPT (pos, col)", "pos + 1 AS record_no", "col AS _record", "col AS raw")
+    )
+    problems = {
+        "invalid_body": "invalid IS NOT NULL",
+        "incomplete_key": ~whole_key(definition.primary_key),
+    }
+    return (
+        typed_records(exploded, definition.columns)
+        .withColumn("problem", first_label(problems))
+        .withColumn("raw", F.expr("if(problem IS NULL, NULL, nvl(invalid, to_json(raw)))"))
+        .drop("invalid")
+    )
