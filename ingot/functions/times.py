@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "timestamp_ntz'1970-01-01'"
+
 
 def utc_clock(instant: Column | str) -> Column:
     """What a clock in UTC shows at the instant, as a timestamp without zone."""
-    epoch = F.expr("timestamp_ntz'1970-01-01'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
-def from_utc_clock(clock: Column | str) -> Column:
+def from_utc_clock(clock: Column) -> Column:
     """The instant at which a clock in UTC shows the given timestamp without zone."""
-    epoch = F.expr("timestamp_ntz'1970-01-01'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, clock))
+    # A cast is far cheaper, but reads the clock in the session's zone.
+    seconds = (clock - F.expr(_EPOCH)).cast("decimal(20,6)")
+    in_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    return F.when(in_utc, clock.cast("timestamp")).otherwise(F.timestamp_seconds(seconds))
 
 
 def utc_date(instant: Column | str) -> Column:

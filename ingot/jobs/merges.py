@@ -29,7 +29,7 @@ def merge_customer_changes(
     folder = site.output_folder(spark, output_dir)
     versions = site.tables(spark, data_dir)["customer_master"]
     usable = F.isnotnull(cell("customerid")) & F.isnotnull("load_tstz")
-    versions.where(~usable).write.parquet(f"{folder}/set_aside")
+    KeyedTable(spark, f"{folder}/set_aside", ["row_id"]).upsert(versions.where(~usable))
 
     table = KeyedTable(spark, f"{folder}/customers", CUSTOMERS.key)
     in_first_load = or_else(F.col("etl_batch_nbr") <= first_load_up_to, False)

@@ -32,8 +32,12 @@ def is_in_environment(location: str) -> bool:
 
 def hint(location: str) -> str:
     """The variable to set, unless the location may be a secret that someone typed in its place."""
-    is_reference = re.fullmatch(r"env:\w+|.+#[a-z_]+", location)
-    return variable_name(location) if is_reference else "(not shown)"
+    return variable_name(location) if is_reference(location) else "(not shown)"
+
+
+def is_reference(text: str) -> bool:
+    """Whether the text has the form ``env:NAME`` or ``place#field``."""
+    return bool(re.fullmatch(r"env:\w+|.+#[a-z_]+", text))
 
 
 def locations(extraction: Mapping[str, Any], names: Iterable[str]) -> dict[str, str]:

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from pathlib import Path
 from typing import Any
 
-from ingot.plans.secrets import Resolver
+from ingot.plans.secrets import Resolver, is_reference
 from ingot.plans.settings import build, require, require_one_of, section
 from ingot.plans.yaml_files import read_mapping
 from ingot.store.files import resolve_path
@@ -83,7 +83,8 @@ class Storage:
     @property
     def secret_locations(self) -> dict[str, str]:
         """The secrets that signing in needs, by the name of their setting."""
-        return {name: getattr(self, name) for name in self._required() if name.endswith("_ref")}
+        given = {name: getattr(self, name) for name in self._required()}
+        return {k: v for k, v in given.items() if k.endswith("_ref") or is_reference(v)}
 
     def hadoop_settings(self, secret: Resolver) -> dict[str, str]:
         """The file system settings that sign in to this bucket or account, and to no other."""
@@ -108,12 +109,14 @@ class Storage:
     def _lake_sign_in(self, secret: Resolver) -> dict[str, str]:
         if self.auth_method == "account_key":
             return {"auth.type": "SharedKey", "key": secret(self.account_key_ref)}
-        token_url = f"https://login.microsoftonline.com/{self.tenant_id}/oauth2/token"
+        ids = (self.tenant_id, self.client_id)
+        tenant_id, client_id = (secret(one) if is_reference(one) else one for one in ids)
+        token_url = f"https://login.microsoftonline.com/{tenant_id}/oauth2/token"
         return {
             "auth.type": "OAuth",
             "oauth.provider.type": "org.apache.hadoop.fs.azurebfs.oauth2.ClientCredsTokenProvider",
             "oauth2.client.endpoint": token_url,
-            "oauth2.client.id": self.client_id,
+            "oauth2.client.id": client_id,
             "oauth2.client.secret": secret(self.client_secret_ref),
         }
 

@@ -50,13 +50,14 @@ class Watermark:
         column = block.get("column") or extraction.get("incremental_column")
         if not column:
             return None
-        value_type = block.get("value_type") or extraction.get("watermark_type") or "timestamp"
+        named = block.get("value_type") or extraction.get("watermark_type") or "timestamp"
+        is_time = re.search("(?i)datetime|timestamp", str(named))
         return build(
             cls,
             block,
             "extraction.watermark",
             column=str(column),
-            value_type=str(value_type).lower(),
+            value_type="timestamp" if is_time else str(named).lower(),
             overlap=_duration(block.get("late_arriving_overlap", 0)),
         )
 

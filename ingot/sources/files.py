@@ -72,7 +72,7 @@ class FileSource(ABC):
             return json_lines(self.lines(run, dialect), columns)
         if file_type == "xml":
             return self._xml(run, dialect)
-        rows = self._workbooks(run) if file_type == "excel" else self._delimited(run, dialect)
+        rows = (self._workbooks if file_type == "excel" else self._delimited)(run, dialect)
         if not run.definition.schema_policy.infer_types:
             return rows
         typed = {*FILE_COLUMNS, RECORD_NUMBER, *(n for c in columns for n in c.source_names)}
@@ -98,7 +98,7 @@ class FileSource(ABC):
         run.report(REJECTED_FILES, broken)
         return rows
 
-    def _workbooks(self, run: Run) -> DataFrame:
+    def _workbooks(self, run: Run, dialect: Dialect) -> DataFrame:
         """Unpacked once, unless storing the cells would leave masked values in clear."""
         sheet = run.definition.extraction.get("sheet_name")
         wanted = F.col("sheet") == str(sheet) if sheet else F.col("sheet_no") == 1
@@ -108,7 +108,7 @@ class FileSource(ABC):
             rows = checkpoint(rows)
         headed = rows.withColumn("_header", F.map_keys("cells"))
         rows, names = _accept(run, headed, unreadable=F.col("problem"))
-        values = [F.col("cells")[name].alias(name) for name in names]
+        values = [dialect.present(F.col("cells")[name]).alias(name) for name in names]
         return rows.select(*FILE_COLUMNS, F.col("row_no").alias(RECORD_NUMBER), *values)
 
 

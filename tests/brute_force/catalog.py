@@ -268,6 +268,29 @@ def secret_preflight(tables):
             yield one.path, name, first_true(statuses, "missing"), location
 
 
+def address(storage, folder):
+    key = "/".join(filter(None, [(storage["base_prefix"] or "").strip("/"), folder]))
+    if storage["type"] == "local" and storage["base_path"]:
+        return f"{storage['base_path'].rstrip('/')}/{folder}"
+    if storage["type"] in S3 and storage["bucket"]:
+        return f"s3://{storage['bucket']}/{key}"
+    if storage["type"] in LAKE and not storage.lacks("filesystem account_name"):
+        host = f"{storage['account_name']}.dfs.core.windows.net"
+        return f"abfss://{storage['filesystem']}@{host}/{key}"
+    return None
+
+
+def bronze_target_paths(tables):
+    for one, storage in with_storages(tables):
+        if one.enabled and not one.lacks("source_type source_system object_name target.zone"):
+            folder = (
+                f"{one['target.zone']}/source_type={one['source_type']}"
+                f"/source_system={one['source_system']}/object={one['object_name']}"
+                "/ingest_year=2026/ingest_month=07/ingest_day=01/run_id=run-0001"
+            )
+            yield one.path, folder, storage and address(storage, folder)
+
+
 def job_name(one):
     texts = one["source_system"], one["object_id"]
     parts = (re.sub("[^A-Za-z0-9_]+", "_", text).strip("_").lower() for text in texts)

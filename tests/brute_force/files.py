@@ -159,14 +159,18 @@ def children(node, name):
     return [child for child in node.childNodes if child.nodeName == name]
 
 
+def root_of(file):
+    try:
+        return minidom.parseString(text_of(file)).documentElement
+    except ExpatError:
+        return None
+
+
 def scan_xml_files(tables):
     kinds = {"meter": "string", "opened": "timestamp", "hours": "float", "note": "string"}
     for file in feed(tables, "work_orders"):
-        try:
-            root = minidom.parseString(text_of(file)).documentElement
-        except ExpatError:
-            continue
-        for order in children(root, "order"):
+        root = root_of(file)
+        for order in children(root, "order") if root else ():
             texts = {n: cell(inner_text(c)) for n in kinds for c in children(order, n)[:1]}
             yield file.file_path, cell(order.getAttribute("id")), *fields(texts, kinds)
 

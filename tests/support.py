@@ -1,6 +1,9 @@
-"""Reading tables without Spark, and comparing results."""
+"""Building small inputs, reading tables without Spark, and comparing results."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +13,42 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from ingot import Definition
+
+NOW = datetime(2026, 7, 1, tzinfo=UTC)
+# Made up for the tests.
+TOKEN_KEY = "made-up token key"
+
+
+def document(extraction=None, columns=None, **changes) -> dict:
+    """The document of a full load of the table ``things``. A change to a section is merged in."""
+    table = {"db_type": "other", "connection_name": "db", "table_name": "things"}
+    is_table = changes.get("source_type", "database") == "database"
+    base = {
+        "object_id": "things",
+        "source_system": "shop",
+        "source_type": "database",
+        "object_name": "things",
+        "load_strategy": "full",
+        "extraction": (table if is_table else {}) | (extraction or {}),
+        "schema": {"columns": columns},
+        "target": {"storage_name": "lake", "zone": "bronze", "format": "parquet"},
+        "security": {"classification": "open", "raw_payload_retention_days": 7, "access_group": "a"},
+    }
+    for key, value in changes.items():
+        base[key] = base.get(key, {}) | value if isinstance(value, dict) else value
+    return base
+
+
+def define(extraction=None, columns=None, **changes) -> Definition:
+    return Definition.from_mapping(document(extraction, columns, **changes))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
 
 class PlainTables(dict):
     """The Parquet tables of a folder by name, each as a list of rows."""
