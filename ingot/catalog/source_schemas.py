@@ -20,10 +20,11 @@ from ingot.session import checkpoint
 CAPTURE = ["object_id", "captured_at"]
 
 
-def with_normalized_names(columns: DataFrame) -> DataFrame:
-    """Add each column's ``base_name``, and a ``normalized_name`` that is unique in its capture."""
-    based = columns.withColumn("base_name", base_name("column_name"))
-    return unique_names(based, CAPTURE, ["ordinal", "row_id"], "base_name", "normalized_name")
+def normalized_names(columns: DataFrame) -> DataFrame:
+    """Each column's ``base_name``, and a ``normalized_name`` that is unique in its capture."""
+    order, base = ["ordinal", "row_id"], base_name("column_name").alias("base_name")
+    based = columns.select(*CAPTURE, *order, "column_name", base)
+    return unique_names(based, CAPTURE, order, "base_name", "normalized_name")
 
 
 def with_mapped_types(columns: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from ingot.errors import DefinitionError
 from ingot.functions.text import matches
 
 REDACTED = "***REDACTED***"
+_HEX_DIGITS = "0123456789abcdef"
 # Tokens are spelled without digits and vowels, so that none shows a number or a word by chance.
 _TOKEN_LETTERS = "BCDFGHJKLMNPQRST"
 # What the output of each policy looks like.
 FORMS = {
     "redact": re.escape(REDACTED),
-    "hash": "[0-9a-f]{64}",
+    "hash": f"[{_HEX_DIGITS}]{{64}}",
     "tokenize": f"tok_[{_TOKEN_LETTERS}]{{32}}",
     "partial": r"(?s)\*{0,4}|\*+.{4}",
 }
@@ -45,7 +46,7 @@ def mask(text: Column, policy: str, token_key: str | None = None) -> Column:
             return F.lpad(shown, F.length(text), "*")
         case "tokenize" if token_key:
             digest = F.substring(_hmac(text, token_key.encode()), 1, 32)
-            return F.concat(F.lit("tok_"), F.translate(digest, "0123456789abcdef", _TOKEN_LETTERS))
+            return F.concat(F.lit("tok_"), F.translate(digest, _HEX_DIGITS, _TOKEN_LETTERS))
         case "tokenize":
             raise DefinitionError("The mask policy tokenize needs a token key")
     raise DefinitionError(f"Unsupported mask policy: {policy}")

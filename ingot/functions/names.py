@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ingot.functions.text import WHITE_SPACE, or_else
 
 UNNAMED = "unnamed_column"
-# In a lower-cased name, these runs separate words, and these characters are dropped.
-_SEPARATORS = f"[_{WHITE_SPACE}-]+"
+# A lower-cased name loses these characters. What is left between its words separates them.
 _DROPPED = f"[^a-z0-9_{WHITE_SPACE}-]"
+_SEPARATORS = "[^a-z0-9]+"
 
 
 def normal_name(name: str) -> str:

@@ -93,6 +93,11 @@ def all_labels(conditions: Mapping[str, Column | str]) -> Column:
     return F.array_compact(F.array(*_labels(conditions)))
 
 
+def listed_labels(conditions: Mapping[str, Column | str]) -> Column:
+    """``all_labels`` as a comma list. Unlike the array, it stays within generated code."""
+    return F.concat_ws(",", *_labels(conditions))
+
+
 def first_label(conditions: Mapping[str, Column | str], otherwise: str | None = None) -> Column:
     """The first label whose condition, a column or SQL text, holds; else ``otherwise``."""
     return F.coalesce(*_labels(conditions), F.lit(otherwise))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ingot.functions.documents import text_at
 from ingot.jobs.site import bundled, tables
 from ingot.operators.keyed import computed_once, latest, stack
-from ingot.plans.schema import parse_columns
 from ingot.sources.api import fields, paging, traffic
 from ingot.sources.api.records import page_records, typed_records, unmapped_fields
 from ingot.sources.api.rows import record_path
@@ -124,7 +123,7 @@ def api_weather_daily_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     definition, answers = bundled("weather_archive"), _answers(spark, data_dir, "weather")
     pages = paging.taken_pages(answers, paging.single_pages(answers)).select("request_id", "body")
-    rows = parse_columns(Series().rows(pages, "request_id", definition.columns), definition.columns)
+    rows = Series().rows(pages, "request_id", definition.columns)
     return rows.selectExpr("request_id", "_record_no - 1 AS hour_index", *definition.column_names)
 
 

@@ -155,7 +155,7 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     Names become snake case, and one that an earlier column has taken gets the first free number:
     ``A``, ``a`` and ``A 2`` give ``a``, ``a_2`` and ``a_2_2``.
     """
-    named = source_schemas.with_normalized_names(tables(spark, data_dir)["source_columns"])
+    named = source_schemas.normalized_names(tables(spark, data_dir)["source_columns"])
     return named.select("row_id", "column_name", "base_name", "normalized_name")
 
 

@@ -1,40 +1,37 @@
 -- Null keys, repeated keys and repeated rows of each bulk-loaded table.
-WITH different_rows (table_name, key, copies, width) AS (
-    SELECT 'customer', [c_custkey], count(*), (SELECT count(*) FROM (DESCRIBE customer))
-    FROM customer AS whole_row GROUP BY whole_row, c_custkey
+WITH widths (table_name, column_count) AS (
+    SELECT 'customer', count(*) FROM (DESCRIBE customer)
+    UNION ALL SELECT 'supplier', count(*) FROM (DESCRIBE supplier)
+    UNION ALL SELECT 'part', count(*) FROM (DESCRIBE part)
+    UNION ALL SELECT 'orders', count(*) FROM (DESCRIBE orders)
+    UNION ALL SELECT 'lineitem', count(*) FROM (DESCRIBE lineitem)
+    UNION ALL SELECT 'meter_profile', count(*) FROM (DESCRIBE meter_profile)
+),
+different_rows (table_name, key, copies) AS (
+    SELECT 'customer', first([c_custkey]), count(*) FROM customer GROUP BY customer
     UNION ALL
-    SELECT 'supplier', [s_suppkey], count(*), (SELECT count(*) FROM (DESCRIBE supplier))
-    FROM supplier AS whole_row GROUP BY whole_row, s_suppkey
+    SELECT 'supplier', first([s_suppkey]), count(*) FROM supplier GROUP BY supplier
     UNION ALL
-    SELECT 'part', [p_partkey], count(*), (SELECT count(*) FROM (DESCRIBE part))
-    FROM part AS whole_row GROUP BY whole_row, p_partkey
+    SELECT 'part', first([p_partkey]), count(*) FROM part GROUP BY part
     UNION ALL
-    SELECT 'orders', [o_orderkey], count(*), (SELECT count(*) FROM (DESCRIBE orders))
-    FROM orders AS whole_row GROUP BY whole_row, o_orderkey
+    SELECT 'orders', first([o_orderkey]), count(*) FROM orders GROUP BY orders
     UNION ALL
-    SELECT 'lineitem', [l_orderkey, l_linenumber], count(*),
-        (SELECT count(*) FROM (DESCRIBE lineitem))
-    FROM lineitem AS whole_row GROUP BY whole_row, l_orderkey, l_linenumber
+    SELECT 'lineitem', first([l_orderkey, l_linenumber]), count(*) FROM lineitem GROUP BY lineitem
     UNION ALL
-    SELECT 'meter_profile', [row_id], count(*), (SELECT count(*) FROM (DESCRIBE meter_profile))
-    FROM meter_profile AS whole_row GROUP BY whole_row, row_id
+    SELECT 'meter_profile', first([row_id]), count(*) FROM meter_profile GROUP BY meter_profile
 ),
 keys AS (
-    SELECT
-        table_name, width,
-        list_count(key) = len(key) AS whole,
-        sum(copies) AS copies,
-        count(*) AS different
+    SELECT table_name, list_count(key) = len(key) AS whole, sum(copies) AS copies, count(*) AS kinds
     FROM different_rows
-    GROUP BY table_name, width, key
+    GROUP BY table_name, key
 )
 SELECT
     table_name,
-    sum(copies)::BIGINT AS total_rows,
-    width::INTEGER AS column_count,
-    sum(if(whole, 0, copies))::BIGINT AS null_key_rows,
+    coalesce(sum(copies), 0)::BIGINT AS total_rows,
+    column_count::INTEGER AS column_count,
+    sum(if(NOT whole, copies, 0))::BIGINT AS null_key_rows,
     count(*) FILTER (whole AND copies > 1) AS repeated_keys,
-    sum(copies - different)::BIGINT AS surplus_rows,
-    null_key_rows + repeated_keys + surplus_rows = 0 AS passed
-FROM keys
-GROUP BY table_name, width
+    coalesce(sum(copies - kinds), 0)::BIGINT AS surplus_rows,
+    total_rows > 0 AND null_key_rows + repeated_keys + surplus_rows = 0 AS passed
+FROM widths LEFT JOIN keys USING (table_name)
+GROUP BY table_name, column_count

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.names import slug
-from ingot.functions.text import all_labels, cell, count, flag, mentions, or_else
+from ingot.functions.text import cell, count, flag, listed_labels, mentions, or_else
 from ingot.functions.values import DECLARED_TYPES
 from ingot.operators.ordered import running, running_count
 
@@ -86,7 +86,7 @@ def special_columns(overrides: DataFrame) -> DataFrame:
     }
     return (
         with_sensitivity(overrides)
-        .withColumn("reasons", F.array_join(all_labels(reasons), ","))
+        .withColumn("reasons", listed_labels(reasons))
         .where("reasons != ''")
         .select("row_id", "object_id", "reasons", "mask_policy", "contains_pii", "contains_bcsi")
     )

@@ -48,6 +48,11 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
+def has_large_group(rows: DataFrame, keys: Sequence[str], large_group: int) -> bool:
+    """Whether any group has more rows than one task should take. Only counts are shuffled."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > large_group).isEmpty()
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -64,10 +69,10 @@ def running(
     """
     if block is not None:
         blocks = rows.withColumn("_block", block)
-    elif rows.groupBy(*keys).count().where(f"count > {large_group}").isEmpty():
-        return _scan(rows, keys, order, measures)
-    else:
+    elif has_large_group(rows, keys, large_group):
         blocks = _cut_by_range(rows, [*keys, *order]).drop("_place")
+    else:
+        return _scan(rows, keys, order, measures)
 
     carried = {name: f"_before_{name}" for name in measures}
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

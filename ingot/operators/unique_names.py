@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingot.functions.names import NamePool
-from ingot.functions.text import or_else
 from ingot.operators.keyed import lookup
-from ingot.operators.ordered import LARGE_GROUP, running, running_count
+from ingot.operators.ordered import LARGE_GROUP, has_large_group, running, running_count
 from ingot.session import checkpoint
 
-_NUMBERED_ENDING = r"(?:_[0-9]++)++\z"
-
 
 def unique_names(
     rows: DataFrame,
@@ -28,51 +25,62 @@ def unique_names(
 ) -> DataFrame:
     """Add ``name``: the first of ``base``, ``base_2``, ... that no earlier row of the scope took.
 
-    The n-th row with a base simply gets number n, unless a base is repeated in a scope that
-    also has a numbered relative of it (``a``, ``a`` and ``a_2``). Only those contested rows are
-    settled one after another.
+    A name depends on all earlier ones, so a scope is gone through in order by one task, as long
+    as no scope has more than ``large_group`` rows.
+    """
+    if has_large_group(rows, scope, large_group):
+        claimed = _claim_by_rank(rows, scope, order, base, large_group)
+    else:
+        claimed = _claim_in_turn(rows, scope, order, base)
+    number = F.expr("nullif(_number, 1)")
+    return claimed.select(*rows.columns, F.concat_ws("_", base, number).alias(name))
+
+
+def _claim_in_turn(
+    rows: DataFrame, scope: Sequence[str], order: Sequence[str], base: str
+) -> DataFrame:
+    """Add each row's ``_number``. Spark groups and sorts the rows; a task only streams them."""
+    opens_scope = F.row_number().over(Window.partitionBy(*scope).orderBy(*order)) == 1
+    queue = rows.withColumn("_opens_scope", opens_scope).sortWithinPartitions(*scope, *order)
+
+    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = NamePool()
+        for batch in batches:
+            numbers = []
+            wanted, openers = batch[base].to_pylist(), batch["_opens_scope"].to_pylist()
+            for base_name, opens in zip(wanted, openers, strict=True):
+                pool = NamePool() if opens else pool
+                numbers.append(pool.claim(base_name))
+            yield batch.append_column("_number", pa.array(numbers, pa.int64()))
+
+    schema = T.StructType([*queue.schema, T.StructField("_number", T.LongType())])
+    return queue.mapInArrow(claim, schema)
+
+
+def _claim_by_rank(
+    rows: DataFrame, scope: Sequence[str], order: Sequence[str], base: str, large_group: int
+) -> DataFrame:
+    """Add each row's ``_number``, for scopes of any size.
+
+    The n-th row with a base simply gets number n, unless the base is repeated in a scope that
+    also has a numbered relative of it (``a``, ``a`` and ``a_2``). Only those contested rows claim
+    their names in turn.
     """
     ranked = running(rows, [*scope, base], order, {"_rank": running_count()}, None, large_group)
-    ranked = checkpoint(ranked.withColumn("_root", F.regexp_replace(base, _NUMBERED_ENDING, "")))
+    root = F.regexp_replace(base, r"(?:_[0-9]++)++\z", "")
+    ranked, family = checkpoint(ranked.withColumn("_root", root)), [*scope, "_root"]
     own_number = F.regexp_substr(base, F.lit(r"(?<=_)[0-9]{1,18}\z")).cast("bigint")
     contests = (
         ranked.where((F.col("_rank") > 1) | (F.col(base) != F.col("_root")))
-        .groupBy(*scope, "_root")
+        .groupBy(*family)
         .agg(F.max("_rank").alias("_repeats"), F.max(own_number).alias("_reach"))
         .where("_repeats > 1 AND _reach > 1")
-        .drop("_repeats")
     )
     # Past the highest number that a relative spells nothing is in the way any more, so all
     # later repeats are displaced as far as the one at that rank.
-    ranked = lookup(ranked, contests, [*scope, "_root"])
-    ranked = ranked.withColumn("_turn", F.least("_rank", "_reach"))
-    displaced = _displacements(ranked.where("_rank <= _reach"), scope, order, base)
-    number = F.col("_rank") + or_else("_displaced", 0)
-    return lookup(ranked, displaced, [*scope, base, "_turn"]).select(
-        *rows.columns, F.concat_ws("_", base, F.when(number > 1, number)).alias(name)
-    )
-
-
-def _displacements(
-    contested: DataFrame, scope: Sequence[str], order: Sequence[str], base: str
-) -> DataFrame:
-    """How far past its rank each contested row finds a free number."""
-    family = Window.partitionBy(*scope, "_root").orderBy(*order)
-    queue = (
-        contested.withColumn("_opens_family", F.row_number().over(family) == 1)
-        .sortWithinPartitions(*scope, "_root", *order)
-        .select(*scope, base, "_turn", "_opens_family")
-    )
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool = NamePool()
-        for batch in batches:
-            displaced = []
-            columns = (batch[column].to_pylist() for column in (base, "_turn", "_opens_family"))
-            for wanted, turn, opens_family in zip(*columns, strict=True):
-                pool = NamePool() if opens_family else pool
-                displaced.append(pool.claim(wanted) - turn)
-            yield batch.append_column("_displaced", pa.array(displaced, pa.int64()))
-
-    schema = T.StructType([*queue.schema, T.StructField("_displaced", T.LongType())])
-    return queue.mapInArrow(settle, schema).where("_displaced > 0").drop("_opens_family")
+    ranked = lookup(ranked, contests, family).withColumn("_turn", F.least("_rank", "_reach"))
+    contested = _claim_in_turn(ranked.where("_rank <= _reach"), family, order, base)
+    turn = [*scope, base, "_turn"]
+    displaced = contested.selectExpr(*turn, "_number - _rank AS _displaced").where("_displaced > 0")
+    number = F.expr("_rank + nvl(_displaced, 0)")
+    return lookup(ranked, displaced, turn).withColumn("_number", number)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
-from ingot.functions.text import all_labels, cell, matches, quoted, texts_array
+from ingot.functions.text import cell, listed_labels, matches, quoted, texts_array
 from ingot.operators.keyed import stack
 from ingot.quality.checks import ROW_KINDS, SET_KINDS, Check
 from ingot.quality.keys import key_counts, orphans
@@ -92,7 +92,7 @@ def quarantine(
     """
     _require_kinds(checks, ROW_KINDS)
     by_name = sorted(checks, key=lambda check: check.name)
-    failed = F.array_join(all_labels({check.name: offends(check, now) for check in by_name}), ",")
+    failed = listed_labels({check.name: offends(check, now) for check in by_name})
     judged = rows.withColumn("failed_checks", failed)
     verdict = F.expr("if(failed_checks = '', 'clean', 'quarantined')")
     judged.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder)

@@ -31,15 +31,10 @@ def page_records(
     )
 
 
-def record_columns(records: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """In place of each ``_record``, the text at every column's path."""
-    values = [text_at("_record", c.json_path, c.type).alias(c.name) for c in columns]
-    return records.select("*", *values).drop("_record")
-
-
 def typed_records(records: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """``record_columns`` in their declared types."""
-    return parse_columns(record_columns(records, columns), columns)
+    """In place of each ``_record``, the value at every column's path in its declared type."""
+    texts = [text_at("_record", c.json_path, c.type).alias(c.name) for c in columns]
+    return parse_columns(records.select("*", *texts).drop("_record"), columns)
 
 
 def unmapped_fields(columns: Sequence[DeclaredColumn]) -> Column:

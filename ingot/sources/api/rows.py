@@ -13,10 +13,10 @@ from ingot.functions.documents import path_keys
 from ingot.functions.names import field_name
 from ingot.functions.text import quoted
 from ingot.plans.definition import DeclaredColumn, Definition
-from ingot.plans.schema import discovered_rows, parse_columns
+from ingot.plans.schema import discovered_rows
 from ingot.plans.settings import build, require
 from ingot.sources.api.fields import common_kind, field_kinds
-from ingot.sources.api.records import page_records, record_columns, unmapped_fields
+from ingot.sources.api.records import page_records, typed_records, unmapped_fields
 from ingot.sources.api.series import Series
 
 SERIES_SHAPE = "timeseries_arrays"
@@ -100,7 +100,7 @@ def page_rows(
     extras = [column for column in read.values() if isinstance(column, FoundField)]
     columns = [*definition.columns, *extras]
     return (
-        parse_columns(_text_rows(pages, definition, columns), columns)
+        _typed_rows(pages, definition, columns)
         .withColumns({name: F.coalesce(*map(quoted, names)) for name, names in sources.items()})
         .drop(*(field.name for field in extras))
     )
@@ -110,7 +110,7 @@ def _reading(column: DeclaredColumn) -> tuple:
     return path_keys(column.json_path), column.is_json_list, column.type
 
 
-def _text_rows(
+def _typed_rows(
     pages: DataFrame, definition: Definition, columns: Sequence[DeclaredColumn]
 ) -> DataFrame:
     if series := _series(definition):
@@ -119,7 +119,7 @@ def _text_rows(
     if definition.schema_policy.capture_unmapped_payload:
         payload = F.nullif(F.to_json(unmapped_fields(definition.columns)), F.lit("{}"))
         records = records.withColumn("_unmapped_payload", payload)
-    return record_columns(records, columns)
+    return typed_records(records, columns)
 
 
 def _series(definition: Definition) -> Series | None:

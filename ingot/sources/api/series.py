@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ingot.functions.documents import Path, parse_document, path_keys, text_at, value_at
 from ingot.functions.text import texts_array
+from ingot.functions.values import parse
 from ingot.operators.keyed import lookup
 from ingot.plans.definition import DeclaredColumn
+from ingot.plans.schema import parse_columns
 from ingot.sources.api.records import parse_for
 
 
@@ -25,7 +27,7 @@ class Series:
     metadata_paths: tuple[str, ...] = ()
 
     def rows(self, pages: DataFrame, page_id: str, columns: Sequence[DeclaredColumn]) -> DataFrame:
-        """In place of each ``body``, a row per time with its ``_record_no`` and text columns.
+        """In place of each ``body``, a row per time with its ``_record_no`` and typed columns.
 
         A column's path tells how it is read. A single value repeats on every row. A list gives
         its element at the row's position, or null if it is shorter. A daily list gives its
@@ -35,7 +37,11 @@ class Series:
         lists = [column for column in columns if column.is_json_list]
         daily = [column for column in lists if path_keys(column.json_path)[:-1] == daily_parent]
         by_day = [column for column in daily if path_keys(column.json_path)[-1] != "time"]
-        single = {c.name: text_at("_page", c.json_path, c.type) for c in columns if c not in lists}
+        single = {
+            column.name: parse(text_at("_page", column.json_path, column.type), column.type)
+            for column in columns
+            if not column.is_json_list
+        }
 
         parsed = pages.withColumn("_page", parse_for(columns, "body")).drop("body")
         by_position = [column for column in lists if column not in daily]
@@ -48,7 +54,7 @@ class Series:
             first_values = (F.min_by(c.name, "_record_no").alias(c.name) for c in by_day)
             per_day = days.dropna(subset="_time").groupBy(page_id, F.col("_time").alias("_day"))
             rows = lookup(rows, per_day.agg(*first_values), [page_id, "_day"])
-        return rows.drop("_time", "_day")
+        return parse_columns(rows.drop("_time", "_day"), lists)
 
     def field_kinds(self, pages: DataFrame) -> DataFrame:
         """The ``keys`` and ``kind`` of each page's lists (``in_list``) and of its metadata."""

@@ -17,12 +17,13 @@ from ingot.functions.names import file_name
 from ingot.functions.text import matches
 from ingot.functions.times import iso_text
 
-FILE_COLUMNS = (
-    "source_file_path",
-    "source_file_name",
-    "source_file_size_bytes",
-    "source_file_modified_timestamp",
-)
+# The columns that tell which file a record came from, and their types.
+FILE_COLUMNS = {
+    "source_file_path": "string",
+    "source_file_name": "string",
+    "source_file_size_bytes": "bigint",
+    "source_file_modified_timestamp": "string",
+}
 LATIN_1 = "latin-1"
 _ENCODINGS = {"utf-8": "utf-8", "utf-8-sig": "utf-8", "ascii": "utf-8", "iso8859-1": LATIN_1}
 

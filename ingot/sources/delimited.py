@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
 from ingot.functions.names import header_names
-from ingot.functions.text import all_labels, first_label, quoted, sql_string, texts_array
+from ingot.functions.text import first_label, listed_labels, quoted, sql_string, texts_array
 from ingot.operators.keyed import computed_once
 from ingot.plans.definition import DeclaredColumn
 from ingot.sources.contents import FILE_COLUMNS
@@ -125,12 +125,12 @@ def read_columns(file_texts: DataFrame, dialect: Dialect, names: Sequence[str])
 
 
 def lacking(columns: Sequence[DeclaredColumn]) -> Column:
-    """The sorted names of the declared columns that a file's ``_header`` does not have."""
+    """The declared columns that a file's ``_header`` does not have, as a sorted comma list."""
     absent = {
-        column.name: ~F.arrays_overlap("_header", F.lit(list(column.source_names)))
+        column.name: ~F.arrays_overlap("_header", texts_array(column.source_names))
         for column in sorted(columns, key=lambda column: column.name)
     }
-    return all_labels(absent).cast("array<string>")
+    return listed_labels(absent)
 
 
 def header_drift(
@@ -141,18 +141,18 @@ def header_drift(
     The ``verdict`` is ``rejected`` if a required column is missing, ``evolved`` if the file adds
     columns, ``padded`` if it only lacks some, and else ``unchanged``.
     """
-    declared = F.lit([name for column in columns for name in column.source_names])
+    declared = texts_array(name for column in columns for name in column.source_names)
     found = F.regexp_count("_text", dialect.record_pattern())
     compared = with_header(file_texts, dialect).select(
         *FILE_COLUMNS,
         F.size("_header").alias("column_count"),
-        F.array_join(lacking(columns), ",").alias("missing_columns"),
+        lacking(columns).alias("missing_columns"),
         F.array_join(F.sort_array(F.array_except("_header", declared)), ",").alias("added_columns"),
         F.greatest(found - 1, F.lit(0)).cast("bigint").alias("record_count"),
-        F.size(lacking([column for column in columns if not column.nullable])).alias("_unmet"),
+        lacking([column for column in columns if not column.nullable]).alias("_unmet"),
     )
     verdicts = {
-        "rejected": "_unmet > 0",
+        "rejected": "_unmet != ''",
         "evolved": "added_columns != ''",
         "padded": "missing_columns != ''",
     }

@@ -196,7 +196,8 @@ class FileFolder(FileSource):
         values = F.array(*map(dialect.present, fields)).alias("_values")
         if not dialect.header:
             return rows.select(*_scanned_file(), values)
-        return lookup(rows.select(_scanned_file()[0], values), files, FILE_COLUMNS[:1], "inner")
+        path = F.col("_metadata.file_path").alias("source_file_path")
+        return lookup(rows.select(path, values), files, ["source_file_path"], "inner")
 
     def _lines(self, run: Run, dialect: Dialect) -> DataFrame:
         latin_1 = contents.standard_encoding(dialect.encoding) == contents.LATIN_1
@@ -227,7 +228,7 @@ def _accept(
     A full load fails if no file is usable; an incremental one may just have none this time.
     """
     required = [column for column in run.definition.columns if not column.nullable]
-    lacks = F.nullif(F.array_join(delimited.lacking(required), ", "), F.lit(""))
+    lacks = F.nullif(delimited.lacking(required), F.lit(""))
     problem = F.concat(F.lit("Lacks the required column "), lacks)
     judged = headed.withColumn("_problem", F.nvl(F.lit(unreadable), problem))
 

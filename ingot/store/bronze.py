@@ -17,6 +17,7 @@ from ingot.functions.values import SPARK_TYPES, convert
 from ingot.operators.keyed import stack
 from ingot.plans.definition import Definition
 from ingot.plans.storage import Storage
+from ingot.sources.contents import FILE_COLUMNS
 from ingot.store.files import Files, literal_path
 
 MANIFEST = "_manifest.json"
@@ -32,6 +33,8 @@ METADATA_COLUMNS = (
     "_source_object",
     "_load_strategy",
 )
+# A run with more files is read by its folder, which spares the storage a request per file.
+_MAX_NAMED_FILES = 10_000
 
 Manifest = dict[str, Any]
 
@@ -62,13 +65,9 @@ class BronzeObject:
     def runs(self, first_day: date = date.min, last_day: date = date.max) -> Iterator[Manifest]:
         """The manifests of the committed runs in a range of ingest dates, newest first."""
         folder = f"{self.root}/{self.key}"
-        pattern = f"ingest_year=*/ingest_month=*/ingest_day=*/run_id=*/{MANIFEST}"
-        by_day = defaultdict(list)
-        for path in self.files.find(folder, pattern):
-            by_day["-".join(re.findall("=([^/]*)", path)[:3])].append(f"{folder}/{path}")
-        for day in sorted(by_day, reverse=True):
-            if first_day.isoformat() <= day <= last_day.isoformat():
-                yield from self._standing_runs(by_day[day])
+        for day in reversed(self.files.find(folder, "ingest_year=*/ingest_month=*/ingest_day=*")):
+            if str(first_day) <= "-".join(re.findall("=([^/]*)", day)) <= str(last_day):
+                yield from self._standing_runs(f"{folder}/{day}")
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The rows of the committed runs in a range of ingest dates. No other file is opened."""
@@ -86,7 +85,9 @@ class BronzeObject:
         whose type differs between runs is widened to a double, or failing that to text.
         """
         if not manifests:
-            return self._spark.read.schema(self._declared_schema()).parquet()
+            origin = FILE_COLUMNS if self._definition.source_type == "file" else ()
+            nothing = self._spark.read.schema(self._declared_schema()).parquet()
+            return nothing.withColumns({n: F.lit(None).cast(FILE_COLUMNS[n]) for n in origin})
         schemas = [T.StructType.fromJson(manifest["schema"]) for manifest in manifests]
         types: dict[str, list[T.DataType]] = defaultdict(list)
         for field in (field for schema in schemas for field in schema):
@@ -99,7 +100,7 @@ class BronzeObject:
         for manifest, schema in zip(manifests, schemas, strict=True):
             own = {field.name: field.dataType for field in schema}
             as_read = tuple((name, own.get(name, seen[0])) for name, seen in types.items())
-            scans[as_read] += map(self._address, manifest["target_files"])
+            scans[as_read] += map(self._address, _to_read(manifest))
         widened = {name: _common_type(seen) for name, seen in types.items() if len(seen) > 1}
         return stack(self._scan(dict(fields), paths, widened) for fields, paths in scans.items())
 
@@ -115,8 +116,9 @@ class BronzeObject:
             {name: convert(F.col(quoted(name)), fields[name], to) for name, to in widened.items()}
         )
 
-    def _standing_runs(self, paths: list[str]) -> list[Manifest]:
-        """One day's runs of this object without the replaced ones, newest first."""
+    def _standing_runs(self, day: str) -> list[Manifest]:
+        """This object's runs in the folder of a day, without the replaced ones, newest first."""
+        paths = [f"{day}/{path}" for path in self.files.find(day, f"run_id=*/{MANIFEST}")]
         for path in paths:
             if path not in self._manifests and (manifest := self.files.read_json(path)):
                 self._manifests[path] = self._completed(manifest, path.rpartition("/")[0])
@@ -143,5 +145,10 @@ class BronzeObject:
         return T.StructType(declared + [T.StructField(n, T.StringType()) for n in METADATA_COLUMNS])
 
 
+def _to_read(manifest: Manifest) -> list[str]:
+    files = manifest["target_files"]
+    return files if len(files) <= _MAX_NAMED_FILES else [files[0].rpartition("/")[0]]
+
+
 def _common_type(types: Sequence[T.DataType]) -> str:
     return "float" if all(isinstance(one, T.NumericType) for one in types) else "string"

@@ -46,6 +46,7 @@ class Files:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at the path."""
         return self._fs.exists(self._path(path))
 
     def size(self, path: str) -> int:
