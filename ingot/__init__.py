@@ -11,7 +11,8 @@ from ingot.plans.storage import Storage, load_storages
 from ingot.session import build_session
 from ingot.sources.api.source import HttpApi, ResponseLog
 from ingot.sources.database import SparkTables
-from ingot.sources.files import DropZone, FileFolder
+from ingot.sources.files import DropZone
+from ingot.sources.folders import FileFolder
 from ingot.sources.jdbc import JdbcDatabase
 from ingot.sources.tables import ParquetTables
 from ingot.store.ledger import Ledger

@@ -20,15 +20,19 @@ class Catalog:
         self._spark, self._table = spark, KeyedTable(spark, folder, _KEY)
 
     def exists(self) -> bool:
+        """Whether anything has been stored yet."""
         return self._table.exists()
 
     def entries(self) -> DataFrame:
+        """All entries."""
         return self._table.read()
 
     def get(self, object_id: str) -> Row | None:
+        """The entry of one object, or None."""
         return self._table.get(object_id)
 
     def delete(self, object_id: str) -> None:
+        """Take one object out of the catalog."""
         self._table.delete(self._spark.sql("SELECT :id AS object_id", {"id": object_id}))
 
     def register_files(self, definitions: DataFrame) -> DataFrame:

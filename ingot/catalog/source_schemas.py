@@ -1,10 +1,13 @@
 """The columns that source databases report, for all their tables at once.
 
 The input has a row per column of a capture, which is one ``object_id`` at one ``captured_at``.
+``row_id`` decides between rows of one capture.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,34 @@ from ingot.session import checkpoint
 CAPTURE = ["object_id", "captured_at"]
 
 
+def capture(information_schema: DataFrame, definitions: DataFrame, now: datetime) -> DataFrame:
+    """A capture of each defined table of one database, from its ``information_schema.columns``.
+
+    Append the result to the earlier captures. Table names match in any case, and so do schema
+    names where a definition has one.
+    """
+    reported = information_schema.selectExpr(
+        "lower(table_schema) AS found_in",
+        "lower(table_name) AS table_name",
+        "int(ordinal_position) AS ordinal",
+        "column_name AS column_name",
+        "data_type AS type_name",
+        "upper(is_nullable) = 'YES' AS is_nullable",
+    )
+    wanted = definitions.selectExpr(
+        "object_id",
+        "extraction.db_type",
+        "lower(extraction.schema_name) AS schema_name",
+        "lower(extraction.table_name) AS table_name",
+    )
+    return (
+        reported.join(wanted.distinct(), "table_name")
+        .where("schema_name IS NULL OR schema_name = found_in")
+        .withColumns({"captured_at": F.lit(now), "row_id": F.col("ordinal").cast("bigint")})
+        .select("row_id", *CAPTURE, "db_type", "ordinal", "column_name", "type_name", "is_nullable")
+    )
+
+
 def normalized_names(columns: DataFrame) -> DataFrame:
     """Each column's ``base_name``, and a ``normalized_name`` that is unique in its capture."""
     order, base = ["ordinal", "row_id"], base_name("column_name").alias("base_name")

@@ -15,11 +15,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from ingot import jobs
+from ingot.audit.runs import object_states, runs_of
+from ingot.catalog import documents
+from ingot.catalog.registry import Catalog
 from ingot.errors import DefinitionError, IngestionError
 from ingot.functions.redaction import storable_message
 from ingot.onboarding import spreadsheets
 from ingot.onboarding.api_templates import import_api_workbooks
-from ingot.onboarding.output import export_definitions
+from ingot.onboarding.output import export_definitions, written_definitions
 from ingot.onboarding.overrides import column_overrides
 from ingot.onboarding.template_import import import_tables, import_templates
 from ingot.onboarding.templates import Templates
@@ -34,7 +37,7 @@ from ingot.session import build_session
 from ingot.sources import jdbc
 from ingot.sources.api import auth
 from ingot.sources.database import SparkTables
-from ingot.sources.files import FileFolder
+from ingot.sources.folders import FileFolder
 from ingot.sources.tables import ParquetTables
 from ingot.store.ledger import RUN_TIMEOUT, Ledger
 
@@ -93,6 +96,21 @@ def _check_secrets(options: argparse.Namespace) -> int:
     return int(unset > 0)
 
 
+def _status(options: argparse.Namespace) -> int:
+    """Print each object's run counts, last status and watermark, as one line of JSON."""
+    events = Ledger(build_session(options.master), options.ledger).events()
+    for line in object_states(runs_of(events)).orderBy("object_id").toJSON().toLocalIterator():
+        print(line)
+    return 0
+
+
+def _set_watermark(options: argparse.Namespace) -> int:
+    """Store an object's watermark, to adopt it from another loader or to load it again."""
+    ledger = Ledger(build_session(options.master), options.ledger)
+    ledger.set_watermark(Definition.load(options.config), options.value)
+    return 0
+
+
 def _import_workbooks(options: argparse.Namespace) -> int:
     """Turn Excel workbooks into source definitions, and print the objects that have failed."""
     spark, folder, now = build_session(options.master), options.output_dir, datetime.now(UTC)
@@ -107,7 +125,10 @@ def _import_workbooks(options: argparse.Namespace) -> int:
         importer = import_tables if options.layout == "tables" else import_templates
         report = importer(Templates(spreadsheets.template_rows(sheets)), folder, now)
     if options.yaml_dir:
-        export_definitions(spark, folder, Path(options.yaml_dir))
+        export_definitions(written_definitions(spark, folder), options.yaml_dir)
+    if options.catalog:
+        written = documents.definitions(written_definitions(spark, folder))
+        Catalog(spark, options.catalog).register_files(written)
     failed = report.where("status = 'failed'").select("object_id", "problems")
     for row in failed.toLocalIterator():
         print(json.dumps(row.asDict()))
@@ -132,8 +153,8 @@ def _job(options: argparse.Namespace) -> int:
 
 def _jobs(_: argparse.Namespace) -> int:
     """List the ready-made jobs."""
-    for name, job in sorted(ready_made_jobs().items()):
-        print(f"{name:30} {job.__doc__.splitlines()[0]}")
+    purposes = {name: job.__doc__.splitlines()[0] for name, job in ready_made_jobs().items()}
+    sys.stdout.write("".join(f"{name:30} {purposes[name]}\n" for name in sorted(purposes)))
     return 0
 
 
@@ -160,11 +181,35 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=handler)
         return own.add_argument
 
+    _add_load_commands(command)
+    add = command("import-workbooks", _import_workbooks)
+    add("layout", choices=("objects", "templates", "tables", "api"))
+    add("path", help="an .xlsx file, or a folder of them")
+    add("--output-dir", required=True, help="a new folder for the definitions and the report")
+    add("--yaml-dir", type=Path, help="also write the definitions as YAML below this local folder")
+    add("--catalog", help="also upsert the definitions into the catalog in this folder")
+
+    add = command("job", _job)
+    add("name")
+    add("--data-dir", required=True, help="the folder of the input tables")
+    add("--output-dir", help="where the job keeps its tables, ledger and checkpoints")
+    add("--now", type=_instant, help="the time of the run; UTC unless it has a zone")
+    add("--result", help="write the result to this new folder instead of showing its first rows")
+
+    command("jobs", _jobs)
+    return parser
+
+
+def _add_load_commands(command: Callable) -> None:
     run, check = command("run", _run), command("check-secrets", _check_secrets)
+    status, set_watermark = command("status", _status), command("set-watermark", _set_watermark)
     for add in (run, check):
         add("--config", nargs="+", type=Path, required=True, help="YAML files, or folders of them")
         add("--storage", required=True, help="the YAML file of the storages")
-    run("--ledger", required=True, help="the folder of the run ledger")
+    for add in (run, status, set_watermark):
+        add("--ledger", required=True, help="the folder of the run ledger")
+    set_watermark("--config", required=True, help="the YAML file of the object")
+    set_watermark("value", help="the value beyond which the next run starts")
     run("--parallelism", type=int, default=8, help="how many objects load at once")
     run(
         "--tables",
@@ -180,21 +225,5 @@ def _parser() -> argparse.ArgumentParser:
         "--timeout-minutes",
         type=int,
         default=RUN_TIMEOUT // timedelta(minutes=1),
-        help="after how long an unfinished run counts as dead",
+        help="after how long an unfinished run counts as dead; 0 takes it over at once",
     )
-
-    add = command("import-workbooks", _import_workbooks)
-    add("layout", choices=("objects", "templates", "tables", "api"))
-    add("path", help="an .xlsx file, or a folder of them")
-    add("--output-dir", required=True, help="a new folder for the definitions and the report")
-    add("--yaml-dir", help="also write each definition as a YAML file below this local folder")
-
-    add = command("job", _job)
-    add("name")
-    add("--data-dir", required=True, help="the folder of the input tables")
-    add("--output-dir", help="where the job keeps its tables, ledger and checkpoints")
-    add("--now", type=_instant, help="the time of the run; UTC unless it has a zone")
-    add("--result", help="write the result to this new folder instead of showing its first rows")
-
-    command("jobs", _jobs)
-    return parser

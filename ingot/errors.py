@@ -21,6 +21,10 @@ class SourceError(IngestionError):
     """A source is missing or did not deliver."""
 
 
+class MissingTable(SourceError, KeyError):
+    """A folder of tables lacks the one that was asked for."""
+
+
 class QualityError(IngestionError):
     """A check of severity ``error`` failed."""
 

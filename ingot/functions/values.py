@@ -107,7 +107,7 @@ def _integer(text: Column | str) -> Column:
     # Forms like 2.0 and 1e3 go through a decimal. The cast cuts fractions off, so the result
     # counts only if it has the same significant digits as the text.
     whole = _well_formed(text, _NUMBER).try_cast("decimal(38,19)").try_cast("bigint")
-    exact = _significant_digits(text) == _significant_digits(whole)
+    exact = _significant_digits(whole) == _significant_digits(text)
     return F.coalesce(_well_formed(text, _SHORT_INTEGER).try_cast("bigint"), F.when(exact, whole))
 
 

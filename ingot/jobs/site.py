@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from pathlib import Path
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,8 @@ from ingot.store.listing import LISTING_SCHEMA
 AS_OF = datetime(2026, 7, 1, tzinfo=UTC)
 # What identifies a meter reading: its meter, channel, time and billing period.
 READING_KEY = ("p_mtrid", "p_mtrchn", "p_dtm", "billing_period_dt")
-DEFINITIONS = Path(__file__).with_name("definitions")
-SQL = Path(__file__).with_name("sql")
+DEFINITIONS = files(__package__) / "definitions"
+SQL = files(__package__) / "sql"
 
 
 def _texts(names: str) -> str:
@@ -94,9 +95,9 @@ def bundled(name: str) -> Definition:
     return Definition.load(DEFINITIONS / f"{name}.yaml")
 
 
-def erp_definitions() -> list[Path]:
+def erp_definitions() -> list[Traversable]:
     """The files of the ERP's historical load."""
-    return sorted((DEFINITIONS / "erp").glob("*.yaml"))
+    return sorted((DEFINITIONS / "erp").iterdir(), key=str)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Any
 
 from ingot.errors import DefinitionError, PolicyViolation
@@ -15,7 +14,7 @@ from ingot.functions.values import DECLARED_TYPES
 from ingot.plans.settings import build, require, require_one_of, section
 from ingot.plans.storage import Storage
 from ingot.plans.watermark import Watermark
-from ingot.plans.yaml_files import read_mapping
+from ingot.plans.yaml_files import YamlFile, read_mapping
 from ingot.quality.checks import Check, declared_checks
 
 LOAD_STRATEGIES = ("full", "incremental", "snapshot")
@@ -62,14 +61,17 @@ class DeclaredColumn:
 
     @property
     def masked(self) -> bool:
+        """Whether the column lands under a mask policy."""
         return self.mask_policy != "none"
 
     @property
     def json_path(self) -> str | tuple[str, ...]:
+        """Where a JSON record keeps the value."""
         return self.source_json_path or self.name
 
     @property
     def is_json_list(self) -> bool:
+        """Whether the path names one of the parallel lists of a time series."""
         return self.json_path.endswith("[*]")
 
     @property
@@ -83,7 +85,8 @@ class SchemaPolicy:
     """What happens to columns that are not declared.
 
     Tables and delimited files always land them. Fields of JSON records land only with
-    ``include_unmodeled_columns``, or as one JSON text with ``capture_unmapped_payload``.
+    ``include_unmodeled_columns``, or as one JSON text with ``capture_unmapped_payload``. They
+    take the type of their values, or ``default_unmodeled_type`` to keep it the same in all runs.
     """
 
     mode: str = "explicit"
@@ -91,11 +94,13 @@ class SchemaPolicy:
     include_unmodeled_columns: bool = False
     infer_types: bool = False
     capture_unmapped_payload: bool = False
+    default_unmodeled_type: str | None = None
     column_discovery: str | None = None
     type_discovery: str | None = None
 
     def __post_init__(self) -> None:
         require_one_of(self.mode, SCHEMA_MODES, "schema mode")
+        require_one_of(self.default_unmodeled_type or "string", DECLARED_TYPES, "unmodeled type")
 
 
 @dataclass(frozen=True)
@@ -192,7 +197,7 @@ class Definition:
         )
 
     @classmethod
-    def load(cls, path: str | Path) -> Definition:
+    def load(cls, path: YamlFile) -> Definition:
         """The definition in a YAML file."""
         return cls.from_mapping(read_mapping(path))
 
@@ -209,6 +214,7 @@ class Definition:
 
     @property
     def column_names(self) -> list[str]:
+        """The names of the declared columns, in order."""
         return [column.name for column in self.columns]
 
     def mask_policy_of(self, name: str) -> str:

@@ -15,9 +15,10 @@ from ingot.errors import ConcurrentWrite, DefinitionError
 from ingot.plans.definition import Definition, require_folder_name
 from ingot.plans.run import Resources, Run, RunResult, Source
 from ingot.plans.storage import Storage
+from ingot.plans.yaml_files import YamlFile
 from ingot.session import side_by_side, tune
 from ingot.sources.api.source import HttpApi
-from ingot.sources.files import FileFolder
+from ingot.sources.folders import FileFolder
 from ingot.sources.jdbc import JdbcDatabase
 from ingot.store.bronze import BronzeObject
 from ingot.store.ledger import Ledger
@@ -77,7 +78,7 @@ class Loader:
 
     def run_many(
         self,
-        definitions: Iterable[Definition | str | Path],
+        definitions: Iterable[Definition | YamlFile],
         parallelism: int = 8,
         now: datetime | None = None,
     ) -> list[RunResult]:
@@ -120,11 +121,11 @@ class Loader:
         """The rows that a run has landed; raises the error of a run that failed."""
         return self.bronze(definition).read_runs([result.require_success().manifest])
 
-    def _run_isolated(self, item: Definition | str | Path, now: datetime | None) -> RunResult:
+    def _run_isolated(self, item: Definition | YamlFile, now: datetime | None) -> RunResult:
         try:
             definition = item if isinstance(item, Definition) else Definition.load(item)
         except (DefinitionError, OSError, UnicodeError) as error:
-            return _logged(RunResult(Path(item).stem, "REJECTED", error=error))
+            return _logged(RunResult(Path(str(item)).stem, "REJECTED", error=error))
         self.spark.sparkContext.setJobDescription(f"Load {definition.object_id}")
         try:
             return self.run(definition, now=now)

@@ -103,10 +103,12 @@ class Run:
 
     @property
     def key(self) -> str:
+        """The run's folder, relative to the storage's root."""
         return self.bronze.run_key(self.now.date(), self.run_id)
 
     @property
     def folder(self) -> str:
+        """The run's folder in full."""
         return f"{self.bronze.root}/{self.key}"
 
     @property

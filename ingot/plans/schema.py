@@ -44,9 +44,11 @@ class LandedColumn:
 
     @property
     def spark_type(self) -> T.DataType:
+        """The type of the column before it is masked."""
         return SPARK_TYPES[self.type] if self.type else self.source.dataType
 
     def typed(self) -> Column | str:
+        """The source's column under its landed name and type."""
         if self.source is None:
             return F.lit(None).cast(self.spark_type).alias(self.name)
         if (self.source.name, self.source.dataType) == (self.name, self.spark_type):
@@ -100,6 +102,7 @@ class RunSchema:
         return None
 
     def require(self, name: str) -> LandedColumn:
+        """Like ``find``, but the source must have the column."""
         column = self.find(name)
         if column is None or column.source is None:
             raise SchemaError(f"The source has no column {name}")

@@ -20,11 +20,13 @@ def section(document: Any, label: str) -> dict[str, Any]:
 
 
 def require(values: Mapping[str, Any], names: Iterable[str], label: str) -> None:
+    """Fail unless all the named settings are present."""
     if missing := [name for name in names if values.get(name) is None]:
         raise DefinitionError(f"{label} requires: {', '.join(missing)}")
 
 
 def require_one_of(value: Any, allowed: Collection[str], label: str) -> None:
+    """Fail unless a setting has one of the allowed values."""
     if value not in allowed:
         raise DefinitionError(f"Unsupported {label}: {value}. Supported: {', '.join(allowed)}")
 

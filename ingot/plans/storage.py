@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
-from pathlib import Path
 from typing import Any
 
 from ingot.plans.secrets import Resolver, is_reference
 from ingot.plans.settings import build, require, require_one_of, section
-from ingot.plans.yaml_files import read_mapping
+from ingot.plans.yaml_files import YamlFile, read_mapping
 from ingot.store.files import resolve_path
 
 S3_TYPES = ("s3", "s3_compatible")
@@ -28,6 +27,8 @@ REQUIRED_BY_AUTH = {
 
 @dataclass(frozen=True)
 class Encryption:
+    """Whether and how a storage encrypts at rest, as its owner declares it."""
+
     supported: bool = False
     mode: str = "none"
 
@@ -61,6 +62,7 @@ class Storage:
 
     @classmethod
     def from_mapping(cls, document: Any) -> Storage:
+        """The storage in one entry of a ``storages`` mapping."""
         encryption = build(Encryption, section(document, "storage").get("encryption"), "encryption")
         return build(cls, document, "storage", encryption=encryption)
 
@@ -125,7 +127,7 @@ class Storage:
         return REQUIRED_BY_TYPE[self.type] + by_auth
 
 
-def load_storages(path: str | Path, base_dir: str = "") -> dict[str, Storage]:
+def load_storages(path: YamlFile, base_dir: str = "") -> dict[str, Storage]:
     """The ``storages`` of a YAML file by name. A relative ``base_path`` starts at ``base_dir``."""
     storages = {}
     for name, entry in section(read_mapping(path).get("storages"), "storages").items():

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from types import ModuleType
 from typing import Any
 
 from ingot.errors import DefinitionError
 
+# A file on this machine, or inside a package.
+YamlFile = str | Path | Traversable
+
 
 def require_yaml() -> ModuleType:
+    """The ``yaml`` module."""
     try:
         import yaml
     except ImportError as error:
@@ -35,6 +40,7 @@ def parse_mapping(text: str, origin: str = "The document") -> dict[str, Any]:
     return document
 
 
-def read_mapping(path: str | Path) -> dict[str, Any]:
+def read_mapping(path: YamlFile) -> dict[str, Any]:
     """The mapping that a YAML file holds."""
-    return parse_mapping(Path(path).read_text(encoding="utf-8"), str(path))
+    file = Path(path) if isinstance(path, str) else path
+    return parse_mapping(file.read_text(encoding="utf-8"), str(path))

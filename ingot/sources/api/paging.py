@@ -41,10 +41,12 @@ class Pagination:
 
     @classmethod
     def declared_in(cls, extraction: Mapping[str, Any]) -> Pagination:
+        """The pagination block, with ``pagination_type`` as a fallback."""
         settings = section(extraction.get("pagination"), "pagination")
         return build(cls, {"type": extraction.get("pagination_type")} | settings, "pagination")
 
     def walks(self, responses: DataFrame, record_path: Path) -> DataFrame:
+        """One row per request, by the stop rules of this kind of paging."""
         if self.type == "none":
             return single_pages(responses)
         if self.type == "next_link":

@@ -61,7 +61,8 @@ def undeclared_fields(pages: DataFrame, definition: Definition) -> dict[str, lis
     A declared column wins over a field of its name, and the field that a masked column reads
     never lands a second time in clear.
     """
-    if not definition.schema_policy.include_unmodeled_columns:
+    policy = definition.schema_policy
+    if not policy.include_unmodeled_columns:
         return {}
     bodies = pages.select("body")
     if series := _series(definition):
@@ -76,7 +77,7 @@ def undeclared_fields(pages: DataFrame, definition: Definition) -> dict[str, lis
     for at, (keys, in_list, kind) in enumerate(sorted(fields)):
         name = field_name(keys[-1:] if in_list else keys)
         if name not in declared and tuple(keys) not in masked:
-            as_type = "string" if kind == "mixed" else kind
+            as_type = policy.default_unmodeled_type or ("string" if kind == "mixed" else kind)
             found[name].append(FoundField(f"_{at}", as_type, keys=tuple(keys), in_list=in_list))
     return found
 

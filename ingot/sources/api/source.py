@@ -22,7 +22,8 @@ from ingot.sources.api.fetch import COUNTER, CallPolicy, Fetcher, Transport, sen
 from ingot.sources.api.paging import ANSWERED, Pagination, taken_pages
 from ingot.sources.api.requests import parameter_rows, plan_requests, request_settings
 from ingot.sources.api.rows import page_rows, record_path, undeclared_fields
-from ingot.sources.files import FileFolder, FileSource
+from ingot.sources.files import FileSource
+from ingot.sources.folders import FileFolder
 
 _SET_COLUMNS = ("parameter_set", "parameter_set_path")
 

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
 from ingot.functions.names import header_names
-from ingot.functions.text import first_label, listed_labels, quoted, sql_string, texts_array
+from ingot.functions.text import (
+    first_label,
+    listed_labels,
+    matches,
+    quoted,
+    sql_string,
+    texts_array,
+)
 from ingot.operators.keyed import computed_once
 from ingot.plans.definition import DeclaredColumn
 from ingot.sources.contents import FILE_COLUMNS
@@ -29,7 +36,7 @@ class Dialect:
     """How a feed writes its fields.
 
     Without an ``escape_char`` a quote inside quotes is doubled. With ``multiline`` off, every
-    line is a record, which lets Spark split a large file among tasks.
+    line is a record, whatever its quotes.
     """
 
     delimiter: str = ","
@@ -46,6 +53,7 @@ class Dialect:
 
     @property
     def escape(self) -> str:
+        """The character that lets a quote stand inside quotes."""
         return self.escape_char or self.quote_char
 
     def record_pattern(self) -> Column:
@@ -59,6 +67,13 @@ class Dialect:
         """Matches one field and the delimiter after it."""
         return _for_file(rf"((?:{self._quoted})?+[^{_DELIMITER}]*+){_DELIMITER}")
 
+    def ends_inside_quotes(self, line: Column | str) -> Column:
+        """Whether a line opens a quoted field that it does not close."""
+        quote, delimiter = _code(self.quote_char), _code(self.delimiter)
+        field = f"(?:{self._quoted}|(?!{quote}))[^{delimiter}]*+{delimiter}"
+        has_quote = F.contains(line, F.lit(self.quote_char))
+        return has_quote & matches(line, f"(?:{field})*+{quote}{self._inside}")
+
     def unquoted(self, field: Column) -> Column:
         """The text that a field stands for."""
         quote, escape = _code(self.quote_char), _code(self.escape)

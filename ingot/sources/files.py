@@ -1,4 +1,4 @@
-"""File sources: a folder on a file system, or a table that holds the dropped files.
+"""What all file sources share, and the source for a table that holds dropped files.
 
 Beside ``file_type`` and ``path``, a definition's extraction may give an ``expected_file_pattern``
 for the file names, the settings of a ``Dialect``, the ``record_element`` of XML files and the
@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.errors import SchemaError
 from ingot.functions.names import file_name
-from ingot.operators.keyed import lookup
 from ingot.plans.run import Run
 from ingot.plans.schema import discovered_rows
 from ingot.plans.settings import build, require, require_one_of
@@ -31,7 +30,6 @@ from ingot.sources.delimited import Dialect
 from ingot.sources.line_formats import fixed_width, json_lines
 from ingot.sources.spreadsheets import sheet_rows
 from ingot.sources.xml_files import xml_records
-from ingot.store.files import resolve_path
 
 FILE_TYPES = ("csv", "delimited", "fixed_width", "json", "xml", "excel")
 RECORD_NUMBER = "source_record_no"
@@ -39,6 +37,7 @@ REJECTED_FILES = "rejected_files"
 
 
 def dialect_of(extraction: Mapping[str, Any]) -> Dialect:
+    """How the files of an extraction write their fields."""
     return build(Dialect, extraction, "extraction")
 
 
@@ -62,6 +61,7 @@ class FileSource(ABC):
         """The ``_values`` of each record of those ``headed`` files, none wider than ``width``."""
 
     def extract(self, run: Run) -> DataFrame:
+        """The records of all usable files as text, each with the file that it came from."""
         extraction, columns = run.definition.extraction, run.definition.columns
         file_type = str(extraction["file_type"]).lower()
         require_one_of(file_type, FILE_TYPES, "file_type")
@@ -148,78 +148,6 @@ class DropZone(FileSource):
         return delimited.records(files, dialect)
 
 
-@dataclass(frozen=True)
-class FileFolder(FileSource):
-    """Files at ``path``: a file, a folder or a pattern, relative to ``base_dir`` unless absolute.
-
-    Delimited, fixed-width and JSON files stream through Spark's own readers, and may be of any
-    size. XML files and workbooks are read whole.
-    """
-
-    base_dir: str = ""
-
-    def whole_files(self, spark: SparkSession, extraction: Mapping[str, Any]) -> DataFrame:
-        files = self._load(spark.read.format("binaryFile"), extraction)
-        return files.selectExpr(
-            "path AS file_path", "modificationTime AS modified_at", "content AS file_content"
-        )
-
-    def lines(self, run: Run, dialect: Dialect) -> DataFrame:
-        return self._lines(run, dialect).drop("_block")
-
-    def headed(self, run: Run, dialect: Dialect) -> DataFrame:
-        first_lines = (
-            self._lines(run, dialect)
-            .where("_block = 0 AND _line != ''")
-            .withColumn("_order", F.monotonically_increasing_id())
-            .groupBy(*FILE_COLUMNS)
-            .agg(F.min_by("_line", "_order").alias("_text"))
-            .withColumn("_delimiter", F.lit(dialect.delimiter))
-        )
-        headers = delimited.with_header(first_lines, dialect).drop("_text", "_delimiter")
-        return run.report("file_headers", headers) if dialect.header else headers
-
-    def records(self, run: Run, dialect: Dialect, files: DataFrame, width: int) -> DataFrame:
-        places = [f"field_{at}" for at in range(max(width, 1))]
-        latin_1 = contents.standard_encoding(dialect.encoding) == contents.LATIN_1
-        reader = run.spark.read.format("csv").options(
-            sep=dialect.delimiter,
-            header=dialect.header,
-            encoding="ISO-8859-1" if latin_1 else "UTF-8",
-            quote=dialect.quote_char,
-            escape=dialect.escape,
-            multiLine=dialect.multiline,
-        )
-        schema = ", ".join(f"{place} string" for place in places)
-        rows = self._load(reader.schema(schema), run.definition.extraction)
-        fields = [F.ltrim(places[0], F.lit("\N{BYTE ORDER MARK}")), *map(F.col, places[1:])]
-        values = F.array(*map(dialect.present, fields)).alias("_values")
-        if not dialect.header:
-            return rows.select(*_scanned_file(), values)
-        path = F.col("_metadata.file_path").alias("source_file_path")
-        return lookup(rows.select(path, values), files, ["source_file_path"], "inner")
-
-    def _lines(self, run: Run, dialect: Dialect) -> DataFrame:
-        latin_1 = contents.standard_encoding(dialect.encoding) == contents.LATIN_1
-        return self._load(run.spark.read.format("text"), run.definition.extraction).select(
-            *_scanned_file(),
-            F.col("_metadata.file_block_start").alias("_block"),
-            contents.decode("binary(value)", F.lit(latin_1)).alias("_line"),
-        )
-
-    def _load(self, reader: DataFrameReader, extraction: Mapping[str, Any]) -> DataFrame:
-        return reader.load(
-            resolve_path(self.base_dir, str(extraction["path"])),
-            recursiveFileLookup=True,
-            pathGlobFilter=extraction.get("expected_file_pattern", "*"),
-        )
-
-
-def _scanned_file() -> list[Column]:
-    facts = ("file_path", "file_size", "file_modification_time")
-    return contents.file_columns(*(f"_metadata.{fact}" for fact in facts))
-
-
 def _accept(
     run: Run, headed: DataFrame, unreadable: Column | None = None
 ) -> tuple[DataFrame, list[str]]:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ingot.errors import MissingTable
 from ingot.store.files import Files, literal_path
 
 _SUFFIX = ".parquet"
@@ -31,7 +32,7 @@ class ParquetTables(Mapping[str, DataFrame]):
             return self._spark.read.load(self._path(name), "parquet", self._schemas.get(name))
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                raise KeyError(name) from error
+                raise MissingTable(f"There is no table {name} in {self._folder}") from error
             raise
 
     def __iter__(self) -> Iterator[str]:

@@ -28,6 +28,7 @@ class Journal:
             raise IngestionError(f"Unreadable entry: {self._path(self.length)}")
 
     def append(self, entry: dict[str, Any]) -> None:
+        """Write the next entry, unless another writer has."""
         try:
             with _APPENDING:
                 self._files.create_json(self._path(self.length + 1), entry)

@@ -32,6 +32,7 @@ class KeyedTable:
         self._files = Files(spark, folder)
 
     def exists(self) -> bool:
+        """Whether a version has been committed."""
         return self._versions().length > 0
 
     def read(self) -> DataFrame:

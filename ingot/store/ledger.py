@@ -8,7 +8,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingot.errors import ConcurrentWrite
+from ingot.errors import ConcurrentWrite, DefinitionError
 from ingot.plans.definition import Definition
 from ingot.store.bronze import MANIFEST
 from ingot.store.files import Files, literal_path
@@ -48,10 +48,15 @@ class Ledger:
         return self._journal(object_id).last.get("runs_started", 0)
 
     def set_watermark(self, definition: Definition, value: str) -> None:
-        """Store a watermark by hand, to adopt an object from another loader or to reload it."""
-        self.start(definition, f"set-watermark-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}").succeed(
-            {"watermark_value": value}
-        )
+        """Store a watermark by hand, to adopt an object from another loader or to reload it.
+
+        A value that does not fit the watermark's type is refused.
+        """
+        if not definition.watermark:
+            raise DefinitionError(f"{definition.object_id} has no watermark")
+        definition.watermark.value(value)
+        run_id = f"set-watermark-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+        self.start(definition, run_id).succeed({"watermark_value": value})
 
     def start(
         self,

@@ -22,9 +22,10 @@ def test_text_parses_as_it_spells(spark):
         ["", ".", ".0", ".50", "." + "0" * 25 + "1"],
         ["", "e0", "E+2", "e-1", "e-40", "e", "f", "\n"],
     )
+    malformed_times = ["T23:59:59.1234567", "t10:00", "T10:60", "T1:00"]
     times = spellings(
         ["2024-02-29", "2026-02-29", "2026-03-08", "1899-12-31", "2026-13-01", " 2026-11-01"],
-        ["", "T02:30", " 01:30:59", "T23:59:59.5", "T23:59:59.1234567", "t10:00", "T10:60", "T1:00"],
+        ["", "T02:30", " 01:30:59", "T23:59:59.5", *malformed_times],
         ["", "Z", "+05:30", "-11:00", "+0530", " UTC", "z", "\u00a0"],
     )
     texts = [*numbers, *times, *NUMBERS, *TIMES, *FLAGS, "t", "F", "yeſ"]

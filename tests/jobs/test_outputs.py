@@ -8,7 +8,16 @@ import pytest
 
 from ingot.catalog import documents, validation
 from ingot.errors import QualityError
-from ingot.jobs import api_loads, catalog, file_loads, merges, onboarding, quality, replays, table_loads
+from ingot.jobs import (
+    api_loads,
+    catalog,
+    file_loads,
+    merges,
+    onboarding,
+    quality,
+    replays,
+    table_loads,
+)
 from tests.brute_force import api, files
 from tests.support import assert_same_rows, plain_tables, rows_of
 

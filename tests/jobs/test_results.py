@@ -87,7 +87,8 @@ def test_feed_receipts_count_every_record(spark, data_dir):
     }
     tables = plain_tables(data_dir)
     counts = Counter((feed, row[0]) for feed, read in readers.items() for row in read(tables))
-    broken = [file.file_path for file in files.feed(tables, "work_orders") if not files.root_of(file)]
+    work_orders = files.feed(tables, "work_orders")
+    broken = [file.file_path for file in work_orders if not files.root_of(file)]
     receipts = JOBS["ingest_dropped_feeds"](spark, data_dir)
     assert_same_rows(
         receipts.selectExpr("* EXCEPT (problem)", "problem IS NOT NULL"),
@@ -153,4 +154,5 @@ def test_duration_quantiles_lie_at_their_ranks(spark, data_dir):
         durations = sorted(seconds for own, seconds in timed if own == system)
         assert longest == durations[-1]
         for share, estimate in ((0.5, median), (0.95, slow)):
-            assert estimate in [d for at, d in enumerate(durations, 1) if abs(at - share * runs) <= 1]
+            ranks = [at for at, seconds in enumerate(durations, 1) if seconds == estimate]
+            assert any(abs(at - share * runs) <= 1 for at in ranks)

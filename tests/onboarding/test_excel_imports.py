@@ -5,6 +5,7 @@ import json
 import pytest
 
 from ingot import Definition
+from ingot.catalog.registry import Catalog
 from tests.workbooks import workbook
 
 TEMPLATE = """
@@ -34,6 +35,7 @@ def import_files(command, tmp_path):
         for name, content in files.items():
             (tmp_path / f"{name}.xlsx").write_bytes(content)
         folders = ["--output-dir", tmp_path / "import", "--yaml-dir", tmp_path / "tree"]
+        folders += ["--catalog", tmp_path / "catalog"]
         code, lines = command("import-workbooks", layout, tmp_path, *folders)
         assert code == bool(lines)
         definitions = map(Definition.load, tmp_path.glob("tree/sources/*/*.yaml"))
@@ -67,10 +69,11 @@ def test_a_workbook_of_objects(import_files):
     assert str(customers.watermark.lower_bound(None)) == "2025-12-31 22:00:00+00:00"
 
 
-def test_a_template_as_one_object(import_files):
+def test_a_template_as_one_object(spark, import_files, tmp_path):
     definitions, _ = import_files("templates", Ledger_template_revised=workbook(Form=TEMPLATE))
     assert definitions["ledger"].column_names == ["payee_id", "iban", "city", "code"]
     assert "password" not in definitions["ledger"].extraction
+    assert Catalog(spark, str(tmp_path / "catalog")).get("ledger").source_system == "erp"
 
 
 def test_a_template_as_one_compact_object_per_table(import_files):
@@ -103,7 +106,8 @@ def test_tabbed_api_workbooks(import_files):
     definitions, failures = import_files("api", grid_load_template=workbook(**sheets), x=unresolved)
     assert failures == [{"object_id": "x", "problems": ["unresolved_placeholder"]}]
     load = definitions["grid_load"]
-    assert (load.source_system, load.object_name, load.primary_key) == ("grid", "load", ("start_utc",))
+    assert (load.source_system, load.object_name) == ("grid", "load")
+    assert load.primary_key == ("start_utc",)
     assert not load.columns[0].nullable and load.extraction["retry_count"] == 3
     assert load.extraction["query_parameters"]["page"]["required"]
     assert [one["name"] for one in load.extraction["runtime_parameters"]] == ["day", "page"]

@@ -11,7 +11,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def test_the_latest_row_is_picked_before_the_shuffle_with_nulls_lowest(spark):
     rows = [("a", None, 9), ("a", 1, 1), ("a", 1, 2), (None, None, 3)]
-    picked = latest(spark.createDataFrame(rows, "key string, at int, id int"), ["key"], ["at", "id"])
+    frame = spark.createDataFrame(rows, "key string, at int, id int")
+    picked = latest(frame, ["key"], ["at", "id"])
     assert_same_rows(picked, [("a", 1, 2), (None, None, 3)])
     assert "partial_max_by" in plan_of(picked)
 

@@ -17,10 +17,8 @@ def several_partitions(configure):
 @pytest.mark.parametrize("cut", ["none", "by_block", "by_range"])
 def test_running_aggregates_do_not_depend_on_how_a_group_is_cut(spark, cut):
     random = Random(5)
-    rows = [
-        (random.choice(["hot", "hot", "cold", None]), at, random.choice([None, random.randrange(at)]))
-        for at in range(1, 300)
-    ]
+    keys = random.choices(["hot", "hot", "cold", None], k=300)
+    rows = [(key, at, random.choice([None, random.randint(0, at)])) for at, key in enumerate(keys)]
     expected = [
         (*row, count, max((v for *_, v in group[:count] if v is not None), default=None))
         for group in grouped(rows, lambda row: row[0]).values()

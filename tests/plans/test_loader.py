@@ -144,7 +144,8 @@ def test_an_overlap_lands_late_rows_and_new_versions_once_under_a_masked_key(spa
 def test_a_query_may_join_tables_and_end_in_a_comment(spark, loader):
     query = "SELECT a.id FROM dbo.A a JOIN b USING (id) WHERE '{x}' != ''; -- all of it"
     definition = define(BY_ID | {"schema_name": "dbo", "query": query}, load_strategy="incremental")
-    loader.run(definition, SparkTables({"a": spark.range(9), "B": spark.range(3)})).require_success()
+    database = SparkTables({"a": spark.range(9), "B": spark.range(3)})
+    loader.run(definition, database).require_success()
     assert landed_ids(loader, definition) == [1, 2]
 
 

@@ -1,9 +1,12 @@
 """Files on a file system. The damaged ones are made up for the tests."""
 
+import csv
+import io
 from datetime import UTC, date, datetime
 
 import pytest
 
+from ingot import FileFolder
 from ingot.errors import SchemaError
 from tests.support import assert_same_rows, define, rows_of
 from tests.workbooks import packed, workbook
@@ -22,7 +25,7 @@ def load(loader, tmp_path):
             (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
         extraction = {"file_type": "csv", "path": str(folder)} | extraction
         definition = define(extraction, columns, source_type="file", schema_policy=schema_policy)
-        result = loader.run(definition).require_success()
+        result = loader.run(definition, FileFolder(large_file_bytes=2000)).require_success()
         report = loader.bronze(definition).report("rejected_files", [result.manifest])
         rejected = {path.split("/")[-1] for path, _ in rows_of(report)} if report else set()
         return loader.landed(definition, result), rejected
@@ -32,7 +35,8 @@ def load(loader, tmp_path):
 
 def test_each_csv_file_is_read_by_its_own_header(load):
     files = {
-        "a.csv": '\ufeffID,Created Date,Name\r\n007,2026-05-01,"Two\nLines, ""Ltd"""\r\n\r\nNA,x\r\n',
+        "a.csv": "\ufeffID,Created Date,Name\r\n"
+        '007,2026-05-01,"Two\nLines, ""Ltd"""\r\n\r\nNA,x\r\n',
         "b.csv": "\nname,id,Id\nZoë,8,9,surplus\n",
         "c.csv": "name\nno id\n",
         "d.csv.tmp": "id\nunfinished",
@@ -50,13 +54,16 @@ def test_each_csv_file_is_read_by_its_own_header(load):
     assert rejected == {"c.csv"}
 
 
-def test_a_large_file_without_multiline_fields_is_split(load, configure):
+@pytest.mark.parametrize(("name", "is_split"), [('one;"line"', True), ("two\n7;lines", False)])
+def test_a_large_file_is_split_unless_a_field_has_a_line_break(load, configure, name, is_split):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
-    text = "id;name\n" + "".join(f"{number};é\n" for number in range(1000))
-    options = {"delimiter": ";", "encoding": "latin-1", "multiline": False}
-    landed, _ = load({"a.csv": text.encode("latin-1")}, ID, **options)
-    assert_same_rows(landed.select("id", "name"), [(str(number), "é") for number in range(1000)])
-    assert len(landed.inputFiles()) > 1
+    rows = [(str(number), name if number == 900 else "é") for number in range(1000)]
+    text = io.StringIO()
+    csv.writer(text, delimiter=";").writerows([("id", "name"), *rows])
+    files = {"a.csv": text.getvalue().encode("latin-1")}
+    landed, _ = load(files, ID, delimiter=";", encoding="latin-1")
+    assert_same_rows(landed.select("id", "name"), rows)
+    assert (len(landed.inputFiles()) > 1) == is_split
 
 
 def test_columns_without_header_or_declaration_are_numbered_and_inferred(load):
@@ -98,7 +105,8 @@ def test_a_cut_off_xml_file_is_rejected_whole(load):
 
 def test_workbook_cells_are_read_by_their_kind_and_style(load):
     rows = """
-        <row r="2"><c r="A2" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="AA2" t="s"><v>2</v></c></row>
+        <row r="2"><c r="A2" t="s"><v>0</v></c><c t="s"><v>1</v></c>
+            <c r="AA2" t="s"><v>2</v></c></row>
         <row r="3"><c><v>7</v></c><c s="1"><v>46143.5</v></c><c r="AA3" t="b"><v>1</v></c></row>
         <row r="4"><c r="B4"/></row>
         <row r="9"><c t="str"><f>1+1</f><v>two</v></c><c t="e"><v>#N/A</v></c></row>"""

@@ -33,7 +33,11 @@ def document(extraction=None, columns=None, **changes) -> dict:
         "extraction": (table if is_table else {}) | (extraction or {}),
         "schema": {"columns": columns},
         "target": {"storage_name": "lake", "zone": "bronze", "format": "parquet"},
-        "security": {"classification": "open", "raw_payload_retention_days": 7, "access_group": "a"},
+        "security": {
+            "classification": "open",
+            "raw_payload_retention_days": 7,
+            "access_group": "all",
+        },
     }
     for key, value in changes.items():
         base[key] = base.get(key, {}) | value if isinstance(value, dict) else value

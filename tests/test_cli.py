@@ -31,6 +31,17 @@ def test_run_prints_each_outcome_and_fails_if_one_does(command, settings, sample
     assert (code, outcomes) == (1, [("SUCCESS", 25), ("FAILED", 0)])
 
 
+def test_a_run_starts_from_a_watermark_set_by_hand(command, settings, sample_dir, tmp_path):
+    by_key = {"incremental_column": "n_nationkey", "watermark_type": "integer"}
+    options = settings(document({"table_name": "nation"} | by_key, load_strategy="incremental"))
+    ledger, config = ["--ledger", tmp_path / "l"], ["--config", tmp_path / "sources" / "0.yaml"]
+    assert command("set-watermark", *ledger, *config, "twenty")[0] == 1
+    assert command("set-watermark", *ledger, *config, "20")[0] == 0
+    _, (outcome,) = command("run", *options, *ledger, "--tables", "db", sample_dir)
+    _, (status,) = command("status", *ledger)
+    assert (json.loads(outcome)["rows_written"], json.loads(status)["watermark_value"]) == (4, "24")
+
+
 def test_check_secrets_shows_no_value(command, settings, monkeypatch):
     monkeypatch.setenv("DB_USERNAME", "made-up-user")
     options = settings(document({"db_type": "sql_server", "password_secret_ref": "hunter2"}))
