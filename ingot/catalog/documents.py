@@ -51,6 +51,9 @@ _STORAGES_SCHEMA = f"""
     storages map<string, struct<
         {", ".join(f"{one.name} string" for one in fields(Storage) if one.name != "encryption")},
         encryption struct<supported boolean, mode string>>>"""
+# The unquoted words that keep their meaning in YAML, whatever the schema expects.
+_TAGS = dict.fromkeys(("~", "null", "Null", "NULL"), "tag:yaml.org,2002:null")
+_TAGS["<<"] = "tag:yaml.org,2002:merge"
 _TRUTH = dict.fromkeys((*TRUE_WORDS, "on"), True) | dict.fromkeys((*FALSE_WORDS, "off"), False)
 
 
@@ -101,12 +104,12 @@ def with_storage(definitions: DataFrame, known: DataFrame) -> DataFrame:
 
 def _documents(files: DataFrame, folder: str, schema: str) -> DataFrame:
     shape = T.StructType.fromDDL(schema)
-    read, absent = _reader(shape), (None,) * len(shape)
+    read, absent, loader = _reader(shape), (None,) * len(shape), _untyped_loader()
 
     def parse(text: str) -> Iterator[tuple]:
         yaml = require_yaml()
         try:
-            values = read(yaml.compose(text, safe_loader()))
+            values = read(yaml.compose(text, loader))
         except (yaml.YAMLError, RecursionError):
             values = None
         yield values is not None, *(values or absent)
@@ -115,6 +118,16 @@ def _documents(files: DataFrame, folder: str, schema: str) -> DataFrame:
     return expand(inside, "file_content", parse, f"readable boolean, {schema}")
 
 
+def _untyped_loader() -> type:
+    """The schema decides what a value means, so guessing each one's type would be wasted time."""
+
+    class UntypedLoader(safe_loader()):
+        def resolve(self, kind: type, value: str | None, implicit: tuple[bool, bool]) -> str:
+            return _TAGS[value] if value in _TAGS and implicit[0] else ""
+
+    return UntypedLoader
+
+
 def _reader(shape: T.DataType) -> Callable[[Any], Any]:
     """A function from a YAML node to its value in the given shape, or None if it has another."""
     match shape:

@@ -141,8 +141,11 @@ def _job(options: argparse.Namespace) -> int:
         raise DefinitionError(f"Unknown job: {options.name}. The command jobs lists them all")
     given = {"output_dir": options.output_dir, "now": options.now}
     settings = {name: value for name, value in given.items() if value}
-    if unknown := settings.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    if unknown := settings.keys() - parameters.keys():
         raise DefinitionError(f"The job {options.name} takes no {', '.join(sorted(unknown))}")
+    if "now" in parameters:
+        settings.setdefault("now", datetime.now(UTC))
     result = job(build_session(options.master), options.data_dir, **settings)
     if options.result:
         result.write.parquet(options.result)
@@ -193,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name")
     add("--data-dir", required=True, help="the folder of the input tables")
     add("--output-dir", help="where the job keeps its tables, ledger and checkpoints")
-    add("--now", type=_instant, help="the time of the run; UTC unless it has a zone")
+    add("--now", type=_instant, help="run as of this time, in UTC unless it has a zone")
     add("--result", help="write the result to this new folder instead of showing its first rows")
 
     command("jobs", _jobs)

@@ -61,13 +61,14 @@ def text_at(document: Column | str, path: Path, declared_type: str = "string") -
     """The text of the scalar at a path, ready to be parsed as ``declared_type``.
 
     Lists and objects are no scalars. They are tested for only where the text is kept as a
-    string, since no other type accepts their JSON text.
+    string, since no other type accepts their JSON text, and only if it starts like one.
     """
     text = value_at(document, path, "string")
     if declared_type != "string":
         return text
-    no_list = F.isnull(value_at(document, path, "array<variant>"))
-    return F.when(no_list & F.isnull(value_at(document, path, _ANY_OBJECT)), text)
+    is_list = F.isnotnull(value_at(document, path, "array<variant>"))
+    is_nested = is_list | F.isnotnull(value_at(document, path, _ANY_OBJECT))
+    return F.when(~(F.ascii(text).isin(ord("["), ord("{")) & is_nested), text)
 
 
 def is_object(value: Column | str) -> Column:

@@ -21,6 +21,11 @@ def from_utc_clock(clock: Column) -> Column:
     return F.when(in_utc, clock.cast("timestamp")).otherwise(F.timestamp_seconds(seconds))
 
 
+def formatted_time(text: Column, layout: str) -> Column:
+    """The instant that a text spells in one of Spark's time patterns without a zone; else null."""
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{layout}X"))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The date of the instant in UTC."""
     return F.date_from_unix_date(period_number(instant, 86_400).cast("int"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingot.errors import DefinitionError
-from ingot.functions.text import FALSE_WORDS, TRUE_WORDS
-from ingot.functions.times import from_utc_clock, iso_text, utc_date
+from ingot.functions.text import FALSE_WORDS, TRUE_WORDS, trim
+from ingot.functions.times import formatted_time, from_utc_clock, iso_text, utc_date
 
 SPARK_TYPES: dict[str, T.DataType] = {
     "string": T.StringType(),
@@ -32,8 +34,14 @@ _OFFSET = "[+-][0-9]{2}:[0-9]{2}"
 _PADDING = r"\p{IsWhite_Space}*+"
 
 
-def parse(text: Column | str, declared_type: str) -> Column:
-    """The value that the trimmed text spells. Strings are taken as they are."""
+def parse(text: Column | str, declared_type: str, time_formats: Sequence[str] = ()) -> Column:
+    """The value that the trimmed text spells. Strings are taken as they are.
+
+    A date or timestamp that is not in ISO form may be in one of the ``time_formats``.
+    """
+    if time_formats and declared_type in ("date", "timestamp"):
+        instant = F.coalesce(*(formatted_time(trim(text), layout) for layout in time_formats))
+        return F.nvl(parse(text, declared_type), convert(instant, T.TimestampType(), declared_type))
     match declared_type:
         case "string":
             return F.col(text) if isinstance(text, str) else text

@@ -41,7 +41,8 @@ class DeclaredColumn:
     left out if it is ``optional``.
 
     ``positions`` are the first and last character in a fixed-width line, such as ``13-23``.
-    ``source_xml_path`` names a child element, or an attribute as in ``@id``.
+    ``source_xml_path`` names a child element, or an attribute as in ``@id``. ``time_formats``
+    are patterns such as ``MM/dd/yyyy``, for dates and timestamps that are not in ISO form.
     """
 
     name: str
@@ -53,6 +54,7 @@ class DeclaredColumn:
     source_json_path: str | None = None
     source_xml_path: str | None = None
     positions: str | None = None
+    time_formats: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mask_policy", self.mask_policy.lower())

@@ -24,9 +24,12 @@ def past_watermark(
     """The source's rows beyond the bound, unless its own query has selected them already."""
     if binds_watermark(definition.query):
         return rows
-    source = schema.require(definition.watermark.column).source
-    column = F.col(quoted(source.name))
-    return rows.where(definition.watermark.is_new(column, source.dataType, bound))
+    watermark = definition.watermark
+    column = schema.require(watermark.column)
+    if column.time_formats:
+        return rows.where(watermark.is_new(column.value(), column.spark_type, bound))
+    source = column.source
+    return rows.where(watermark.is_new(F.col(quoted(source.name)), source.dataType, bound))
 
 
 def not_landed(

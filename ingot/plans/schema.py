@@ -30,7 +30,8 @@ def discovered_rows(one_per_column: DataFrame) -> list[Row]:
 
 def parse_columns(rows: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
     """The rows with the text under each column's name parsed as its declared type."""
-    return rows.withColumns({c.name: parse(quoted(c.name), c.type) for c in columns})
+    parsed = {one.name: parse(quoted(one.name), one.type, one.time_formats) for one in columns}
+    return rows.withColumns(parsed)
 
 
 @dataclass(frozen=True)
@@ -41,20 +42,27 @@ class LandedColumn:
     type: str | None
     source: T.StructField | None
     mask_policy: str = "none"
+    time_formats: tuple[str, ...] = ()
 
     @property
     def spark_type(self) -> T.DataType:
         """The type of the column before it is masked."""
         return SPARK_TYPES[self.type] if self.type else self.source.dataType
 
-    def typed(self) -> Column | str:
-        """The source's column under its landed name and type."""
+    def value(self) -> Column:
+        """The source's column in its landed type."""
         if self.source is None:
-            return F.lit(None).cast(self.spark_type).alias(self.name)
-        if (self.source.name, self.source.dataType) == (self.name, self.spark_type):
-            return quoted(self.name)
+            return F.lit(None).cast(self.spark_type)
         value = F.col(quoted(self.source.name))
-        return convert(value, self.source.dataType, self.type).alias(self.name)
+        if self.source.dataType == T.StringType():
+            return parse(value, self.type, self.time_formats)
+        return convert(value, self.source.dataType, self.type)
+
+    def typed(self) -> Column | str:
+        """The ``value`` under its landed name; only that name if the column lands unchanged."""
+        source = self.source and (self.source.name, self.source.dataType)
+        unchanged = source == (self.name, self.spark_type)
+        return quoted(self.name) if unchanged else self.value().alias(self.name)
 
     def masked(self, token_key: str | None) -> Column:
         """The typed column as it is written."""
@@ -80,7 +88,8 @@ class RunSchema:
             if origin is None and not column.nullable:
                 raise SchemaError(f"The source lacks the required column {column.name}")
             if origin is not None or not column.optional:
-                overrides.append(LandedColumn(column.name, column.type, origin, column.mask_policy))
+                handling = column.mask_policy, column.time_formats
+                overrides.append(LandedColumn(column.name, column.type, origin, *handling))
 
         taken = {column.name.lower() for column in overrides}
         self.columns: list[LandedColumn] = []

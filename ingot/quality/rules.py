@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
 from ingot.functions.text import cell, listed_labels, matches, quoted, texts_array
+from ingot.functions.times import formatted_time
 from ingot.operators.keyed import stack
 from ingot.quality.checks import ROW_KINDS, SET_KINDS, Check
 from ingot.quality.keys import key_counts, orphans
@@ -121,16 +122,11 @@ def _offending_value(check: Check, value: Column, now: Column) -> Column:
             return value > now
     malformed = ~matches(value, check.pattern or "(?s).*")
     if check.time_format:
-        unreal = F.isnull(F.try_to_timestamp(F.concat(value, F.lit("Z")), _zoned(check)))
+        unreal = F.isnull(formatted_time(value, check.time_format))
         malformed |= F.isnotnull(value) & unreal
     return malformed
 
 
-def _zoned(check: Check) -> Column:
-    """The time format with a zone added, which spares the parser the session's zone rules."""
-    return F.lit(f"{check.time_format}X")
-
-
 def _require_kinds(checks: Sequence[Check], kinds: Sequence[str]) -> None:
     for check in checks:
         if check.kind not in kinds or not check.decidable:

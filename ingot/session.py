@@ -38,6 +38,8 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Runs of one object repeat their plans, so compiled code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Spark's own pattern would let the account key of a data lake into the event log.
+        "spark.redaction.regex": "(?i)secret|password|token|(access|account)[.]?key",
     }
     builder = SparkSession.builder.appName("ingot").config(map=defaults | settings)
     return tune((builder.master(master) if master else builder).getOrCreate())

@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
-from urllib.parse import urlencode, urljoin, urlsplit
+from string import punctuation
+from urllib.parse import quote, urlencode, urljoin, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def send(
     method: str, url: str, headers: Mapping[str, str], body: bytes | None, timeout: float
 ) -> tuple[int | None, str]:
     """The default transport. Headers are not passed on to the target of a redirect."""
-    request = urllib.request.Request(url, body, method=method)
+    request = urllib.request.Request(quote(url, safe=punctuation), body, method=method)
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     try:

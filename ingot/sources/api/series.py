@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ingot.functions.documents import Path, parse_document, path_keys, text_at, value_at
 from ingot.functions.text import texts_array
-from ingot.functions.values import parse
 from ingot.operators.keyed import lookup
 from ingot.plans.definition import DeclaredColumn
 from ingot.plans.schema import parse_columns
@@ -37,16 +36,13 @@ class Series:
         lists = [column for column in columns if column.is_json_list]
         daily = [column for column in lists if path_keys(column.json_path)[:-1] == daily_parent]
         by_day = [column for column in daily if path_keys(column.json_path)[-1] != "time"]
-        single = {
-            column.name: parse(text_at("_page", column.json_path, column.type), column.type)
-            for column in columns
-            if not column.is_json_list
-        }
+        single = [column for column in columns if not column.is_json_list]
 
         parsed = pages.withColumn("_page", parse_for(columns, "body")).drop("body")
+        texts = parsed.withColumns({c.name: text_at("_page", c.json_path, c.type) for c in single})
         by_position = [column for column in lists if column not in daily]
         day = F.substring_index("_time", "T", 1)
-        rows = _zipped(parsed.withColumns(single), self.time_path, by_position).withColumns(
+        rows = _zipped(parse_columns(texts, single), self.time_path, by_position).withColumns(
             {"_day": day, **{column.name: day for column in daily if column not in by_day}}
         )
         if by_day:

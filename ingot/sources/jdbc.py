@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -64,13 +65,10 @@ class JdbcDatabase:
         For a connection named ``erp`` that is ``ERP_HOST``, and optionally ``ERP_PORT`` and
         ``ERP_DATABASE``.
         """
-        url = extraction.get("connection_string") or _url_from_environment(extraction)
-        if not str(url).startswith("jdbc:"):
-            raise DefinitionError("A connection_string must be a JDBC URL")
-        options = {
-            _CREDENTIALS[setting.removesuffix("_secret_ref")]: resolve(location)
-            for setting, location in secret_locations(extraction).items()
-        }
+        address = str(extraction.get("connection_string") or _url_from_environment(extraction))
+        url, options = (address, {}) if address.startswith("jdbc:") else _from_plain_url(address)
+        for setting, location in secret_locations(extraction).items():
+            options[_CREDENTIALS[setting.removesuffix("_secret_ref")]] = resolve(location)
         return cls(url, options, int(extraction.get("max_connections", cls.max_connections)))
 
     def extract(self, run: Run) -> DataFrame:
@@ -104,6 +102,18 @@ class JdbcDatabase:
         return reader.load(url=self.url, dbtable=relation)
 
 
+def _from_plain_url(address: str) -> tuple[str, dict[str, str]]:
+    """The JDBC URL and the options for an address such as ``postgresql://user@host/database``."""
+    parts = urlsplit(address)
+    if (kind := dialect_name(parts.scheme.partition("+")[0])) not in URLS:
+        raise DefinitionError("The connection_string of this database must be a JDBC URL")
+    layout, port = URLS[kind]
+    url = layout.format(host=parts.hostname, port=parts.port or port, database=parts.path[1:])
+    given = {option: getattr(parts, name) for name, option in _CREDENTIALS.items()}
+    credentials = {option: unquote(value) for option, value in given.items() if value}
+    return url, dict(parse_qsl(parts.query)) | credentials
+
+
 def _url_from_environment(extraction: Mapping[str, Any]) -> str:
     name, kind = extraction["connection_name"], dialect_name(extraction["db_type"])
     if kind not in URLS:

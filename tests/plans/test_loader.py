@@ -82,6 +82,16 @@ def test_increments_add_up_to_the_table(loader, things, incremental):
     assert loader.ledger.watermark("things") == "11"
 
 
+def test_a_watermark_may_be_text_in_a_declared_format(loader, things):
+    columns = {"day": {"type": "date", "time_formats": ["M/d/yyyy", "yyyyMMdd"]}}
+    by_day = {"watermark": {"column": "day", "value_type": "date", "initial_value": "2026-03-01"}}
+    definition = define(by_day, columns, load_strategy="incremental")
+    days = "array('2/28/2026', ' 3/2/2026', '20261001', '2026-03-03', '2/30/2027')[id - 1] AS day"
+    loader.run(definition, things(5, days)).require_success()
+    assert landed_ids(loader, definition) == [2, 3, 4]
+    assert loader.ledger.watermark("things") == "2026-10-01"
+
+
 def test_an_idle_run_writes_an_empty_file_with_the_schema(loader, things, incremental):
     (path,) = Path(loader.run(incremental, things(0)).target_path).glob("*.parquet")
     assert pq.read_schema(path).names[:2] == ["id", "_ingest_run_id"]

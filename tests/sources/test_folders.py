@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 from datetime import UTC, date, datetime
 
 import pytest
@@ -82,6 +83,17 @@ def test_a_missing_path_fails_the_run(loader, tmp_path):
     assert loader.run(definition).status == "FAILED"
 
 
+def test_the_time_of_a_file_can_be_the_watermark(loader, tmp_path):
+    extraction = {"file_type": "csv", "path": f"{tmp_path}/*.csv"}
+    extraction["incremental_column"] = "source_file_modified_timestamp"
+    definition = define(extraction, ID, source_type="file", load_strategy="incremental")
+    for second in (1, 2):
+        (tmp_path / f"{second}.csv").write_text(f"id\n{second}")
+        os.utime(tmp_path / f"{second}.csv", (second, second))
+        loader.run(definition).require_success()
+    assert_same_rows(loader.bronze(definition).read().select("id"), [("1",), ("2",)])
+
+
 def test_fixed_width_positions_count_characters(load):
     columns = {"id": {"type": "string", "positions": "1-3"}}
     columns |= {"amount": {"type": "decimal", "positions": "4-8"}}

@@ -51,6 +51,22 @@ def test_the_ranges_of_an_increment_divide_the_new_rows(loader):
     assert max(rows for _, rows in rows_of(per_file.count())) <= 7
 
 
+@pytest.mark.parametrize(
+    ("address", "url", "options"),
+    [
+        ("sqlite:///data/shop.db", "jdbc:sqlite:data/shop.db", {}),
+        (
+            "postgres+psycopg://app:a%40b@db.example.test/shop?sslmode=require",
+            "jdbc:postgresql://db.example.test:5432/shop",
+            {"user": "app", "password": "a@b", "sslmode": "require"},
+        ),
+    ],
+)
+def test_a_plain_url_becomes_a_jdbc_url(address, url, options):
+    extraction = {"db_type": "other", "connection_string": address}
+    assert JdbcDatabase.declared_in(extraction, str.upper) == JdbcDatabase(url, options)
+
+
 def test_a_server_is_placed_by_the_environment(monkeypatch):
     extraction = {"db_type": "MSSQL", "connection_name": "erp-main", "database_name": "GEN"}
     with pytest.raises(DefinitionError, match="ERP_MAIN_HOST"):
