@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from ingot.operators.keyed import lookup, stack
 from ingot.session import checkpoint
 
-# A node with more open links than this is a hub. Nothing is extended through a hub until it has
-# fewer, since every link to it would be paired with every link from it.
+# Extending links through a hub would pair every link to it with every link from it. So a pass
+# leaves out the nodes with more links than this, unless it stays below a number of rows anyway.
 MAX_FAN_OUT = 8
+SMALL_PASS = 1_000_000
 # Lengths double forever on a cycle, and are held here so that they cannot overflow.
 _ENDLESS = 2**61
 
 
-def waves(nodes: DataFrame, edges: DataFrame, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
+def waves(nodes: DataFrame, edges: DataFrame, small_pass: int = SMALL_PASS) -> DataFrame:
     """Each ``node`` with its ``wave``: 1 plus the greatest wave of the nodes that it ``needs``.
 
     A node on a cycle, or behind one, has no wave. ``edges`` must be distinct and name known
@@ -33,15 +34,15 @@ def waves(nodes: DataFrame, edges: DataFrame, max_fan_out: int = MAX_FAN_OUT) ->
         per_node = links.groupBy("node").agg(
             F.count("needs").alias("open_links"), F.max("length").alias("length")
         )
-        unsettled, hubs = per_node.selectExpr(
-            "count_if(open_links > 0)", f"count_if(open_links > {max_fan_out})"
+        unsettled, open_links, widest = per_node.selectExpr(
+            "count_if(open_links > 0)", "sum(open_links)", "max(open_links)"
         ).first()
         if unsettled in (0, unsettled_before):
             return per_node.selectExpr("node", "int(if(open_links = 0, length, NULL)) AS wave")
-        passable = links
-        if hubs:
-            hub_nodes = per_node.where(F.col("open_links") > max_fan_out)
-            passable = lookup(links, hub_nodes, ["node"], "left_anti")
+        passable, fan_out = links, max(MAX_FAN_OUT, small_pass // open_links)
+        if widest > fan_out:
+            hubs = per_node.where(F.col("open_links") > fan_out)
+            passable = lookup(links, hubs, ["node"], "left_anti")
         links, unsettled_before = checkpoint(_extended(links, passable)), unsettled
 
 

@@ -18,7 +18,8 @@ def assert_layers(spark, needs, **options):
     assert_same_rows(waves(nodes, edges, **options), expected.items())
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("reach", [1, 2])
+def test_a_long_chain_takes_few_passes(spark, monkeypatch, reach):
     passes = []
 
     def counted(rows):
@@ -26,7 +27,7 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
         return checkpoint(rows)
 
     monkeypatch.setattr(waves_module, "checkpoint", counted)
-    assert_layers(spark, {0: set()} | {node: {node - 1} for node in range(1, 250)})
+    assert_layers(spark, {node: set(range(max(node - reach, 0), node)) for node in range(250)})
     assert len(passes) == 8
 
 
@@ -34,7 +35,7 @@ def test_waves_with_hubs_and_cycles_match_brute_force(spark):
     random = Random(3)
     needs = {node: set(random.sample(range(node), min(node, node % 3))) for node in range(40)}
     needs |= {40: set(range(40)), 41: {40, 0}, 42: {42}, 43: {44, 41}, 44: {43}, 45: {44, 1}}
-    assert_layers(spark, needs, max_fan_out=2)
+    assert_layers(spark, needs, small_pass=0)
 
 
 def test_an_empty_graph_has_no_waves(spark):
