@@ -74,7 +74,7 @@ def count(text: Column | str) -> Column:
 
 def comma_items(text: Column | str) -> Column:
     """The trimmed, non-blank items of a comma list; an empty array for null."""
-    return F.array_remove(F.split(trim(or_else(text, "")), r"(?U)\s*,\s*"), "")
+    return F.array_remove(F.split(trim(or_else(text, "")), r"(?U)(?:(?<!\s)\s++)?,\s*"), "")
 
 
 def joined(items: Column | str, default: str = "") -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.documents import Path, parse_document, path_keys, text_at, value_at
-from ingot.functions.text import texts_array
+from ingot.functions.text import quoted, texts_array
+from ingot.functions.values import parse
 from ingot.operators.keyed import lookup
 from ingot.plans.definition import DeclaredColumn
 from ingot.plans.schema import parse_columns
@@ -33,24 +34,23 @@ class Series:
         element for the row's day, and the daily times give that day itself.
         """
         daily_parent = path_keys(self.daily_parent_path)
+        single = [column for column in columns if not column.is_json_list]
         lists = [column for column in columns if column.is_json_list]
         daily = [column for column in lists if path_keys(column.json_path)[:-1] == daily_parent]
-        by_day = [column for column in daily if path_keys(column.json_path)[-1] != "time"]
-        single = [column for column in columns if not column.is_json_list]
+        days = [column for column in daily if path_keys(column.json_path)[-1] == "time"]
 
         parsed = pages.withColumn("_page", parse_for(columns, "body")).drop("body")
         texts = parsed.withColumns({c.name: text_at("_page", c.json_path, c.type) for c in single})
         by_position = [column for column in lists if column not in daily]
+        rows = _zipped(parse_columns(texts, single), self.time_path, by_position)
         day = F.substring_index("_time", "T", 1)
-        rows = _zipped(parse_columns(texts, single), self.time_path, by_position).withColumns(
-            {"_day": day, **{column.name: day for column in daily if column not in by_day}}
-        )
-        if by_day:
-            days = _zipped(parsed.select(page_id, "_page"), (*daily_parent, "time"), by_day)
+        rows = parse_columns(rows.withColumns({"_day": day} | {c.name: day for c in days}), days)
+        if by_day := [column for column in daily if column not in days]:
+            listed = _zipped(parsed.select(page_id, "_page"), (*daily_parent, "time"), by_day)
+            per_day = listed.dropna(subset="_time").groupBy(page_id, F.col("_time").alias("_day"))
             first_values = (F.min_by(c.name, "_record_no").alias(c.name) for c in by_day)
-            per_day = days.dropna(subset="_time").groupBy(page_id, F.col("_time").alias("_day"))
             rows = lookup(rows, per_day.agg(*first_values), [page_id, "_day"])
-        return parse_columns(rows.drop("_time", "_day"), lists)
+        return rows.drop("_time", "_day")
 
     def field_kinds(self, pages: DataFrame) -> DataFrame:
         """The ``keys`` and ``kind`` of each page's lists (``in_list``) and of its metadata."""
@@ -86,17 +86,30 @@ class Series:
 
 
 def _zipped(pages: DataFrame, time_path: Path, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """In place of each ``_page``, a row per ``_time`` with the lists' elements at its position."""
+    """In place of each ``_page``, a row per ``_time`` with the lists' values at its position."""
+    numeric = [column for column in columns if column.type in ("float", "decimal")]
+    textual = [column for column in columns if column not in numeric]
     lists = {"_time": _texts(time_path, "timestamp")}
-    lists |= {column.name: _texts(column.json_path, column.type) for column in columns}
-    zipped = F.arrays_zip(*(values.alias(name) for name, values in lists.items()))
-    steps = F.slice(zipped, 1, F.size(lists["_time"]))
-    return (
-        pages.select("*", F.posexplode(steps).alias("_record_no", "_step"))
-        .select("*", "_step.*")
-        .withColumn("_record_no", F.expr("_record_no + 1"))
-        .drop("_page", "_step")
+    lists |= {column.name: _texts(column.json_path, column.type) for column in textual}
+    lists |= {column.name: F.expr(f"_numbers[{at}]") for at, column in enumerate(numeric)}
+    found = F.array(*(value_at("_page", column.json_path) for column in numeric))
+    in_order = map(quoted, ["_time", *(column.name for column in columns)])
+    steps = F.slice(F.arrays_zip(*in_order), 1, F.size("_time"))
+    others = [quoted(name) for name in pages.columns if name != "_page"]
+    rows = (
+        pages.withColumn("_numbers", F.transform(found.cast("array<variant>"), _numbers))
+        .withColumns(lists)
+        .select(*others, F.posexplode(steps).alias("_position", "_step"))
+        .selectExpr(*others, "_position + 1 AS _record_no", "_step.*")
     )
+    return parse_columns(rows, textual)
+
+
+def _numbers(values: Column) -> Column:
+    """A list as doubles. Nearly all hold only numbers and nulls, and are read faster as a whole."""
+    at_once = F.from_json(F.to_json(values), "array<double>", {"allowNonNumericNumbers": "false"})
+    texts = value_at(values, (), "array<string>")
+    return F.coalesce(at_once, F.transform(texts, lambda text: parse(text, "float")), F.array())
 
 
 def _texts(path: Path, declared_type: str) -> Column:
