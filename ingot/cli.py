@@ -114,7 +114,8 @@ def _set_watermark(options: argparse.Namespace) -> int:
 def _import_workbooks(options: argparse.Namespace) -> int:
     """Turn Excel workbooks into source definitions, and print the objects that have failed."""
     spark, folder, now = build_session(options.master), options.output_dir, datetime.now(UTC)
-    extraction = {"path": options.path, "expected_file_pattern": "*.xlsx"}
+    # Excel keeps a lock file named ~$... beside each workbook that is open.
+    extraction = {"path": options.path, "expected_file_pattern": "[^~]*.xlsx"}
     sheets = spreadsheets.read_sheets(FileFolder().whole_files(spark, extraction))
     if options.layout == "objects":
         rows, columns = spreadsheets.workbook_tables(sheets)

@@ -248,6 +248,8 @@ class Definition:
     def _validate_watermark(self, watermark: Watermark) -> None:
         if self.mask_policy_of(watermark.column) != "none":
             raise DefinitionError("A watermark is stored in clear, so its column cannot be masked")
+        if self.target.write_mode == "overwrite":
+            raise DefinitionError("Overwriting would lose the earlier increments of the same day")
         policies = {self.mask_policy_of(name) for name in self.primary_key}
         if watermark.reads_again and not (policies and policies <= set(KEY_PRESERVING)):
             raise DefinitionError(

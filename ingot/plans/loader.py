@@ -20,7 +20,7 @@ from ingot.session import side_by_side, tune
 from ingot.sources.api.source import HttpApi
 from ingot.sources.folders import FileFolder
 from ingot.sources.jdbc import JdbcDatabase
-from ingot.store.bronze import BronzeObject
+from ingot.store.bronze import BronzeObject, Manifest
 from ingot.store.ledger import Ledger
 
 _log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ class Loader:
         self._storages = storages
         self._sources = sources or {}
         self._resources = resources or Resources()
+        self._manifests: dict[str, Manifest] = {}
 
     def run(
         self,
@@ -115,7 +116,7 @@ class Loader:
         storage = self._storage_of(definition)
         for key, value in storage.hadoop_settings(self._resources.secrets).items():
             self.spark.conf.set(key, value)
-        return BronzeObject(self.spark, storage, definition)
+        return BronzeObject(self.spark, storage, definition, self._manifests)
 
     def landed(self, definition: Definition, result: RunResult) -> DataFrame:
         """The rows that a run has landed; raises the error of a run that failed."""

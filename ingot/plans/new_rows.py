@@ -43,23 +43,22 @@ def not_landed(
     """The rows whose identity bronze does not hold yet, each once however often it comes.
 
     Only the identity columns of bronze are read, and only where a match can lie: beyond the
-    watermark's bound, or else within the range of the new rows' first identity column.
+    bound of the watermark, whose column then comes last in the identity, or else within the range
+    of the new rows' first identity column.
     """
-    identity = list({column.name: column for column in identity}.values())
-    comparable = [f.name for f in rows.schema if discovered_type(f.dataType)]
-    distinct = rows.dropDuplicates(comparable)
+    distinct = rows.dropDuplicates([f.name for f in rows.schema if discovered_type(f.dataType)])
     runs = [run for run in bronze.runs() if _may_overlap(run, watermark, bound)]
     if not runs:
         return distinct
-    landed = bronze.read_runs(runs)
+    landed, first, last = bronze.read_runs(runs), identity[0], identity[-1]
     if watermark and watermark.reads_again:
-        last = identity[-1]
         landed = landed.where(watermark.is_new(F.col(quoted(last.name)), last.spark_type, bound))
-    elif identity[0].spark_type == T.LongType() and identity[0].mask_policy == "none":
-        first = quoted(identity[0].name)
-        landed = landed.where(F.col(first).between(*rows.agg(F.min(first), F.max(first)).first()))
+    elif first.spark_type == T.LongType() and first.mask_policy == "none":
+        number = F.col(quoted(first.name))
+        lowest, highest = rows.agg(F.min(number), F.max(number)).first()
+        landed = landed.where(number.between(lowest, highest) | F.isnull(number))
 
-    keys = {f"_identity_{number}": column for number, column in enumerate(identity)}
+    keys = {f"_identity_{at}": column for at, column in enumerate(identity)}
     known = landed.select(*(quoted(column.name) for column in identity)).toDF(*keys)
     keyed = distinct.withColumns({key: column.masked(token_key) for key, column in keys.items()})
     return lookup(keyed, known, list(keys), "left_anti").drop(*keys)

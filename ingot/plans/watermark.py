@@ -88,6 +88,10 @@ class Watermark:
 
     def is_new(self, column: Column, column_type: T.DataType, bound: Value) -> Column:
         """The test for new rows. Where it can, it leaves the column bare, to be pushed down."""
+        inclusive = self.operator == ">="
+        if self.value_type == "timestamp" and not inclusive:
+            # A database that keeps finer times than Spark would send its last row again.
+            bound, inclusive = bound + timedelta(microseconds=1), True
         if isinstance(column_type, T.TimestampNTZType) and self.value_type == "timestamp":
             limit = F.lit(sql_text(bound)).cast("timestamp_ntz")
         elif isinstance(column_type, T.NumericType) and isinstance(bound, int | Decimal):
@@ -95,7 +99,7 @@ class Watermark:
         else:
             column = convert(column, column_type, self.value_type)
             limit = convert(F.lit(str(bound)), T.StringType(), self.value_type)
-        return column >= limit if self.operator == ">=" else column > limit
+        return column >= limit if inclusive else column > limit
 
     def _days_back(self) -> timedelta:
         return timedelta(days=(-self.overlap).days)

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,17 @@ class BronzeObject:
     """The run folders of one source object.
 
     A folder counts once it has a readable manifest, and until a later run of the same day names
-    it as replaced. Readers take only the files that these manifests list.
+    it as replaced. Readers take only the files that these manifests list. A manifest never changes,
+    so each is read once and then kept in ``known_manifests``.
     """
 
-    def __init__(self, spark: SparkSession, storage: Storage, definition: Definition) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        storage: Storage,
+        definition: Definition,
+        known_manifests: dict[str, Manifest],
+    ) -> None:
         self._spark, self._definition = spark, definition
         self.root = storage.root
         self.files = Files(spark, self.root)
@@ -56,7 +64,7 @@ class BronzeObject:
             definition.source_system,
             definition.object_name,
         )
-        self._manifests: dict[str, Manifest] = {}
+        self._manifests = known_manifests
 
     def run_key(self, day: date, run_id: str) -> str:
         """The folder of a run, relative to the storage's root."""
@@ -73,6 +81,10 @@ class BronzeObject:
         """The rows of the committed runs in a range of ingest dates. No other file is opened."""
         return self.read_runs(list(self.runs(first_day, last_day)))
 
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest committed run: the current state of a fully loaded object."""
+        return self.read_runs(list(islice(self.runs(), 1)))
+
     def report(self, name: str, manifests: Iterable[Manifest]) -> DataFrame | None:
         """A side output of the given runs, such as ``rejected_files``; None if none has it."""
         paths = [run["reports"][name] for run in manifests if name in run.get("reports", ())]

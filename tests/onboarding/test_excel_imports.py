@@ -34,6 +34,7 @@ def import_files(command, tmp_path):
     def run(layout, **files):
         for name, content in files.items():
             (tmp_path / f"{name}.xlsx").write_bytes(content)
+            (tmp_path / f"~${name}.xlsx").write_text("a lock file")
         folders = ["--output-dir", tmp_path / "import", "--yaml-dir", tmp_path / "tree"]
         folders += ["--catalog", tmp_path / "catalog"]
         code, lines = command("import-workbooks", layout, tmp_path, *folders)

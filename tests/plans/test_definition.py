@@ -35,6 +35,7 @@ def test_all_bundled_definitions_are_valid():
         (INCREMENTAL, "requires a watermark column"),
         (INCREMENTAL | {"extraction": {"incremental_column": "a b"}}, "Unsafe database identifier"),
         (INCREMENTAL | {"extraction": BY_ID | {"watermark": {"operator": ">="}}}, "primary key"),
+        (INCREMENTAL | {"extraction": BY_ID, "target": {"write_mode": "overwrite"}}, "would lose"),
         (
             INCREMENTAL
             | {"extraction": BY_ID, "columns": {"id": {"type": "integer", "mask_policy": "hash"}}},

@@ -151,6 +151,11 @@ def test_an_overlap_lands_late_rows_and_new_versions_once_under_a_masked_key(spa
     assert landed_ids(loader, definition) == [1, 2, 3, 5]
 
 
+def test_a_row_without_an_identity_lands_only_once_too(spark, loader):
+    source = SparkTables({"things": spark.createDataFrame([(None,), (1,), (1,)], "id bigint")})
+    assert [loader.run(define(), source, once_by=["id"]).rows_written for _ in range(2)] == [2, 0]
+
+
 def test_a_query_may_join_tables_and_end_in_a_comment(spark, loader):
     query = "SELECT a.id FROM dbo.A a JOIN b USING (id) WHERE '{x}' != ''; -- all of it"
     definition = define(BY_ID | {"schema_name": "dbo", "query": query}, load_strategy="incremental")
@@ -164,7 +169,7 @@ def test_the_watermark_reaches_the_scan(spark, sample_dir):
     orders = ParquetTables(spark, sample_dir)["orders"]
     bound = datetime(1998, 1, 1, tzinfo=UTC)
     new_rows = past_watermark(orders, definition, RunSchema(orders.schema, ()), bound)
-    assert "GreaterThan(o_orderdate,1998-01-01" in plan_of(new_rows)
+    assert "GreaterThanOrEqual(o_orderdate,1998-01-01T00:00:00.000001)" in plan_of(new_rows)
 
 
 def test_one_objects_failure_stops_no_other(make_loader, things, tmp_path):
@@ -191,6 +196,7 @@ def test_runs_read_as_one_table_across_changed_columns(loader, things):
     assert_same_rows(
         bronze.read().select("size", "flag", "added"), [(1.0, "true", None), (1.5, "no", "x")]
     )
+    assert_same_rows(bronze.read_latest().select("size", "added"), [(1.5, "x")])
     first_day = bronze.read(last_day=NOW.date())
     assert first_day.count() == 1 and all("ingest_day=01" in p for p in first_day.inputFiles())
 

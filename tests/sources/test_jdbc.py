@@ -45,6 +45,12 @@ def test_an_increment_starts_beyond_the_watermark(loader, query):
     assert loader.run(definition).require_success().rows_written == 0
 
 
+def test_a_time_finer_than_a_microsecond_is_not_read_twice(loader):
+    query = "SELECT TIMESTAMP('2026-04-01 00:00:00.1234567') AS changed FROM things WHERE id = 1"
+    definition = define(SOURCE | SINCE | {"query": query}, load_strategy="incremental")
+    assert [loader.run(definition).require_success().rows_written for _ in range(2)] == [1, 0]
+
+
 def test_the_ranges_of_an_increment_divide_the_new_rows(loader):
     definition = define(SOURCE | SINCE, load_strategy="incremental")
     per_file = loader.landed(definition, loader.run(definition)).groupBy("_metadata.file_name")
