@@ -1,6 +1,7 @@
 """The command line. The secrets here are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,3 +69,5 @@ def test_unknown_jobs_and_options_are_refused(command, odd_dir):
 def test_jobs_are_listed_with_their_purpose(command):
     code, lines = command("jobs")
     assert code == 0 and any(line.startswith("ingest_table_full ") for line in lines)
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(f"| `{line.split()[0]}` |" in documented for line in lines)
