@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +15,28 @@ from ingot.session import checkpoint
 from ingot.store.files import Files, literal_path
 from ingot.store.journal import Journal
 
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 4096
+
 
 class KeyedTable:
     """A change rewrites only the partitions that it touches, and then commits a new version.
 
     ``partition`` is a non-null integer expression over the key columns, such as the month of a
-    time. Without it, keys are hashed into as many buckets as the session had shuffle partitions
-    when the table was created.
+    time. Without it, keys are hashed into buckets of about ``bucket_bytes``. A new table has one
+    bucket, and their number follows its size whenever a change touches all of them anyway.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], partition: Column | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
     ) -> None:
         self._spark, self._folder = spark, folder.rstrip("/")
-        self._key, self._partition = list(key), partition
+        self._key, self._partition, self._bucket_bytes = list(key), partition, bucket_bytes
         self._files = Files(spark, folder)
 
     def exists(self) -> bool:
@@ -37,20 +45,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current version."""
-        versions = self._versions()
-        if not versions.length:
-            raise SourceError(f"No table has been written to {self._folder}")
+        versions = self._committed_versions()
         return self._read(versions, versions.last["partitions"])
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which the given rows lie."""
-        versions = self._versions()
-        return self._read(versions, self._touched(versions, rows))
-
     def get(self, *key_values: object) -> Row | None:
         """The row with this key. Only its partition is read."""
-        wanted = self._spark.createDataFrame([key_values], self.read().select(self._key).schema)
-        return lookup(self.read_around(wanted), wanted, self._key, "left_semi").first()
+        versions = self._committed_versions()
+        key_schema = self._read(versions, ()).select(self._key).schema
+        wanted = self._spark.createDataFrame([key_values], key_schema)
+        around = self._read(versions, self._touched(versions, wanted))
+        return lookup(around, wanted, self._key, "left_semi").first()
 
     def upsert(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
@@ -60,68 +64,73 @@ class KeyedTable:
         ``combine`` reduces the stored and the new rows together to one row per key. Without it,
         ``rows`` must hold each key once, and replace what is stored.
         """
-        versions = self._versions()
-        if not versions.length:
-            self._commit(versions, combine(rows) if combine else rows, replacing=[])
-            return
-        rows = checkpoint(combine(rows) if combine else rows)
-        touched = self._touched(versions, rows)
-        if touched:
+        versions, touched = self._versions(), []
+        if versions.length:
+            if self._is_divided(versions.last["buckets"]) or not combine:
+                rows = checkpoint(rows)
+            if not (touched := self._touched(versions, rows)):
+                return
             stored = self._read(versions, touched)
-            kept = stored if combine else lookup(stored, rows, self._key, "left_anti")
-            both = stack([kept, rows])
-            self._commit(versions, combine(both) if combine else both, touched)
+            rows = stack([stored if combine else lookup(stored, rows, self._key, "anti"), rows])
+        self._commit(versions, combine(rows) if combine else rows, touched)
 
     def delete(self, keys: DataFrame) -> None:
         """Take the rows with these keys out of the table."""
-        versions = self._versions()
+        versions = self._committed_versions()
         touched = self._touched(versions, keys)
-        stored = self._read(versions, touched)
-        self._commit(versions, lookup(stored, keys, self._key, "left_anti"), touched)
+        remaining = lookup(self._read(versions, touched), keys, self._key, "anti")
+        self._commit(versions, remaining, touched)
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that the current version does not use, for a clean-up job."""
-        used = {f"{data}/{part}" for part, data in self._versions().last["partitions"].items()}
+        versions = self._committed_versions()
+        used = set(self._folders(versions, versions.last["partitions"]))
         found = self._files.find(self._folder, "data-*/part=*")
-        return [f"{self._folder}/{name}" for name in found if name not in used]
+        return sorted({f"{self._folder}/{name}" for name in found} - used)
 
     def _versions(self) -> Journal:
         return Journal(self._files, f"{self._folder}/versions")
 
-    def _buckets(self, versions: Journal) -> int:
-        return versions.last.get("buckets") or int(
-            self._spark.conf.get("spark.sql.shuffle.partitions")
-        )
+    def _committed_versions(self) -> Journal:
+        if not (versions := self._versions()).length:
+            raise SourceError(f"No table has been written to {self._folder}")
+        return versions
+
+    def _is_divided(self, buckets: int) -> bool:
+        return self._partition is not None or buckets > 1
 
-    def _part(self, versions: Journal) -> Column:
+    def _part(self, buckets: int) -> Column:
         if self._partition is not None:
             return self._partition
-        return F.pmod(F.hash(*self._key), F.lit(self._buckets(versions)))
+        return F.pmod(F.hash(*self._key), F.lit(buckets)) if buckets > 1 else F.lit(0)
 
     def _touched(self, versions: Journal, rows: DataFrame) -> list[str]:
         """The partitions in which the rows lie. Only their numbers are collected."""
-        parts = rows.select(self._part(versions)).distinct().collect()
-        return [f"part={part}" for (part,) in parts]
+        buckets = versions.last["buckets"]
+        if not self._is_divided(buckets):
+            return ["part=0"]
+        return [f"part={part}" for (part,) in rows.select(self._part(buckets)).distinct().collect()]
 
-    def _read(self, versions: Journal, parts: Iterable[str]) -> DataFrame:
-        stored = versions.last["partitions"]
-        paths = [literal_path(f"{self._folder}/{stored[p]}/{p}") for p in parts if p in stored]
+    def _folders(self, versions: Journal, parts: Collection[str]) -> list[str]:
+        stored = versions.last.get("partitions", {})
+        return [f"{self._folder}/{stored[part]}/{part}" for part in parts if part in stored]
+
+    def _read(self, versions: Journal, parts: Collection[str]) -> DataFrame:
         reader = self._spark.read.schema(T.StructType.fromJson(versions.last["schema"]))
-        return reader.parquet(*paths)
+        return reader.parquet(*map(literal_path, self._folders(versions, parts)))
 
-    def _commit(self, versions: Journal, rows: DataFrame, replacing: Sequence[str]) -> None:
-        data = f"data-{uuid.uuid4().hex}"
-        placed = rows.withColumn("part", self._part(versions))
-        if self._partition is not None:
+    def _commit(self, versions: Journal, rows: DataFrame, replacing: Collection[str]) -> None:
+        stored, buckets = versions.last.get("partitions", {}), versions.last.get("buckets")
+        kept = {part: stored[part] for part in stored.keys() - replacing}
+        if not kept:
+            size = sum(map(self._files.size, self._folders(versions, stored)))
+            buckets = min(1 + size // self._bucket_bytes, MAX_BUCKETS)
+
+        data, placed = f"data-{uuid.uuid4().hex}", rows.withColumn("part", self._part(buckets))
+        if self._is_divided(buckets):
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self._folder}/{data}")
-        stored = versions.last.get("partitions", {})
-        kept = {part: stored[part] for part in stored.keys() - set(replacing)}
         written = dict.fromkeys(self._files.find(f"{self._folder}/{data}", "part=*"), data)
         versions.append(
-            {
-                "schema": rows.schema.jsonValue(),
-                "buckets": self._buckets(versions),
-                "partitions": kept | written,
-            }
+            {"schema": rows.schema.jsonValue(), "buckets": buckets, "partitions": kept | written}
         )

@@ -75,7 +75,7 @@ def track_failures(
 
     The running totals are Spark's streaming state, which has one row per period.
     """
-    counts = KeyedTable(rows.sparkSession, f"{folder}/counts", [period], partition=F.lit(0))
+    counts = KeyedTable(rows.sparkSession, f"{folder}/counts", [period])
     tallies = {**failures, "failing_rows": reduce(or_, failures.values())}
     totals = rows.groupBy(period).agg(
         F.expr("count(*) AS total_rows"),

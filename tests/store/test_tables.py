@@ -42,6 +42,16 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     assert before.where("value = 'old'").count() == 30
 
 
+def test_a_growing_table_is_divided_into_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_bytes=1000)
+    for first in (0, 1000):
+        table.upsert(spark.range(first, first + 1000, 1, 1).selectExpr("id", "'old' AS value"))
+    before = set(table.read().inputFiles())
+    table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS value"))
+    assert len(before) > 2 and len(before - set(table.read().inputFiles())) == 1
+    assert (table.get(7).value, table.get(8).value, table.read().count()) == ("new", "old", 2000)
+
+
 def test_a_catalog_entry_can_be_fetched_and_deleted(spark, tmp_path):
     catalog = Catalog(spark, str(tmp_path))
     objects = spark.createDataFrame([("a", "A"), ("it's", "B")], "object_id string, name string")
