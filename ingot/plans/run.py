@@ -172,7 +172,7 @@ class Run:
     def _require_known_columns(self, schema: RunSchema) -> None:
         if self.definition.schema_policy.allow_schema_evolution:
             return
-        if previous := next(self.bronze.runs(), None):
+        if previous := next((run for run in self.bronze.runs() if run["rows_written"]), None):
             known = {*self.bronze.read_runs([previous]).columns, *self.definition.column_names}
             if added := [column.name for column in schema.columns if column.name not in known]:
                 raise SchemaError(f"Schema evolution is not allowed; new: {', '.join(added)}")

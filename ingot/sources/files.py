@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 from typing import Any
 
@@ -34,6 +35,7 @@ from ingot.sources.xml_files import xml_records
 FILE_TYPES = ("csv", "delimited", "fixed_width", "json", "xml", "excel")
 RECORD_NUMBER = "source_record_no"
 REJECTED_FILES = "rejected_files"
+_FILE_TIME = ("source_file_modified_timestamp", "timestamp")
 
 
 def dialect_of(extraction: Mapping[str, Any]) -> Dialect:
@@ -41,8 +43,14 @@ def dialect_of(extraction: Mapping[str, Any]) -> Dialect:
     return build(Dialect, extraction, "extraction")
 
 
+@dataclass(frozen=True, kw_only=True)
 class FileSource(ABC):
-    """Reads every file type from the views of the files that a subclass provides."""
+    """Reads every file type from the views of the files that a subclass provides.
+
+    Files that were modified before ``since`` are not opened.
+    """
+
+    since: datetime | None = None
 
     @abstractmethod
     def whole_files(self, spark: SparkSession, extraction: Mapping[str, Any]) -> DataFrame:
@@ -62,6 +70,12 @@ class FileSource(ABC):
 
     def extract(self, run: Run) -> DataFrame:
         """The records of all usable files as text, each with the file that it came from."""
+        watermark = run.definition.watermark
+        by_file_time = watermark and (watermark.column, watermark.value_type) == _FILE_TIME
+        source = replace(self, since=run.lower_bound) if by_file_time else self
+        return source._read(run)
+
+    def _read(self, run: Run) -> DataFrame:
         extraction, columns = run.definition.extraction, run.definition.columns
         file_type = str(extraction["file_type"]).lower()
         require_one_of(file_type, FILE_TYPES, "file_type")
@@ -123,7 +137,7 @@ class DropZone(FileSource):
 
     def select(self, extraction: Mapping[str, Any]) -> DataFrame:
         """The files that an extraction names."""
-        files = self.files
+        files = self.files.where(F.col("modified_at") >= self.since) if self.since else self.files
         if feed := extraction.get("feed"):
             files = files.where(F.col("feed") == feed)
         if pattern := extraction.get("expected_file_pattern"):

@@ -99,11 +99,13 @@ class FileFolder(FileSource):
         return text.select(*_metadata(*_FILE_FACTS, "file_block_start"), line)
 
     def _load(self, reader: DataFrameReader, extraction: Mapping[str, Any]) -> DataFrame:
-        return reader.load(
+        rows = reader.load(
             resolve_path(self.base_dir, str(extraction["path"])),
             recursiveFileLookup=True,
             pathGlobFilter=extraction.get("expected_file_pattern", "*"),
         )
+        modified = F.col("_metadata.file_modification_time")
+        return rows.where(modified >= self.since) if self.since else rows
 
 
 def _metadata(*facts: str) -> list[Column]:

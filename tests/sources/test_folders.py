@@ -87,11 +87,14 @@ def test_the_time_of_a_file_can_be_the_watermark(loader, tmp_path):
     extraction = {"file_type": "csv", "path": f"{tmp_path}/*.csv"}
     extraction["incremental_column"] = "source_file_modified_timestamp"
     definition = define(extraction, ID, source_type="file", load_strategy="incremental")
-    for second in (1, 2):
+    for second in (1, 2, 3):
         (tmp_path / f"{second}.csv").write_text(f"id\n{second}")
         os.utime(tmp_path / f"{second}.csv", (second, second))
-        loader.run(definition).require_success()
-    assert_same_rows(loader.bronze(definition).read().select("id"), [("1",), ("2",)])
+        result = loader.run(definition).require_success()
+    bronze = loader.bronze(definition)
+    assert_same_rows(bronze.read().select("id"), [("1",), ("2",), ("3",)])
+    opened = bronze.report("file_headers", [result.manifest]).select("source_file_name")
+    assert_same_rows(opened, [("2.csv",), ("3.csv",)])
 
 
 def test_fixed_width_positions_count_characters(load):
