@@ -83,7 +83,9 @@ class Dialect:
 
     def present(self, text: Column) -> Column:
         """The text, or null if it marks a missing value."""
-        return F.when(~F.array_contains(texts_array(map(str, self.na_values)), text), text)
+        markers = list(map(str, self.na_values))
+        too_long = F.octet_length(text) > max((len(mark.encode()) for mark in markers), default=0)
+        return F.when(too_long | ~F.array_contains(texts_array(markers), text), text)
 
     @property
     def _inside(self) -> str:

@@ -88,7 +88,9 @@ class FileFolder(FileSource):
             multiLine=unsplit,
         )
         schema = ", ".join(f"{place} string" for place in places)
-        fields = [F.ltrim(places[0], F.lit("\N{BYTE ORDER MARK}")), *map(F.col, places[1:])]
+        fields = list(map(F.col, places))
+        if not dialect.header:
+            fields[0] = F.ltrim(fields[0], F.lit("\N{BYTE ORDER MARK}"))
         values = F.array(*map(dialect.present, fields)).alias("_values")
         rows = self._load(reader.schema(schema), run.definition.extraction)
         return rows.select(*_metadata(*_FILE_FACTS), values)
