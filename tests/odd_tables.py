@@ -247,8 +247,16 @@ class _Maker(Random):
                 rows.append(request | row)
         rows += [rows[0] | {"request_url": "again", "status_code": 503}] * 6
         self.shuffle(rows)
+        rows += [rows[0] | page for page in self.endless_pages()]
         return [{"response_id": at} | row for at, row in enumerate(rows)]
 
+    def endless_pages(self):
+        for request_id, feed in ((100, "load_forecast"), (101, "load_realtime")):
+            for page in range(1, 1003):
+                request = {"request_id": request_id, "feed": feed, "request_url": str(page)}
+                body = json.dumps({"data": [{}], "next": str(page + 1)})
+                yield request | {"page_no": page, "status_code": 200, "body": body}
+
     def record_page(self, feed, page):
         hours = ["2026-02-03T04:00Z", "2026-02-03 04:00:00", *TIMES[:6]]
         zones = ["N", "n", " N", ""]
@@ -406,6 +414,8 @@ class _Maker(Random):
         texts |= {"other/ignored.yaml": "object_id: a", "sources/empty_mapping.yaml": "{}"}
         for at, text in enumerate(["", "a: [1", "- a", "text", "a: 1\n---\nb: 2", "# only"]):
             texts |= {f"sources/broken{at}.yaml": text, f"storage/broken{at}.yaml": text}
+        texts["storage/odd.yaml"] = "storages: {s21: {type: adls, auth_method: magic}}"
+        texts["sources/escaped.yaml"] = 'source_type: "\\x61pi"\nobject_id: ~\nobject_name: "null"'
         texts["sources/merged.yaml"] = "base: &b {zone: z, storage_name: s1}\ntarget: {<<: *b}"
         return [
             {"file_path": path, "modified_at": self.choice(MONTHS), "file_content": text}
@@ -548,6 +558,9 @@ class _Maker(Random):
             error_message=[*messages, "", None],
             watermark_value=["9", "10", "2026-01-01", " ", "", None],
         )
+        for at, start in enumerate([NOW - timedelta(hours=1), NOW - timedelta(hours=1) - TICK]):
+            hanging = {"object_id": f"hanging {at}", "event_type": "RUNNING", "event_at": start}
+            rows.append(rows[0] | hanging | {"event_id": 900 + at})
         return rows + self.choices(rows, k=60)
 
     def bronze_files(self):
