@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.catalog.documents import DEFINITION_SCHEMA
-from ingot.catalog.validation import broken_rules
+from ingot.catalog.validation import definition_rules
 from ingot.functions.source_types import database_kind
 from ingot.functions.text import all_labels, comma_items, count, flag, joined, mentions, or_else
 from ingot.functions.values import DECLARED_TYPES
@@ -86,17 +85,17 @@ def _import(
     drafts: DataFrame, columns: DataFrame, owner: list[str], folder: str, now: datetime
 ) -> DataFrame:
     facts = column_facts(columns, owner, {"mistyped": f"data_type NOT IN {DECLARED_TYPES}"})
-    own_rules = {
+    # A draft is held to the catalog's rules. Its columns are judged before they are gathered.
+    rules = definition_rules("extraction.incremental_column") | {
+        "empty_object_id": "object_id = ''",
         "unsupported_column_type": "mistyped",
         "duplicate_column": "duplicate_column",
         "too_many_columns": f"column_count > {MAX_COLUMNS}",
     }
-    # The document is read back as the catalog will read it, and held to the same rules.
-    as_read = F.from_json(F.to_json("document"), DEFINITION_SCHEMA)
     checked = (
         lookup(drafts, facts, owner)
-        .select("*", F.inline(F.array(as_read)))
-        .withColumn("problems", F.concat(broken_rules(), all_labels(own_rules)))
+        .select("*", "document.*")
+        .withColumn("problems", all_labels(rules))
         .select(*owner, "object_id", "document", "column_count", "problems")
     )
     outcomes = output.with_status(output.with_repeated_ids(checked))

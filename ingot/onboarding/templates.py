@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.names import slug, stem
-from ingot.functions.text import attribute, cell, flag, mentions, or_else, trim
-from ingot.operators.keyed import lookup, stack
+from ingot.functions.text import attribute, cell, flag, mentions, or_else, texts_array, trim
+from ingot.operators.keyed import computed_once, lookup, stack
 from ingot.operators.ordered import LARGE_GROUP, running, running_max
 from ingot.operators.unique_names import unique_names
 from ingot.plans.definition import SECURITY_FLAGS
@@ -50,7 +50,7 @@ KNOWN_SETTINGS = REQUIRED_SETTINGS + _in_sections(
 
 def setting(name: str) -> Column:
     """One of a form's ``settings``, such as ``source.object_id``; null if it is absent."""
-    return F.expr(f"settings['{name}']")
+    return F.expr(f"settings[{KNOWN_SETTINGS.index(name)}]")
 
 
 def id_from_name(workbook: Column | str) -> Column:
@@ -73,7 +73,7 @@ class Templates:
         ).withColumn("is_column", F.expr("section <=> 'schema' AND field IS NOT NULL"))
 
     def forms(self) -> DataFrame:
-        """One row per template: its known ``settings`` as a map, and counts of its other rows.
+        """One row per template: its ``settings``, read with ``setting``, and counts of its rows.
 
         A setting's last row counts, even if it is blank. ``names_secret`` tells whether any
         filled-in setting looks as if it held a secret.
@@ -81,7 +81,7 @@ class Templates:
         name = f"if(section IN {SECTIONS}, section || '.' || field, NULL) AS name"
         known = f"name IN {KNOWN_SETTINGS} AND value IS NOT NULL"
         secret = F.isnotnull("value") & mentions("name", SECRET_NAMES)
-        return (
+        gathered = (
             self._rows.groupBy("workbook", F.expr(name))
             .agg(
                 cell(F.max_by("filled_value", "row_id")).alias("value"),
@@ -91,12 +91,14 @@ class Templates:
             .withColumn("entry", F.expr(f"if({known}, struct(name, value), NULL)"))
             .groupBy("workbook")
             .agg(
-                F.expr("map_from_entries(collect_list(entry)) AS settings"),
+                F.expr("map_from_entries(collect_list(entry)) AS given"),
                 F.bool_or(secret).alias("names_secret"),
                 F.expr("sum(column_count) AS column_count"),
                 F.expr("sum(separators) AS separators"),
             )
         )
+        in_order = F.transform(texts_array(KNOWN_SETTINGS), lambda known: F.col("given")[known])
+        return computed_once(gathered, "settings", in_order).drop("given")
 
     def column_rows(self) -> DataFrame:
         """One row per column row, with its parsed attributes."""
@@ -119,15 +121,15 @@ class Templates:
             .groupBy("workbook", F.col("table_name").alias("separator"))
             .agg(F.expr("min(row_id) AS row_id"), F.expr("count_if(is_column) AS table_columns"))
         )
-        described = (checkpoint(self.forms()) if forms is None else forms).selectExpr(
+        described = (checkpoint(self.forms()) if forms is None else forms).select(
             "workbook",
             "column_count",
             "separators",
-            "settings['source.object_id'] AS object_id",
-            "settings['source.source_system'] AS source_system",
-            "settings['extraction.database_name'] AS database_name",
-            "settings['extraction.table_name'] AS table_name",
-            "settings['extraction.query'] AS query",
+            setting("source.object_id").alias("object_id"),
+            setting("source.source_system").alias("source_system"),
+            setting("extraction.database_name").alias("database_name"),
+            setting("extraction.table_name").alias("table_name"),
+            setting("extraction.query").alias("query"),
         )
         split = lookup(tables, described, ["workbook"], "inner")
         drafts = stack([split, described.where("separators = 0")]).selectExpr(
