@@ -63,7 +63,7 @@ def find_leaks(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-    tests = items.selectExpr("long(item_id) AS item_id", "make_valid_utf8(text) AS text")
+    tests = items.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text")
     # A short item costs the index as much as 256 bytes of text do.
     total = tests.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0]
     slices = math.ceil((total or 1) / index_bytes)

@@ -56,7 +56,7 @@ def embedding_classes(
     if not 0 <= spill <= 0.25 or not 8 <= leaf_size <= task_size:
         raise ValueError("spill must lie in [0, 0.25], and leaf_size between 8 and task_size")
     tune(vectors.sparkSession)
-    named = vectors.selectExpr("long(vec_id) AS id", "label", "embedding AS content")
+    named = vectors.selectExpr("bigint(vec_id) AS id", "label", "embedding AS content")
     rows = one_row_per_id(named, "id", "content")
     keyed = rows.select(
         "id",

@@ -84,8 +84,8 @@ def shard_documents(
             F.min(digest).alias("digest"),
         )
     )
-    edges = _edges(nodes, links)
-    placed = checkpoint(partition_graph(nodes.drop("doc_id", "digest"), edges, shards, slack, max_passes))
+    graph = nodes.drop("doc_id", "digest"), _edges(nodes, links)
+    placed = checkpoint(partition_graph(*graph, shards, slack, max_passes))
     slots = shuffled_offsets(placed.drop("size"), "shard", "node", "copies", placed.count(), seed)
     # The copies of a row differ at most in further columns, so their order does not matter.
     copy = F.row_number().over(Window.partitionBy("node").orderBy("node")) - 1
