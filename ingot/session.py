@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A batch of long texts must not outgrow a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Rows that go to one of two folders, such as clean and quarantined, need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
     # INT96 timestamps carry no statistics, so time filters on bronze could skip nothing.
