@@ -89,7 +89,8 @@ def verified_classes(
         .drop("blocks", "partner")
     )
     compare, schema = partial(_compare_tiles, linked), f"{EDGES}, links bigint, whole boolean"
-    found = checkpoint(map_groups(tiles, ["group", "low", "high"], compare, schema, ["block", "id"]))
+    tile, order = ["group", "low", "high"], ["block", "id"]
+    found = checkpoint(map_groups(tiles, tile, compare, schema, order))
 
     # A group of one block was seen whole by one task, whose classes are final.
     settled = found.selectExpr("id", "links", "if(whole, other, id) AS component")

@@ -69,15 +69,14 @@ def find_leaks(
     slices = math.ceil((total or 1) / index_bytes)
     scans = []
     for number in range(slices):
-        table = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).toArrow()
-        index = _ItemIndex(table, threshold, shingle_words, recall, seed)
+        own = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number)
+        index = _ItemIndex(own.toArrow(), threshold, shingle_words, recall, seed)
         scans.append(map_texts(texts(docs), partial(_ItemIndex.search, index), LEAKS))
     return stack(scans)
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows, unchanged, whose ``doc_id`` has no leak. Rows that share an id, even a null one,
-    stay or go together."""
+    """The rows whose ``doc_id`` has no leak. Those that share an id, even null, go together."""
     ids = id_set(leaks.select("doc_id").distinct())
     return docs.alias("doc").join(ids.alias("leak"), F.expr("doc.doc_id <=> leak.doc_id"), "anti")
 

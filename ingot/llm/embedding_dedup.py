@@ -87,16 +87,15 @@ def _split_in_spark(
     """``id``, ``unit`` and ``node`` for the members of all nodes that first fit a task."""
     largest = points.groupBy("node").count().agg(F.max("count")).first()[0] or 1
     levels = math.ceil(math.log(task_size / largest, 0.5 + spill + _RANK_ERROR))
-    root = F.xxhash64("node", "tree", F.lit(seed))
-    planted = points.withColumn("tree", F.explode(F.lit(list(range(trees)))))
+    each_tree = F.explode(F.lit(list(range(trees))))
+    root = F.xxhash64("node", "tree", F.lit(seed)).alias("node")
     if levels <= 0:
-        return planted.select("id", "unit", root.alias("node"))
+        return points.withColumn("tree", each_tree).select("id", "unit", root)
 
     project = partial(_project, trees * levels, seed)
     projected = batches.map_batches(points, project, "id bigint, node bigint, along array<float>")
-    members = projected.withColumn("tree", F.explode(F.lit(list(range(trees))))).select(
-        "id", root.alias("node"), F.slice("along", F.col("tree") * levels + 1, levels).alias("along")
-    )
+    of_tree = F.slice("along", F.col("tree") * levels + 1, levels).alias("along")
+    members = projected.withColumn("tree", each_tree).select("id", root, of_tree)
     fitting = []
     for level in range(levels):
         # Multiples of one vector project alike. A tiny shift by id lets the median part them.

@@ -16,8 +16,11 @@ from ingot.llm.decontamination import find_leaks
 from ingot.llm.embedding_dedup import embedding_classes
 from ingot.llm.jaccard_join import jaccard_classes
 from ingot.llm.language_id import train_language_model
+from ingot.llm.license_scan import scan_licenses
+from ingot.llm.line_dedup import remove_repeated_lines
 from ingot.llm.mixing import Mix, mix_sources
 from ingot.llm.sharding import shard_documents
+from ingot.llm.substring_dedup import remove_repeated_passages
 from ingot.operators.keyed import lookup
 from ingot.session import tune
 from ingot.sources.tables import ParquetTables
@@ -42,6 +45,16 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_classes(table(spark, data_dir, "embeddings"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's licenses, with the coverage and the spans of each match."""
+    return scan_licenses(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "array_sort(array_distinct(matches.license)) AS licenses",
+        "zeroifnull(array_max(matches.coverage)) AS coverage",
+        "matches",
+    )
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds half of a benchmark item or more, and which."""
     docs = table(spark, data_dir, "documents")
@@ -56,6 +69,16 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that it shares with an earlier one."""
+    return remove_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that repeat an earlier one."""
+    return remove_repeated_passages(table(spark, data_dir, "documents"))
+
+
 def production_mix(docs: DataFrame) -> Mix:
     """One and a half times the words of the documents, with no word more than twice."""
 

@@ -105,8 +105,12 @@ def keep_identified(
     Without ``languages`` any learned one will do. Each row is judged by its own text alone.
     """
     wanted = list(model.languages if languages is None else languages)
-    guess = F.array(model.predict(docs.sparkSession, "text"))
-    return docs.where(F.exists(guess, lambda g: g.lang_pred.isin(wanted) & (g.score >= least_score)))
+
+    def accepted(guess: Column) -> Column:
+        return guess.lang_pred.isin(wanted) & (guess.score >= least_score)
+
+    # Bound to a variable, the prediction is made once for both of its fields.
+    return docs.where(F.exists(F.array(model.predict(docs.sparkSession, "text")), accepted))
 
 
 def _overlap() -> int:
@@ -114,8 +118,7 @@ def _overlap() -> int:
 
 
 def _letter_table() -> np.ndarray:
-    """Per code point that of its lower-case letter, or a space. The last, an ideograph, stands
-    for all higher ones."""
+    """Per code point its lower-case letter or a space. The last stands for all higher ones."""
     characters = map(chr, range(0x20001))
     kept = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
     return np.frombuffer("".join(kept).encode("utf-32-le"), np.uint32)
