@@ -10,8 +10,9 @@ from typing import NamedTuple
 # The hashes of a text's words from one position up to another, as far as there are any.
 Words = Callable[[int, int], list[int]]
 
-# An alignment reaches at most this many words beyond a seed, and so bridges gaps of twice that.
-MARGIN = 48
+# How many words an alignment may reach beyond a seed. Most chains are a seed or two of some
+# common line, and are not worth the wider view.
+_NEAR, _FAR = 48, 192
 # What a chain loses for every word that it skips in either text. A matched word gains 1.
 _GAP_COST = 0.125
 # More edits than this between two seeds end a passage.
@@ -99,23 +100,28 @@ def collinear_chains(segments: Sequence[Segment], overlap: int) -> list[list[Seg
     return chains
 
 
+def reach_of(chain: Sequence[Segment]) -> int:
+    """How far beyond its segments a chain is aligned. It bridges gaps of twice that."""
+    return _FAR if sum(segment.length for segment in chain) >= _NEAR else _NEAR
+
+
 def align_chain(
     chain: Sequence[Segment], ours: Words, theirs: Words, identity: float
 ) -> Iterator[Passage]:
     """The passages along a chain, with gaps bridged and ends extended while ``identity`` holds."""
-    passage = None
+    passage, reach = None, reach_of(chain)
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
         pairs = zip(ours(start, end), theirs(source_start, source_end), strict=True)
         piece = Passage(start, end, source_start, source_end, sum(a != b for a, b in pairs))
-        joined = passage and _bridged(passage, piece, ours, theirs)
+        joined = passage and _bridged(passage, piece, ours, theirs, 2 * reach)
         if joined and joined.identity >= identity:
             passage = joined
             continue
         if passage:
-            yield _extended(passage, ours, theirs, identity)
+            yield _extended(passage, ours, theirs, reach, identity)
         passage = piece
-    yield _extended(passage, ours, theirs, identity)
+    yield _extended(passage, ours, theirs, reach, identity)
 
 
 def edit_distance(ours: list[int], theirs: list[int], most: int) -> int | None:
@@ -126,8 +132,10 @@ def edit_distance(ours: list[int], theirs: list[int], most: int) -> int | None:
     return None
 
 
-def _bridged(first: Passage, second: Passage, ours: Words, theirs: Words) -> Passage | None:
-    if max(second.start - first.end, second.source_start - first.source_end) > 2 * MARGIN:
+def _bridged(
+    first: Passage, second: Passage, ours: Words, theirs: Words, widest: int
+) -> Passage | None:
+    if max(second.start - first.end, second.source_start - first.source_end) > widest:
         return None
     shared = max(first.end - second.start, first.source_end - second.source_start, 0)
     gap = ours(first.end, second.start + shared)
@@ -139,11 +147,11 @@ def _bridged(first: Passage, second: Passage, ours: Words, theirs: Words) -> Pas
     return first._replace(end=second.end, source_end=second.source_end, edits=edits)
 
 
-def _extended(passage: Passage, ours: Words, theirs: Words, identity: float) -> Passage:
+def _extended(passage: Passage, ours: Words, theirs: Words, reach: int, identity: float) -> Passage:
     """The passage with both its ends. They may be rougher than ``identity`` if the whole is not."""
     start, end, their_start, their_end, edits = passage
-    before = ours(start - MARGIN, start)[::-1], theirs(their_start - MARGIN, their_start)[::-1]
-    after = ours(end, end + MARGIN), theirs(their_end, their_end + MARGIN)
+    before = ours(start - reach, start)[::-1], theirs(their_start - reach, their_start)[::-1]
+    after = ours(end, end + reach), theirs(their_end, their_end + reach)
     for of_ends in (min(_END_IDENTITY, identity), identity):
         back, their_back, edits_before = _best_extension(*before, of_ends)
         on, their_on, edits_after = _best_extension(*after, of_ends)

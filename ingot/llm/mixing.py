@@ -58,7 +58,7 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The training sequences: ``shard``, ``slot``, ``source`` and the array of ``tokens``."""
         words = F.regexp_extract_all("text", F.lit(WORD), 0)
-        tokens = (quoted(self.tokens) if self.tokens else words).alias("tokens")
+        tokens = (F.col(quoted(self.tokens)) if self.tokens else words).alias("tokens")
         wanted = F.collect_list(F.struct("shard", "slot", "offset", "start", "length"))
         by_document = self.spans.groupBy("doc_id").agg(wanted.alias("spans"))
         joined = self.rows.select("doc_id", "source", tokens).join(by_document, "doc_id")

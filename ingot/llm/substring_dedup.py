@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.llm import arrays, batches
-from ingot.llm.chaining import MARGIN, Passage, Segment, Words, align_chain, collinear_chains
+from ingot.llm.chaining import Passage, Segment, Words, align_chain, collinear_chains, reach_of
 from ingot.llm.frames import one_row_per_id, texts
 from ingot.llm.words import Hashes, word_hashes, word_spans
 from ingot.operators.keyed import lookup
@@ -40,7 +40,9 @@ RESULT = f"doc_id bigint, text string, n_words int, removed_words int, passages
 _BLOCK_WORDS = 64
 _SEEDS = "seed bigint, doc_id bigint, start int, is_first boolean"
 # A row without a source is a run of known seeds that no match explains.
-_SEGMENTS = "doc_id bigint, chain int, source_id bigint, start int, source_start int, length int"
+_SEGMENTS = (
+    "doc_id bigint, chain int, source_id bigint, start int, source_start int, length int, reach int"
+)
 
 
 def remove_repeated_passages(
@@ -103,9 +105,9 @@ def _gathered(rows: DataFrame, name: str, *fields: str) -> DataFrame:
 
 def _source_blocks(corpus: DataFrame, segments: DataFrame) -> DataFrame:
     """Per ``doc_id`` the ``words`` of every ``block`` of a source that its chains can reach."""
-    first, last = f"greatest(source_start - {MARGIN}, 0)", f"(source_start + length + {MARGIN} - 1)"
-    reach = f"explode(sequence({first} DIV {_BLOCK_WORDS}, {last} DIV {_BLOCK_WORDS})) AS block"
-    needs = segments.selectExpr("doc_id", "source_id", reach).distinct()
+    first, last = "greatest(source_start - reach, 0)", "(source_start + length + reach - 1)"
+    touched = f"explode(sequence({first} DIV {_BLOCK_WORDS}, {last} DIV {_BLOCK_WORDS})) AS block"
+    needs = segments.selectExpr("doc_id", "source_id", touched).distinct()
     wanted = needs.groupBy("source_id").agg(F.collect_set("block")).toDF("doc_id", "blocks")
     schema = "source_id bigint, block bigint, words binary"
     blocks = batches.map_texts(corpus.join(wanted, "doc_id"), _cut_blocks, schema)
@@ -208,7 +210,8 @@ class _Steps:
             ]
             chains.sort(key=lambda found: -sum(segment.length for segment in found[1]))
             for number, (source, chain) in enumerate(chains):
-                yield from ((doc, number, source, *segment) for segment in chain)
+                reach = reach_of(chain)
+                yield from ((doc, number, source, *segment, reach) for segment in chain)
 
     def _unexplained(self, docs: np.ndarray, starts: np.ndarray) -> list[tuple]:
         """The stretches that could hold a passage all of whose seeds are among the given ones."""
@@ -216,7 +219,7 @@ class _Steps:
         begins = np.maximum(starts[bounds[:-1]] - self.window + 1, 0)
         lengths = starts[bounds[1:] - 1] + self.seed_words + self.window - 1 - begins
         runs = np.column_stack([docs[bounds[:-1]], begins, lengths])[lengths >= self.least_words]
-        return [(doc, None, None, begin, None, length) for doc, begin, length in runs.tolist()]
+        return [(doc, None, None, begin, None, length, 0) for doc, begin, length in runs.tolist()]
 
     def _passages(
         self, words: np.ndarray, gone: bytearray, segments: list, blocks: list, windows: list
@@ -234,8 +237,8 @@ class _Steps:
 
         for (_, source), rows in groupby(segments, lambda row: row[:2]):
             chain = [Segment(*row[2:]) for row in rows]
-            reach = max(chain[0].start - MARGIN, 0), chain[-1].start + chain[-1].length + MARGIN
-            if gone.find(0, *reach) >= 0:
+            reach, end = reach_of(chain), chain[-1].start + chain[-1].length
+            if gone.find(0, max(chain[0].start - reach, 0), end + reach) >= 0:
                 for passage in align_chain(chain, ours, _reader(stored, source), self.identity):
                     long = passage.end - passage.start >= self.least_words
                     if long and passage.identity >= self.identity and adds_words(passage):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from ingot.llm import jobs
 from ingot.llm.mixing import capped_targets, draw_counts, mix_sources, permute
 from tests.llm.corpus import by_id, documents, words_of
-from tests.support import assert_same_rows, plain_tables, rows_of
+from tests.support import plain_tables, rows_of
 
 
 def reshared(sizes, weights, total):
@@ -77,7 +77,7 @@ def test_blocks_and_texts_hold_the_same_words_however_the_input_is_partitioned(s
         for parts in (2, 5)
     )
     blocks = rows_of(mix.blocks())
-    assert_same_rows(again.blocks(), blocks)
+    assert sorted(rows_of(again.blocks())) == sorted(blocks)
     slots, sources = defaultdict(list), defaultdict(set)
     for shard, slot, source, tokens in blocks:
         slots[shard].append(slot)
