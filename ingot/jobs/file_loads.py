@@ -20,8 +20,8 @@ from ingot.plans.schema import parse_columns
 from ingot.quality.profile import infer_types
 from ingot.session import side_by_side
 from ingot.sources import contents, delimited
-from ingot.sources.contents import FILE_COLUMNS
-from ingot.sources.files import RECORD_NUMBER, REJECTED_FILES, DropZone, dialect_of
+from ingot.sources.contents import FILE_COLUMNS, RECORD_NUMBER
+from ingot.sources.files import REJECTED_FILES, DropZone, dialect_of
 from ingot.sources.line_formats import fixed_width, json_lines
 from ingot.sources.xml_files import xml_records
 from ingot.store.bronze import METADATA_COLUMNS
@@ -55,15 +55,15 @@ def ingest_dropped_feeds(
 
     def receipts(definition: Definition) -> DataFrame:
         result, bronze = site.run_next(loader, definition, now, files), loader.bronze(definition)
-        parts = [bronze.read_runs([result.manifest]).groupBy("source_file_path").count()]
+        dropped = files.select(definition.extraction).selectExpr("file_path AS source_file_path")
+        parts = [dropped, bronze.read_runs([result.manifest]).groupBy("source_file_path").count()]
         if (rejected := bronze.report(REJECTED_FILES, [result.manifest])) is not None:
             parts.append(rejected)
         return stack(parts).withColumn("object_name", F.lit(definition.object_name))
 
     loaded = side_by_side(spark, [partial(receipts, bundled(name)) for name in _OTHER_FEEDS])
-    return stack(loaded).selectExpr(
-        "object_name", "source_file_path AS file_path", "nvl(count, 0) AS landed_rows", "problem"
-    )
+    by_file = stack(loaded).groupBy("object_name", F.col("source_file_path").alias("file_path"))
+    return by_file.agg(F.expr("nvl(sum(count), 0) AS landed_rows"), F.expr("max(problem) problem"))
 
 
 def ingest_customer_workbooks(

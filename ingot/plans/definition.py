@@ -15,7 +15,7 @@ from ingot.plans.settings import build, require, require_one_of, section
 from ingot.plans.storage import Storage
 from ingot.plans.watermark import Watermark
 from ingot.plans.yaml_files import YamlFile, read_mapping
-from ingot.quality.checks import Check, declared_checks
+from ingot.quality.checks import Check, declared_checks, require_decidable
 
 LOAD_STRATEGIES = ("full", "incremental", "snapshot")
 SCHEMA_MODES = ("explicit", "infer", "hybrid")
@@ -37,8 +37,8 @@ SQL_IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 class DeclaredColumn:
     """A column as it lands, and where the source keeps it if not under the same name.
 
-    A column that the source lacks lands as null, fails the run if it is not ``nullable``, and is
-    left out if it is ``optional``.
+    A column that the source lacks lands as null, and is left out if it is ``optional``. It fails
+    the run if it is not ``nullable``, or masked: the source may just spell it otherwise.
 
     ``positions`` are the first and last character in a fixed-width line, such as ``13-23``.
     ``source_xml_path`` names a child element, or an attribute as in ``@id``. ``time_formats``
@@ -66,6 +66,16 @@ class DeclaredColumn:
         """Whether the column lands under a mask policy."""
         return self.mask_policy != "none"
 
+    @property
+    def required(self) -> bool:
+        """Whether the source must have the column."""
+        return not self.nullable or (self.masked and not self.optional)
+
+    @property
+    def keeps_json(self) -> bool:
+        """Whether an object at the column's path lands as its JSON text."""
+        return False
+
     @property
     def json_path(self) -> str | tuple[str, ...]:
         """Where a JSON record keeps the value."""
@@ -232,8 +242,13 @@ class Definition:
                 raise PolicyViolation("Protected grid information requires an encrypting storage")
             if storage.type == "local":
                 raise PolicyViolation("Protected grid information must not land on a plain disk")
-        if security.masking_required and not any(column.masked for column in self.columns):
+        self.require_enforceable()
+
+    def require_enforceable(self) -> None:
+        """Refuse masking and error checks that are asked for, but could not be carried out."""
+        if self.security.masking_required and not any(column.masked for column in self.columns):
             raise PolicyViolation("Masking is required, but no column has a mask policy")
+        require_decidable(self.checks)
 
     def _validate_database(self) -> None:
         if self.load_strategy == "incremental" and not self.watermark:

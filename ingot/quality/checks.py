@@ -4,13 +4,17 @@ A definition lists checks by name, such as ``load_ts_not_null``; the name tells
 and its column. A mapping in place of the name can set the ``kind``, ``columns`` and ``severity``,
 and gives what a name cannot: ``values``, ``pattern``, ``time_format``, ``parent`` and
 ``parent_columns``. A check of one's own has a ``condition`` in Spark SQL that no row may fail.
+A spreadsheet gives these settings in one text, ``check_config``: a JSON object, or pieces such as
+``columns=flag; values=Y,N``.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any
 
 from ingot.errors import DefinitionError
@@ -81,6 +85,7 @@ class Check:
     parent_columns: tuple[str, ...] = ()
     policy: str | None = None
     condition: str | None = None
+    expected_columns: int | None = None
     guessed: bool = False
 
     def __post_init__(self) -> None:
@@ -102,16 +107,47 @@ class Check:
 
 
 def declared_checks(entries: Iterable[Any] | str, primary_key: Sequence[str]) -> tuple[Check, ...]:
-    """The checks in a definition's ``dq_checks``. A name listed twice is one check."""
-    listed = entries.split(",") if isinstance(entries, str) else entries
-    checks = {}
-    for entry in listed:
+    """The checks in a definition's ``dq_checks``.
+
+    A check that is listed twice counts once. A further one of the same name gets a number.
+    """
+    listed = []
+    for entry in entries.split(",") if isinstance(entries, str) else entries:
         settings = dict(entry) if isinstance(entry, Mapping) else {"name": entry}
         if name := str(settings.get("name") or settings.get("kind") or "").strip().lower():
-            checks[name] = _check(name, settings, primary_key)
+            configured = _configured(name, str(settings.pop("check_config", "")).strip())
+            listed.append(_check(name, configured | settings, primary_key))
+    checks: dict[str, Check] = {}
+    for check in (check for at, check in enumerate(listed) if check not in listed[:at]):
+        names = (f"{check.name}_{number}" if number > 1 else check.name for number in count(1))
+        free = next(name for name in names if name not in checks)
+        checks[free] = replace(check, name=free)
     return tuple(checks.values())
 
 
+def require_decidable(checks: Iterable[Check]) -> None:
+    """Refuse an error check that could neither pass nor fail. Only attestations may stay open."""
+    for check in checks:
+        if check.severity == "error" and check.kind != "attestation" and not check.decidable:
+            raise DefinitionError(
+                f"The check {check.name} cannot be decided: "
+                "its columns, values, format or parent table are missing or unknown"
+            )
+
+
+def _configured(name: str, text: str) -> dict[str, Any]:
+    try:
+        if text.startswith("{"):
+            return json.loads(text)
+        pieces = (piece.split("=", 1) for piece in text.split(";") if piece.strip())
+        settings: dict[str, Any] = {key.strip(): value.strip() for key, value in pieces}
+    except ValueError as error:
+        raise DefinitionError(f"Check {name} has a malformed check_config") from error
+    if "values" in settings:
+        settings["values"] = [value.strip() for value in settings["values"].split(",")]
+    return settings
+
+
 def _check(name: str, settings: dict[str, Any], primary_key: Sequence[str]) -> Check:
     implied: dict[str, Any] = {"kind": name} if name in _KINDS else {}
     if "condition" in settings:

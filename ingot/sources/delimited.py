@@ -74,6 +74,19 @@ class Dialect:
         has_quote = F.contains(line, F.lit(self.quote_char))
         return has_quote & matches(line, f"(?:{field})*+{quote}{self._inside}")
 
+    def closes_quotes(self, line: Column | str) -> Column:
+        """Whether a line would close a quoted field that an earlier line has left open."""
+        return ~matches(line, self._inside)
+
+    def is_plain_record(self, line: Column) -> Column:
+        """Whether a line is empty, or one record that any CSV reader takes the same way."""
+        quote, delimiter = _code(self.quote_char), _code(self.delimiter)
+        special = rf"{quote}{_code(self.escape)}\r\x00\uFEFF\uFFFD"
+        doubled = f"|{quote * 2}" if self.escape == self.quote_char else ""
+        field = f"(?:{quote}(?:[^{special}]++{doubled})*+{quote}|[^{special}{delimiter}]*+)"
+        plain = matches(line, rf"(?![\x00-\x20]++\z){field}(?:{delimiter}{field})*+")
+        return plain & F.lit("" in self.na_values and self.delimiter != " ")
+
     def unquoted(self, field: Column) -> Column:
         """The text that a field stands for."""
         quote, escape = _code(self.quote_char), _code(self.escape)

@@ -26,14 +26,13 @@ from ingot.plans.settings import build, require, require_one_of
 from ingot.quality.profile import with_inferred_types
 from ingot.session import checkpoint, side_by_side
 from ingot.sources import contents, delimited
-from ingot.sources.contents import FILE_COLUMNS
+from ingot.sources.contents import FILE_COLUMNS, RECORD_NUMBER
 from ingot.sources.delimited import Dialect
 from ingot.sources.line_formats import fixed_width, json_lines
 from ingot.sources.spreadsheets import sheet_rows
 from ingot.sources.xml_files import xml_records
 
 FILE_TYPES = ("csv", "delimited", "fixed_width", "json", "xml", "excel")
-RECORD_NUMBER = "source_record_no"
 REJECTED_FILES = "rejected_files"
 _FILE_TIME = ("source_file_modified_timestamp", "timestamp")
 
@@ -169,14 +168,16 @@ def _accept(
 
     A full load fails if no file is usable; an incremental one may just have none this time.
     """
-    required = [column for column in run.definition.columns if not column.nullable]
+    required = [column for column in run.definition.columns if column.required]
     lacks = F.nullif(delimited.lacking(required), F.lit(""))
     problem = F.concat(F.lit("Lacks the required column "), lacks)
     judged = headed.withColumn("_problem", F.nvl(F.lit(unreadable), problem))
 
     accepted = judged.where("_problem IS NULL").drop("_problem")
-    refused = judged.selectExpr("source_file_path", "_problem AS problem").dropna().distinct()
-    places = accepted.selectExpr("posexplode(_header)").groupBy("col").agg(F.min("pos"))
+    headers = checkpoint(judged.select("source_file_path", "_header", "_problem").distinct())
+    refused = headers.selectExpr("source_file_path", "_problem AS problem").dropna()
+    named = headers.where("_problem IS NULL").selectExpr("posexplode(_header)")
+    places = named.groupBy("col").agg(F.min("pos"))
     found, rejected = side_by_side(
         run.spark, [partial(discovered_rows, places), partial(run.report, REJECTED_FILES, refused)]
     )

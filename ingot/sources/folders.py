@@ -1,36 +1,39 @@
-"""Files on a file system, read by Spark's own readers."""
+"""Files on a file system."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingot.operators.keyed import stack
 from ingot.plans.run import Run
-from ingot.sources import contents, delimited
+from ingot.sources import contents, delimited, large_files
+from ingot.sources.contents import FILE_COLUMNS
 from ingot.sources.delimited import Dialect
 from ingot.sources.files import FileSource
 from ingot.store.files import resolve_path
 
 # The layouts of up to this many files are broadcast to their records, which takes about 100 MB.
 MAX_BROADCAST_FILES = 200_000
-_FILE_FACTS = ("file_path", "file_size", "file_modification_time")
+_PATH, _SIZE = "_metadata.file_path", "_metadata.file_size"
+_MODIFIED = "_metadata.file_modification_time"
 
 
 @dataclass(frozen=True)
 class FileFolder(FileSource):
     """Files at ``path``: a file, a folder or a pattern, relative to ``base_dir`` unless absolute.
 
-    Fixed-width and JSON files are split among tasks. Delimited files are too, once one has more
-    than ``large_file_bytes``, provided that no quoted field holds a line break. XML files and
+    Fixed-width and JSON files are split among tasks. A delimited file is read whole up to
+    ``large_file_bytes``, and by lines beyond; its rows are the same either way. XML files and
     workbooks are read whole.
     """
 
     base_dir: str = ""
-    large_file_bytes: int = 128 << 20
+    large_file_bytes: int = 16 << 20
 
     def whole_files(self, spark: SparkSession, extraction: Mapping[str, Any]) -> DataFrame:
         files = self._load(spark.read.format("binaryFile"), extraction)
@@ -39,45 +42,55 @@ class FileFolder(FileSource):
         )
 
     def lines(self, run: Run, dialect: Dialect) -> DataFrame:
-        return self._lines(run, dialect).select(*contents.file_columns(*_FILE_FACTS), "_line")
+        line = F.regexp_replace(_decoded(dialect), r"\r\z", "").alias("_line")
+        return self._text(run, lineSep="\n").select(*_file_columns(), line)
 
     def headed(self, run: Run, dialect: Dialect) -> DataFrame:
-        """One pass finds each file's first line, and whether it has ``_line_breaks`` in fields."""
-        order = F.expr("if(file_block_start = 0, monotonically_increasing_id(), NULL)")
-        first_lines = (
-            self._lines(run, dialect)
-            .where("_line != ''")
-            .withColumns({"_order": order, "_open": dialect.ends_inside_quotes("_line")})
-            .where("_order IS NOT NULL OR _open")
-            .groupBy(*_FILE_FACTS)
-            .agg(
-                F.min_by("_line", "_order").alias("_text"),
-                # A set makes Spark aggregate by hashing; any() would have it sort the lines.
-                F.array_contains(F.collect_set("_open"), True).alias("_line_breaks"),
-            )
-            .select(*contents.file_columns(*_FILE_FACTS), "_text", "_line_breaks")
-            .withColumn("_delimiter", F.lit(dialect.delimiter))
-        )
-        headers = delimited.with_header(first_lines, dialect).drop("_text", "_delimiter")
-        return run.report("file_headers", headers) if dialect.header else headers
+        """Also tells whether a large file is ``_regular``; that is null for a small one."""
+        large = self._large_lines(run, dialect, F.col(_SIZE) > self.large_file_bytes)
+        beginnings = stack([self._small_texts(run, dialect), large_files.survey(large, dialect)])
+        files = run.report("file_headers", _headers(beginnings, dialect))
+        if irregular := _paths(files.where("NOT _regular")):
+            first = self._pieced_records(run, dialect, irregular).where("_is_first")
+            found = _headers(first.withColumn("_regular", F.lit(False)), dialect)
+            known = found.unionByName(files.where("_regular IS NOT FALSE"))
+            return run.report("file_headers", known)
+        return files
 
     def records(self, run: Run, dialect: Dialect, files: DataFrame, width: int) -> DataFrame:
-        file_count, unsplit = 0, False
-        if dialect.header or dialect.multiline:
-            all_small = f"max(source_file_size_bytes) <= {self.large_file_bytes}"
-            facts = files.selectExpr("count(*)", f"any(_line_breaks) OR {all_small}").first()
-            file_count, unsplit = facts[0], dialect.multiline and bool(facts[1])
-        rows = self._fields(run, dialect, width, unsplit)
-        if not dialect.header:
-            return rows.select(*contents.file_columns(*_FILE_FACTS), "_values")
-        layouts = files.drop("_line_breaks")
-        if file_count <= MAX_BROADCAST_FILES:
+        counts = dict(files.groupBy("_regular").count().collect())
+        parts = [_parsed(self._small_texts(run, dialect), dialect)]
+        irregular = _paths(files.where("NOT _regular")) if False in counts else []
+        if irregular:
+            pieced = self._pieced_records(run, dialect, irregular)
+            data = pieced.where("NOT _is_first") if dialect.header else pieced
+            parts.append(_parsed(data, replace(dialect, header=False)))
+        if True in counts:
+            regular = (F.col(_SIZE) > self.large_file_bytes) & ~F.col(_PATH).isin(irregular)
+            parts.append(self._split_records(run, dialect, width, regular))
+        layouts = files.drop("_regular", "_header")
+        if sum(counts.values()) <= MAX_BROADCAST_FILES:
             layouts = F.broadcast(layouts)
         # The join also leaves out the files that have arrived since the headers were read.
-        placed = rows.selectExpr("file_path AS source_file_path", "_values")
-        return placed.join(layouts, "source_file_path")
+        return stack(parts).join(layouts, "source_file_path")
+
+    def _small_texts(self, run: Run, dialect: Dialect) -> DataFrame:
+        small = self._text(run, wholetext=True).where(F.col(_SIZE) <= self.large_file_bytes)
+        return small.select(*_file_columns(), _decoded(dialect).alias("_text"))
+
+    def _large_lines(self, run: Run, dialect: Dialect, files: Column) -> DataFrame:
+        # The reader drops a file's byte order mark. One at the start of a later line is text.
+        line = contents.decode("X'EFBBBF' || binary(value)", F.lit(_is_latin_1(dialect)))
+        place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id()) _place"
+        facts = line.alias("_line"), F.octet_length("value").alias("_bytes"), F.expr(place)
+        return self._text(run, lineSep="\n").where(files).select(*_file_columns(), *facts)
+
+    def _pieced_records(self, run: Run, dialect: Dialect, paths: list[str]) -> DataFrame:
+        lines = self._large_lines(run, dialect, F.col(_PATH).isin(paths))
+        number = F.row_number().over(Window.partitionBy(*FILE_COLUMNS).orderBy("_place"))
+        return large_files.record_texts(lines, dialect).withColumn("_is_first", number == 1)
 
-    def _fields(self, run: Run, dialect: Dialect, width: int, unsplit: bool) -> DataFrame:
+    def _split_records(self, run: Run, dialect: Dialect, width: int, files: Column) -> DataFrame:
         places = [f"field_{at}" for at in range(max(width, 1))]
         reader = run.spark.read.format("csv").options(
             sep=dialect.delimiter,
@@ -85,20 +98,15 @@ class FileFolder(FileSource):
             encoding="ISO-8859-1" if _is_latin_1(dialect) else "UTF-8",
             quote=dialect.quote_char,
             escape=dialect.escape,
-            multiLine=unsplit,
         )
         schema = ", ".join(f"{place} string" for place in places)
-        fields = list(map(F.col, places))
-        if not dialect.header:
-            fields[0] = F.ltrim(fields[0], F.lit("\N{BYTE ORDER MARK}"))
-        values = F.array(*map(dialect.present, fields)).alias("_values")
-        rows = self._load(reader.schema(schema), run.definition.extraction)
-        return rows.select(*_metadata(*_FILE_FACTS), values)
-
-    def _lines(self, run: Run, dialect: Dialect) -> DataFrame:
-        line = contents.decode("binary(value)", F.lit(_is_latin_1(dialect))).alias("_line")
-        text = self._load(run.spark.read.format("text"), run.definition.extraction)
-        return text.select(*_metadata(*_FILE_FACTS, "file_block_start"), line)
+        values = F.array(*(dialect.present(F.col(place)) for place in places))
+        rows = self._load(reader.schema(schema), run.definition.extraction).where(files)
+        return rows.select(F.col(_PATH).alias("source_file_path"), values.alias("_values"))
+
+    def _text(self, run: Run, **options: object) -> DataFrame:
+        reader = run.spark.read.format("text").options(**options)
+        return self._load(reader, run.definition.extraction)
 
     def _load(self, reader: DataFrameReader, extraction: Mapping[str, Any]) -> DataFrame:
         rows = reader.load(
@@ -106,12 +114,36 @@ class FileFolder(FileSource):
             recursiveFileLookup=True,
             pathGlobFilter=extraction.get("expected_file_pattern", "*"),
         )
-        modified = F.col("_metadata.file_modification_time")
-        return rows.where(modified >= self.since) if self.since else rows
+        return rows.where(F.col(_MODIFIED) >= self.since) if self.since else rows
+
+
+def _headers(beginnings: DataFrame, dialect: Dialect) -> DataFrame:
+    headed = delimited.with_header(_with_delimiter(beginnings, dialect), dialect)
+    # A first record that is no header may hold masked values, so only its width is kept.
+    header = "_header" if dialect.header else "array_repeat('', size(_header)) AS _header"
+    return headed.selectExpr(*FILE_COLUMNS, header, "_regular")
+
+
+def _parsed(texts: DataFrame, dialect: Dialect) -> DataFrame:
+    found = delimited.records(_with_delimiter(texts, dialect), dialect)
+    return found.select("source_file_path", "_values")
+
+
+def _with_delimiter(texts: DataFrame, dialect: Dialect) -> DataFrame:
+    return texts.withColumn("_delimiter", F.lit(dialect.delimiter))
+
+
+def _paths(large: DataFrame) -> list[str]:
+    """Some of the paths that Spark's own listing holds. A filter on them skips the other files."""
+    return [path for (path,) in large.select("source_file_path").collect()]
+
+
+def _file_columns() -> list[Column]:
+    return contents.file_columns(_PATH, _SIZE, _MODIFIED)
 
 
-def _metadata(*facts: str) -> list[Column]:
-    return [F.col(f"_metadata.{fact}") for fact in facts]
+def _decoded(dialect: Dialect) -> Column:
+    return contents.decode("binary(value)", F.lit(_is_latin_1(dialect)))
 
 
 def _is_latin_1(dialect: Dialect) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError
 from ingot.functions.documents import is_object, text_at
+from ingot.functions.masking import mask
 from ingot.functions.text import cell
 from ingot.plans.definition import DeclaredColumn
 from ingot.sources.api.records import parse_for
@@ -22,9 +23,13 @@ def fixed_width(lines: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFram
 
 
 def json_lines(lines: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """The text at each column's path. A line that is no JSON object lands in ``corrupt_line``."""
+    """The text at each column's path. A line that is no JSON object lands in ``corrupt_line``.
+
+    Its fields cannot be told apart, so it is redacted if any column is masked.
+    """
     values = [text_at("_record", c.json_path, c.type).alias(c.name) for c in columns]
-    corrupt = F.when(~is_object("_record"), F.col("_line")).alias("corrupt_line")
+    line = mask(F.col("_line"), "redact" if any(c.masked for c in columns) else "none", None)
+    corrupt = F.when(~is_object("_record"), line).alias("corrupt_line")
     parsed = _records(lines).withColumn("_record", parse_for(columns, "_line"))
     return parsed.select(*FILE_COLUMNS, *values, corrupt)
 

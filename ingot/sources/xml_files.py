@@ -7,7 +7,8 @@ only if all of it is well-formed, so each is parsed whole.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,18 @@ def xml_records(
 ) -> tuple[DataFrame, DataFrame]:
     """The records directly under each file's root, and the files that are not well-formed.
 
-    A column holds the trimmed text of its attribute or first child element, null if empty.
+    A column holds the trimmed text of its attribute or first child element, null if empty. Names
+    match as they are written, with their prefix and whatever their namespace.
     """
     paths = [column.source_xml_path or column.name for column in columns]
 
     def read(text: str) -> Iterator[tuple[list[str | None] | None, str | None]]:
         try:
-            root = ElementTree.fromstring(text)
-        except (ElementTree.ParseError, ValueError) as error:
+            root = _parse(text)
+        except (expat.ExpatError, ValueError) as error:
             yield None, str(error)
         else:
-            for record in root.iterfind(element):
+            for record in _descendants(root, element):
                 yield [_text(record, path) for path in paths], None
 
     files = file_texts.select(*FILE_COLUMNS, "_text")
@@ -49,8 +51,22 @@ def xml_records(
     )
 
 
-def _text(record: ElementTree.Element, path: str) -> str | None:
+def _parse(text: str) -> Element:
+    builder, parser = TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler, parser.buffer_text = builder.data, True
+    parser.Parse(text, True)
+    return builder.close()
+
+
+def _descendants(parent: Element, path: str) -> list[Element]:
+    found = [parent]
+    for name in path.split("/"):
+        found = [child for element in found for child in element if child.tag == name]
+    return found
+
+
+def _text(record: Element, path: str) -> str | None:
     if path.startswith("@"):
         return record.get(path[1:])
-    child = record.find(path)
-    return None if child is None else "".join(child.itertext())
+    return next(("".join(child.itertext()) for child in _descendants(record, path)), None)

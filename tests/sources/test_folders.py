@@ -3,11 +3,12 @@
 import csv
 import io
 import os
+import random
 from datetime import UTC, date, datetime
 
 import pytest
 
-from ingot import FileFolder
+from ingot import DropZone, FileFolder
 from ingot.errors import SchemaError
 from tests.support import assert_same_rows, define, rows_of
 from tests.workbooks import packed, workbook
@@ -67,6 +68,57 @@ def test_a_large_file_is_split_unless_a_field_has_a_line_break(load, configure,
     assert (len(landed.inputFiles()) > 1) == is_split
 
 
+@pytest.mark.parametrize("dialect", [{}, {"header": False, "escape_char": "\\"}])
+def test_rows_depend_neither_on_size_nor_on_where_a_file_lies(spark, loader, tmp_path, dialect):
+    texts = [
+        "id,name\r\n1,a\n2,b\n3,c\r\n4,d\r\n",
+        "id,name\n1,a\r\n2,b\r3\n4,c\r",
+        '\ufeff\n"id","na\nme"\n1,"two\r\n\nlines"\n \n\ufeff2,"x""\n",",\n"\n',
+        'id,name\n1,"unclosed\n2,b\n',
+        'id,name\n1,"unclosed\n2,b\n3,""\n',
+    ]
+    chance = random.Random(0)
+    for pieces in (['"', '""', "\\", "\r", " ", "#"], ['"q,""r"', '""', " b ", "#"]):
+        for _ in range(60):
+            fields = chance.choices([*pieces, "a", "é", ""], k=10)
+            ends = chance.choices([",", ",", "\n", "\r\n", *[""] * ('"' in pieces)], k=10)
+            texts.append("id,name\n" + "".join(map(str.__add__, fields, ends)))
+    (folder := tmp_path / "drop").mkdir()
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    extraction = {"file_type": "csv", "path": str(folder)} | dialect
+    columns = dict.fromkeys(["id", "name"], {"type": "string"})
+
+    def rows(source, **changes):
+        definition = define(extraction | changes, columns, source_type="file")
+        landed = loader.landed(definition, loader.run(definition, source))
+        return landed.select("source_file_name", "id", "name")
+
+    expected = rows_of(rows(DropZone(FileFolder().whole_files(spark, extraction)), path="*"))
+    assert {("0.csv", "2", "b"), ("1.csv", "1", "a"), ("3.csv", "2", "b")} < set(expected)
+    for large_file_bytes in (0, 1 << 20):
+        assert_same_rows(rows(FileFolder(large_file_bytes=large_file_bytes)), expected)
+
+
+def test_a_file_that_lacks_a_masked_column_is_rejected(load):
+    columns = {"tax_id": {"type": "string", "mask_policy": "redact"}}
+    landed, rejected = load({"a.csv": "Tax ID\n1", "b.csv": "Tax No\n2"}, columns)
+    assert rejected == {"b.csv"} and landed.count() == 1 and "tax_no" not in landed.columns
+
+
+def test_a_broken_json_line_is_redacted_if_any_column_is_masked(load):
+    columns = {"name": {"type": "string", "mask_policy": "hash"}}
+    landed, _ = load({"a.jsonl": '{"name": "Zoe Quill", "cut'}, columns, file_type="json")
+    assert_same_rows(landed.select("corrupt_line"), [("***REDACTED***",)])
+
+
+def test_xml_names_match_as_they_are_written(load):
+    files = {"a.xml": '<all xmlns="urn:x" xmlns:m="urn:m"><one><m:id>1</m:id></one></all>'}
+    columns = {"id": {"type": "integer", "source_xml_path": "m:id"}}
+    landed, _ = load(files, columns, file_type="xml", record_element="one")
+    assert_same_rows(landed.select("id"), [(1,)])
+
+
 def test_columns_without_header_or_declaration_are_numbered_and_inferred(load):
     files = {"a.csv": "1,2026-01-01,x\n2.5,,y\n"}
     landed, _ = load(files, None, {"infer_types": True}, header=False)
