@@ -6,7 +6,6 @@ run in the ledger. Run again with the same ``output_dir``, a job makes the objec
 
 from __future__ import annotations
 
-import logging
 from dataclasses import astuple
 from datetime import datetime
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.audit.runs import run_states
+from ingot.errors import DefinitionError
 from ingot.functions.values import parse
 from ingot.jobs import site
 from ingot.jobs.site import AS_OF, bundled, load_once, loader_for
@@ -22,7 +22,6 @@ from ingot.plans.loader import Loader
 from ingot.plans.run import Resources, Source
 
 TOKEN_KEY_SETTING = "spark.ingot.token.secret"
-_TRIAL_KEY = "public trial key"
 # The fields of a manifest that ``ingest_table_chunked`` shows, and their types.
 _MANIFEST_FIELDS = {
     "run_id": "string",
@@ -37,8 +36,6 @@ _MANIFEST_FIELDS = {
     "rows_written": "bigint",
     "runtime_schema_columns": "int",
 }
-_log = logging.getLogger(__name__)
-
 
 def ingest_table_full(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
@@ -147,12 +144,12 @@ def ingest_customers_masked(
 
     Names, addresses and phone numbers are redacted, tax ids hashed, and account numbers starred
     but for their ends. Card numbers are tokenized under ``token_key``, else under the session's
-    ``spark.ingot.token.secret``. With neither, a public trial key is used and a warning logged.
+    ``spark.ingot.token.secret``. With neither, the job is refused.
     """
     key = token_key or spark.conf.get(TOKEN_KEY_SETTING, None)
     if not key:
-        _log.warning("%s is not set: these tokens protect nothing", TOKEN_KEY_SETTING)
-    loader = loader_for(spark, data_dir, output_dir, Resources(token_key=key or _TRIAL_KEY))
+        raise DefinitionError(f"Tokenizing needs a key: set {TOKEN_KEY_SETTING}")
+    loader = loader_for(spark, data_dir, output_dir, Resources(token_key=key))
     definition = bundled("customers_masked")
     landed = load_once(loader, definition, now)
     return landed.select("row_id", "customerid", *definition.column_names, "load_tstz")

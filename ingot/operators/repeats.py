@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ingot.functions.text import quoted
 from ingot.session import checkpoint
 
-# Up to this many fingerprints are broadcast, which takes about 150 MB. More are shuffled.
+# Up to this many fingerprints are broadcast, which takes about 150 MB. With more, telling the
+# rows apart would shuffle them all, so all count as maybe repeated.
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 
@@ -46,7 +47,7 @@ def split_repeats(
     found = seen.get["fingerprints"]
     if not found:
         return Split(rows, rows.where("false"))
-    if found <= max_broadcast:
-        repeats = F.broadcast(repeats)
-    matching = fingerprint == F.col("_fingerprint")
+    if found > max_broadcast:
+        return Split(rows.where("false"), rows)
+    repeats, matching = F.broadcast(repeats), fingerprint == F.col("_fingerprint")
     return Split(rows.join(repeats, matching, "anti"), rows.join(repeats, matching, "semi"))

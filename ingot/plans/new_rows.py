@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,15 @@ from pyspark.sql import types as T
 from ingot.functions.text import quoted
 from ingot.functions.values import discovered_type
 from ingot.operators.keyed import lookup
+from ingot.operators.repeats import split_repeats
 from ingot.plans.definition import Definition
 from ingot.plans.schema import LandedColumn, RunSchema
 from ingot.plans.statements import binds_watermark
 from ingot.plans.watermark import Value, Watermark
 from ingot.store.bronze import BronzeObject, Manifest
 
+_ID_BLOCKS = 1 << 16
+
 
 def past_watermark(
     rows: DataFrame, definition: Definition, schema: RunSchema, bound: Value
@@ -32,6 +36,15 @@ def past_watermark(
     return rows.where(watermark.is_new(F.col(quoted(source.name)), source.dataType, bound))
 
 
+def identity_range(identity: Sequence[LandedColumn]) -> list[Column]:
+    """What to observe for the manifest, so that a later run knows which ids this one can hold."""
+    if not identity or not _is_number(identity[0]):
+        return []
+    number = quoted(identity[0].name)
+    named = F.first(F.lit(identity[0].name)).alias("identity_column")
+    return [named, F.min(number).alias("identity_lowest"), F.max(number).alias("identity_highest")]
+
+
 def not_landed(
     rows: DataFrame,
     identity: Sequence[LandedColumn],
@@ -43,20 +56,25 @@ def not_landed(
     """The rows whose identity bronze does not hold yet, each once however often it comes.
 
     Only the identity columns of bronze are read, and only where a match can lie: beyond the
-    bound of the watermark, whose column then comes last in the identity, or else within the range
-    of the new rows' first identity column.
+    bound of the watermark, whose column then comes last in the identity, or else in the runs whose
+    range of ids the new rows touch.
     """
-    distinct = rows.dropDuplicates([f.name for f in rows.schema if discovered_type(f.dataType)])
+    overlapping = bool(watermark and watermark.reads_again)
+    comparable = [field.name for field in rows.schema if discovered_type(field.dataType)]
+    if overlapping and not rows.inputFiles():
+        # Finding the repeats first would send the same statement to a database three times.
+        distinct = rows.dropDuplicates(comparable)
+    else:
+        single, again = split_repeats(rows, [column.name for column in identity])
+        distinct = single.unionByName(again.dropDuplicates(comparable))
     runs = [run for run in bronze.runs() if _may_overlap(run, watermark, bound)]
+    if runs and not overlapping and _is_number(identity[0]):
+        runs = _touched(runs, rows, identity[0].name)
     if not runs:
         return distinct
-    landed, first, last = bronze.read_runs(runs), identity[0], identity[-1]
-    if watermark and watermark.reads_again:
+    landed, last = bronze.read_runs(runs), identity[-1]
+    if overlapping:
         landed = landed.where(watermark.is_new(F.col(quoted(last.name)), last.spark_type, bound))
-    elif first.spark_type == T.LongType() and first.mask_policy == "none":
-        number = F.col(quoted(first.name))
-        lowest, highest = rows.agg(F.min(number), F.max(number)).first()
-        landed = landed.where(number.between(lowest, highest) | F.isnull(number))
 
     keys = {f"_identity_{at}": column for at, column in enumerate(identity)}
     known = landed.select(*(quoted(column.name) for column in identity)).toDF(*keys)
@@ -68,3 +86,30 @@ def _may_overlap(run: Manifest, watermark: Watermark | None, bound: Value | None
     greatest = run.get("greatest_watermark")
     ends_before = watermark and greatest and watermark.value(greatest) < bound
     return run["rows_written"] > 0 and not ends_before
+
+
+def _is_number(column: LandedColumn) -> bool:
+    return column.spark_type == T.LongType() and column.mask_policy == "none"
+
+
+def _touched(runs: list[Manifest], rows: DataFrame, column: str) -> list[Manifest]:
+    """The runs that may hold one of the rows' ids, judged by a bounded number of blocks of ids."""
+    ranges = {
+        at: (run["identity_lowest"], run["identity_highest"])
+        for at, run in enumerate(runs)
+        if run.get("identity_column") == column and run["identity_lowest"] is not None
+    }
+    if not ranges:
+        return runs
+    lowest, highest = min(low for low, _ in ranges.values()), max(hi for _, hi in ranges.values())
+    shift, number = ((highest - lowest) // _ID_BLOCKS).bit_length(), F.col(quoted(column))
+    within = rows.where(number.between(lowest, highest) | F.isnull(number))
+    found = [block for (block,) in within.select(F.shiftright(number, shift)).distinct().collect()]
+    if None in found:
+        return runs
+    blocks = sorted(found)
+
+    def is_touched(low: int, high: int) -> bool:
+        return bisect_left(blocks, low >> shift) < bisect_right(blocks, high >> shift)
+
+    return [run for at, run in enumerate(runs) if at not in ranges or is_touched(*ranges[at])]

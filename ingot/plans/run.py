@@ -18,14 +18,15 @@ from ingot.functions.redaction import storable_message
 from ingot.functions.text import quoted
 from ingot.functions.values import SPARK_TYPES, convert
 from ingot.plans.definition import DATE_FOLDERS, SECURITY_FLAGS, Definition
-from ingot.plans.new_rows import not_landed, past_watermark
+from ingot.plans.new_rows import identity_range, not_landed, past_watermark
 from ingot.plans.schema import RunSchema
 from ingot.plans.secrets import Resolver, from_environment
 from ingot.plans.storage import Storage
 from ingot.plans.watermark import Value
 from ingot.quality.gate import CheckResult, Gate, require_passed
+from ingot.sources.contents import FILE_COLUMNS, RECORD_NUMBER
 from ingot.store.bronze import MANIFEST, METADATA_COLUMNS, BronzeObject, Manifest
-from ingot.store.files import read_table, write_table
+from ingot.store.files import literal_path, write_table
 from ingot.store.ledger import LedgerEntry
 
 # Keeps files near a gigabyte when one task reads a very large part of a source.
@@ -86,7 +87,7 @@ class Run:
     """A started run. It commits in the order data, manifest, ledger, watermark.
 
     ``write`` reads the source once: the row count, the greatest watermark and the row-level
-    checks are measured while the rows are written.
+    checks are measured while the rows are written. A source's ``notes`` go into the manifest.
     """
 
     spark: SparkSession
@@ -98,6 +99,7 @@ class Run:
     run_id: str
     now: datetime
     _reports: dict[str, str] = field(default_factory=dict, init=False)
+    notes: Manifest = field(default_factory=dict, init=False)
     _checks: tuple[CheckResult, ...] = field(default=(), init=False)
     _manifest: Manifest = field(default_factory=dict, init=False)
 
@@ -119,7 +121,7 @@ class Run:
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a side output of this run, named in its manifest, and return the stored rows."""
-        self._reports[name] = f"reports/{self.key}/{name}-{uuid.uuid4().hex[:8]}"
+        self._reports[name] = self._side_folder(f"reports/{name}")
         return write_table(rows, f"{self.bronze.root}/{self._reports[name]}")
 
     def write(self, rows: DataFrame, once_by: Sequence[str] = ()) -> None:
@@ -132,14 +134,15 @@ class Run:
             rows = rows.toDF(*normal_names(rows.columns))
         schema = RunSchema(rows.schema, self.definition.columns)
         self._require_known_columns(schema)
+        gate = Gate(self.definition, schema, self.storage, self.now, self.resources.parents)
         rows = self._new_rows(rows, schema, once_by)
 
-        gate = Gate(self.definition, schema, self.storage, self.now, self.resources.parents)
         seen = Observation()
-        measured = rows.observe(seen, *gate.measures(), *self._watermark_measure(schema))
+        extent = identity_range([schema.require(name) for name in once_by])
+        measured = rows.observe(seen, *gate.measures(), *self._watermark_measure(schema), *extent)
         landing = schema.mask(measured, self.resources.token_key).withColumns(self._metadata())
         draft = self._write_files(landing)
-        written = read_table(self.spark, draft, landing.schema) if gate.reads_back else None
+        written = self.spark.read.parquet(literal_path(draft)) if gate.reads_back else None
         self._checks = gate.results(seen.get, rows, written)
         require_passed(self._checks)
         if draft != self.folder:
@@ -165,15 +168,25 @@ class Run:
             self.entry.fail(storable_message(error))
         return self._result("FAILED", error=error)
 
+    def _side_folder(self, kind: str) -> str:
+        """A new folder outside the zone. It ends in the run's id, by which a clean-up judges it."""
+        return f"{kind}/{self.bronze.key}/{uuid.uuid4().hex}/run_id={self.run_id}"
+
     def _result(self, status: str, **details: object) -> RunResult:
         object_id = self.definition.object_id
         return RunResult(object_id, status, self.run_id, checks=self._checks, **details)
 
     def _require_known_columns(self, schema: RunSchema) -> None:
-        if self.definition.schema_policy.allow_schema_evolution:
+        """Without evolution, a column must be declared or have landed in the previous run.
+
+        The first run sets the columns, unless it reads files whose columns are declared.
+        """
+        definition = self.definition
+        if definition.schema_policy.allow_schema_evolution:
             return
-        if previous := next((run for run in self.bronze.runs() if run["rows_written"]), None):
-            known = {*self.bronze.read_runs([previous]).columns, *self.definition.column_names}
+        previous = next(([run] for run in self.bronze.runs() if run["rows_written"]), [])
+        if previous or (definition.source_type == "file" and definition.columns):
+            known = {*self.bronze.read_runs(previous).columns, *FILE_COLUMNS, RECORD_NUMBER}
             if added := [column.name for column in schema.columns if column.name not in known]:
                 raise SchemaError(f"Schema evolution is not allowed; new: {', '.join(added)}")
 
@@ -209,7 +222,7 @@ class Run:
     def _write_files(self, rows: DataFrame) -> str:
         """Write to a staging folder, or in place where moving a folder would mean copying it."""
         target = self.definition.target
-        staging = f"{self.bronze.root}/staging/{uuid.uuid4().hex}"
+        staging = f"{self.bronze.root}/{self._side_folder('staging')}"
         folder = staging if self.storage.renames_folders else self.folder
         if order := [quoted(name) for name in target.partition_by if name not in DATE_FOLDERS]:
             rows = rows.sortWithinPartitions(*order)
@@ -231,11 +244,14 @@ class Run:
             "created_at_utc": self.now.isoformat(),
             "classification": security.classification,
             **{name: getattr(security, name) for name in SECURITY_FLAGS},
-            "masking_policy_applied": any(column.masked for column in definition.columns),
+            "masking_policy_applied": schema.applies_masks,
             "storage_encryption_mode": self.storage.encryption.mode,
             "schema": landed.schema.jsonValue(),
             "checks": [asdict(result) for result in self._checks],
             "reports": self._reports,
+            "replaces": [],
+            **{name: seen[name] for name in seen if name.startswith("identity_")},
+            **self.notes,
         }
         if definition.source_type == "database":
             policy = definition.schema_policy
@@ -248,6 +264,7 @@ class Run:
                 "write_mode": "streaming_chunks" if chunked else definition.target.write_mode,
             }
         if watermark := definition.watermark:
+            manifest["lower_bound"] = str(self.lower_bound)
             greatest = manifest["greatest_watermark"] = seen["greatest_watermark"]
             manifest["watermark_value"] = watermark.advanced(self.entry.watermark, greatest)
         if definition.target.write_mode == "overwrite":

@@ -85,7 +85,7 @@ class RunSchema:
         for column in declared:
             names = (*column.source_names, column.name)
             origin = next((fields[name] for name in names if name in fields), None)
-            if origin is None and not column.nullable:
+            if origin is None and column.required:
                 raise SchemaError(f"The source lacks the required column {column.name}")
             if origin is not None or not column.optional:
                 handling = column.mask_policy, column.time_formats
@@ -101,9 +101,19 @@ class RunSchema:
         self.columns += [column for column in overrides if column.source is None]
         self.source_width = len(source)
 
+        read = {column.source.name for column in overrides if column.source}
+        masked = {_squeezed(name) for c in declared if c.masked for name in c.source_names}
+        if alike := [name for name in fields if name not in read and _squeezed(name) in masked]:
+            raise SchemaError(f"The column {alike[0]} is named like a masked one, but has no mask")
+
+    @property
+    def applies_masks(self) -> bool:
+        """Whether any column of the source lands under a mask."""
+        return any(column.source and column.mask_policy != "none" for column in self.columns)
+
     def find(self, name: str) -> LandedColumn | None:
         """The column with this landed or source name, in any spelling."""
-        for spelling in (str, normal_name, lambda text: normal_name(text).replace("_", "")):
+        for spelling in (str, normal_name, _squeezed):
             by_source = {spelling(c.source.name): c for c in self.columns if c.source}
             by_name = {spelling(column.name): column for column in self.columns}
             if found := (by_source | by_name).get(spelling(name)):
@@ -125,3 +135,7 @@ class RunSchema:
         """Conformed rows with every mask policy applied."""
         masked = {c.name: c.masked(token_key) for c in self.columns if c.mask_policy != "none"}
         return rows.withColumns(masked) if masked else rows
+
+
+def _squeezed(name: str) -> str:
+    return normal_name(name).replace("_", "")

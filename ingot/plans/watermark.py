@@ -76,9 +76,9 @@ class Watermark:
             raise DefinitionError(f"Not a watermark of type {self.value_type}: {text}") from error
 
     def lower_bound(self, stored: str | None) -> Value:
-        """The value that a run compares the column with."""
+        """The value that a run compares the column with. A first run has nothing to overlap."""
         value = self.value(stored)
-        if not self.overlap:
+        if not (self.overlap and stored):
             return value
         return value + (-self.overlap if self.value_type == "timestamp" else self._days_back())
 

@@ -18,12 +18,13 @@ from ingot.operators.keyed import stack
 from ingot.plans.definition import Definition
 from ingot.plans.schema import RunSchema
 from ingot.plans.storage import Storage
-from ingot.quality.checks import ROW_KINDS, SET_KINDS, Check
+from ingot.quality.checks import ROW_KINDS, SET_KINDS, Check, require_decidable
 from ingot.quality.leaks import leak_position
 from ingot.quality.rules import failed_rows, set_failures
+from ingot.store.bronze import METADATA_COLUMNS
 
 _WHILE_WRITING = ("row_count", "no_leak", *ROW_KINDS)
-_AFTER_WRITING = ("count_match", "mask_form", *SET_KINDS)
+_AFTER_WRITING = ("count_match", "column_match", "mask_form", *SET_KINDS)
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def require_passed(results: Iterable[CheckResult]) -> None:
 
 
 class Gate:
-    """A definition's checks, bound to the columns of one run.
+    """A definition's checks, bound to the columns of one run. Every error check must fit them.
 
     Row-level checks see the unmasked rows on their way to the files. The others read the written
     files, and go back to the source only for a column whose mask would change their answer.
@@ -62,6 +63,7 @@ class Gate:
     ) -> None:
         self._schema, self._storage, self._now, self._parents = schema, storage, now, parents
         self._checks = [self._bind(check) for check in definition.checks]
+        require_decidable(self._checks)
 
     @property
     def reads_back(self) -> bool:
@@ -82,7 +84,8 @@ class Gate:
         """The outcome of every check, given the observed measures."""
         total = seen["total_rows"]
         failed = {c.name: seen[f"failed {c.name}"] for c in self._of_kinds(_WHILE_WRITING)}
-        failed |= {c.name: self._from_facts(c) for c in self._of_kinds(("column_match", "kms"))}
+        unencrypted = {"sse_kms": 0, "none": 1}.get(self._storage.encryption.mode)
+        failed |= {check.name: unencrypted for check in self._of_kinds(("kms",))}
         if self.reads_back:
             counts = stack(
                 self._count_after(check, unmasked, written, total)
@@ -118,12 +121,6 @@ class Gate:
         clear_text = F.concat_ws("\n", *clear)
         return F.count_if(_any(leak_position(value, clear_text) > 0 for value in masked))
 
-    def _from_facts(self, check: Check) -> int | None:
-        if check.kind == "kms":
-            return {"sse_kms": 0, "none": 1}.get(self._storage.encryption.mode)
-        landed = {column.source.name for column in self._schema.columns if column.source}
-        return self._schema.source_width - len(landed)
-
     def _count_after(
         self, check: Check, unmasked: DataFrame, written: DataFrame, total: int
     ) -> DataFrame:
@@ -134,6 +131,9 @@ class Gate:
             return set_failures(written if intact else unmasked, check, self._parents)
         if check.kind == "count_match":
             failed = F.abs(F.count("*") - total)
+        elif check.kind == "column_match":
+            landed = len(set(written.columns) - set(METADATA_COLUMNS))
+            failed = F.lit(abs(landed - (check.expected_columns or self._schema.source_width)))
         else:
             names = check.columns or [c.name for c in columns if c.mask_policy == check.policy]
             failed = F.count_if(_any(~has_form(quoted(name), check.policy) for name in names))

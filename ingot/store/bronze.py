@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from itertools import islice
+from itertools import groupby, islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +34,7 @@ METADATA_COLUMNS = (
     "_source_object",
     "_load_strategy",
 )
-# A run with more files is read by its folder, which spares the storage a request per file.
-_MAX_NAMED_FILES = 10_000
+_MANIFEST_READERS = 16
 
 Manifest = dict[str, Any]
 
@@ -71,11 +70,23 @@ class BronzeObject:
         return f"{self.key}/{RUN_LAYOUT.format(day, run_id)}"
 
     def runs(self, first_day: date = date.min, last_day: date = date.max) -> Iterator[Manifest]:
-        """The manifests of the committed runs in a range of ingest dates, newest first."""
+        """The manifests of the committed runs in a range of ingest dates, newest first.
+
+        They are fetched a month at a time, and only the months in the range are listed.
+        """
         folder = f"{self.root}/{self.key}"
-        for day in reversed(self.files.find(folder, "ingest_year=*/ingest_month=*/ingest_day=*")):
-            if str(first_day) <= "-".join(re.findall("=([^/]*)", day)) <= str(last_day):
-                yield from self._standing_runs(f"{folder}/{day}")
+        first, last = (_day_folder(day) for day in (first_day, last_day))
+        for month in reversed(self.files.find(folder, "ingest_year=*/ingest_month=*")):
+            if first[: len(month)] <= month <= last:
+                found = self.files.find(f"{folder}/{month}", f"ingest_day=*/run_id=*/{MANIFEST}")
+                days = {
+                    day: [f"{folder}/{month}/{path}" for path in paths]
+                    for day, paths in groupby(found, lambda path: path.partition("/")[0])
+                    if first <= f"{month}/{day}" <= last
+                }
+                self._fetch([path for paths in days.values() for path in paths])
+                for paths in reversed(days.values()):
+                    yield from self._standing_runs(paths)
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The rows of the committed runs in a range of ingest dates. No other file is opened."""
@@ -112,7 +123,7 @@ class BronzeObject:
         for manifest, schema in zip(manifests, schemas, strict=True):
             own = {field.name: field.dataType for field in schema}
             as_read = tuple((name, own.get(name, seen[0])) for name, seen in types.items())
-            scans[as_read] += map(self._address, _to_read(manifest))
+            scans[as_read] += map(self._address, manifest["target_files"])
         widened = {name: _common_type(seen) for name, seen in types.items() if len(seen) > 1}
         return stack(self._scan(dict(fields), paths, widened) for fields, paths in scans.items())
 
@@ -128,12 +139,17 @@ class BronzeObject:
             {name: convert(F.col(quoted(name)), fields[name], to) for name, to in widened.items()}
         )
 
-    def _standing_runs(self, day: str) -> list[Manifest]:
-        """This object's runs in the folder of a day, without the replaced ones, newest first."""
-        paths = [f"{day}/{path}" for path in self.files.find(day, f"run_id=*/{MANIFEST}")]
-        for path in paths:
-            if path not in self._manifests and (manifest := self.files.read_json(path)):
-                self._manifests[path] = self._completed(manifest, path.rpartition("/")[0])
+    def _fetch(self, paths: list[str]) -> None:
+        """Read those manifests that are not known yet, several at a time."""
+        unread = [path for path in paths if path not in self._manifests]
+        with ThreadPoolExecutor(_MANIFEST_READERS) as pool:
+            read = (pool.map if len(unread) > 1 else map)(self.files.read_json, unread)
+            for path, manifest in zip(unread, read, strict=True):
+                if manifest:
+                    self._manifests[path] = self._completed(manifest, path.rpartition("/")[0])
+
+    def _standing_runs(self, paths: list[str]) -> list[Manifest]:
+        """This object's runs among a day's manifests, without the replaced ones, newest first."""
         known = [self._manifests[path] for path in paths if path in self._manifests]
         own = [run for run in known if run.get("object_id") == self._definition.object_id]
         replaced = {run_id for run in own for run_id in run.get("replaces", ())}
@@ -157,9 +173,8 @@ class BronzeObject:
         return T.StructType(declared + [T.StructField(n, T.StringType()) for n in METADATA_COLUMNS])
 
 
-def _to_read(manifest: Manifest) -> list[str]:
-    files = manifest["target_files"]
-    return files if len(files) <= _MAX_NAMED_FILES else [files[0].rpartition("/")[0]]
+def _day_folder(day: date) -> str:
+    return f"ingest_year={day.year:04d}/ingest_month={day:%m}/ingest_day={day:%d}"
 
 
 def _common_type(types: Sequence[T.DataType]) -> str:

@@ -33,8 +33,8 @@ def test_repeats_are_broadcast_only_within_the_bound(spark, configure, max_broad
     rows = [("a", 1), ("a", 2), (None, 3), (None, 3), ("b", 4)]
     frame = spark.createDataFrame(rows, "key string, id int")
     single, repeated = split_repeats(frame, ["key"], max_broadcast)
-    assert_same_rows(single, rows[4:])
-    assert_same_rows(repeated, rows[:4])
+    assert_same_rows(single, rows[4:] if is_broadcast else [])
+    assert_same_rows(repeated, rows[:4] if is_broadcast else rows)
     assert ("BroadcastHashJoin" in plan_of(single)) == is_broadcast
 
 

@@ -218,3 +218,31 @@ def test_no_file_holds_a_masked_value(loader, things, tmp_path):
     result = loader.run(definition, things(2, "'4000-0000-0002' AS card")).require_success()
     assert result.manifest["masking_policy_applied"]
     assert not any(b"4000-0000" in p.read_bytes() for p in tmp_path.rglob("*") if p.is_file())
+
+
+@pytest.mark.parametrize(("spelling", "optional"), [("TaxID", True), ("taxpayer", False)])
+def test_a_masked_column_under_another_name_fails_before_any_write(
+    spark, loader, tmp_path, spelling, optional
+):
+    columns = {"tax_id": {"type": "string", "mask_policy": "hash", "optional": optional}}
+    source = SparkTables({"things": spark.range(1).toDF(spelling)})
+    assert isinstance(loader.run(define(columns=columns), source).error, SchemaError)
+    assert not list(tmp_path.glob("lake/**/*.parquet"))
+
+
+def test_a_mask_that_met_no_column_is_not_recorded_as_applied(spark, loader):
+    columns = {"tax_id": {"type": "string", "mask_policy": "hash", "optional": True}}
+    result = loader.run(define(columns=columns), SparkTables({"things": spark.range(1)}))
+    assert result.manifest["masking_policy_applied"] is False
+
+
+def test_a_redelivery_opens_only_the_runs_that_can_hold_it(spark, loader):
+    def deliver(*ids):
+        source = SparkTables({"things": spark.createDataFrame(zip(ids), "id long")})
+        return loader.run(define(), source, once_by=["id"]).require_success()
+
+    _, middle, _ = (deliver(*range(first, first + 10)) for first in (0, 10, 20))
+    # The damage is made up: it would fail any run that opened these files.
+    for file in Path(middle.target_path).glob("*.parquet"):
+        file.write_bytes(b"PAR1")
+    assert deliver(3, 25, 30, 30).rows_written == 1

@@ -47,7 +47,7 @@ def test_every_kind_of_check_counts_its_offenders(spark, make_loader, people):
         ("no_raw_sensitive_in_target", 1),
         ("sse_kms_encryption_verified", 1),
         ("access_group_enforced", None),
-        ("score_fk_check", None),
+        ({"name": "score_fk_check", "severity": "warning"}, None),
     ]
     audit = {"primary_key": ["id"], "dq_checks": [check for check, _ in expected]}
     owners = spark.createDataFrame([("a",), ("z",), ("z",), (None,)], "owner string")
@@ -68,6 +68,37 @@ def test_a_check_of_an_absent_column_fails_the_run(loader, people):
     assert isinstance(loader.run(define(audit=audit), people).error, SchemaError)
 
 
+@pytest.mark.parametrize(
+    "check",
+    [
+        {"name": "custmer_id_not_null"},
+        {"name": "primary_key_unique"},
+        {"name": "owner_valid_values"},
+        {"name": "owner_fk_check", "parent": "unknown"},
+    ],
+)
+def test_an_error_check_that_cannot_be_decided_stops_the_run(loader, people, tmp_path, check):
+    result = loader.run(define(audit={"dq_checks": [check]}), people)
+    assert isinstance(result.error, DefinitionError) and check["name"] in str(result.error)
+    assert not list(tmp_path.glob("lake/**/*.parquet"))
+
+
+def test_the_written_columns_are_counted(loader, people):
+    check = {"name": "schema_column_count_match"}
+    lost = define(columns={"gone": {"type": "string"}}, audit={"dq_checks": [check]})
+    too_few = define(audit={"dq_checks": [check | {"expected_columns": 7}]})
+    assert [loader.run(one, people).checks[0].failed_rows for one in (lost, too_few)] == [1, 2]
+
+
+def test_settings_come_from_one_text_and_no_check_hides_another_of_its_name():
+    configs = ["columns=a; values=Y, N", '{"columns": ["b"], "values": [1]}'] * 2
+    checks = declared_checks([{"name": "accepted_values", "check_config": c} for c in configs], ())
+    assert [(check.name, check.columns, check.values) for check in checks] == [
+        ("accepted_values", ("a",), ["Y", "N"]),
+        ("accepted_values_2", ("b",), [1]),
+    ]
+
+
 def test_an_empty_table_fails_only_its_row_count(spark):
     checks = declared_checks("row_count_gt_zero, id_not_null, id_unique", ())
     results = evaluate(spark.range(0), checks, NOW).select("check_name", "failed_rows")
