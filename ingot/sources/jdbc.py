@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import date
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 from urllib.parse import parse_qsl, unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingot.errors import DefinitionError
+from ingot.functions.names import normal_names
 from ingot.functions.source_types import dialect_name
+from ingot.functions.text import quoted
+from ingot.functions.values import SPARK_TYPES, convert
 from ingot.plans import secrets
 from ingot.plans.definition import SQL_IDENTIFIER, require_identifier
 from ingot.plans.run import Run
 from ingot.plans.schema import RunSchema
 from ingot.plans.statements import as_subquery, sql_literal
+from ingot.sources.jdbc_ranges import range_predicates
 
 DEFAULT_FETCH_SIZE = 10_000
 # Per kind of database: its URL and its usual port.
@@ -32,7 +37,8 @@ URLS = {
 }
 # The JDBC option for each credential.
 _CREDENTIALS = {"username": "user", "password": "password"}
-_RANGE_TYPES = (T.IntegralType, T.DecimalType, T.DateType)
+_RANGE_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_MAX_RANGE_COLUMNS = 6
 
 
 def secret_locations(extraction: Mapping[str, Any]) -> dict[str, str]:
@@ -49,9 +55,9 @@ class JdbcDatabase:
     """Serves a definition's table or query. ``options`` go to Spark's reader, credentials too.
 
     The watermark test is pushed into the statement. The rows are read in up to
-    ``max_connections`` ranges at once, each streamed ``fetch_size`` rows at a time. The ranges
-    are those of ``extraction.partition_column``, else of the first numeric or date column of the
-    primary key, else of the table.
+    ``max_connections`` ranges of like size at once, each streamed ``fetch_size`` rows at a time.
+    The ranges are those of ``extraction.partition_column``, else of the first column that splits
+    evenly: of the primary key, then the table's numbers and times.
     """
 
     url: str = field(repr=False)
@@ -74,32 +80,45 @@ class JdbcDatabase:
     def extract(self, run: Run) -> DataFrame:
         relation = _relation(run)
         whole = self._read(run, relation)
-        column = _range_column(run, whole.schema) if self.max_connections > 1 else None
-        if column is None:
+        ask = partial(self._ask, run, f"{relation}{_watermark_clause(run, whole.schema)}")
+        columns, dialect = _range_columns(run, whole.schema), _dialect(run)
+        if not (ranges := range_predicates(ask, columns, self.max_connections, dialect)):
             return whole
-        new_rows = f"{relation}{_watermark_clause(run, whole.schema)}"
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {new_rows}"
-        lowest, highest = self._read(run, f"({bounds}) bounds").first()
-        if lowest == highest:
-            return whole
-        as_bound = str if isinstance(lowest, date) else int
-        return self._read(
-            run,
-            relation,
-            partitionColumn=column,
-            lowerBound=as_bound(lowest),
-            upperBound=as_bound(highest),
-            numPartitions=self.max_connections,
-        )
-
-    def _read(self, run: Run, relation: str, **ranges: object) -> DataFrame:
+        rows = self._read(run, relation, ranges)
+        return rows.where(self._known_by_now(run, whole)) if run.definition.watermark else rows
+
+    def _known_by_now(self, run: Run, whole: DataFrame) -> Column:
+        """Whether a row lies at or before the source's greatest watermark at this moment.
+
+        Ranges are read at different times. Without a common end, a late one could move the
+        watermark past rows that reached an early one after it was read.
+        """
+        watermark = replace(run.definition.watermark, operator=">")
+        named = whole.toDF(*normal_names(whole.columns))
+        column = RunSchema(named.schema, run.definition.columns).require(watermark.column)
+        source = whole.schema[named.columns.index(column.source.name)]
+        value, kind = F.col(quoted(source.name)), source.dataType
+        if column.time_formats:
+            value, kind = replace(column, source=source).value(), column.spark_type
+        elif isinstance(kind, _RANGE_TYPES) and re.fullmatch(SQL_IDENTIFIER, source.name):
+            statement = f"SELECT MAX({source.name}) AS {source.name} FROM {_relation(run)}"
+            whole = self._read(run, f"({statement}) newest")
+        greatest = F.max(convert(value, kind, watermark.value_type))
+        (text,) = whole.agg(convert(greatest, SPARK_TYPES[watermark.value_type], "string")).first()
+        return ~watermark.is_new(value, kind, watermark.value(text)) | F.isnull(value)
+
+    def _ask(self, run: Run, relation: str, aggregates: Sequence[str]) -> Sequence:
+        named = ", ".join(f"{aggregate} AS a{at}" for at, aggregate in enumerate(aggregates))
+        return self._read(run, f"(SELECT {named} FROM {relation}) asked").first()
+
+    def _read(self, run: Run, relation: str, ranges: list[str] | None = None) -> DataFrame:
         defaults = {
-            "fetchsize": run.definition.extraction.get("fetch_size", DEFAULT_FETCH_SIZE),
+            "fetchsize": str(run.definition.extraction.get("fetch_size", DEFAULT_FETCH_SIZE)),
             # Otherwise a time without a zone would be shifted by the zone of the machine.
-            "preferTimestampNTZ": True,
+            "preferTimestampNTZ": "true",
         }
-        reader = run.spark.read.format("jdbc").options(**defaults | ranges | dict(self.options))
-        return reader.load(url=self.url, dbtable=relation)
+        options = defaults | dict(self.options)
+        return run.spark.read.jdbc(self.url, relation, predicates=ranges, properties=options)
 
 
 def _from_plain_url(address: str) -> tuple[str, dict[str, str]]:
@@ -126,8 +145,12 @@ def _url_from_environment(extraction: Mapping[str, Any]) -> str:
     return layout.format(**parts)
 
 
+def _dialect(run: Run) -> str:
+    return dialect_name(run.definition.extraction["db_type"])
+
+
 def _watermark_literal(run: Run) -> str | None:
-    return sql_literal(run.lower_bound, dialect_name(run.definition.extraction["db_type"]))
+    return sql_literal(run.lower_bound, _dialect(run))
 
 
 def _relation(run: Run) -> str:
@@ -149,11 +172,13 @@ def _watermark_clause(run: Run, source: T.StructType) -> str:
     return f" WHERE {column.name} >= {_watermark_literal(run)}"
 
 
-def _range_column(run: Run, source: T.StructType) -> str | None:
+def _range_columns(run: Run, source: T.StructType) -> list[str]:
     schema = RunSchema(source, ())
     if declared := run.definition.extraction.get("partition_column"):
-        return require_identifier(schema.require(declared).name)
-    key = filter(None, map(schema.find, run.definition.primary_key))
-    candidates = [*(column.source for column in key), *source]
-    usable = (c.name for c in candidates if isinstance(c.dataType, _RANGE_TYPES))
-    return next((name for name in usable if re.fullmatch(SQL_IDENTIFIER, name)), None)
+        return [require_identifier(schema.require(declared).name)]
+    key = [column.source for column in map(schema.find, run.definition.primary_key) if column]
+    # Text outside the key may be of a large type, which a database refuses to compare.
+    names = [one.name for one in key if isinstance(one.dataType, (*_RANGE_TYPES, T.StringType))]
+    names += [one.name for one in source if isinstance(one.dataType, _RANGE_TYPES)]
+    plain = [name for name in dict.fromkeys(names) if re.fullmatch(SQL_IDENTIFIER, name)]
+    return plain[:_MAX_RANGE_COLUMNS]

@@ -3,10 +3,15 @@
 The credentials here are made up for the tests.
 """
 
+import sqlite3
+from contextlib import closing
+from hashlib import md5
+
 import pytest
 
 from ingot import JdbcDatabase
 from ingot.errors import DefinitionError
+from ingot.sources.jdbc_ranges import range_predicates
 from tests.support import define, rows_of
 
 URL = "jdbc:derby:memory:things;create=true"
@@ -57,6 +62,40 @@ def test_the_ranges_of_an_increment_divide_the_new_rows(loader):
     assert max(rows for _, rows in rows_of(per_file.count())) <= 7
 
 
+def test_all_ranges_end_at_the_watermark_that_was_greatest_before_they_began(spark, loader):
+    def insert(*values):
+        rows = spark.createDataFrame([(value, value) for value in values], "ID long, VERSION long")
+        rows.coalesce(1).write.jdbc(URL, "GROWING", "append")
+
+    insert(*range(1, 41))
+    since = {"table_name": "growing", "incremental_column": "version", "watermark_type": "integer"}
+    definition = define(SOURCE | since, load_strategy="incremental")
+    extracted = JdbcDatabase(URL, max_connections=4).extract(loader.start(definition))
+    insert(41)
+    assert extracted.rdd.getNumPartitions() == 4 and ids(extracted) == list(range(1, 41))
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [
+        [f"CUST-{number:05d}" for number in range(999)],
+        [md5(bytes(number)).hexdigest() for number in range(999)],
+        [*range(998), 10**12],
+    ],
+)
+def test_text_and_skewed_keys_are_cut_evenly_where_the_first_number_is_constant(keys):
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute("CREATE TABLE t (company, code)")
+        database.executemany("INSERT INTO t VALUES (7, ?)", zip([*keys, None]))
+
+        def ask(aggregates):
+            return database.execute(f"SELECT {', '.join(aggregates)} FROM t").fetchone()
+
+        ranges = range_predicates(ask, ["company", "code"], 4, "sqlite")
+        sizes = ask([f"SUM({condition})" for condition in ranges])
+    assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) <= 320
+
+
 @pytest.mark.parametrize(
     ("address", "url", "options"),
     [
