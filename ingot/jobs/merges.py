@@ -31,10 +31,10 @@ def merge_customer_changes(
     usable = F.isnotnull(cell("customerid")) & F.isnotnull("load_tstz")
     KeyedTable(spark, f"{folder}/set_aside", ["row_id"]).upsert(versions.where(~usable))
 
-    table = KeyedTable(spark, f"{folder}/customers", CUSTOMERS.key)
+    table = KeyedTable(spark, f"{folder}/customers", CUSTOMERS.key, CUSTOMERS.newest)
     in_first_load = or_else(F.col("etl_batch_nbr") <= first_load_up_to, False)
     for load in (in_first_load, ~in_first_load):
-        table.upsert(versions.where(usable & load), CUSTOMERS.newest)
+        table.upsert(versions.where(usable & load))
     remaining = CUSTOMERS.live(table.read())
     channels = F.col("logchannels").cast("bigint")
     return remaining.select("customerid", "row_id", "accountnum", channels, "load_tstz")

@@ -11,13 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.functions.times import period_number, seconds_between, utc_date
+from ingot.functions.times import seconds_between, utc_date
 from ingot.jobs.site import bundled, loader_for, output_folder, tables
 from ingot.quality.rules import offends
 from ingot.streaming import landing, upserts
 
-_QUARTER = timedelta(weeks=13)
-
 
 def stream_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -69,10 +67,9 @@ def stream_api_responses(
     to ``set_aside``.
     """
     responses = tables(spark, data_dir).stream("api_responses").where("feed = 'load_metered'")
-    quarter = period_number("datetime_beginning_utc", int(_QUARTER.total_seconds()))
     folder = output_folder(spark, output_dir)
     return (
-        upserts.upsert_records(responses, bundled("load_metered"), folder, quarter)
+        upserts.upsert_records(responses, bundled("load_metered"), folder)
         .read()
         .select("datetime_beginning_utc", "zone", "load_area", "mw", "is_verified", "fetched_at")
     )

@@ -23,27 +23,30 @@ def waves(nodes: DataFrame, edges: DataFrame, small_pass: int = SMALL_PASS) -> D
     nodes only.
 
     A link holds the longest known path from a node to one that it needs, or to the start if it
-    needs null. Each pass replaces a link by its target's own links, which halves every chain, so
-    a chain of any length takes a logarithmic number of passes. A node is settled once its link
-    to the start is its only one. When a pass settles nothing, all that remain are blocked.
+    needs null. A node is settled once its link to the start is its only one, and then leaves the
+    loop. Each pass replaces a link by its target's own links, which halves every chain; only a
+    large graph of nodes with many links each may need a pass per wave. When a pass settles
+    nothing, all that remain are blocked.
     """
     links = stack([nodes.select("node"), edges.select("node", "needs")])
-    links = links.withColumn("length", F.lit(1).cast("bigint"))
-    unsettled_before = None
+    links, done = links.withColumn("length", F.lit(1).cast("bigint")), []
     while True:
         per_node = links.groupBy("node").agg(
             F.count("needs").alias("open_links"), F.max("length").alias("length")
         )
-        unsettled, open_links, widest = per_node.selectExpr(
-            "count_if(open_links > 0)", "sum(open_links)", "max(open_links)"
+        newly_settled, open_links, widest = per_node.selectExpr(
+            "count_if(open_links = 0)", "sum(open_links)", "max(open_links)"
         ).first()
-        if unsettled in (0, unsettled_before):
-            return per_node.selectExpr("node", "int(if(open_links = 0, length, NULL)) AS wave")
-        passable, fan_out = links, max(MAX_FAN_OUT, small_pass // open_links)
-        if widest > fan_out:
+        if not (newly_settled and open_links):
+            wave = "int(if(open_links = 0, length, NULL)) AS wave"
+            return stack([*done, per_node]).selectExpr("node", wave)
+        done.append(settled := per_node.where("open_links = 0"))
+        remaining = lookup(links, settled, ["node"], "left_anti")
+        passable = remaining = _extended(remaining, settled.withColumn("needs", F.lit(None)))
+        if widest > (fan_out := max(MAX_FAN_OUT, small_pass // open_links)):
             hubs = per_node.where(F.col("open_links") > fan_out)
-            passable = lookup(links, hubs, ["node"], "left_anti")
-        links, unsettled_before = checkpoint(_extended(links, passable)), unsettled
+            passable = lookup(remaining, hubs, ["node"], "left_anti")
+        links = checkpoint(_extended(remaining, passable))
 
 
 def _extended(links: DataFrame, passable: DataFrame) -> DataFrame:

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingot.errors import SourceError
-from ingot.operators.keyed import lookup, stack
-from ingot.session import checkpoint
-from ingot.store.files import Files, literal_path
+from ingot.operators.keyed import latest, lookup, stack
+from ingot.store.files import Files, read_table
 from ingot.store.journal import Journal
 
-BUCKET_BYTES = 256 << 20
-MAX_BUCKETS = 4096
+# A folder is merged with those after it once they have this share of its size, unless the table
+# has only a few. So their number, and how often a row is rewritten, grow as a logarithm.
+_MERGE_SHARE = 0.5
+_FEW_FOLDERS = 4
+# A read for up to this many leading key values passes them to the scan, which then skips files.
+_MAX_PUSHED_VALUES = 1000
 
 
 class KeyedTable:
-    """A change rewrites only the partitions that it touches, and then commits a new version.
+    """A change appends a folder of its own rows, and a read merges the folders.
 
-    ``partition`` is a non-null integer expression over the key columns, such as the month of a
-    time. Without it, keys are hashed into buckets of about ``bucket_bytes``. A new table has one
-    bucket, and their number follows its size whenever a change touches all of them anyway.
+    A key's newest row counts, unless the table has a ``combine``: that reduces any rows, its own
+    results included, to one per key. Every reader and writer must pass the same.
     """
 
     def __init__(
@@ -32,105 +34,84 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         key: Sequence[str],
-        partition: Column | None = None,
-        bucket_bytes: int = BUCKET_BYTES,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._spark, self._folder = spark, folder.rstrip("/")
-        self._key, self._partition, self._bucket_bytes = list(key), partition, bucket_bytes
+        self._key, self._combine = list(key), combine
         self._files = Files(spark, folder)
 
     def exists(self) -> bool:
         """Whether a version has been committed."""
         return self._versions().length > 0
 
-    def read(self) -> DataFrame:
-        """The current version."""
-        versions = self._committed_versions()
-        return self._read(versions, versions.last["partitions"])
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current version, or its rows that match a row of ``among`` in leading key columns."""
+        parts = self._committed_parts()
+        rows = self._stacked(parts)
+        if among is not None:
+            leading = F.col(self._key[0])
+            values = among.select(leading).distinct().take(_MAX_PUSHED_VALUES + 1)
+            if len(values) <= _MAX_PUSHED_VALUES:
+                rows = rows.where(leading.isin([value for (value,) in values]) | leading.isNull())
+            rows = lookup(rows, among, among.columns, "left_semi")
+        current = self._merged(rows) if len(parts) > 1 else rows
+        return current.where("NOT _deleted").drop("_part", "_deleted")
 
     def get(self, *key_values: object) -> Row | None:
-        """The row with this key. Only its partition is read."""
-        versions = self._committed_versions()
-        key_schema = self._read(versions, ()).select(self._key).schema
-        wanted = self._spark.createDataFrame([key_values], key_schema)
-        around = self._read(versions, self._touched(versions, wanted))
-        return lookup(around, wanted, self._key, "left_semi").first()
-
-    def upsert(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Insert new keys and update known ones.
-
-        ``combine`` reduces the stored and the new rows together to one row per key. Without it,
-        ``rows`` must hold each key once, and replace what is stored.
-        """
-        versions, touched = self._versions(), []
-        if versions.length:
-            if self._is_divided(versions.last["buckets"]) or not combine:
-                rows = checkpoint(rows)
-            if not (touched := self._touched(versions, rows)):
-                return
-            stored = self._read(versions, touched)
-            rows = stack([stored if combine else lookup(stored, rows, self._key, "anti"), rows])
-        self._commit(versions, combine(rows) if combine else rows, touched)
+        """The row with this key."""
+        key_schema = self.read().select(self._key).schema
+        return self.read(self._spark.createDataFrame([key_values], key_schema)).first()
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys and update known ones. Without ``combine``, each key may come once."""
+        self._append(self._combine(rows) if self._combine else rows, deleted=False)
 
     def delete(self, keys: DataFrame) -> None:
-        """Take the rows with these keys out of the table."""
-        versions = self._committed_versions()
-        touched = self._touched(versions, keys)
-        remaining = lookup(self._read(versions, touched), keys, self._key, "anti")
-        self._commit(versions, remaining, touched)
+        """Take the rows with these keys out of a table that has no ``combine``."""
+        if self._combine:
+            raise ValueError("A table that combines its rows must mark deletions in them")
+        self._append(keys.select(self._key), deleted=True)
 
     def superseded_folders(self) -> list[str]:
-        """The partition folders that the current version does not use, for a clean-up job."""
-        versions = self._committed_versions()
-        used = set(self._folders(versions, versions.last["partitions"]))
-        found = self._files.find(self._folder, "data-*/part=*")
-        return sorted({f"{self._folder}/{name}" for name in found} - used)
+        """The folders that the current version does not use, for a clean-up job."""
+        used = {part["name"] for part in self._committed_parts()}
+        found = self._files.find(self._folder, "data-*")
+        return [f"{self._folder}/{name}" for name in found if name not in used]
 
     def _versions(self) -> Journal:
         return Journal(self._files, f"{self._folder}/versions")
 
-    def _committed_versions(self) -> Journal:
+    def _committed_parts(self) -> list[dict]:
         if not (versions := self._versions()).length:
             raise SourceError(f"No table has been written to {self._folder}")
-        return versions
-
-    def _is_divided(self, buckets: int) -> bool:
-        return self._partition is not None or buckets > 1
-
-    def _part(self, buckets: int) -> Column:
-        if self._partition is not None:
-            return self._partition
-        return F.pmod(F.hash(*self._key), F.lit(buckets)) if buckets > 1 else F.lit(0)
-
-    def _touched(self, versions: Journal, rows: DataFrame) -> list[str]:
-        """The partitions in which the rows lie. Only their numbers are collected."""
-        buckets = versions.last["buckets"]
-        if not self._is_divided(buckets):
-            return ["part=0"]
-        return [f"part={part}" for (part,) in rows.select(self._part(buckets)).distinct().collect()]
-
-    def _folders(self, versions: Journal, parts: Collection[str]) -> list[str]:
-        stored = versions.last.get("partitions", {})
-        return [f"{self._folder}/{stored[part]}/{part}" for part in parts if part in stored]
-
-    def _read(self, versions: Journal, parts: Collection[str]) -> DataFrame:
-        reader = self._spark.read.schema(T.StructType.fromJson(versions.last["schema"]))
-        return reader.parquet(*map(literal_path, self._folders(versions, parts)))
-
-    def _commit(self, versions: Journal, rows: DataFrame, replacing: Collection[str]) -> None:
-        stored, buckets = versions.last.get("partitions", {}), versions.last.get("buckets")
-        kept = {part: stored[part] for part in stored.keys() - replacing}
-        if not kept:
-            size = sum(map(self._files.size, self._folders(versions, stored)))
-            buckets = min(1 + size // self._bucket_bytes, MAX_BUCKETS)
-
-        data, placed = f"data-{uuid.uuid4().hex}", rows.withColumn("part", self._part(buckets))
-        if self._is_divided(buckets):
-            placed = placed.hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self._folder}/{data}")
-        written = dict.fromkeys(self._files.find(f"{self._folder}/{data}", "part=*"), data)
-        versions.append(
-            {"schema": rows.schema.jsonValue(), "buckets": buckets, "partitions": kept | written}
-        )
+        return versions.last["parts"]
+
+    def _stacked(self, parts: list[dict]) -> DataFrame:
+        def rows_of(part: dict) -> DataFrame:
+            schema = T.StructType.fromJson(part["schema"])
+            return read_table(self._spark, f"{self._folder}/{part['name']}", schema)
+
+        return stack(rows_of(part).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
+
+    def _merged(self, stacked: DataFrame) -> DataFrame:
+        if not self._combine:
+            return latest(stacked, self._key, ["_part"]).select(*stacked.columns).drop("_part")
+        return self._combine(stacked.drop("_part", "_deleted")).withColumn("_deleted", F.lit(False))
+
+    def _append(self, rows: DataFrame, deleted: bool) -> None:
+        versions = self._versions()
+        added = self._write(rows.withColumn("_deleted", F.lit(deleted)))
+        kept, tail = list(versions.last.get("parts", ())), [added]
+        if len(kept) >= _FEW_FOLDERS:
+            while kept and sum(part["bytes"] for part in tail) >= _MERGE_SHARE * kept[-1]["bytes"]:
+                tail.insert(0, kept.pop())
+        if len(tail) > 1:
+            merged = self._merged(self._stacked(tail))
+            needed = merged if kept else merged.where("NOT _deleted")
+            tail = [self._write(needed.repartitionByRange(*self._key))]
+        versions.append({"parts": kept + tail})
+
+    def _write(self, rows: DataFrame) -> dict:
+        name = f"data-{uuid.uuid4().hex}"
+        rows.sortWithinPartitions(self._key).write.parquet(folder := f"{self._folder}/{name}")
+        return {"name": name, "bytes": self._files.size(folder), "schema": rows.schema.jsonValue()}

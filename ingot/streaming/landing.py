@@ -20,7 +20,7 @@ from ingot.plans.run import Run
 from ingot.sources.files import DropZone
 from ingot.streaming.batches import drain
 
-_HANDLED_FILES = "handled_files"
+HANDLED_FILES = "handled_files"
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,11 @@ class UnseenFiles:
 
     def extract(self, run: Run) -> DataFrame:
         files = self.files
-        if (handled := run.bronze.report(_HANDLED_FILES, run.bronze.runs())) is not None:
+        if (handled := run.bronze.report(HANDLED_FILES, run.bronze.runs())) is not None:
             files = lookup(files, handled, ["file_path"], "left_anti")
         single, again = split_repeats(files, ["file_path"])
         files = single.unionByName(latest(again, ["file_path"], ["modified_at", "file_content"]))
-        run.report(_HANDLED_FILES, files.select("file_path"))
+        run.report(HANDLED_FILES, files.select("file_path"))
         return DropZone(files).extract(run)
 
 

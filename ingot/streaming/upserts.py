@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ingot.audit.runs import RUN, fold, object_states, run_facts
 from ingot.functions.documents import records_at
 from ingot.functions.text import first_label
-from ingot.operators.keyed import latest, lookup
+from ingot.operators.keyed import latest
 from ingot.plans.definition import Definition
 from ingot.quality.keys import whole_key
 from ingot.session import checkpoint
@@ -22,32 +22,29 @@ from ingot.store.keyed_table import KeyedTable
 from ingot.streaming.batches import drain
 
 
-def upsert_records(
-    responses: DataFrame, definition: Definition, folder: str, partition: Column | None = None
-) -> KeyedTable:
+def upsert_records(responses: DataFrame, definition: Definition, folder: str) -> KeyedTable:
     """Keep ``<folder>/current`` at the newest API record per primary key.
 
     Invalid bodies, and records that lack part of their key, go to ``<folder>/set_aside``.
     """
     spark, key = responses.sparkSession, definition.primary_key
-    current = KeyedTable(spark, f"{folder}/current", key, partition)
-    set_aside = set_aside_table(spark, folder)
     newest = partial(latest, keys=key, order=["fetched_at", "response_id", "record_no"])
+    current = KeyedTable(spark, f"{folder}/current", key, newest)
+    set_aside = set_aside_table(spark, folder)
 
     def merge(batch: DataFrame) -> None:
         batch = checkpoint(batch)
         unusable = batch.where("problem IS NOT NULL")
         set_aside.upsert(unusable.select("response_id", "record_no", "problem", "raw").distinct())
-        current.upsert(batch.where("problem IS NULL").drop("problem", "raw"), newest)
+        current.upsert(batch.where("problem IS NULL").drop("problem", "raw"))
 
     drain(_judged_records(responses, definition), f"{folder}/checkpoint", merge)
     return current
 
 
 def set_aside_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The side output of ``upsert_records``. Ids grow, so a batch touches its newest part."""
-    part = F.expr("response_id DIV 1000000")
-    return KeyedTable(spark, f"{folder}/set_aside", ["response_id", "record_no"], part)
+    """The side output of ``upsert_records``."""
+    return KeyedTable(spark, f"{folder}/set_aside", ["response_id", "record_no"])
 
 
 def track_runs(events: DataFrame, folder: str) -> KeyedTable:
@@ -56,13 +53,12 @@ def track_runs(events: DataFrame, folder: str) -> KeyedTable:
     A late event can change a run, and so withdraw a watermark. The objects of a batch are
     therefore summed up again from their stored runs.
     """
-    runs = KeyedTable(events.sparkSession, f"{folder}/runs", RUN)
+    runs = KeyedTable(events.sparkSession, f"{folder}/runs", RUN, fold)
     objects = KeyedTable(events.sparkSession, f"{folder}/objects", ["object_id"])
 
     def merge(facts: DataFrame) -> None:
-        runs.upsert(facts, fold)
-        touched = facts.select("object_id").distinct()
-        objects.upsert(object_states(lookup(runs.read(), touched, ["object_id"], "left_semi")))
+        runs.upsert(facts)
+        objects.upsert(object_states(runs.read(among=facts.select("object_id").distinct())))
 
     drain(run_facts(events), f"{folder}/checkpoint", merge)
     return objects

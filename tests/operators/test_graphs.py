@@ -28,7 +28,7 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch, reach):
 
     monkeypatch.setattr(waves_module, "checkpoint", counted)
     assert_layers(spark, {node: set(range(max(node - reach, 0), node)) for node in range(250)})
-    assert len(passes) == 8
+    assert len(passes) == 7
 
 
 def test_waves_with_hubs_and_cycles_match_brute_force(spark):

@@ -30,26 +30,29 @@ def test_a_run_that_has_outlived_the_timeout_is_closed(spark, tmp_path):
     assert_same_rows(events, [("hung", "RUNNING"), ("hung", "FAILED"), ("next", "RUNNING")])
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], partition=F.expr("id DIV 10"))
-    table.upsert(spark.range(30).selectExpr("id", "'old' AS value"))
+def test_small_changes_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100_000).selectExpr("id", "'old' AS value"))
     before = table.read()
-    table.upsert(spark.range(29, 31).selectExpr("id", "'new' AS value"))
-    assert [folder.split("/")[-1] for folder in table.superseded_folders()] == ["part=2"]
-
-    table.delete(spark.range(28))
-    assert_same_rows(table.read(), [(28, "old"), (29, "new"), (30, "new")])
-    assert before.where("value = 'old'").count() == 30
-
-
-def test_a_growing_table_is_divided_into_buckets(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_bytes=1000)
-    for first in (0, 1000):
-        table.upsert(spark.range(first, first + 1000, 1, 1).selectExpr("id", "'old' AS value"))
-    before = set(table.read().inputFiles())
-    table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS value"))
-    assert len(before) > 2 and len(before - set(table.read().inputFiles())) == 1
-    assert (table.get(7).value, table.get(8).value, table.read().count()) == ("new", "old", 2000)
+    table.delete(spark.range(5, numPartitions=1))
+    for first in range(99_950, 100_450, 100):
+        table.upsert(spark.range(first, first + 100, 1, 1).selectExpr("id", "'new' AS value"))
+    files = set(table.read().inputFiles())
+    assert set(before.inputFiles()) < files and len(files - set(before.inputFiles())) <= 4
+    assert (table.get(4), table.get(5).value, table.get(99_950).value) == (None, "old", "new")
+    assert_same_rows(table.read().groupBy("value").count(), [("old", 99_945), ("new", 500)])
+    assert before.count() == 100_000 and table.superseded_folders()
+
+
+def test_combined_rows_survive_the_merging_of_folders(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], summed)
+    for _ in range(6):
+        table.upsert(spark.range(4, numPartitions=1).selectExpr("id % 2 AS id", "1L AS n"))
+    assert_same_rows(table.read(), [(0, 12), (1, 12)])
+    assert len(table.read().inputFiles()) == 2
 
 
 def test_a_catalog_entry_can_be_fetched_and_deleted(spark, tmp_path):
