@@ -70,22 +70,25 @@ def definition_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def source_files(files: DataFrame) -> DataFrame:
+def source_files(files: DataFrame, schema: str = DEFINITION_SCHEMA) -> DataFrame:
     """Every file under ``sources/``: whether it is ``readable``, and its definition's keys."""
-    documents = _documents(files, "sources/", DEFINITION_SCHEMA)
+    documents = _documents(files, "sources/", schema)
     return documents.withColumn("enabled", F.expr("if(readable, enabled IS NOT FALSE, NULL)"))
 
 
-def definitions(files: DataFrame, source_type: str | None = None) -> DataFrame:
+def definitions(
+    files: DataFrame, source_type: str | None = None, schema: str = DEFINITION_SCHEMA
+) -> DataFrame:
     """The readable ``source_files``, of all types or of one.
 
-    A file that neither spells that type nor has an escape in it is not even parsed.
+    A file that neither spells that type nor has an escape in it is not even parsed. In the
+    ``schema``, a field ``key#label`` reads ``key`` once more, for a key that has two shapes.
     """
     if source_type is None:
-        return source_files(files).where("readable")
+        return source_files(files, schema).where("readable")
     text = F.col("file_content")
     candidates = files.where(text.contains(source_type) | text.contains("\\"))
-    return source_files(candidates).where(F.col("source_type") == source_type)
+    return source_files(candidates, schema).where(F.col("source_type") == source_type)
 
 
 def storages(files: DataFrame) -> DataFrame:
@@ -151,7 +154,7 @@ def _reader(shape: T.DataType) -> Callable[[Any], Any]:
 
 
 def _struct(entries: dict[str, Any], parts: dict[str, Callable[[Any], Any]]) -> tuple:
-    return tuple(read(entries.get(name)) for name, read in parts.items())
+    return tuple(read(entries.get(name.partition("#")[0])) for name, read in parts.items())
 
 
 def _entries(mapping: Any) -> dict[str, Any]:

@@ -6,21 +6,28 @@ request ended, and which ones broke off at a page without an answer.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.catalog.planning import first_requests
+from ingot.errors import QualityError, SourceError
+from ingot.functions.documents import path_keys
 from ingot.functions.values import parse
 from ingot.jobs import site
 from ingot.jobs.site import AS_OF, bundled, load_once, loader_for
-from ingot.plans.definition import DeclaredColumn
 from ingot.plans.run import Resources
-from ingot.plans.schema import RunSchema
+from ingot.plans.schema import LandedColumn
+from ingot.sources.api.fetch import Transport
+from ingot.sources.api.fleet import ApiFleet
 from ingot.sources.api.requests import parameter_rows, plan_requests, query_string, request_settings
 from ingot.sources.api.source import HttpApi, ResponseLog
+from ingot.sources.api.undeclared import FoundField
 from ingot.sources.files import DropZone
+from ingot.store.bronze import METADATA_COLUMNS
 
 _REQUEST = "_request_id AS request_id"
 _PAGE = "int(_page_no) AS page_no"
@@ -37,7 +44,7 @@ def ingest_api_offset_pages(
     A request ends after its first short or empty page. Returns the landed records, with the
     undeclared ``revision_no`` that only some of them have.
     """
-    origin, extra = [_REQUEST, _PAGE, _RECORD], DeclaredColumn("revision_no", "bigint")
+    origin, extra = [_REQUEST, _PAGE, _RECORD], _field("revision_no", "bigint", "revisionNo")
     return _load(spark, data_dir, output_dir, now, "load_metered", origin, extra)
 
 
@@ -49,7 +56,8 @@ def ingest_api_numbered_pages(
     A request ends at its first empty page. Undeclared fields land under flat names, so that
     nothing is lost when the API adds one: ``modelRun.bandMW.low`` is ``model_run_band_mw_low``.
     """
-    origin, extra = [_REQUEST, _PAGE, _RECORD], DeclaredColumn("model_run_band_mw_low", "float")
+    extra = _field("model_run_band_mw_low", "float", "modelRun.bandMW.low")
+    origin = [_REQUEST, _PAGE, _RECORD]
     return _load(spark, data_dir, output_dir, now, "load_forecast", origin, extra)
 
 
@@ -73,7 +81,8 @@ def ingest_api_weather_series(
     The list of times decides the number of rows: a shorter list gives nulls, and a longer one is
     cut. Undeclared lists, such as ``surface_pressure``, land too.
     """
-    origin, extra = [_REQUEST, _HOUR, _PARAMETER_SET], DeclaredColumn("surface_pressure", "float")
+    extra = _field("surface_pressure", "float", "hourly.surface_pressure[*]")
+    origin = [_REQUEST, _HOUR, _PARAMETER_SET]
     return _load(spark, data_dir, output_dir, now, "weather_forecast", origin, extra)
 
 
@@ -94,6 +103,47 @@ def fetch_station_weather(
     return landed.selectExpr("_parameter_set_path AS station_file", _HOUR, *definition.column_names)
 
 
+def fetch_catalog_pages(
+    fleet: ApiFleet,
+    resources: Resources | None = None,
+    output_dir: str | None = None,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Call every enabled API of the catalog for all its parameter rows, and land the raw pages.
+
+    Each definition has its own sign-in, rate limit, concurrency cap and retries. Returns a row per
+    page with its ``attempts`` and ``records``, or with the ``problem`` that kept it away.
+    """
+    loader = loader_for(fleet.files.sparkSession, None, output_dir, resources)
+    landed = load_once(loader, bundled("catalog_api_pages"), now, fleet)
+    return landed.drop("body", *METADATA_COLUMNS)
+
+
+def poll_meter_readings(
+    meter_points: DataFrame,
+    polls: Iterable[Transport],
+    output_dir: str | None = None,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Ask an API for every meter's readings since the stored watermark, once per transport.
+
+    A run that misses a page or gets no rows fails in the ledger, lands nothing and leaves the
+    watermark, so the next one asks again. Returns all landed readings with the ``run_id`` and the
+    ``updated_since`` of their run.
+    """
+    spark, definition = meter_points.sparkSession, bundled("meter_reading_api")
+    loader = loader_for(spark, None, output_dir)
+    for transport in polls:
+        api = HttpApi(transport=transport, parameter_tables={"meter_points": meter_points})
+        with suppress(SourceError, QualityError):
+            site.run_next(loader, definition, now, api)
+    runs = list((bronze := loader.bronze(definition)).runs())
+    asked = [(run["run_id"], datetime.fromisoformat(run["lower_bound"])) for run in runs]
+    landed = bronze.read_runs(runs).withColumnRenamed("_ingest_run_id", "run_id")
+    since = site.outcomes(spark, asked, "run_id string, updated_since timestamp")
+    return landed.join(since, "run_id").select(*definition.column_names, *since.columns)
+
+
 def api_station_requests(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Plan the forecast and the archive request of every weather station.
 
@@ -127,6 +177,10 @@ def api_request_plan(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return first_requests(site.catalog_definitions(spark, data_dir, "api"), now)
 
 
+def _field(name: str, kind: str, path: str) -> FoundField:
+    return FoundField(name, kind, keys=path_keys(path), in_list=path.endswith("[*]"))
+
+
 def _load(
     spark: SparkSession,
     data_dir: str,
@@ -134,10 +188,17 @@ def _load(
     now: datetime,
     name: str,
     origin: list[str],
-    *undeclared: DeclaredColumn,
+    *undeclared: FoundField,
 ) -> DataFrame:
-    """The landed rows of a feed, with each ``undeclared`` column even if no page had it."""
+    """The landed rows of a feed, with each ``undeclared`` field even if no page had it."""
     definition, log = bundled(name), ResponseLog(site.tables(spark, data_dir)["api_responses"])
-    landed = load_once(loader_for(spark, data_dir, output_dir), definition, now, log)
-    conformed = RunSchema(landed.schema, undeclared).conform(landed)
-    return conformed.selectExpr(*origin, *definition.column_names, *(c.name for c in undeclared))
+    loader = loader_for(spark, data_dir, output_dir)
+    result = site.run_next(loader, definition, now, log)
+    landed = loader.landed(definition, result)
+    sources = {tuple(place): name for name, place in result.manifest.get("field_paths", {}).items()}
+    fields = {field.name: field for field in landed.schema}
+    extras = (
+        LandedColumn(one.name, one.type, fields.get(sources.get(tuple(one.place)))).typed()
+        for one in undeclared
+    )
+    return landed.select(*map(F.expr, origin), *definition.column_names, *extras)

@@ -9,7 +9,7 @@ from ingot.functions.documents import text_at
 from ingot.jobs.site import bundled, tables
 from ingot.operators.keyed import computed_once, latest, stack
 from ingot.sources.api import fields, paging, traffic
-from ingot.sources.api.records import page_records, typed_records, unmapped_fields
+from ingot.sources.api.records import page_records, typed_records
 from ingot.sources.api.rows import record_path
 from ingot.sources.api.series import Series
 
@@ -102,9 +102,9 @@ def api_capture_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike flattening, this also keeps lists and empty objects, so nothing that was sent is lost.
     """
     definition, pages = bundled("load_forecast"), _answers(spark, data_dir, "load_forecast")
-    records = page_records(pages, record_path(definition), definition.columns)
+    records = page_records(pages, record_path(definition), definition.columns, definition.columns)
     return (
-        computed_once(records, "unmapped", unmapped_fields(definition.columns))
+        computed_once(records, "unmapped", F.col("_unmapped"))
         .where("size(unmapped) > 0")
         .select(
             "response_id",

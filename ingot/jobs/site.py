@@ -84,10 +84,14 @@ def tables(spark: SparkSession, data_dir: str) -> ParquetTables:
 
 
 def catalog_definitions(
-    spark: SparkSession, data_dir: str, source_type: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source_type: str | None = None,
+    schema: str = documents.DEFINITION_SCHEMA,
 ) -> DataFrame:
     """The readable definitions among the input tables' YAML files, of all types or of one."""
-    return documents.definitions(tables(spark, data_dir).spread("definition_files"), source_type)
+    tree = tables(spark, data_dir).spread("definition_files")
+    return documents.definitions(tree, source_type, schema)
 
 
 def bundled(name: str) -> Definition:

@@ -37,7 +37,7 @@ def _walk_in_rows(links: DataFrame, max_hops: int) -> DataFrame:
         return F.when(is_new, F.array_append(visited, following)).otherwise(visited)
 
     successors = F.expr("transform(links.next, next -> int(array_position(nodes, next)))")
-    steps = F.slice("successors", 2, max_hops - 1)
+    steps = F.slice("successors", 2, F.least(F.size("successors"), F.lit(max_hops - 1)))
     return (
         links.groupBy("chain")
         .agg(F.expr("sort_array(collect_list(struct(rank, struct(*) AS link))).link AS links"))

@@ -118,7 +118,7 @@ class Fetcher:
             for status, body in self._call_with_retries(url):
                 yield link, page_no, page_size, status, datetime.now(UTC), body
             self._given_up = self.policy.fail_fast and status != 200
-            page = _parsed(body)
+            page = parse_page(body)
             if paging.type == "next_link":
                 link = value_in(page, path_keys(paging.next_path))
             elif paging.type != "none" and self._is_full(page, page_size):
@@ -159,13 +159,14 @@ class Fetcher:
 
     def _page_url(self, url: str, parameters: Mapping[str, str], page_no: int) -> str:
         paging = self.pagination
-        counter = str((paging.start or 1) + (page_no - 1) * (paging.increment or 1))
+        counter = str(paging.start + (page_no - 1) * (paging.increment or 1))
         query = {name: value.replace(COUNTER, counter) for name, value in parameters.items()}
         joint = "&" if "?" in url else "?"
         return url.replace(COUNTER, counter) + (joint + urlencode(query) if query else "")
 
 
-def _parsed(body: str | None) -> object:
+def parse_page(body: str | None) -> object:
+    """The JSON value of a response; None if it has none."""
     try:
         return json.loads(body or "")
     except ValueError:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def flatten(pages: DataFrame, record_path: Path) -> DataFrame:
     keys_to_records, names = path_keys(record_path), {}
 
     def fields(body: str | None) -> Iterator[tuple]:
-        for record_no, record in enumerate(_records(body, keys_to_records), 1):
+        for record_no, record in enumerate(_records(body, keys_to_records, _first_values), 1):
             seen = set()
             for keys, kind, text in _leaves(record):
                 name = names.get(keys) or names.setdefault(keys, field_name(keys))
@@ -102,7 +102,12 @@ def records_in(page: object, keys: Keys) -> list[dict]:
     return [item for item in items if isinstance(item, dict)]
 
 
-def _records(body: str | None, keys: Keys) -> list[dict]:
+def _first_values(pairs: list[tuple[str, object]]) -> dict:
+    entries = dict(pairs)
+    return entries if len(entries) == len(pairs) else entries | dict(reversed(pairs))
+
+
+def _records(body: str | None, keys: Keys, as_object: Callable | None = None) -> list[dict]:
     """The records of a page. A number is read as its kind and its text; NaN is no JSON."""
     try:
         value = json.loads(
@@ -110,6 +115,7 @@ def _records(body: str | None, keys: Keys) -> list[dict]:
             parse_int=lambda text: ("bigint", text),
             parse_float=lambda text: ("float", text),
             parse_constant=int,
+            object_pairs_hook=as_object,
         )
     except (ValueError, RecursionError):
         return []

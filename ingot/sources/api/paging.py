@@ -18,18 +18,21 @@ from ingot.functions.documents import Path, parse_document, records_at, value_at
 from ingot.operators.links import follow_links
 from ingot.plans.settings import build, require_one_of, section
 
-MAX_PAGES = 1000
+NO_PAGE_LIMIT = 2**31 - 1
 ANSWERED = "status_code = 200"
 
 
 @dataclass(frozen=True)
 class Pagination:
-    """How an API is paged. ``next_path`` is where a page names the URL of the next one."""
+    """How an API is paged. ``next_path`` is where a page names the URL of the next one.
+
+    ``max_pages`` guards against an API that never ends: a live request that reaches it fails.
+    """
 
     type: str = "none"
     start: int = 1
     increment: int = 1
-    max_pages: int = MAX_PAGES
+    max_pages: int = NO_PAGE_LIMIT
     param: str | None = None
     offset_param: str | None = None
     limit_param: str | None = None
@@ -70,7 +73,7 @@ def single_pages(responses: DataFrame) -> DataFrame:
 
 
 def counted_pages(
-    responses: DataFrame, record_path: Path, short_page_ends: bool, max_pages: int = MAX_PAGES
+    responses: DataFrame, record_path: Path, short_page_ends: bool, max_pages: int
 ) -> DataFrame:
     """Extractions that go through pages 1, 2, ... until one is missing, invalid, empty or short.
 
@@ -121,7 +124,7 @@ def counted_pages(
     )
 
 
-def linked_pages(responses: DataFrame, next_path: Path, max_pages: int = MAX_PAGES) -> DataFrame:
+def linked_pages(responses: DataFrame, next_path: Path, max_pages: int) -> DataFrame:
     """Extractions that start at a request's first URL and follow each page's link to the next."""
     link = value_at("document", next_path)
     next_url = F.when(F.schema_of_variant(link) == "STRING", link.cast("string"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.documents import Path, parse_document, path_keys, records_at, text_at, value_at
-from ingot.functions.text import texts_array
+from ingot.functions.text import quoted, texts_array
 from ingot.plans.definition import DeclaredColumn
 from ingot.plans.schema import parse_columns
 
@@ -19,26 +19,42 @@ def parse_for(columns: Sequence[DeclaredColumn], text: Column | str) -> Column:
 
 
 def page_records(
-    pages: DataFrame, record_path: Path, columns: Sequence[DeclaredColumn]
+    pages: DataFrame,
+    record_path: Path,
+    columns: Sequence[DeclaredColumn],
+    mapped: Sequence[DeclaredColumn] | None = None,
 ) -> DataFrame:
-    """In place of each page's ``body``, a row per ``_record`` with its ``_record_no`` from 1."""
-    found = F.posexplode(records_at("body", record_path)).alias("_record_no", "_record")
-    return (
-        pages.withColumn("body", parse_for(columns, "body"))
-        .select("*", found)
-        .withColumn("_record_no", F.expr("_record_no + 1"))
-        .drop("body")
+    """In place of each page's ``body``, a row per ``_record`` with its ``_record_no`` from 1.
+
+    With ``mapped``, the map ``_unmapped`` holds its top-level fields that none of those columns
+    enters. They come from a parse of their own, in which no number has been put in quotes.
+    """
+    parses = {"_record": parse_for(columns, "body")}
+    if mapped is not None:
+        parses["_unmapped"] = parse_document("body")
+    found = F.arrays_zip(*(records_at(name, record_path).alias(name) for name in parses))
+    kept = [quoted(name) for name in pages.columns if name != "body"]
+    records = (
+        pages.withColumns(parses)
+        .select(*kept, F.posexplode(found).alias("_at", "_found"))
+        .selectExpr(*kept, "_at + 1 AS _record_no", "_found.*")
     )
+    return records if mapped is None else records.withColumn("_unmapped", _unmapped_fields(mapped))
 
 
 def typed_records(records: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
     """In place of each ``_record``, the value at every column's path in its declared type."""
-    texts = [text_at("_record", c.json_path, c.type).alias(c.name) for c in columns]
+    texts = [_text(column).alias(column.name) for column in columns]
     return parse_columns(records.select("*", *texts).drop("_record"), columns)
 
 
-def unmapped_fields(columns: Sequence[DeclaredColumn]) -> Column:
-    """The top-level fields of a ``_record`` that no column's path enters, as a map."""
+def _text(column: DeclaredColumn) -> Column:
+    if column.keeps_json:
+        return F.to_json(value_at("_record", column.json_path))
+    return text_at("_record", column.json_path, column.type)
+
+
+def _unmapped_fields(columns: Sequence[DeclaredColumn]) -> Column:
     mapped = texts_array(key for column in columns for key in path_keys(column.json_path)[:1])
-    fields = value_at("_record", (), "map<string,variant>")
+    fields = value_at("_unmapped", (), "map<string,variant>")
     return F.map_filter(fields, lambda key, _: ~F.array_contains(mapped, key))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.names import normal_name
-from ingot.functions.text import cell, first_label, flag, quoted
+from ingot.functions.text import cell, first_label, flag, quoted, texts_array
 from ingot.functions.times import utc_clock
 from ingot.functions.values import parse
 from ingot.plans.settings import truth
@@ -120,6 +120,23 @@ def parameter_rows(file_texts: DataFrame, mappings: Sequence[Mapping[str, Any]])
     )
 
 
+def table_rows(table: DataFrame, mappings: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """Like ``parameter_rows``, for each different row of a table's mapped columns.
+
+    Values are sent exactly as they are. A row that is blank in a ``required`` column asks for
+    nothing.
+    """
+    values = {}
+    for mapping in (m for m in mappings if str(m.get("maps_to")).startswith(_RUNTIME_PREFIX)):
+        value = F.col(quoted(mapping["column_name"])).cast("string")
+        values[mapping["maps_to"].removeprefix(_RUNTIME_PREFIX)] = value
+        if truth(mapping.get("required", False)):
+            table = table.where(F.isnotnull(cell(value)))
+    different = table.select(F.array(*values.values()).alias("values")).distinct()
+    context = F.map_from_arrays(texts_array(values), "values").alias("context")
+    return different.select(context, F.expr("string(NULL) AS problem"))
+
+
 def _day(parameter: Column, now: datetime) -> Column:
     """The run's date, moved by the parameter's offset and written in its format."""
     own_zone = F.when(F.col("extraction.use_parameter_timezones"), parameter["timezone"])

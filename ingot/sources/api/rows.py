@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.functions.documents import path_keys
-from ingot.functions.names import field_name
 from ingot.functions.text import quoted
 from ingot.plans.definition import DeclaredColumn, Definition
-from ingot.plans.schema import discovered_rows
 from ingot.plans.settings import build, require
-from ingot.sources.api.fields import common_kind, field_kinds
-from ingot.sources.api.records import page_records, typed_records, unmapped_fields
+from ingot.sources.api.records import page_records, typed_records
 from ingot.sources.api.series import Series
 
 SERIES_SHAPE = "timeseries_arrays"
@@ -31,80 +26,33 @@ _ORIGIN = {
 }
 
 
-@dataclass(frozen=True)
-class FoundField(DeclaredColumn):
-    """A field that no column declares. Its keys may hold dots, so they are kept apart."""
-
-    keys: tuple[str, ...] = ()
-    in_list: bool = False
-
-    @property
-    def json_path(self) -> tuple[str, ...]:
-        return self.keys
-
-    @property
-    def is_json_list(self) -> bool:
-        return self.in_list
+def series_of(definition: Definition) -> Series | None:
+    """How the API lays out its parallel lists; None if it sends records."""
+    is_series = definition.extraction.get("response_shape") == SERIES_SHAPE
+    return build(Series, definition.extraction, "extraction") if is_series else None
 
 
 def record_path(definition: Definition) -> str:
     """Where a page of the API keeps its records, or its parallel lists."""
-    if series := _series(definition):
+    if series := series_of(definition):
         return series.array_parent_path
     require(definition.extraction, ["response_record_path"], "An API that sends records")
     return definition.extraction["response_record_path"]
 
 
-def undeclared_fields(pages: DataFrame, definition: Definition) -> dict[str, list[FoundField]]:
-    """The fields that land beside the declared columns, by name, from one pass over the pages.
-
-    A declared column wins over a field of its name, and the field that a masked column reads
-    never lands a second time in clear.
-    """
-    policy = definition.schema_policy
-    if not policy.include_unmodeled_columns:
-        return {}
-    bodies = pages.select("body")
-    if series := _series(definition):
-        kinds = series.field_kinds(bodies)
-    else:
-        kinds = field_kinds(bodies, record_path(definition)).where("kind != 'list'")
-        kinds = kinds.withColumn("in_list", F.lit(False))
-    declared = {column.name.lower() for column in definition.columns}
-    masked = {path_keys(column.json_path) for column in definition.columns if column.masked}
-    found = defaultdict(list)
-    fields = discovered_rows(kinds.groupBy("keys", "in_list").agg(common_kind()))
-    for at, (keys, in_list, kind) in enumerate(sorted(fields)):
-        name = field_name(keys[-1:] if in_list else keys)
-        if name not in declared and tuple(keys) not in masked:
-            as_type = policy.default_unmodeled_type or ("string" if kind == "mixed" else kind)
-            found[name].append(FoundField(f"_{at}", as_type, keys=tuple(keys), in_list=in_list))
-    return found
-
-
 def page_rows(
-    pages: DataFrame, definition: Definition, undeclared: Mapping[str, Sequence[FoundField]]
+    pages: DataFrame, definition: Definition, undeclared: Sequence[DeclaredColumn]
 ) -> DataFrame:
     """The rows in the given responses, with their origin, their columns and ``undeclared`` fields.
 
-    Fields whose names come out equal share one column. A field that a declared column reads as
-    the same type is copied from that column instead of being read again.
+    A field that a declared column reads as the same type is copied from that column instead of
+    being read again.
     """
     origin = (f"{name} AS {landed}" for name, landed in _ORIGIN.items() if name in pages.columns)
-    pages = pages.selectExpr(*origin, "body")
-    read = {_reading(column): column for column in definition.columns}
-    sources = {}
-    for name, fields in undeclared.items():
-        agree = len({field.type for field in fields}) == 1
-        alike = fields if agree else [replace(field, type="string") for field in fields]
-        sources[name] = [read.setdefault(_reading(field), field).name for field in alike]
-    extras = [column for column in read.values() if isinstance(column, FoundField)]
-    columns = [*definition.columns, *extras]
-    return (
-        _typed_rows(pages, definition, columns)
-        .withColumns({name: F.coalesce(*map(quoted, names)) for name, names in sources.items()})
-        .drop(*(field.name for field in extras))
-    )
+    read = {_reading(column): F.col(quoted(column.name)) for column in definition.columns}
+    copied = {one.name: read[_reading(one)] for one in undeclared if _reading(one) in read}
+    columns = [*definition.columns, *(one for one in undeclared if one.name not in copied)]
+    return _typed_rows(pages.selectExpr(*origin, "body"), definition, columns).withColumns(copied)
 
 
 def _reading(column: DeclaredColumn) -> tuple:
@@ -114,15 +62,11 @@ def _reading(column: DeclaredColumn) -> tuple:
 def _typed_rows(
     pages: DataFrame, definition: Definition, columns: Sequence[DeclaredColumn]
 ) -> DataFrame:
-    if series := _series(definition):
+    if series := series_of(definition):
         return series.rows(pages, "_response_id", columns)
-    records = page_records(pages, record_path(definition), columns)
-    if definition.schema_policy.capture_unmapped_payload:
-        payload = F.nullif(F.to_json(unmapped_fields(definition.columns)), F.lit("{}"))
-        records = records.withColumn("_unmapped_payload", payload)
+    mapped = definition.columns if definition.schema_policy.capture_unmapped_payload else None
+    records = page_records(pages, record_path(definition), columns, mapped)
+    if mapped is not None:
+        payload = F.nullif(F.to_json("_unmapped"), F.lit("{}"))
+        records = records.withColumn("_unmapped_payload", payload).drop("_unmapped")
     return typed_records(records, columns)
-
-
-def _series(definition: Definition) -> Series | None:
-    is_series = definition.extraction.get("response_shape") == SERIES_SHAPE
-    return build(Series, definition.extraction, "extraction") if is_series else None

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ingot.errors import DefinitionError, SourceError
@@ -15,13 +14,13 @@ from ingot.operators.keyed import stack
 from ingot.plans.definition import Definition
 from ingot.plans.run import Run
 from ingot.plans.settings import build, require, require_one_of
-from ingot.session import side_by_side
 from ingot.sources import contents
 from ingot.sources.api.auth import auth_headers
 from ingot.sources.api.fetch import COUNTER, CallPolicy, Fetcher, Transport, send
-from ingot.sources.api.paging import ANSWERED, Pagination, taken_pages
-from ingot.sources.api.requests import parameter_rows, plan_requests, request_settings
-from ingot.sources.api.rows import page_rows, record_path, undeclared_fields
+from ingot.sources.api.paging import Pagination, taken_pages
+from ingot.sources.api.requests import parameter_rows, plan_requests, request_settings, table_rows
+from ingot.sources.api.rows import page_rows, record_path
+from ingot.sources.api.undeclared import undeclared_fields
 from ingot.sources.files import FileSource
 from ingot.sources.folders import FileFolder
 
@@ -33,6 +32,7 @@ class ResponseLog:
     """Responses that an extractor has landed; ``extraction.feed`` selects among them.
 
     The run's report ``paging`` tells for every request why it ended, and whether it is complete.
+    The manifest counts the ``incomplete_requests``.
     """
 
     responses: DataFrame
@@ -40,20 +40,23 @@ class ResponseLog:
     def extract(self, run: Run) -> DataFrame:
         feed = run.definition.extraction.get("feed")
         responses = self.responses.where(F.col("feed") == feed) if feed else self.responses
-        return _load(run, responses, require_complete=False)
+        return _rows(run, responses, _walk(run, responses))
 
 
 @dataclass(frozen=True)
 class HttpApi:
     """A live API. One request is made per row of the parameter sets, or one if there are none.
 
-    The attempts are stored once, in the run's report ``responses``, and loaded from there. With
-    ``fail_fast`` (the default) an incomplete request fails the run; without it, it is reported.
+    The attempts are stored once, in the run's report ``responses``, and loaded from there. An
+    incomplete request fails the run. Without ``fail_fast`` it is only reported, unless it was cut
+    at ``max_pages`` or the load is incremental: the watermark would move past the missing rows.
+    A parameter set has the ``path`` of CSV files, or names one of ``parameter_tables``.
     """
 
     parameter_files: FileSource = FileFolder()
     transport: Transport = send
     sleep: Callable[[float], None] = time.sleep
+    parameter_tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def extract(self, run: Run) -> DataFrame:
         extraction = run.definition.extraction
@@ -69,8 +72,13 @@ class HttpApi:
         requests = run.report("requests", self._requests(run))
         if policy.fail_fast and (unusable := requests.where("problem IS NOT NULL").first()):
             raise SourceError(f"A request lacks a required value: {unusable.problem}")
-        responses = fetcher.responses(requests.where("problem IS NULL").drop("problem"))
-        return _load(run, run.report("responses", responses), policy.fail_fast)
+        usable = requests.where("problem IS NULL").drop("problem")
+        responses = run.report("responses", fetcher.responses(usable))
+        walks = _walk(run, responses)
+        if run.notes["incomplete_requests"]:
+            fatal = "NOT complete" if policy.fail_fast else "stop_reason = 'max_pages'"
+            _require_none(walks.where(fatal), responses)
+        return _rows(run, responses, walks)
 
     def _requests(self, run: Run) -> DataFrame:
         extraction = run.definition.extraction
@@ -91,27 +99,37 @@ class HttpApi:
         )
 
     def _contexts(self, run: Run, parameter_set: dict) -> DataFrame:
-        require(parameter_set, ["path"], "A parameter set")
-        require_one_of(parameter_set.get("file_type", "csv"), ["csv"], "type of parameter set")
-        files = self.parameter_files.whole_files(run.spark, parameter_set)
-        rows = parameter_rows(contents.texts(files), parameter_set.get("columns") or ())
+        mappings = parameter_set.get("columns") or ()
+        if table := parameter_set.get("table_name"):
+            require_one_of(table, self.parameter_tables, "table of a parameter set")
+            rows, origin = table_rows(self.parameter_tables[table], mappings), F.lit(table)
+        else:
+            require(parameter_set, ["path"], "A parameter set")
+            require_one_of(parameter_set.get("file_type", "csv"), ["csv"], "type of parameter set")
+            files = self.parameter_files.whole_files(run.spark, parameter_set)
+            rows = parameter_rows(contents.texts(files), mappings)
+            origin = rows.source_file_path
         name = F.lit(parameter_set.get("set_name")).cast("string")
-        return rows.withColumns(dict(zip(_SET_COLUMNS, (name, rows.source_file_path), strict=True)))
+        return rows.withColumns(dict(zip(_SET_COLUMNS, (name, origin), strict=True)))
 
 
-def _load(run: Run, responses: DataFrame, require_complete: bool) -> DataFrame:
-    """The rows of the pages that count. Paging and the search for new fields run side by side."""
-    definition = run.definition
+def _walk(run: Run, responses: DataFrame) -> DataFrame:
+    """The run's report ``paging``."""
+    paging, seen = Pagination.declared_in(run.definition.extraction), Observation()
+    walks = paging.walks(responses, record_path(run.definition))
+    stored = run.report("paging", walks.observe(seen, F.expr("count_if(NOT complete) AS broken")))
+    run.notes["incomplete_requests"] = seen.get["broken"]
+    return stored
 
-    def walk() -> DataFrame:
-        paging = Pagination.declared_in(definition.extraction)
-        return run.report("paging", paging.walks(responses, record_path(definition)))
 
-    discover = partial(undeclared_fields, responses.where(ANSWERED), definition)
-    walks, undeclared = side_by_side(run.spark, [walk, discover])
-    if require_complete:
-        _require_complete(walks, responses)
-    return page_rows(taken_pages(responses, walks), definition, undeclared)
+def _rows(run: Run, responses: DataFrame, walks: DataFrame) -> DataFrame:
+    """The rows of the pages that count. A field keeps the column that it had in earlier runs."""
+    pages, undeclared = taken_pages(responses, walks), []
+    if run.definition.schema_policy.include_unmodeled_columns:
+        known = next(run.bronze.runs(), {}).get("field_paths", {})
+        undeclared = undeclared_fields(pages, run.definition, known)
+        run.notes["field_paths"] = known | {found.name: found.place for found in undeclared}
+    return page_rows(pages, run.definition, undeclared)
 
 
 def _call_policy(definition: Definition) -> CallPolicy:
@@ -123,12 +141,11 @@ def _call_policy(definition: Definition) -> CallPolicy:
     return replace(
         policies[0],
         max_concurrency=max(min(policy.max_concurrency for policy in policies), 1),
-        fail_fast=any(policy.fail_fast for policy in policies),
+        fail_fast=bool(definition.watermark) or any(policy.fail_fast for policy in policies),
     )
 
 
-def _require_complete(walks: DataFrame, responses: DataFrame) -> None:
-    broken = walks.where("stop_reason IN ('missing_page', 'invalid_json')")
+def _require_none(broken: DataFrame, responses: DataFrame) -> None:
     if last := responses.join(broken, "request_id").orderBy(F.desc("response_id")).first():
         raise SourceError(
             f"{last.stop_reason} at {last.request_url.partition('?')[0]}, "
