@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.catalog import documents
+from ingot.catalog.schedules import load_type
 from ingot.functions.text import cell
 from ingot.operators.ordered import numbered
 from ingot.quality.checks import ROW_COUNT
@@ -52,6 +53,7 @@ def select_objects(
     source_systems: Collection[str] = (),
     object_ids: Collection[str] = (),
     load_strategies: Collection[str] = (),
+    load_types: Collection[str] = (),
     include_bulk: bool = False,
     limit: int | None = None,
 ) -> DataFrame:
@@ -63,7 +65,9 @@ def select_objects(
     if not include_bulk:
         files = files.where(~F.col("file_path").startswith(BULK_FOLDER))
     selected = documents.definitions(files).where("enabled AND object_id IS NOT NULL")
+    selected = selected.withColumn("load_type", load_type())
     filters = {
+        "load_type": load_types,
         "source_type": source_types,
         "source_system": source_systems,
         "object_id": object_ids,

@@ -1,4 +1,4 @@
-"""What the next run of every definition will do: its schedule, statement, request and folder."""
+"""What the next run of every definition will do: its statement, request and folder."""
 
 from __future__ import annotations
 
@@ -10,57 +10,15 @@ from pyspark.sql import functions as F
 from ingot.catalog.documents import with_storage
 from ingot.catalog.validation import WATERMARK_COLUMN
 from ingot.functions.source_types import DIALECT_NAMES
-from ingot.functions.text import cell, first_label, matches, or_else, trim
-from ingot.operators.keyed import lookup, repeated
+from ingot.functions.text import cell, first_label, matches
+from ingot.operators.keyed import lookup
 from ingot.plans.definition import SQL_IDENTIFIER
 from ingot.plans.statements import WATERMARK_MARKER
 from ingot.plans.storage import ADLS_TYPES, S3_TYPES
 from ingot.plans.watermark import initial_value
-from ingot.session import checkpoint
 from ingot.sources.api.requests import plan_requests, query_string
 from ingot.store.bronze import OBJECT_LAYOUT, RUN_LAYOUT
 
-# The spellings of each load type, and those of a setting that is left open.
-LOAD_TYPES = {
-    "one_time": ("one_time", "once", "oneoff", "one_off", "historical_full"),
-    "ongoing": ("ongoing", "recurring", "scheduled", "continuous"),
-}
-LEFT_OPEN = ("manual", "none", "null")
-
-
-def schedules(definitions: DataFrame, one_time_systems: str = "erp") -> DataFrame:
-    """Each object's job name, load type and schedule, with the ``problem`` that blocks it, if any.
-
-    Without a declared load type, a full load of a system whose name starts with
-    ``one_time_systems`` runs once, and everything else is ongoing.
-    """
-    declared = F.translate(F.lower(trim(or_else("orchestration.load_type", "none"))), "-", "_")
-    is_open = declared.isin(*LEFT_OPEN)
-    system = F.col("source_system")
-    historical = F.expr("load_strategy = 'full'") & system.startswith(one_time_systems)
-    load_types = {
-        "one_time": declared.isin(*LOAD_TYPES["one_time"]) | (is_open & historical),
-        "ongoing": declared.isin(*LOAD_TYPES["ongoing"]) | is_open,
-    }
-    schedule = trim("orchestration.schedule")
-    name = F.concat_ws("_", F.lit("ingest"), _job_part("source_system"), _job_part("object_id"))
-    planned = definitions.dropna(subset=["object_id", "source_system", "source_type"]).select(
-        "file_path",
-        name.alias("job_name"),
-        first_label(load_types).alias("load_type"),
-        F.when(~F.lower(schedule).isin(*LEFT_OPEN), schedule).alias("schedule"),
-        F.expr("nvl(orchestration.retries, 1) AS retries"),
-        F.expr("nvl(orchestration.max_active_runs, 1) AS max_active_runs"),
-    )
-    problems = {
-        "bad_load_type": "load_type IS NULL",
-        "one_time_recurs": "load_type = 'one_time' AND schedule != '@once'",
-        "bad_number": "retries < 0 OR max_active_runs < 1",
-        "duplicate_name": "repeated",
-    }
-    flagged = repeated(checkpoint(planned), "job_name")
-    return flagged.withColumn("problem", first_label(problems)).drop("repeated")
-
 
 def statements(definitions: DataFrame, watermarks: DataFrame) -> DataFrame:
     """The ``statement`` and ``last_watermark`` that each enabled database object sends next.

@@ -12,7 +12,7 @@ from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ingot import jobs
 from ingot.audit.runs import object_states, runs_of
@@ -21,9 +21,10 @@ from ingot.catalog.registry import Catalog
 from ingot.errors import DefinitionError, IngestionError
 from ingot.functions.redaction import storable_message
 from ingot.onboarding import spreadsheets
-from ingot.onboarding.api_templates import import_api_workbooks
+from ingot.onboarding.api_templates import grade_api_workbooks, import_api_workbooks
 from ingot.onboarding.output import export_definitions, written_definitions
 from ingot.onboarding.overrides import column_overrides
+from ingot.onboarding.template_grades import grades
 from ingot.onboarding.template_import import import_tables, import_templates
 from ingot.onboarding.templates import Templates
 from ingot.onboarding.workbook import Workbook
@@ -33,12 +34,13 @@ from ingot.plans.definition import Definition
 from ingot.plans.loader import Loader
 from ingot.plans.run import Resources
 from ingot.plans.storage import load_storages
-from ingot.session import build_session
+from ingot.session import build_session, checkpoint
 from ingot.sources import jdbc
 from ingot.sources.api import auth
 from ingot.sources.database import SparkTables
 from ingot.sources.folders import FileFolder
 from ingot.sources.tables import ParquetTables
+from ingot.store.files import Files
 from ingot.store.ledger import RUN_TIMEOUT, Ledger
 
 _SOURCE_SECRETS = {"database": jdbc.secret_locations, "api": auth.secret_locations}
@@ -113,10 +115,10 @@ def _set_watermark(options: argparse.Namespace) -> int:
 
 def _import_workbooks(options: argparse.Namespace) -> int:
     """Turn Excel workbooks into source definitions, and print the objects that have failed."""
-    spark, folder, now = build_session(options.master), options.output_dir, datetime.now(UTC)
-    # Excel keeps a lock file named ~$... beside each workbook that is open.
-    extraction = {"path": options.path, "expected_file_pattern": "[^~]*.xlsx"}
-    sheets = spreadsheets.read_sheets(FileFolder().whole_files(spark, extraction))
+    if not (options.output_dir or options.dry_run):
+        raise DefinitionError("An import needs --output-dir, unless it is a --dry-run")
+    spark, now = build_session(options.master), datetime.now(UTC)
+    sheets, folder = _sheets(spark, options.path), None if options.dry_run else options.output_dir
     if options.layout == "objects":
         rows, columns = spreadsheets.workbook_tables(sheets)
         report = import_workbook(Workbook(rows), column_overrides(columns), folder, now)
@@ -125,15 +127,43 @@ def _import_workbooks(options: argparse.Namespace) -> int:
     else:
         importer = import_tables if options.layout == "tables" else import_templates
         report = importer(Templates(spreadsheets.template_rows(sheets)), folder, now)
-    if options.yaml_dir:
+    if folder and options.yaml_dir:
         export_definitions(written_definitions(spark, folder), options.yaml_dir)
-    if options.catalog:
+    if folder and options.catalog:
         written = documents.definitions(written_definitions(spark, folder))
         Catalog(spark, options.catalog).register_files(written)
-    failed = report.where("status = 'failed'").select("object_id", "problems")
-    for row in failed.toLocalIterator():
+    return _print_rows(report.where("status = 'failed'").select("object_id", "problems"))
+
+
+def _grade_workbooks(options: argparse.Namespace) -> int:
+    """Grade Excel templates before their import, and print those that do not pass."""
+    spark = build_session(options.master)
+    sheets = _sheets(spark, options.path)
+    if options.layout == "api":
+        dropped = {"path": options.parameter_dir or options.path, "expected_file_pattern": "*.csv"}
+        root = Files(spark, dropped["path"]).address(dropped["path"])
+        files = FileFolder().whole_files(spark, dropped)
+        known = files.selectExpr(f"substring(file_path, {len(root) + 2}) AS file_path")
+        graded = grade_api_workbooks(sheets, known)
+    else:
+        graded = grades(Templates(spreadsheets.template_rows(sheets)))
+    _print_rows((graded := checkpoint(graded)).where("status = 'warn'"))
+    return _print_rows(graded.where("status = 'fail'"))
+
+
+def _sheets(spark: SparkSession, path: str) -> DataFrame:
+    # Excel keeps a lock file named ~$... beside each workbook that is open.
+    extraction = {"path": path, "expected_file_pattern": "[^~]*.xlsx"}
+    return spreadsheets.read_sheets(FileFolder().whole_files(spark, extraction))
+
+
+def _print_rows(rows: DataFrame) -> int:
+    """Print a line of JSON per row. Returns 1 if there was any, else 0."""
+    printed = 0
+    for row in rows.toLocalIterator():
         print(json.dumps(row.asDict()))
-    return int(not failed.isEmpty())
+        printed = 1
+    return printed
 
 
 def _job(options: argparse.Namespace) -> int:
@@ -189,10 +219,16 @@ def _parser() -> argparse.ArgumentParser:
     add = command("import-workbooks", _import_workbooks)
     add("layout", choices=("objects", "templates", "tables", "api"))
     add("path", help="an .xlsx file, or a folder of them")
-    add("--output-dir", required=True, help="a new folder for the definitions and the report")
+    add("--output-dir", help="a new folder for the definitions and the report")
+    add("--dry-run", action="store_true", help="only print the failures, and write nothing")
     add("--yaml-dir", type=Path, help="also write the definitions as YAML below this local folder")
     add("--catalog", help="also upsert the definitions into the catalog in this folder")
 
+    add = command("grade-workbooks", _grade_workbooks)
+    add("layout", choices=("templates", "api"))
+    add("path", help="an .xlsx file, or a folder of them")
+    add("--parameter-dir", help="the folder at which the paths of parameter sets start")
+
     add = command("job", _job)
     add("name")
     add("--data-dir", required=True, help="the folder of the input tables")

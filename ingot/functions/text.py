@@ -62,7 +62,7 @@ def if_matching(text: Column | str, pattern: str) -> Column:
     return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def flag(text: Column | str, default: bool) -> Column:
+def flag(text: Column | str, default: bool | None) -> Column:
     """True for a word of ``TRUE_WORDS``, false for other text, ``default`` for a blank."""
     return or_else(matches(cell(text), f"(?i){'|'.join(TRUE_WORDS)}"), default)
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.audit import inventory, runs
+from ingot.audit.cleanup import cleanup_plan
 from ingot.jobs import site
 from ingot.jobs.site import AS_OF, catalog_definitions, output_folder, tables
 from ingot.session import checkpoint
@@ -159,3 +160,17 @@ def retention_expired_folders(
     """
     listing = tables(spark, data_dir)["bronze_files"]
     return inventory.expired_folders(listing, catalog_definitions(spark, data_dir), now.date())
+
+
+def bronze_cleanup_plan(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, store: str | None = None
+) -> DataFrame:
+    """List the files that no reader sees, and tell which of them a clean-up may remove.
+
+    They are left by replaced, uncommitted and stray output, staged rows and reports. With
+    ``store``, the storage at that root is listed in place of the table ``bronze_files``.
+    """
+    inputs = tables(spark, data_dir)
+    listed = checkpoint(list_store(spark, store, side_outputs=True)) if store else None
+    listing = inputs["bronze_files"] if listed is None else listed
+    return cleanup_plan(listing, catalog_definitions(spark, data_dir), inputs["run_log"], now)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ingot.audit.runs import object_states, runs_of
 from ingot.catalog import documents, listing, planning, security, source_schemas, validation
 from ingot.catalog.registry import Catalog
+from ingot.catalog.schedules import SCHEDULE_SCHEMA, full_schedules, schedules
 from ingot.jobs import site
 from ingot.jobs.site import AS_OF, catalog_definitions, tables
 from ingot.onboarding.overrides import column_overrides
@@ -125,7 +126,22 @@ def schedule_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     ``problem`` flags what cannot be scheduled, such as a one-time load that recurs or two objects
     with one job name.
     """
-    return planning.schedules(catalog_definitions(spark, data_dir))
+    return schedules(catalog_definitions(spark, data_dir, schema=SCHEDULE_SCHEMA))
+
+
+def schedule_settings(
+    spark: SparkSession,
+    data_dir: str,
+    load_types: Collection[str] = ("ongoing",),
+    include_disabled: bool = False,
+) -> DataFrame:
+    """Give an orchestrator all schedule settings of the objects of some load types, or of any.
+
+    They are the start date, catch-up, retry delay, pool, priority and tags. A malformed setting is
+    null, and ``problem`` names the first thing that keeps a job from being scheduled.
+    """
+    definitions = catalog_definitions(spark, data_dir, schema=SCHEDULE_SCHEMA)
+    return full_schedules(definitions, load_types, include_disabled)
 
 
 def extraction_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,12 +115,12 @@ def import_requirement_templates(
     A template without an object id is named after its file. One that fails stops no other.
     """
     report = import_templates(_templates(spark, data_dir), output_folder(spark, output_dir), now)
-    return report.select("workbook", "document.*", "column_count").selectExpr(
+    return report.select("workbook", "document.*", "given_load_strategy", "column_count").selectExpr(
         "workbook",
         "object_id",
         "source_system",
         "object_name",
-        "load_strategy",
+        "given_load_strategy AS load_strategy",
         "enabled",
         "extraction.db_type",
         "extraction.incremental_column",

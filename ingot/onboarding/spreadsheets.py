@@ -36,7 +36,11 @@ HEADINGS = {
     "is_watermark": ("watermark",),
     "section_name": ("section",),
 }
-_OBJECT_CELLS = ("object_id", "source_system", "enabled", "dq_check", "depends_on")
+_OBJECT_CELLS = (
+    *("object_id", "source_system", "enabled", "dq_check", "depends_on"),
+    *workbook.CHECK_CELLS,
+    *workbook.SETTINGS,
+)
 _COLUMN_SHEETS = ("columns", "column_overrides")
 _COLUMN_CELLS = """
     object_id ordinal_position source_column_name target_column_name data_type is_nullable
@@ -60,7 +64,7 @@ def workbook_tables(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     of_objects = rows.withColumn("sheet", proper).dropna(subset="sheet")
     of_columns = rows.where(F.col("sheet").isin(*_COLUMN_SHEETS))
     return (
-        of_objects.selectExpr("row_id", "sheet", *_cells([*_OBJECT_CELLS, *workbook.SETTINGS])),
+        of_objects.selectExpr("row_id", "sheet", *_cells(_OBJECT_CELLS)),
         of_columns.selectExpr("row_id", *_cells(_COLUMN_CELLS)),
     )
 

@@ -14,17 +14,14 @@ from ingot.functions.values import DECLARED_TYPES
 from ingot.onboarding import output
 from ingot.onboarding.templates import (
     KNOWN_SETTINGS,
-    SECTIONS,
+    POLICY_FLAGS,
+    TABLE_PLACEHOLDER,
     Templates,
-    column_facts,
     id_from_name,
     setting,
 )
-from ingot.operators.keyed import lookup
 from ingot.plans.definition import DEFAULT_RETENTION_DAYS, SECURITY_FLAGS
-from ingot.plans.schema import MAX_COLUMNS
 from ingot.quality.checks import ROW_COUNT
-from ingot.session import checkpoint
 
 _DEFAULTS = {
     "target.storage_name": output.DEFAULT_STORAGE,
@@ -35,111 +32,127 @@ _DEFAULTS = {
     "security.classification": "internal",
     "security.access_group": output.DEFAULT_ACCESS_GROUP,
 }
+# The settings that name one of a few words, which people write in any case.
+_WORDS = """
+    source.source_type source.load_strategy extraction.file_type target.format target.write_mode
+    target.compression schema_policy.mode schema_policy.default_unmodeled_type""".split()
+# The settings that people fill with N/A where they do not apply.
+_MAY_NOT_APPLY = """
+    database_name schema_name table_name query fetch_size incremental_column watermark_type
+    incremental_parameter pagination_type rate_limit_per_minute""".split()
 _IS_MASKED = "lower(mask_policy) != 'none'"
+_COLUMN = """struct(
+    row_id AS order, lower(column_name) AS name,
+    struct(
+        lower(data_type) AS type, is_nullable AS nullable, lower(mask_policy) AS mask_policy,
+        column_name AS source_column_name
+    ) AS settings,
+    is_primary_key AS is_key)"""
 
 
-def import_templates(templates: Templates, folder: str, now: datetime) -> DataFrame:
-    """Write a definition with all its columns for each valid template, and report on all."""
-    drafts = templates.forms().select("workbook", "column_count", _document().alias("document"))
-    return _import(drafts, templates.column_rows(), ["workbook"], folder, now)
+def import_templates(templates: Templates, folder: str | None, now: datetime) -> DataFrame:
+    """Write a definition with all its columns for each valid template, and report on all.
 
+    A template of several tables is left to ``import_tables``. Without a folder nothing is written.
+    """
+    table = F.nvl("first_table", _extraction("table_name"))
+    query = F.replace(_extraction("query"), F.lit(TABLE_PLACEHOLDER), table)
+    own = {"extraction.table_name": table, "extraction.query": F.nvl(query, _extraction("query"))}
+    drafts = templates.forms().select(
+        "workbook",
+        "column_count",
+        "separators",
+        setting("source.load_strategy").alias("given_load_strategy"),
+        _document(own).alias("document"),
+    )
+    checked = _checked(drafts, several_tables="separators > 1")
+    columns = templates.column_rows().selectExpr("workbook", f"{_COLUMN} AS column")
+    return _conclude(output.with_listed_columns(checked, columns, ["workbook"]), folder, now)
 
-def import_tables(templates: Templates, folder: str, now: datetime) -> DataFrame:
+
+def import_tables(templates: Templates, folder: str | None, now: datetime) -> DataFrame:
     """Write a compact definition for each valid table of each template, and report on all.
 
     It declares only key, watermark and masked columns, and leaves the others to discovery. A
     table with a masked column holds personal data and requires masking, and one without does not
-    require it, whatever its template says about the whole source.
+    require it, whatever its template says about the whole source. Without a folder nothing is
+    written.
     """
-    owner, forms = ["workbook", "separator"], checkpoint(templates.forms())
-    special = templates.columns().where(f"is_primary_key OR is_watermark OR {_IS_MASKED}")
-    columns = checkpoint(special.withColumnRenamed("table_name", "separator"))
-    of_columns = columns.groupBy(*owner).agg(
-        F.expr("count(*) AS declared"),
-        F.expr(f"any({_IS_MASKED}) AS masked"),
-        F.expr("min_by(column_name, if(is_watermark, row_id, NULL)) AS watermark_column"),
+    special = f"is_column AND (is_primary_key OR is_watermark OR {_IS_MASKED})"
+    tables = templates.objects(
+        F.expr(f"sort_array(collect_list({_COLUMN}) FILTER (WHERE {special})) AS listed"),
+        F.expr(f"any(is_column AND {_IS_MASKED}) AS masked"),
+        F.expr("min_by(column_name, if(is_column AND is_watermark, row_id, NULL)) AS watermark"),
     )
-    separator = F.expr("if(separated, table_name, NULL)")
-    tables = templates.objects(forms).withColumn("separator", separator)
-    with_settings = lookup(tables, forms.select("workbook", "settings"), ["workbook"])
-    masked, name = F.expr("masked IS TRUE"), setting("source.object_name")
+    separator, masked = F.expr("if(separated, table_name, NULL)"), F.col("masked")
     own = {
         "source.object_id": F.col("object_id"),
-        "source.object_name": F.coalesce("separator", name, "table_name"),
+        "source.object_name": F.coalesce(separator, setting("source.object_name"), "table_name"),
         "extraction.table_name": F.col("table_name"),
-        "extraction.query": F.col("query_text"),
-        "extraction.incremental_column": F.nvl("watermark_column", _incremental_column()),
+        "extraction.query": _applicable(F.col("query_text")),
+        "extraction.incremental_column": F.nvl("watermark", _extraction("incremental_column")),
+        "schema_policy.mode": F.expr("if(size(listed) > 0, 'hybrid', 'infer')"),
         "security.masking_required": masked,
         "security.contains_pii": masked | flag(setting("security.contains_pii"), False),
     }
-    policy = F.expr("struct(if(declared > 0, 'hybrid', 'infer') AS mode) AS schema_policy")
-    drafts = lookup(with_settings, of_columns, owner).select(
-        *owner,
-        or_else("declared", 0).alias("column_count"),
-        _document(own, policy).alias("document"),
-    )
-    return _import(drafts, columns, owner, folder, now)
-
-
-def _import(
-    drafts: DataFrame, columns: DataFrame, owner: list[str], folder: str, now: datetime
-) -> DataFrame:
-    facts = column_facts(columns, owner, {"mistyped": f"data_type NOT IN {DECLARED_TYPES}"})
-    # A draft is held to the catalog's rules. Its columns are judged before they are gathered.
-    rules = definition_rules("extraction.incremental_column") | {
-        "empty_object_id": "object_id = ''",
-        "unsupported_column_type": "mistyped",
-        "duplicate_column": "duplicate_column",
-        "too_many_columns": f"column_count > {MAX_COLUMNS}",
+    declared = F.expr("bigint(size(listed)) AS column_count")
+    drafts = tables.select("workbook", "listed", declared, _document(own).alias("document"))
+    return _conclude(_checked(drafts), folder, now)
+
+
+def _checked(drafts: DataFrame, **further_rules: str) -> DataFrame:
+    """Add each draft's ``object_id``, and the ``problems`` of its settings."""
+    rules = definition_rules("extraction.incremental_column") | further_rules
+    del rules["unsupported_column_type"]
+    rules["empty_object_id"] = "object_id = ''"
+    rules["table_placeholder"] = f"contains(extraction.query, '{TABLE_PLACEHOLDER}')"
+    problems = all_labels(rules).alias("problems")
+    checked = drafts.select("*", "document.*").select(*drafts.columns, "object_id", problems)
+    return output.with_repeated_ids(checked)
+
+
+def _conclude(drafts: DataFrame, folder: str | None, now: datetime) -> DataFrame:
+    of_columns = {
+        "unsupported_column_type": f"exists(listed, c -> c.settings.type NOT IN {DECLARED_TYPES})",
+        "duplicate_column": "size(array_distinct(listed.name)) < size(listed)",
     }
-    checked = (
-        lookup(drafts, facts, owner)
-        .select("*", "document.*")
-        .withColumn("problems", all_labels(rules))
-        .select(*owner, "object_id", "document", "column_count", "problems")
-    )
-    outcomes = output.with_status(output.with_repeated_ids(checked))
-    report = output.write_report(outcomes, output.IMPORT_STATUSES, folder)
-    listed = columns.selectExpr(
-        *owner,
-        "row_id AS order",
-        "lower(column_name) AS name",
-        "is_primary_key AS is_key",
-        "struct(data_type AS type, is_nullable AS nullable, mask_policy, "
-        "column_name AS source_column_name) AS settings",
-    )
-    output.write_documents(output.with_columns(output.imported(report), listed, owner), now, folder)
-    return report
+    checked = drafts.withColumn("problems", F.concat("problems", all_labels(of_columns)))
+    return output.conclude(checked, folder, now)
 
 
-def _document(own: dict[str, Column] | None = None, *further_sections: Column) -> Column:
+def _document(own: dict[str, Column]) -> Column:
     """A form's settings as a definition without columns. ``own`` values replace the form's."""
-    values = {name: setting(name) for name in KNOWN_SETTINGS} | _derived_settings() | (own or {})
-    sections: dict[str, list[Column]] = {section: [] for section in SECTIONS}
+    values = {name: setting(name) for name in KNOWN_SETTINGS} | _derived_settings() | own
+    sections: dict[str, list[Column]] = {}
     for path, value in values.items():
         section, name = path.split(".")
-        sections[section].append(value.alias(name))
+        written = F.lower(value) if path in _WORDS else value
+        sections.setdefault(section, []).append(written.alias(name))
     top = sections.pop("source")
-    nested = (F.struct(*fields).alias(section) for section, fields in sections.items())
-    return F.struct(*top, *nested, *further_sections)
+    return F.struct(*top, *(F.struct(*fields).alias(name) for name, fields in sections.items()))
 
 
 def _derived_settings() -> dict[str, Column]:
     checks = joined(comma_items(setting("audit.dq_checks")), ROW_COUNT)
+    key = comma_items(_applicable(setting("audit.primary_key")))
     days = count(setting("security.raw_payload_retention_days"))
     return {
         **{name: or_else(setting(name), default) for name, default in _DEFAULTS.items()},
         **{f"security.{name}": flag(setting(f"security.{name}"), False) for name in SECURITY_FLAGS},
+        **{f"schema_policy.{n}": flag(setting(f"schema_policy.{n}"), None) for n in POLICY_FLAGS},
+        **{f"extraction.{name}": _extraction(name) for name in _MAY_NOT_APPLY},
         "source.object_id": F.nvl(setting("source.object_id"), id_from_name("workbook")),
         "source.enabled": flag(setting("source.enabled"), True),
         "extraction.db_type": database_kind(setting("extraction.db_type")),
-        "extraction.incremental_column": _incremental_column(),
         "audit.dq_checks": F.split(checks, ","),
-        "audit.primary_key": F.nullif(comma_items(setting("audit.primary_key")), F.array()),
+        "audit.primary_key": F.nullif(key, F.array()),
         "security.raw_payload_retention_days": or_else(days, DEFAULT_RETENTION_DAYS),
     }
 
 
-def _incremental_column() -> Column:
-    given = setting("extraction.incremental_column")
+def _extraction(name: str) -> Column:
+    return _applicable(setting(f"extraction.{name}"))
+
+
+def _applicable(given: Column) -> Column:
     return F.when(~mentions(given, r"\A(?:na\z|n/a)"), given)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from ingot.functions.names import slug, stem
 from ingot.functions.text import attribute, cell, flag, mentions, or_else, texts_array, trim
-from ingot.operators.keyed import computed_once, lookup, stack
+from ingot.operators.keyed import computed_once, lookup
 from ingot.operators.ordered import LARGE_GROUP, running, running_max
 from ingot.operators.unique_names import unique_names
 from ingot.plans.definition import SECURITY_FLAGS
 from ingot.session import checkpoint
 
 SECTIONS = ("source", "extraction", "target", "audit", "security")
+POLICY_FLAGS = ("allow_schema_evolution", "include_unmodeled_columns", "infer_types")
+TABLE_PLACEHOLDER = "<TABLE_NAME>"
 # What the name of a setting contains if its value may be a secret.
 SECRET_NAMES = "password|secret|token|credential|api[_ -]?key"
 
@@ -42,6 +44,7 @@ KNOWN_SETTINGS = REQUIRED_SETTINGS + _in_sections(
         file_type path delimiter header encoding quote_char escape_char expected_file_pattern
         base_url endpoint method auth_type pagination_type response_record_path
         incremental_parameter rate_limit_per_minute""",
+    schema_policy=" ".join([*POLICY_FLAGS, "mode", "default_unmodeled_type"]),
     target="write_mode compression partition_by",
     audit="dq_checks primary_key",
     security=" ".join([*SECURITY_FLAGS, "raw_payload_retention_days"]),
@@ -78,15 +81,20 @@ class Templates:
         A setting's last row counts, even if it is blank. ``names_secret`` tells whether any
         filled-in setting looks as if it held a secret.
         """
-        name = f"if(section IN {SECTIONS}, section || '.' || field, NULL) AS name"
+        name = f"""CASE
+            WHEN section IN {SECTIONS} THEN section || '.' || field
+            WHEN section IN ('schema policy', 'schema_policy') THEN 'schema_policy.' || field
+        END AS name"""
         known = f"name IN {KNOWN_SETTINGS} AND value IS NOT NULL"
         secret = F.isnotnull("value") & mentions("name", SECRET_NAMES)
+        secret &= ~F.col("name").startswith("schema_policy.")
         gathered = (
             self._rows.groupBy("workbook", F.expr(name))
             .agg(
                 cell(F.max_by("filled_value", "row_id")).alias("value"),
                 F.expr("count_if(is_column) AS column_count"),
                 F.expr("count(separator) AS separators"),
+                F.expr("min(nullif(separator, '')) AS first_table"),
             )
             .withColumn("entry", F.expr(f"if({known}, struct(name, value), NULL)"))
             .groupBy("workbook")
@@ -95,6 +103,7 @@ class Templates:
                 F.bool_or(secret).alias("names_secret"),
                 F.expr("sum(column_count) AS column_count"),
                 F.expr("sum(separators) AS separators"),
+                F.expr("min(first_table) AS first_table"),
             )
         )
         in_order = F.transform(texts_array(KNOWN_SETTINGS), lambda known: F.col("given")[known])
@@ -109,22 +118,23 @@ class Templates:
         in_tables = self._in_tables().where("is_column")
         return in_tables.select("row_id", "workbook", "table_name", *_column_attributes())
 
-    def objects(self, forms: DataFrame | None = None) -> DataFrame:
+    def objects(self, *of_columns: Column) -> DataFrame:
         """One source object per table of each template, with an id that is unique in it.
 
-        ``separated`` is false for the one object of a template without separators. Pass the
-        ``forms`` if they are stored already.
+        ``separated`` is false for the one object of a template without separators. With aggregates
+        ``of_columns``, over a table's rows and their attributes, it also has its ``settings``.
         """
         tables = (
             self._in_tables()
-            .dropna(subset="table_name")
+            .select("*", *_column_attributes())
             .groupBy("workbook", F.col("table_name").alias("separator"))
-            .agg(F.expr("min(row_id) AS row_id"), F.expr("count_if(is_column) AS table_columns"))
+            .agg(F.expr("min(row_id) AS row_id"), F.expr("count_if(is_column) AS n"), *of_columns)
         )
-        described = (checkpoint(self.forms()) if forms is None else forms).select(
+        carried = [*tables.columns[4:], "settings"] if of_columns else []
+        described = self.forms().select(
             "workbook",
-            "column_count",
             "separators",
+            "settings",
             setting("source.object_id").alias("object_id"),
             setting("source.source_system").alias("source_system"),
             setting("extraction.database_name").alias("database_name"),
@@ -132,7 +142,7 @@ class Templates:
             setting("extraction.query").alias("query"),
         )
         split = lookup(tables, described, ["workbook"], "inner")
-        drafts = stack([split, described.where("separators = 0")]).selectExpr(
+        drafts = split.where("separator IS NOT NULL OR separators = 0").selectExpr(
             "workbook",
             "row_id",
             "separator IS NOT NULL AS separated",
@@ -140,21 +150,22 @@ class Templates:
                 concat_ws('_', source_system, database_name, separator),
                 nvl(object_id, concat_ws('_', source_system, table_name))) AS base""",
             "nvl(separator, table_name) AS table_name",
-            "if(separated, replace(query, '<TABLE_NAME>', separator), query) AS query_text",
-            "nvl(table_columns, column_count) AS column_count",
+            f"if(separated, replace(query, '{TABLE_PLACEHOLDER}', separator), query) AS query_text",
+            "n AS column_count",
+            *carried,
         )
         unmarked = mentions(stem("workbook"), r"_archive\z") & ~slug("base").endswith("_archive")
         base = F.concat_ws("_", slug("base"), F.when(unmarked, "archive"))
         based = checkpoint(drafts.withColumn("base", base))
-        return unique_names(based, ["workbook"], ["row_id"], "base", "object_id").select(
-            "workbook", "object_id", "table_name", "query_text", "column_count", "separated"
-        )
+        named = unique_names(based, ["workbook"], ["row_id"], "base", "object_id")
+        facts = ["table_name", "query_text", "column_count", "separated", *carried]
+        return named.select("workbook", "object_id", *facts)
 
     def _in_tables(self) -> DataFrame:
-        """The separators and column rows. A long template is scanned in blocks of row ids."""
-        latest_separator = running_max(F.expr("if(is_column, NULL, struct(row_id, separator))"))
+        """All rows with their ``table_name``. A long template is scanned in blocks of row ids."""
+        latest_separator = running_max(F.expr("nvl2(separator, struct(row_id, separator), NULL)"))
         return running(
-            self._rows.where("is_column OR separator IS NOT NULL"),
+            self._rows,
             ["workbook"],
             ["row_id"],
             {"latest": latest_separator},

@@ -80,6 +80,9 @@ RULES = {
     "duplicate_column": "duplicate_column",
     "unsupported_type": "unsupported_type",
 }
+# What a row of the audit sheet may give beside the name of its check.
+CHECK_CELLS = ("severity", "check_config")
+_DEFAULT_CHECK = f"struct('{ROW_COUNT}' AS name, NULL AS severity, NULL AS check_config)"
 _CHECKED = ("source_type", "load_strategy", "schema_mode", "connection_name", "table_name")
 _OF_READING = (
     "watermark_column",
@@ -102,11 +105,20 @@ class Workbook:
 
     def objects(self, overrides: DataFrame) -> DataFrame:
         """One row per object, with all ``SETTINGS``, its checks and the faults of its columns."""
-        check = F.when(F.expr(f"sheet = '{AUDITS}' AND is_enabled"), cell("dq_check"))
-        checks = F.expr("listagg(dq_check, ',') WITHIN GROUP (ORDER BY row_id) AS dq_checks")
-        picked = self._picked(SETTINGS, checks, rows=self._rows.withColumn("dq_check", check))
+        severity, config = (
+            cell(name) if name in self._cells else F.expr("string(NULL)") for name in CHECK_CELLS
+        )
+        check = F.struct(
+            cell("dq_check").alias("name"),
+            F.lower(severity).alias("severity"),
+            config.alias("check_config"),
+        )
+        is_check = F.expr(f"sheet = '{AUDITS}' AND is_enabled") & F.isnotnull(cell("dq_check"))
+        in_order = F.collect_list(F.when(is_check, F.struct("row_id", check.alias("check"))))
+        picked = self._picked(SETTINGS, F.sort_array(in_order)["check"].alias("checks"))
+        checks = f"if(size(checks) > 0, checks, array({_DEFAULT_CHECK})) AS checks"
         resolved = self._with_system(picked.where(F.isnotnull(_row(OBJECTS))), SETTINGS).select(
-            "object_id", "source_system", "dq_checks", *self._resolved(SETTINGS)
+            "object_id", "source_system", F.expr(checks), *self._resolved(SETTINGS)
         )
         mode = "nvl(nullif(schema_mode, 'auto'), if(column_count > 0, 'hybrid', 'infer'))"
         days = or_else(F.nullifzero(count("retention_days")), DEFAULT_RETENTION_DAYS)
@@ -115,7 +127,7 @@ class Workbook:
                 "object_name": F.nvl("object_name", "table_name"),
                 "schema_mode": F.expr(mode),
                 "retention_days": days,
-                "dq_checks": or_else("dq_checks", ROW_COUNT),
+                "dq_checks": F.array_join("checks.name", ","),
                 "column_count": or_else("column_count", 0),
                 **{name: flag(name, False) for name in SECURITY_FLAGS},
                 **_reading(),

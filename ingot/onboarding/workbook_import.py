@@ -11,7 +11,7 @@ from ingot.functions.text import all_labels
 from ingot.onboarding import output
 from ingot.onboarding.workbook import RULES, Workbook
 from ingot.plans.definition import SECURITY_FLAGS
-from ingot.plans.schema import MAX_COLUMNS
+from ingot.session import checkpoint
 
 # What else would keep a definition from being run, beside the rules of the workbook itself.
 _FURTHER_RULES = {
@@ -21,8 +21,11 @@ _FURTHER_RULES = {
         OR source_type = 'api' AND (base_url IS NULL OR endpoint IS NULL)""",
     "no_watermark_column": """
         source_type = 'database' AND load_strategy = 'incremental' AND watermark_column IS NULL""",
-    "too_many_columns": f"column_count > {MAX_COLUMNS}",
 }
+# A check is listed by its name alone, unless it has a severity or settings.
+_CHECKS = """transform(checks, check -> if(
+    nvl(check.severity, check.check_config) IS NULL, check.name::variant, parse_json(to_json(check))
+))"""
 _DOCUMENT = f"""struct(
     object_id, source_system, source_type, object_name, true AS enabled, load_strategy,
     struct(
@@ -43,11 +46,15 @@ _DOCUMENT = f"""struct(
         storage_name, zone, 'parquet' AS format, write_mode, 'snappy' AS compression,
         split(partition_by, ',') AS partition_by
     ) AS target,
-    struct(split(dq_checks, ',') AS dq_checks, NULL AS primary_key) AS audit,
+    struct({_CHECKS} AS dq_checks, NULL::array<string> AS primary_key) AS audit,
     struct(
         classification, {", ".join(SECURITY_FLAGS)}, access_group,
         retention_days AS raw_payload_retention_days
     ) AS security)"""
+_COLUMN = """struct(
+    struct(ordinal, row_id) AS order, column_name AS name,
+    struct(data_type AS type, is_nullable AS nullable, mask_policy, source_column_name) AS settings,
+    is_primary_key AS is_key)"""
 
 
 def import_workbook(
@@ -55,17 +62,6 @@ def import_workbook(
 ) -> DataFrame:
     """Every object's settings, ``problems`` and ``status``. Without a folder nothing is written."""
     checked = workbook.objects(overrides).withColumn("problems", all_labels(RULES | _FURTHER_RULES))
-    if folder is None:
-        return output.with_status(checked)
-    report = output.write_report(output.with_status(checked), output.IMPORT_STATUSES, folder)
-    columns = overrides.selectExpr(
-        "object_id",
-        "struct(ordinal, row_id) AS order",
-        "column_name AS name",
-        "is_primary_key AS is_key",
-        "struct(data_type AS type, is_nullable AS nullable, mask_policy, source_column_name) "
-        "AS settings",
-    )
-    valid = output.imported(report).select("object_id", F.expr(_DOCUMENT).alias("document"))
-    output.write_documents(output.with_columns(valid, columns, ["object_id"]), now, folder)
-    return report
+    drafts = checkpoint(checked.withColumn("document", F.expr(_DOCUMENT)))
+    columns = overrides.selectExpr("object_id", f"{_COLUMN} AS column")
+    return output.conclude(output.with_listed_columns(drafts, columns, ["object_id"]), folder, now)

@@ -26,16 +26,22 @@ LISTING_SCHEMA = (
 )
 
 
-def list_store(spark: SparkSession, root: str, zone: str = "bronze") -> DataFrame:
+def list_store(
+    spark: SparkSession, root: str, zone: str = "bronze", side_outputs: bool = False
+) -> DataFrame:
     """One row per file of a zone, with its path relative to the storage's ``root``.
 
+    With ``side_outputs``, the staged rows and the reports of all runs are listed too.
+
     A data file has the ``row_count`` of its footer, and a manifest its text. The work is spread
     anew after each step down, so one object with most of the runs holds nothing up. Every action
     lists the store again; write the result before using it twice.
     """
     address = re.sub("^s3a:", "s3:", Files(spark, root).address(root))
     files, base = FileSystem.from_uri(address.removeprefix("file:"))
-    found = spark.sql("SELECT :start AS path", {"start": f"{base}/{zone}"})
+    folders = (zone, "staging", "reports") if side_outputs else (zone,)
+    starts = [f"{base}/{name}" for name in folders]
+    found = spark.sql("SELECT explode(:starts) AS path", {"starts": starts})
     for depth in _LEVELS:
         found = expand(found, "path", partial(_descend, files, depth), "path string")
         found = found.repartition(spark.sparkContext.defaultParallelism, "path")

@@ -325,6 +325,27 @@ def schedule_plan(tables):
         yield one.path, job_name(one), load_type(one), schedule, retries, active, problem
 
 
+def schedule_settings(tables):
+    by_path = {one.path: one for one in definitions(tables)}
+    for path, name, kind, schedule, _, _, problem in schedule_plan(tables):
+        one, own = by_path[path], Settings(dig(by_path[path].mapping, "orchestration"))
+        start = typed(cell(own["start_date"]) or "2024-01-01", "date")
+        catchup = typed(cell(own["catchup"]) or "false", "boolean")
+        delay = typed(cell(own["retry_delay_minutes"]) or cell(own["retry_delay"]) or "5", "bigint")
+        priority = own.number("priority_weight")
+        items = map(text_of, own.items("tags") or (own["tags"] or "").split(","))
+        tags = [one["source_type"], one["source_system"], kind, *filter(None, map(cell, items))]
+        bad_priority = cell(own["priority_weight"]) and (priority or 0) < 1
+        problems = {
+            "bad_start_date": start is None,
+            "bad_catchup": catchup is None,
+            "bad_number": delay is None or delay < 0 or bad_priority,
+        }
+        if one.enabled and kind == "ongoing":
+            settings = start, catchup, delay, cell(own["pool"]), priority, ",".join(tags)
+            yield path, name, schedule, *settings, problem or first_true(problems)
+
+
 def stored_watermarks(tables):
     events = sorted(tables["run_log"], key=lambda event: (event.event_at, event.event_id))
     outcomes = (e for e in events if e.event_type in ("RUNNING", "SUCCESS", "FAILED"))

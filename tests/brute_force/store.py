@@ -119,3 +119,34 @@ def retention_expired_folders(tables):
         if object_id is not None and created and (NOW.date() - created.date()).days > days:
             sizes = len(folder.files), sum(file.size_bytes for file in folder.files)
             yield folder.path, object_id, days, created.date() + timedelta(days), *sizes
+
+
+def bronze_cleanup_plan(tables):
+    events = sorted(tables["run_log"], key=lambda event: (event.event_at, event.event_id))
+    last = {e.run_id: e for e in events if e.event_type in ("RUNNING", "SUCCESS", "FAILED")}
+    modes = [(one["object_id"], one["target.write_mode"]) for one in definitions(tables)]
+    runs = [f for f in committed(tables) if f.path.split("/")[-1].startswith("run_id=")]
+    overwrites = [f for f in runs if (f.field("object_id") or "", "overwrite") in modes]
+
+    def order(folder):
+        return folder.marker.modified_at, folder.marker.file_path
+
+    for folder in folders(tables):
+        day, _, name = folder.path.rpartition("/")
+        event = last.get(name[7:]) if name.startswith("run_id=") else None
+        status, is_run = event and event.event_type, folder.committed and name.startswith("run_id=")
+        of_day = (one for one in overwrites if one.path.rpartition("/")[0] == day)
+        replaced = is_run and any(order(one) > order(folder) for one in of_day)
+        listed = folder.manifest.get("target_files") if is_run else None
+        for file in folder.files:
+            unlisted = isinstance(listed, list) and file.file_path not in listed
+            reasons = {
+                "side_output": {"staging", "reports"} & set(folder.path.split("/")),
+                "uncommitted": name.startswith("run_id=") and not is_run,
+                "replaced": replaced,
+                "stray": unlisted and file is not folder.marker,
+            }
+            if reason := first_true(reasons):
+                active = status == "RUNNING" and event.event_at > NOW - timedelta(hours=1)
+                kept = active or (reason, status) == ("uncommitted", "SUCCESS")
+                yield file.file_path, reason, file.size_bytes, status, not kept

@@ -39,7 +39,8 @@ def test_a_second_incremental_run_finds_nothing_and_keeps_the_watermark(spark, o
 
 def test_csv_load_reports_rejected_files_and_keeps_undeclared_columns(spark, odd_dir, tmp_path):
     file_loads.ingest_csv_files(spark, odd_dir, tmp_path)
-    report = pq.read_table(only(tmp_path.rglob("rejected_files-*")), columns=["source_file_path"])
+    folder = only(tmp_path.rglob("rejected_files/**/run_id=*"))
+    report = pq.read_table(folder, columns=["source_file_path"])
     verdicts = files.csv_header_drift(plain_tables(odd_dir))
     assert_same_rows(report, [row[:1] for row in verdicts if row[-1] == "rejected"])
     assert "annual_kwh" in pq.read_schema(next(tmp_path.glob("lake/bronze/**/*.parquet"))).names
@@ -47,7 +48,8 @@ def test_csv_load_reports_rejected_files_and_keeps_undeclared_columns(spark, odd
 
 def test_api_load_reports_the_requests_that_broke_off(spark, odd_dir, tmp_path):
     api_loads.ingest_api_offset_pages(spark, odd_dir, tmp_path)
-    report = pq.read_table(only(tmp_path.rglob("paging-*")), columns=["request_id", "stop_reason"])
+    folder = only(tmp_path.rglob("paging/**/run_id=*"))
+    report = pq.read_table(folder, columns=["request_id", "stop_reason"])
     walks = api.walks(plain_tables(odd_dir), "load_metered")
     assert_same_rows(report, [(request_id, reason) for request_id, _, _, reason, _ in walks])
 

@@ -26,9 +26,11 @@ def test_a_scan_reads_once_without_a_shuffle_or_python(spark, sample_dir, job):
     assert not re.search("Exchange|Python|MapInArrow", plan)
 
 
-def test_a_feed_is_selected_in_the_scan_and_parsed_once(spark, sample_dir):
+def test_a_feed_is_selected_in_the_scan_and_parsed_once_each_for_columns_and_payload(
+    spark, sample_dir
+):
     plan = plan_of(api_reports.api_capture_unmapped(spark, sample_dir))
-    assert "EqualTo(feed,load_forecast)" in plan and plan.count("parseJson") == 1
+    assert "EqualTo(feed,load_forecast)" in plan and plan.count("parseJson") == 2
 
 
 @pytest.mark.parametrize(

@@ -3,9 +3,12 @@
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from ingot import Definition
 from ingot.cli import ready_made_jobs
+from ingot.errors import DefinitionError
 from ingot.jobs.site import SQL, expected_sql
 from tests.brute_force import api, catalog, files, schemas, store, templates, workbook
 from tests.brute_force.values import Number, grouped
@@ -35,6 +38,15 @@ def assert_no_cross_join(result):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def runnable_definitions(folder):
+    texts = pq.read_table(folder / "definitions")["file_content"].to_pylist()
+    definitions = [Definition.from_mapping(json.loads(text)) for text in texts]
+    for definition in definitions:
+        definition.require_enforceable()
+        assert "<TABLE_NAME>" not in definition.query
+    return definitions
+
+
 def test_every_job_is_tested():
     assert JOBS.keys() == {*WITH_SQL, *BRUTE_FORCE, *TESTED_APART}
 
@@ -92,12 +104,16 @@ def test_feed_receipts_count_every_record(spark, data_dir):
     receipts = JOBS["ingest_dropped_feeds"](spark, data_dir)
     assert_same_rows(
         receipts.selectExpr("* EXCEPT (problem)", "problem IS NOT NULL"),
-        [(*key, rows, False) for key, rows in counts.items()]
-        + [("work_orders", path, 0, True) for path in broken],
+        [
+            (feed, file.file_path, counts[feed, file.file_path], file.file_path in broken)
+            for feed in readers
+            for file in files.feed(tables, feed)
+            if feed != "readings" or file.file_path.endswith(".txt")
+        ],
     )
 
 
-def test_every_template_table_is_imported_or_reported(spark, data_dir):
+def test_every_template_table_is_imported_or_reported(spark, data_dir, tmp_path):
     tables, expected = plain_tables(data_dir), []
     forms = {form.name: form for form in templates.forms(tables)}
     for name, object_id, table, *_ in templates.split_template_objects(tables):
@@ -106,11 +122,23 @@ def test_every_template_table_is_imported_or_reported(spark, data_dir):
         declared = sum(column.is_key or column.is_watermark or column in masked for column in own)
         mode = "hybrid" if declared else "infer"
         expected.append((name, object_id, table, mode, declared, bool(masked)))
-    report = JOBS["import_template_tables"](spark, data_dir)
+    report = JOBS["import_template_tables"](spark, data_dir, str(tmp_path))
     assert_same_rows(report.drop("status", "problems"), expected)
+    outcomes = report.collect()
+    assert all((row.status == "imported") == (row.problems == "") for row in outcomes)
+    imported = sorted(row.object_id for row in outcomes if row.status == "imported")
+    assert sorted(one.object_id for one in runnable_definitions(tmp_path)) == imported
+
+
+@pytest.mark.parametrize("name", ["import_requirement_templates", "import_workbook_definitions"])
+def test_imports_write_only_definitions_that_run(spark, sample_dir, tmp_path, name):
+    JOBS[name](spark, sample_dir.replace("sf0.001", "sf0.01"), str(tmp_path))
+    assert runnable_definitions(tmp_path)
 
 
 def test_customers_land_under_their_masks(spark, data_dir):
+    with pytest.raises(DefinitionError, match="needs a key"):
+        JOBS["ingest_customers_masked"](spark, data_dir)
     landed = JOBS["ingest_customers_masked"](spark, data_dir, token_key="made up")
     statement = """
         SELECT

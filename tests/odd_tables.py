@@ -82,6 +82,8 @@ class _Maker(Random):
         for row in rows:
             if row["load_ts"] is not None:
                 row["load_ts"] = row["visible_ts"] - timedelta(row["load_ts"])
+        # The default date of SQL Server, at which a watermark starts.
+        rows[0] |= {"load_ts": datetime(1900, 1, 1, tzinfo=UTC), "visible_ts": MONTHS[0]}
         return rows + self.choices(rows, k=60)
 
     def customer_master(self):
@@ -226,7 +228,8 @@ class _Maker(Random):
             text = f"<order{attribute}>{inner}</order>"
             return self.choice([text] * 4 + [f"<group>{text}</group>", "<order/>"])
 
-        lines = ['<?xml version="1.0" encoding="UTF-8"?>', "<orders>", *self.several(order)]
+        root = self.choice(["<orders>", '<orders xmlns="urn:x">'])
+        lines = ['<?xml version="1.0" encoding="UTF-8"?>', root, *self.several(order)]
         return lines + self.choice([["</orders>"]] * 4 + [[], ["</orders>", "<orders/>"]])
 
     def api_responses(self):
@@ -247,7 +250,7 @@ class _Maker(Random):
                 rows.append(request | row)
         rows += [rows[0] | {"request_url": "again", "status_code": 503}] * 6
         self.shuffle(rows)
-        rows += [rows[0] | page for page in self.endless_pages()]
+        rows += [rows[0] | page for page in (*self.endless_pages(), *self.confusable_pages())]
         return [{"response_id": at} | row for at, row in enumerate(rows)]
 
     def endless_pages(self):
@@ -257,6 +260,18 @@ class _Maker(Random):
                 body = json.dumps({"data": [{}], "next": str(page + 1)})
                 yield request | {"page_no": page, "status_code": 200, "body": body}
 
+    def confusable_pages(self):
+        """Fields that share a key or a flat name with another."""
+        bodies = {
+            "load_metered": '{"items": [{"revision_no": 5}, {"revisionNo": 6, "revision_no": 7}]}',
+            "load_forecast": """{"data": [
+                {"modelRun": {"bandMw": {"low": 9.5}}, "confidence": {"value": 0.95}},
+                {"twice": 1, "twice": 1, "Twice": 3}]}""",
+        }
+        for request_id, (feed, body) in enumerate(bodies.items(), 200):
+            request = {"request_id": request_id, "feed": feed, "request_url": "1"}
+            yield request | {"page_no": 1, "page_size": 9, "status_code": 200, "body": body}
+
     def record_page(self, feed, page):
         hours = ["2026-02-03T04:00Z", "2026-02-03 04:00:00", *TIMES[:6]]
         zones = ["N", "n", " N", ""]
@@ -460,6 +475,13 @@ class _Maker(Random):
             schedule=[None, "@once", " @daily ", "NONE"],
             retries=[0, 3, 3, -1],
             max_active_runs=[1, 2, 2, 0],
+            start_date=[None, None, " 2026-02-03", "2026-02-30"],
+            catchup=[None, True, " No ", "maybe"],
+            retry_delay_minutes=[None, None, 0, "2.0", -1],
+            retry_delay=[None, 7, "soon"],
+            pool=[None, " slow "],
+            priority_weight=[None, 3, 3, 0, "high"],
+            tags=[None, "a, ,b ,a", [" x", "", None, "y,z"]],
         )
         checks = [[], ["row_count_gt_zero"], [" Row_Count_GT_Zero", " ", None], ["a", "A", "b"]]
         storages = [f"s{at}" for at in range(22)]
@@ -576,6 +598,11 @@ class _Maker(Random):
             files |= dict.fromkeys(self.sample(paths, self.randint(0, 3)), "{}")
             if self.random() < 0.9:
                 files[f"{folder}/_manifest.json"] = self.choice([self.manifest(paths)] * 9 + [None])
+        for at, object_id in enumerate(IDS * 2):
+            folder = f"bronze/day={at % 4}/run_id=r{at}"
+            files |= {f"{folder}/_manifest.json": json.dumps({"object_id": object_id})}
+        sides = ("staging/run_id=r5/a", "x/reports/y/a", "reportsx/a", "x/staging")
+        files |= dict.fromkeys(sides)
         facts = {"size_bytes": [0, 10, 2**40], "modified_at": MONTHS, "row_count": [5, 5, 0, None]}
         return [
             {"file_path": path, **self.draw(**facts), "manifest": text}

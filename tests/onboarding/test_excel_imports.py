@@ -11,13 +11,15 @@ from tests.workbooks import workbook
 TEMPLATE = """
     section    | field_name      | filled_value                  | field_path | notes
     Source     | source_system   | erp
-    Source     | source_type     | database
+    Source     | source_type     | Database
     Source     | object_name     | ledger
     Source     | load_strategy   | full
     Extraction | db_type         | SQL Server
     Extraction | connection_name | erp
     Extraction | database_name   | GL
     Extraction | query           | SELECT * FROM <TABLE_NAME>
+    Extraction | watermark_type  | N/A
+    Schema Policy | allow_schema_evolution | No
     Extraction | password        | made up for the test
     TABLE: Payees
     Schema     | PAYEE_ID        | type=integer; nullable=false  |            | Primary key
@@ -57,6 +59,10 @@ def test_a_workbook_of_objects(import_files):
         Load_Strategy="""
             object_id | initial_watermark_value | late_arriving_overlap
             customers | 2026-01-01T00:00:00Z    | 2 hours""",
+        Object_Audit="""
+            object_id | dq_check          | check_config        | severity
+            customers | row_count_gt_zero
+            customers | not_null          | columns=customer_id | Warning""",
         Columns="""
             object_id | ordinal_position | source_column_name | primary_key | mask_policy
             customers | 10               | Full Name          |             | redact
@@ -67,16 +73,32 @@ def test_a_workbook_of_objects(import_files):
     (customers,) = definitions.values()
     assert customers.column_names == ["customer_id", "full_name"]
     assert (customers.primary_key, customers.target.storage_name) == (("customer_id",), "lake")
-    assert str(customers.watermark.lower_bound(None)) == "2025-12-31 22:00:00+00:00"
+    assert str(customers.watermark.lower_bound(None)) == "2026-01-01 00:00:00+00:00"
+    assert str(customers.watermark.lower_bound("2026-01-02")) == "2026-01-01 22:00:00+00:00"
+    checks = [(check.columns, check.severity) for check in customers.checks]
+    assert checks == [((), "error"), (("customer_id",), "warning")]
 
 
 def test_a_template_as_one_object(spark, import_files, tmp_path):
-    definitions, _ = import_files("templates", Ledger_template_revised=workbook(Form=TEMPLATE))
+    single, several = workbook(Form=TEMPLATE.replace("TABLE: Codes", "")), workbook(Form=TEMPLATE)
+    definitions, failures = import_files("templates", Ledger_template_revised=single, two=several)
+    assert failures == [{"object_id": "two", "problems": ["several_tables"]}]
     assert definitions["ledger"].column_names == ["payee_id", "iban", "city", "code"]
+    assert definitions["ledger"].query == "SELECT * FROM Payees"
+    assert not definitions["ledger"].schema_policy.allow_schema_evolution
     assert "password" not in definitions["ledger"].extraction
     assert Catalog(spark, str(tmp_path / "catalog")).get("ledger").source_system == "erp"
 
 
+def test_a_dry_run_reports_what_the_loader_would_refuse_and_writes_nothing(command, tmp_path):
+    form = TEMPLATE.replace("TABLE: Codes", "Audit | dq_checks | no_such_check")
+    (tmp_path / "a.xlsx").write_bytes(workbook(Form=form))
+    folders = ["--output-dir", tmp_path / "import", "--yaml-dir", tmp_path / "tree"]
+    code, (line,) = command("import-workbooks", "templates", tmp_path, "--dry-run", *folders)
+    assert code == 1 and "Unknown quality check" in line
+    assert [path.name for path in tmp_path.iterdir()] == ["a.xlsx"]
+
+
 def test_a_template_as_one_compact_object_per_table(import_files):
     definitions, _ = import_files("tables", ledger=workbook(Form=TEMPLATE, Lists="type\nstring"))
     payees, codes = definitions["erp_gl_payees"], definitions["erp_gl_codes"]
@@ -85,7 +107,7 @@ def test_a_template_as_one_compact_object_per_table(import_files):
     assert (codes.columns, codes.schema_policy.mode) == ((), "infer")
 
 
-def test_tabbed_api_workbooks(import_files):
+def test_tabbed_api_workbooks(import_files, command, tmp_path):
     sheets = {
         "Ingestion_Template": """
             field_name           | filled_value
@@ -93,17 +115,21 @@ def test_tabbed_api_workbooks(import_files):
             endpoint             | /load/{day}
             response_record_path | $.data[*]
             pagination_type      | page_number
+            method               | GET
+            auth_type            | none
             retry_count          | 3""",
         "Query_Parameters": "parameter_name | value_template | required \n page | {page} | yes",
         "Runtime_Parameters": """
             parameter_name | default_strategy   | offset_days
             day            | days_ahead         | 2
             page           | pagination_counter""",
+        "Schema_Policy": "field_name | filled_value \n mode | hybrid",
         "Schema": """
             column_name | type      | source_json_path   | nullable | primary_key
             Start UTC   | timestamp | timeInterval.start | NOT NULL | y""",
     }
-    unresolved = workbook(**sheets | {"Runtime_Parameters": "parameter_name"})
+    fixed_day = "parameter_name | type | default_value \n day | Date | 2026-01-01"
+    unresolved = workbook(**sheets | {"Runtime_Parameters": fixed_day})
     definitions, failures = import_files("api", grid_load_template=workbook(**sheets), x=unresolved)
     assert failures == [{"object_id": "x", "problems": ["unresolved_placeholder"]}]
     load = definitions["grid_load"]
@@ -112,3 +138,9 @@ def test_tabbed_api_workbooks(import_files):
     assert not load.columns[0].nullable and load.extraction["retry_count"] == 3
     assert load.extraction["query_parameters"]["page"]["required"]
     assert [one["name"] for one in load.extraction["runtime_parameters"]] == ["day", "page"]
+
+    code, lines = command("grade-workbooks", "api", tmp_path)
+    assert code == 1 and sorted(tuple(json.loads(line).values()) for line in lines) == [
+        ("grid_load_template.xlsx", "fail", "Response", "missing_sheet", ""),
+        ("x.xlsx", "fail", "Response", "missing_sheet,unresolved_placeholder", "static_date"),
+    ]

@@ -1,10 +1,11 @@
 from pathlib import Path
 
 from ingot import SparkTables
+from ingot.audit.cleanup import cleanup_plan
 from ingot.audit.inventory import reconcile_row_counts, run_inventory
 from ingot.session import checkpoint
 from ingot.store.listing import list_store
-from tests.support import define, rows_of
+from tests.support import NOW, define, rows_of
 
 
 def test_audits_of_a_real_store_find_its_damage(spark, loader, tmp_path):
@@ -31,5 +32,24 @@ def test_audits_of_a_real_store_find_its_damage(spark, loader, tmp_path):
     assert states == dict.fromkeys(folders, "complete") | {"cut_manifest": "bad_manifest"}
 
 
+def test_the_cleanup_of_a_real_store_spares_what_readers_and_active_runs_need(spark, loader):
+    source, snapshot = SparkTables({"things": spark.range(3)}), {"write_mode": "overwrite"}
+    for run_id in ("replaced", "standing"):
+        loader.run(define(target=snapshot), source, run_id=run_id, now=NOW).require_success()
+    loader.run(define(audit={"dq_checks": ["id_positive"]}), source, run_id="refused", now=NOW)
+    loader.start(define(), run_id="active", now=NOW).report("notes", spark.range(1))
+
+    listing = checkpoint(list_store(spark, loader.bronze(define()).root, side_outputs=True))
+    undefined = spark.createDataFrame([], "object_id string, target struct<write_mode string>")
+    plan = cleanup_plan(listing, undefined, loader.ledger.events(), NOW)
+    plan = plan.where("NOT file_path RLIKE '(_SUCCESS|[.]crc)$'")
+    run_id = "regexp_extract(file_path, 'run_id=([a-z]+)')"
+    assert set(rows_of(plan.selectExpr(run_id, "reason", "ledger_status", "removable"))) == {
+        ("replaced", "replaced", "SUCCESS", True),
+        ("refused", "side_output", "FAILED", True),
+        ("active", "side_output", "RUNNING", False),
+    }
+
+
 def test_an_absent_store_is_empty(spark, tmp_path):
     assert list_store(spark, str(tmp_path / "nothing here")).count() == 0
