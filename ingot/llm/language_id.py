@@ -69,10 +69,11 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
-    """Learn from every row that has a ``lang`` and a ``text``; a repeated row counts again.
+    """Learn from the ``text`` of every row that has a ``lang``; a repeated row counts again.
 
-    A language none of whose texts has a letter is not learned. No rows give a model without
-    languages. More than ``MAX_LANGUAGES`` labels are refused.
+    A null or empty text adds only to its language's prior, and a language none of whose texts has
+    a letter is not learned. No rows give a model without languages. More than ``MAX_LANGUAGES``
+    labels are refused.
     """
     tune(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
