@@ -62,7 +62,8 @@ def jaccard_classes(
     corpus = one_row_per_id(texts(docs), "doc_id", "text")
     signed = checkpoint(map_texts(corpus, partial(_sign, shingle_words, seed), _SIGNATURES))
     distinct = classes.distinct_items(signed)
-    candidates = _candidates(signed, distinct.select("id"), threshold, recall, bucket_limit)
+    with_words = signed.where("digest IS NOT NULL")
+    candidates = _candidates(with_words, distinct.select("id"), threshold, recall, bucket_limit)
 
     def contents(ids: DataFrame) -> DataFrame:
         return corpus.toDF("id", "content").join(id_set(ids), "id", "semi")

@@ -47,7 +47,8 @@ def test_the_sample_matches_aligning_all_pairs_that_share_a_rare_line(spark, sam
         for line in own:
             holders[line].add(n)
     for n, own in docs.items():
-        for source in {m for line in own if len(holders[line]) <= 16 for m in holders[line] if m < n}:
+        rare = (holders[line] for line in own if len(holders[line]) <= 16)
+        for source in {holder for group in rare for holder in group if holder < n}:
             matched = dict(patience_diff(own, docs[source]))
             shifts = groupby(range(len(own)), lambda i: matched[i] - i if i in matched else None)
             for block in (list(run) for shift, run in shifts if shift is not None):

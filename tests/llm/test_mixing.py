@@ -15,8 +15,8 @@ def reshared(sizes, weights, total):
     capped = set()
     while True:
         left = total - sum(2 * sizes[n] for n in capped)
-        weight = sum(w for n, w in enumerate(weights) if n not in capped)
-        targets = [2 * sizes[n] if n in capped else left * w / weight for n, w in enumerate(weights)]
+        unit = left / sum(w for n, w in enumerate(weights) if n not in capped)
+        targets = [2 * sizes[n] if n in capped else unit * w for n, w in enumerate(weights)]
         if not (over := {n for n, target in enumerate(targets) if target > 2 * sizes[n]}):
             return targets
         capped |= over
@@ -46,7 +46,8 @@ def numbered_words(doc_id, count):
 def test_targets_match_resharing_step_by_step(sources):
     sizes, weights = zip(*sources)
     total = 1.5 * sum(sizes)
-    assert capped_targets(sizes, weights, total, 2) == pytest.approx(reshared(sizes, weights, total))
+    expected = reshared(sizes, weights, total)
+    assert capped_targets(sizes, weights, total, 2) == pytest.approx(expected)
 
 
 @settings(deadline=None)

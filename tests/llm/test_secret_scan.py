@@ -19,7 +19,8 @@ def labelled(seed, count):
     """Only the value, only the neighbouring words, or only the path gives a false alarm away."""
     chance, rows = random.Random(seed), []
     for _ in range(count):
-        key = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 30)))
+        length = chance.randint(20, 30)
+        key = "".join(chance.choices(string.ascii_letters + string.digits, k=length))
         wordy = "".join(word.title() for word in chance.choices(DICTIONARY, k=4))
         lead = chance.choice(["token = ", "password: ", ""])
         rows.append((chance.choice(["app/main.py", None]), lead, key, "", True))
