@@ -265,5 +265,5 @@ def _add_load_commands(command: Callable) -> None:
         "--timeout-minutes",
         type=int,
         default=RUN_TIMEOUT // timedelta(minutes=1),
-        help="after how long an unfinished run counts as dead; 0 takes it over at once",
+        help="after how long a silent run counts as dead; 0 takes it over at once",
     )

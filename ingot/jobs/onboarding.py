@@ -115,7 +115,8 @@ def import_requirement_templates(
     A template without an object id is named after its file. One that fails stops no other.
     """
     report = import_templates(_templates(spark, data_dir), output_folder(spark, output_dir), now)
-    return report.select("workbook", "document.*", "given_load_strategy", "column_count").selectExpr(
+    settings = report.select("workbook", "document.*", "given_load_strategy", "column_count")
+    return settings.selectExpr(
         "workbook",
         "object_id",
         "source_system",

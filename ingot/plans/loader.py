@@ -71,7 +71,8 @@ class Loader:
         except (DefinitionError, ConcurrentWrite) as error:
             return _logged(RunResult(definition.object_id, "REJECTED", error=error))
         try:
-            run.write(source.extract(run), once_by)
+            with self.ledger.keeping_alive(definition.object_id):
+                run.write(source.extract(run), once_by)
             run.publish()
         except Exception as error:
             return _logged(run.fail(error))

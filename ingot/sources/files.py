@@ -114,9 +114,8 @@ class FileSource(ABC):
     def _workbooks(self, run: Run, dialect: Dialect) -> DataFrame:
         """Unpacked once, unless storing the cells would leave masked values in clear."""
         sheet = run.definition.extraction.get("sheet_name")
-        wanted = F.col("sheet") == str(sheet) if sheet else F.col("sheet_no") == 1
         files = self.whole_files(run.spark, run.definition.extraction)
-        rows = sheet_rows(files).where(wanted | F.isnotnull("problem"))
+        rows = sheet_rows(files, str(sheet) if sheet else 1)
         if not any(column.masked for column in run.definition.columns):
             rows = checkpoint(rows)
         headed = rows.withColumn("_header", F.map_keys("cells"))

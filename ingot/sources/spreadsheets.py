@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import partial
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -22,19 +23,20 @@ _DAMAGE = (BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueErr
 _FIELDS = "sheet_no int, sheet string, row_no int, cells map<string,string>, problem string"
 
 
-def sheet_rows(files: DataFrame) -> DataFrame:
+def sheet_rows(files: DataFrame, only: str | int | None = None) -> DataFrame:
     """One row per filled row of every sheet: ``sheet_no``, ``sheet``, ``row_no`` and ``cells``.
 
     A sheet's first filled row is its header. ``cells`` maps the header's normalized names to
     text, with dates in ISO form. A file that cannot be read gives one row with its ``problem``.
+    With ``only``, a sheet's name or number, no other sheet is unpacked.
     """
-    return expand(described(files, "file_content"), "file_content", _read, _FIELDS)
+    return expand(described(files, "file_content"), "file_content", partial(_read, only), _FIELDS)
 
 
-def _read(content: bytes) -> list[tuple]:
+def _read(only: str | int | None, content: bytes) -> list[tuple]:
     try:
         with ZipFile(io.BytesIO(content)) as archive:
-            return list(_Workbook(archive).rows())
+            return list(_Workbook(archive).rows(only))
     except _DAMAGE as error:
         return [(None, None, None, None, f"Not a readable workbook: {error}")]
 
@@ -55,9 +57,11 @@ class _Workbook:
         from_1904 = any(p.get("date1904") in ("1", "true") for p in self._book)
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def rows(self) -> Iterator[tuple]:
+    def rows(self, only: str | int | None) -> Iterator[tuple]:
         links = {r.get("Id"): r.get("Target") for r in self._part("_rels/workbook.xml.rels", "*")}
         for sheet_no, sheet in enumerate(self._book.iterfind("{*}sheets/{*}sheet"), 1):
+            if only not in (None, sheet_no, sheet.get("name")):
+                continue
             (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
             rows = self._filled_rows("xl/" + links[link].removeprefix("/xl/"))
             _, titles = next(rows, (0, {}))

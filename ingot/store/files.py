@@ -6,6 +6,7 @@ import json
 import posixpath
 import re
 import uuid
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,17 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def modified_at(self, path: str) -> datetime | None:
+        """When a file was last written; None if there is none."""
+        if not self.exists(path):
+            return None
+        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def touch(self, path: str) -> None:
+        """Write an empty file."""
+        self._fs.create(self._path(path), True).close()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a wildcard pattern."""
         found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []

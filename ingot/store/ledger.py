@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from typing import Any
 from urllib.parse import quote
@@ -67,13 +70,14 @@ class Ledger:
     ) -> LedgerEntry:
         """Record the start of a run, unless another run of the object is active.
 
-        A run that has outlived the timeout is closed first. With ``take_over`` the caller
+        A run that has been silent for the timeout is closed first. With ``take_over`` the caller
         vouches that an unfinished run is dead, however young it is.
         """
         journal = self._journal(definition.object_id)
         if journal.last.get("unfinished"):
-            age = datetime.now(UTC) - datetime.fromisoformat(journal.last["event_at"])
-            if age < self._timeout and not take_over:
+            recorded = datetime.fromisoformat(journal.last["event_at"])
+            beat = self._files.modified_at(self._heartbeat(definition.object_id)) or recorded
+            if datetime.now(UTC) - max(recorded, beat) < self._timeout and not take_over:
                 raise ConcurrentWrite(
                     f"Run {journal.last['run_id']} of {definition.object_id} is still active"
                 )
@@ -83,6 +87,21 @@ class Ledger:
         entry.record("RUNNING", unfinished=True, runs_started=loads)
         return entry
 
+    @contextmanager
+    def keeping_alive(self, object_id: str) -> Iterator[None]:
+        """Give signs of life meanwhile, so that a load may take longer than the timeout."""
+        over = threading.Event()
+
+        def beat() -> None:
+            while not over.wait((self._timeout or RUN_TIMEOUT).total_seconds() / 4):
+                self._files.touch(self._heartbeat(object_id))
+
+        threading.Thread(target=beat, daemon=True).start()
+        try:
+            yield
+        finally:
+            over.set()
+
     def _close_dead_run(self, journal: Journal, definition: Definition) -> None:
         """A run that got as far as its manifest has landed its rows, so it counts as a success."""
         last = journal.last
@@ -96,7 +115,13 @@ class Ledger:
             dead.fail("The run stopped without reporting an outcome")
 
     def _journal(self, object_id: str) -> Journal:
-        return Journal(self._files, f"{self._folder}/object-{quote(object_id, safe='')}")
+        return Journal(self._files, self._object_folder(object_id))
+
+    def _heartbeat(self, object_id: str) -> str:
+        return f"{self._object_folder(object_id)}/_heartbeat"
+
+    def _object_folder(self, object_id: str) -> str:
+        return f"{self._folder}/object-{quote(object_id, safe='')}"
 
 
 class LedgerEntry:

@@ -1,3 +1,4 @@
+import time
 from datetime import timedelta
 
 import pytest
@@ -30,6 +31,15 @@ def test_a_run_that_has_outlived_the_timeout_is_closed(spark, tmp_path):
     assert_same_rows(events, [("hung", "RUNNING"), ("hung", "FAILED"), ("next", "RUNNING")])
 
 
+def test_a_healthy_run_is_not_taken_over_however_long_it_lasts(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), timeout=timedelta(seconds=3))
+    ledger.start(define(), "long")
+    with ledger.keeping_alive("things"), pytest.raises(ConcurrentWrite):
+        time.sleep(3.2)
+        ledger.start(define(), "next")
+    assert ledger.events().count() == 1
+
+
 def test_small_changes_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(100_000).selectExpr("id", "'old' AS value"))
