@@ -108,7 +108,9 @@ def train_secret_filter(
     learner = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed
     )
-    return SecretFilter(features, learner.fit(checkpoint(examples)))
+    # A copy lacks the training summary, whose session cannot be sent to tasks once it has observed
+    # a metric.
+    return SecretFilter(features, learner.fit(checkpoint(examples)).copy())
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:

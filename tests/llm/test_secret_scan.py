@@ -4,6 +4,8 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ingot.llm import secret_scan
 from ingot.llm.secret_features import Features, cues
@@ -36,7 +38,8 @@ def model(spark):
     return secret_scan.train_secret_filter(findings, DICTIONARY, max_findings=600)
 
 
-def test_held_out_accuracy(spark, model):
+def test_held_out_accuracy_in_a_session_that_has_observed_metrics(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     judged = model.judge(spark.createDataFrame(labelled(1, 200), FINDINGS)).collect()
     assert sum((row.probability >= 0.5) == row.is_secret for row in judged) >= 0.97 * len(judged)
 
