@@ -48,8 +48,8 @@ class FileFolder(FileSource):
     def headed(self, run: Run, dialect: Dialect) -> DataFrame:
         """Also tells whether a large file is ``_regular``; that is null for a small one."""
         large = self._large_lines(run, dialect, F.col(_SIZE) > self.large_file_bytes)
-        beginnings = stack([self._small_texts(run, dialect), large_files.survey(large, dialect)])
-        files = run.report("file_headers", _headers(beginnings, dialect))
+        beginnings = self._small_texts(run, dialect), large_files.file_facts(large, dialect)
+        files = run.report("file_headers", _headers(stack(beginnings), dialect))
         if irregular := _paths(files.where("NOT _regular")):
             first = self._pieced_records(run, dialect, irregular).where("_is_first")
             found = _headers(first.withColumn("_regular", F.lit(False)), dialect)

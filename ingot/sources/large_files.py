@@ -20,7 +20,7 @@ from ingot.sources.delimited import Dialect
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def survey(lines: DataFrame, dialect: Dialect) -> DataFrame:
+def file_facts(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Per file whether it is ``_regular``, and as ``_text`` its first line that is not empty."""
     line = _without_return("_line")
     filled = F.when(line != "", F.col("_place"))
