@@ -63,7 +63,7 @@ class ApiFleet:
     def extract(self, run: Run) -> DataFrame:
         planned = plan_requests(self._contexts(), run.now, COUNTER)
         problems = {
-            "no_url": "url IS NULL",
+            "no_http_url": "nvl(url, '') NOT RLIKE '(?i)^https?://'",
             "no_parameter_rows": "set IS NOT NULL AND cells IS NULL",
             "missing_parameter": "missing_required OR missing_in_set",
         }
@@ -142,9 +142,11 @@ class _Caller:
             records = len(records_in(page, path_keys(fetcher.record_path)))
             problem = "invalid_json" if status == 200 else f"status_{status}"
             if page is not None:
-                problem = "max_pages" if page_no == fetcher.pagination.max_pages else None
+                is_cut = records and page_no == fetcher.pagination.max_pages
+                problem = "max_pages" if is_cut else None
             row = url, page_no, attempts, records, body, problem
-        yield row
+        if row:
+            yield row
 
     def _fetcher(self, request: dict) -> Fetcher:
         extraction = request["extraction"]
