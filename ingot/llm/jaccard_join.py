@@ -27,7 +27,10 @@ from ingot.session import checkpoint
 
 TOKENS = 128
 # The first runs are planned for this depth, so that more are seldom needed.
-_USUAL_DEPTH = 3
+_USUAL_DEPTH = 4
+# A run's first split parts the whole corpus, so it samples from this many tokens of 32 bits.
+# Further splits part one bucket, for which a byte of each token is enough.
+_WIDE_TOKENS = 32
 # A shingle that more members of a tile hold is counted by matrix products, not pair by pair.
 _COMMON = 16
 _MATRIX_COLUMNS = 1024
@@ -126,7 +129,7 @@ def _branch(rows: DataFrame, tokens: str, threshold: float) -> DataFrame:
     """Extend each row's ``path`` by its value of every token that the path samples."""
     coin = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) / (1 << 20)
     choices = F.explode(F.sequence(F.lit(1), F.floor(coin + 1 / threshold).cast("int")))
-    token = F.pmod(F.xxhash64("path", "choice"), F.lit(TOKENS)).cast("int")
+    token = F.pmod(F.xxhash64("path", "choice"), F.size(tokens)).cast("int")
     path = F.xxhash64("path", "choice", F.col(tokens)[token])
     return rows.withColumn("choice", choices).withColumn("path", path).drop("choice")
 
@@ -170,17 +173,19 @@ def _shingles(contents: pa.Array, width: int) -> Hashes:
 
 
 def _sign(width: int, seed: int, batch: pa.RecordBatch) -> list:
-    """Per text a 128-bit digest of its shingles, its tokens, and a byte of each as its sketch."""
+    """Per text a 128-bit digest of its shingles, its wide tokens, and its sketch of all."""
     values, bounds = _shingles(batch["text"], width)
     counts = np.diff(bounds)
     filled, starts = counts > 0, bounds[:-1][counts > 0]
     least = [np.minimum.reduceat(values * m, starts) for m in arrays.multipliers(TOKENS, seed)]
-    tokens = arrays.scramble(np.stack(least, axis=1).ravel())
+    tokens = arrays.scramble(np.stack(least, axis=1))
     sums = np.zeros((2, len(counts)), np.uint64)
     sums[:, filled] = [np.add.reduceat(v, starts) for v in (values, arrays.scramble(values))]
     digests = pa.StructArray.from_arrays(sums.view(np.int64), ["a", "b"], mask=pa.array(~filled))
-    rows = arrays.bounds_of(filled * TOKENS)
-    lists = [list_column(tokens.astype(kind), rows) for kind in (np.int32, np.int8)]
+    lists = (
+        list_column(matrix.ravel(), arrays.bounds_of(filled * matrix.shape[1]))
+        for matrix in (tokens[:, :_WIDE_TOKENS].astype(np.int32), tokens.astype(np.int8))
+    )
     return [batch["doc_id"], digests, counts, *lists]
 
 
