@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ingot.llm.arrays import run_bounds, smallest_reachable
 from ingot.llm.batches import map_groups, numbers
+from ingot.llm.frames import stored, stored_and_counted
 from ingot.operators.keyed import lookup
-from ingot.session import checkpoint
 
 # Given the contents of a tile and two slices of them: whether each left one links to each right.
 Linked = Callable[[pa.Array, slice, slice], np.ndarray]
@@ -36,7 +36,7 @@ def distinct_items(items: DataFrame) -> DataFrame:
     """Per non-null ``digest``, the smallest ``id``, the number of ``copies`` and their ``cost``."""
     copies = items.where("digest IS NOT NULL").groupBy("digest")
     totals = F.min("id").alias("id"), F.count("*").alias("copies"), F.max("cost").alias("cost")
-    return checkpoint(copies.agg(*totals))
+    return stored(copies.agg(*totals))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,19 +46,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component's size. A node's neighbours are reduced before each shuffle and never gathered.
     """
     pointing_down = F.greatest("id", "other").alias("id"), F.least("id", "other").alias("parent")
-    links = checkpoint(edges.where("id != other").select(*pointing_down).distinct())
-    unsettled = links
-    while unsettled.count():
+    links, count = stored_and_counted(edges.where("id != other").select(*pointing_down).distinct())
+    while count and not _are_stars(links):
         least = links.groupBy("id").agg(F.min("parent").alias("least"))
         small = lookup(links, least, ["id"]).selectExpr(
-            "if(parent = least, id, parent) AS id", "least AS parent", "parent != least AS moved"
+            "if(parent = least, id, parent) AS id", "least AS parent"
         )
-        above = least.selectExpr("id AS parent", "least")
-        large = lookup(small, above, ["parent"]).selectExpr(
-            "id", "coalesce(least, parent) AS parent", "moved OR least IS NOT NULL AS moved"
-        )
-        links = checkpoint(large.groupBy("id", "parent").agg(F.max("moved").alias("moved")))
-        unsettled = links.where("moved")
+        large = lookup(small, least.toDF("parent", "least"), ["parent"])
+        links = stored(large.selectExpr("id", "coalesce(least, parent) AS parent").distinct())
     return links.selectExpr("id", "parent AS component")
 
 
@@ -90,7 +85,7 @@ def verified_classes(
     )
     compare, schema = partial(_compare_tiles, linked), f"{EDGES}, links bigint, whole boolean"
     tile, order = ["group", "low", "high"], ["block", "id"]
-    found = checkpoint(map_groups(tiles, tile, compare, schema, order))
+    found = stored(map_groups(tiles, tile, compare, schema, order))
 
     # A group of one block was seen whole by one task, whose classes are final.
     settled = found.selectExpr("id", "links", "if(whole, other, id) AS component")
@@ -108,6 +103,13 @@ def verified_classes(
     )
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = links.selectExpr("stack(2, id, 1, parent, 0) AS (node, parents)")
+    roles = ends.groupBy("node").agg(F.sum("parents").alias("parents"), F.count("*").alias("links"))
+    return not roles.where("parents > 0 AND links > 1").count()
+
+
 def _deal_to_blocks(components: DataFrame, distinct: DataFrame, block_members: int) -> DataFrame:
     roots = components.selectExpr("component AS id", "component").distinct()
     members = components.union(roots).toDF("id", "group").join(distinct, "id")
@@ -116,7 +118,7 @@ def _deal_to_blocks(components: DataFrame, distinct: DataFrame, block_members: i
     dealt = lookup(members, large, ["group"]).fillna(1, ["blocks"])
     block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
     whole = (F.col("blocks") == 1).alias("whole")
-    return checkpoint(dealt.select("id", "copies", "group", "blocks", block, whole))
+    return stored(dealt.select("id", "copies", "group", "blocks", block, whole))
 
 
 def _compare_tiles(linked: Linked, batch: pa.RecordBatch) -> list[np.ndarray]:

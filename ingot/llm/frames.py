@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from ingot.session import checkpoint, tune
 MAX_BROADCAST_IDS = 2_000_000
 # A running total is computed in blocks of at most about this many rows.
 BLOCK_ROWS = 1 << 20
+# A task should get at least this many narrow rows.
+_TASK_ROWS = 50_000
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -43,10 +45,28 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return picked.select("row.*").unionByName(rows.join(ids, key, "anti"))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Narrow rows, computed once into the shared folder."""
+    return stored_and_counted(rows)[0]
+
+
+def stored_and_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """The ``stored`` rows, and how many of them meet a condition, from one job.
+
+    The operators loop over tables that shrink, so these are read back in no more tasks than their
+    rows call for.
+    """
+    seen = Observation()
+    counts = F.expr("count(1) AS total"), F.expr(f"count_if({condition}) AS meeting")
+    result = checkpoint(rows.observe(seen, *counts))
+    tasks = max(seen.get["total"] // _TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+    return result.coalesce(tasks), seen.get["meeting"]
+
+
 def id_set(ids: DataFrame) -> DataFrame:
     """Ids for a semi or anti join. If they are few, the wide side of it is not shuffled."""
-    stored = checkpoint(ids)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored
+    ids, count = stored_and_counted(ids)
+    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
 def small_table(like: DataFrame, rows: Sequence[tuple], schema: str) -> DataFrame:

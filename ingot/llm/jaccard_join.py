@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from ingot.llm import arrays, classes
 from ingot.llm.batches import list_column, map_groups, map_texts, numbers, ragged
-from ingot.llm.frames import id_set, one_row_per_id, texts
+from ingot.llm.frames import id_set, one_row_per_id, stored, stored_and_counted, texts
 from ingot.llm.words import Hashes, word_hashes
 from ingot.operators.keyed import lookup, stack
-from ingot.session import checkpoint
 
 TOKENS = 128
 # The first runs are planned for this depth, so that more are seldom needed.
@@ -63,7 +62,7 @@ def jaccard_classes(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
     corpus = one_row_per_id(texts(docs), "doc_id", "text")
-    signed = checkpoint(map_texts(corpus, partial(_sign, shingle_words, seed), _SIGNATURES))
+    signed = stored(map_texts(corpus, partial(_sign, shingle_words, seed), _SIGNATURES))
     distinct = classes.distinct_items(signed)
     with_words = signed.where("digest IS NOT NULL")
     candidates = _candidates(with_words, distinct.select("id"), threshold, recall, bucket_limit)
@@ -109,16 +108,15 @@ def _candidates(
         more = math.ceil(math.log(risk / missed, max(miss_rate(threshold, depth), risk)))
         roots = signed.withColumn("path", F.explode(F.lit(list(range(runs, runs + more)))))
         paths = _branch(roots, "tokens", threshold).select("id", "path").join(ids, "id")
-        buckets = checkpoint(_shared(paths).join(signed.select("id", "sketch"), "id"))
-        depth = 1
+        level, depth = _shared(paths).join(signed.select("id", "sketch"), "id"), 1
         while True:
+            buckets, in_large = stored_and_counted(level, f"size > {limit}")
             small.append(buckets.where(F.col("size") <= limit))
-            large = buckets.where(F.col("size") > limit)
-            if not large.count():
+            if not in_large:
                 break
-            edges, rest = _take_out_crowds(large, agreement)
+            edges, rest = _take_out_crowds(buckets.where(F.col("size") > limit), agreement)
             settled.append(edges)
-            buckets, depth = checkpoint(_shared(_branch(rest, "sketch", threshold))), depth + 1
+            level, depth = _shared(_branch(rest, "sketch", threshold)), depth + 1
         runs, missed = runs + more, missed * miss_rate(threshold, depth) ** more
     search = partial(_brute_force, agreement)
     searched = map_groups(stack(small).drop("size"), ["path"], search, classes.EDGES, ["id"])
@@ -158,10 +156,10 @@ def _take_out_crowds(large: DataFrame, agreement: int) -> tuple[DataFrame, DataF
         .where(_agreeing("pivot", "witness") >= agreement)
         .drop("witness")
     )
-    compared = lookup(large, pivots, ["path"])
-    agreeing = F.when(F.col("other").isNotNull(), _agreeing("pivot", "sketch"))
-    edges = compared.where(agreeing >= 2 * agreement - TOKENS).select("id", "other")
-    return edges, compared.where(F.nvl(agreeing, F.lit(-1)) < agreement)["path", "id", "sketch"]
+    agreeing = F.when(F.col("other").isNotNull(), _agreeing("pivot", "sketch")).alias("agreeing")
+    compared = stored(lookup(large, pivots, ["path"])["path", "id", "sketch", "other", agreeing])
+    edges = compared.where(F.col("agreeing") >= 2 * agreement - TOKENS).select("id", "other")
+    return edges, compared.where(f"nvl(agreeing, -1) < {agreement}").select("path", "id", "sketch")
 
 
 def _agreeing(left: str, right: str) -> Column:

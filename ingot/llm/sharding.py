@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.text import quoted
-from ingot.llm.frames import shuffled_offsets, small_table
+from ingot.llm.frames import shuffled_offsets, small_table, stored, stored_and_counted
 from ingot.operators.keyed import lookup
-from ingot.session import checkpoint, tune
+from ingot.session import tune
 
 # What a row takes besides its text: its id.
 ROW_BYTES = 8
@@ -76,7 +76,7 @@ def shard_documents(
         F.struct(*map(quoted, others)).alias("row"),
     )
     digest = F.when(F.col("row.text").isNotNull(), F.xxhash64("row.text"))
-    nodes = checkpoint(
+    nodes = stored(
         rows.groupBy("node").agg(
             F.sum("size").alias("size"),
             F.count("*").alias("copies"),
@@ -85,8 +85,8 @@ def shard_documents(
         )
     )
     graph = nodes.drop("doc_id", "digest"), _edges(nodes, links)
-    placed = checkpoint(partition_graph(*graph, shards, slack, max_passes))
-    slots = shuffled_offsets(placed.drop("size"), "shard", "node", "copies", placed.count(), seed)
+    placed, count = stored_and_counted(partition_graph(*graph, shards, slack, max_passes))
+    slots = shuffled_offsets(placed.drop("size"), "shard", "node", "copies", count, seed)
     # The copies of a row differ at most in further columns, so their order does not matter.
     copy = F.row_number().over(Window.partitionBy("node").orderBy("node")) - 1
     slot = (F.col("offset") + copy).alias("slot")
@@ -101,16 +101,16 @@ def partition_graph(
     ``edges`` ties each ``node`` to an ``other`` with a ``weight``, in either direction.
     """
     mirrored = edges.selectExpr("other AS node", "node AS other", "weight")
-    both_ways = checkpoint(edges.unionByName(mirrored).where("node != other"))
+    both_ways = stored(edges.unionByName(mirrored).where("node != other"))
     linked = both_ways.select("node").distinct()
     total = nodes.agg(F.sum("size")).first()[0] or 0
     loads = [0] * shards
-    labels = checkpoint(_deal(nodes.join(linked, "node", "semi"), loads))
+    labels = stored(_deal(nodes.join(linked, "node", "semi"), loads))
     limits = Limits((1 - slack) * total / shards, (1 + slack) * total / shards, total - sum(loads))
 
     enough, gains = _LEAST_GAIN * (both_ways.agg(F.sum("weight")).first()[0] or 0) / 2, []
     while len(gains) < max_passes and (len(gains) < 2 or sum(gains[-2:]) > enough):
-        asking = checkpoint(_ask(labels, both_ways, shards, toward_smaller=len(gains) % 2 == 0))
+        asking = stored(_ask(labels, both_ways, shards, toward_smaller=len(gains) % 2 == 0))
         cells = asking.where("gain > 0").groupBy(*Request._fields[:4]).sum("size", "gain").collect()
         if not cells:
             break
