@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 # The hashes of a text's words from one position up to another, as far as there are any.
@@ -173,9 +173,17 @@ def _best_extension(ours: list[int], theirs: list[int], identity: float) -> tupl
             best, best_score = (front[shift], front[shift] + shift, edits), score
         if score < best_score - _DROP_EDITS or front[shift] == len(ours):
             break
+        if not edits and identity >= _END_IDENTITY and _unrelated(ours, theirs, front[0]):
+            break
     return best
 
 
+def _unrelated(ours: list[int], theirs: list[int], start: int) -> bool:
+    """An edit pays only if two words in a row match after it, before the extension is given up."""
+    ahead = slice(start, start + 8 * _DROP_EDITS)
+    return set(pairwise(ours[ahead])).isdisjoint(pairwise(theirs[ahead]))
+
+
 def _wavefronts(ours: list[int], theirs: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: per shift of ``theirs``, how far into ``ours`` they reach."""
     size, their_size = len(ours), len(theirs)
