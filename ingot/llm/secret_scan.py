@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 from ingot.llm import secret_features
 from ingot.llm.arrays import bounds_of
 from ingot.llm.batches import columns_of, map_batches, map_texts
-from ingot.llm.frames import texts
+from ingot.llm.frames import stored, texts
 from ingot.llm.secret_features import Features
-from ingot.session import checkpoint
 
 # What describes a candidate, and with ``is_secret`` a labelled finding.
 CONTEXT = ("path", "before", "value", "after")
@@ -110,14 +110,18 @@ def train_secret_filter(
     )
     # A copy lacks the training summary, whose session cannot be sent to tasks once it has observed
     # a metric.
-    return SecretFilter(features, learner.fit(checkpoint(examples)).copy())
+    return SecretFilter(features, learner.fit(stored(examples)).copy())
 
 
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:
     """The ``size`` most frequent lower-cased words of ASCII letters, counted over all documents."""
     counted = map_batches(texts(docs).select("text"), _count_words, "word string, n bigint")
-    totals = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
+    totals = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    # Without a least count, every task would send its own most frequent words to the last one.
+    by_count = totals.groupBy("n").count().orderBy(F.desc("n")).take(size)
+    reached = zip(by_count, accumulate(row["count"] for row in by_count), strict=True)
+    frequent = totals.where(F.col("n") >= next((row.n for row, n in reached if n >= size), 0))
+    return frequent.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
 
 
 def _count_words(batch: pa.RecordBatch) -> list[pa.Array]:
