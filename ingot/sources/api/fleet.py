@@ -64,6 +64,8 @@ class ApiFleet:
         planned = plan_requests(self._contexts(), run.now, COUNTER)
         problems = {
             "no_http_url": "nvl(url, '') NOT RLIKE '(?i)^https?://'",
+            "no_record_path": "nvl(extraction.response_record_path, extraction.array_parent_path) "
+            "IS NULL",
             "no_parameter_rows": "set IS NOT NULL AND cells IS NULL",
             "missing_parameter": "missing_required OR missing_in_set",
         }
@@ -156,7 +158,7 @@ class _Caller:
             raise IngestionError(headers)
         if not self._current or self._current[0] != request["file_path"]:
             policy = build(CallPolicy, extraction, "extraction", fail_fast=False)
-            path = extraction["response_record_path"] or extraction["array_parent_path"] or "$"
+            path = extraction["response_record_path"] or extraction["array_parent_path"]
             paging = Pagination.declared_in(extraction)
             fetcher = Fetcher(policy, paging, path, headers, self.transport, self.sleep)
             self._current = request["file_path"], fetcher
