@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# What Spark takes for the bytes of a table that it knows nothing about.
+UNKNOWN_SIZE = 2**63 - 1
+
 SETTINGS = {
     # Split a hot join key even when that costs one more shuffle, and split it early.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -77,9 +80,20 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a loop
+    their digits would multiply with every pass, until planning takes longer than the work. So an
+    estimate beyond any real size is dropped.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    cut = rows.checkpoint()
+    plan = cut._jdf.queryExecution()
+    if plan.analyzed().stats().sizeInBytes() <= UNKNOWN_SIZE:
+        return cut
+    bare = spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), cut._jdf.schema(), False)
+    return DataFrame(bare, spark)
 
 
 def side_by_side(

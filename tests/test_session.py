@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ingot.session import checkpoint, fresh_folder, shared_folder, side_by_side, tune
+from ingot.session import UNKNOWN_SIZE, checkpoint, fresh_folder, shared_folder, side_by_side, tune
 
 
 def test_the_owners_settings_stay(spark, configure):
@@ -29,3 +29,11 @@ def test_steps_inherit_the_scheduler_pool(spark):
         assert side_by_side(spark, [lambda: context.getLocalProperty(pool)] * 2) == ["loads"] * 2
     finally:
         context.setLocalProperty(pool, None)
+
+
+def test_size_estimates_do_not_run_away_in_a_loop_of_joins(spark):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+        assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= UNKNOWN_SIZE
+    assert sorted(row.id for row in rows.collect()) == list(range(10))
