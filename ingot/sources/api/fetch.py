@@ -16,10 +16,11 @@ from urllib.parse import quote, urlencode, urljoin, urlsplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.errors import SourceError
 from ingot.functions.documents import path_keys
 from ingot.operators.expand import expand
 from ingot.sources.api.fields import records_in, value_in
-from ingot.sources.api.paging import Pagination
+from ingot.sources.api.paging import NO_PAGE_LIMIT, Pagination
 
 RESPONSE_SCHEMA = (
     "response_id bigint, request_id bigint, feed string, parameter_set string, request_url string, "
@@ -28,6 +29,8 @@ RESPONSE_SCHEMA = (
 # Answers that another attempt would not change.
 REFUSALS = (400, 401, 403, 404)
 MAX_BACKOFF_SECONDS = 30
+# An API that answers this many pages in a row with the same records ignores the page counter.
+MAX_SAME_PAGES = 20
 # Stands for the page counter in a planned request.
 COUNTER = "{#counter}"
 
@@ -97,7 +100,10 @@ class Fetcher:
         return attempts.withColumn("response_id", F.monotonically_increasing_id())
 
     def attempts(self, request: dict) -> Iterator[tuple]:
-        """Every attempt at every page of one request."""
+        """Every attempt at every page of one request.
+
+        Where no ``max_pages`` would end it, an API that keeps sending the same page is an error.
+        """
         paging = self.pagination
         parameters = {one["name"]: one["value"] for one in request["parameters"]}
         if name := paging.offset_param or paging.param:
@@ -108,6 +114,7 @@ class Fetcher:
 
         # A linked page is logged under its link as written, which is how paging finds it again.
         link, url, visited = self._page_url(request["url"], parameters, 1), request["url"], set()
+        previous, same_pages = None, 0
         for page_no in range(1, paging.max_pages + 1):
             url = urljoin(url, link)
             # Credentials go with every call, so no link may lead to another host.
@@ -119,9 +126,13 @@ class Fetcher:
                 yield link, page_no, page_size, status, datetime.now(UTC), body
             self._given_up = self.policy.fail_fast and status != 200
             page = parse_page(body)
+            records = records_in(page, path_keys(self.record_path))
+            previous, same_pages = records, same_pages + 1 if records and records == previous else 1
+            if same_pages == MAX_SAME_PAGES and paging.max_pages == NO_PAGE_LIMIT:
+                raise SourceError(f"{url.partition('?')[0]} sent the same page {same_pages} times")
             if paging.type == "next_link":
                 link = value_in(page, path_keys(paging.next_path))
-            elif paging.type != "none" and self._is_full(page, page_size):
+            elif paging.type != "none" and len(records) >= (page_size or 1):
                 link = self._page_url(request["url"], parameters, page_no + 1)
             else:
                 link = None
@@ -154,9 +165,6 @@ class Fetcher:
         gap = 60 * self.policy.max_concurrency / self.policy.rate_limit_per_minute
         self._next_call = time.monotonic() + gap
 
-    def _is_full(self, page: object, page_size: int | None) -> bool:
-        return len(records_in(page, path_keys(self.record_path))) >= (page_size or 1)
-
     def _page_url(self, url: str, parameters: Mapping[str, str], page_no: int) -> str:
         paging = self.pagination
         counter = str(paging.start + (page_no - 1) * (paging.increment or 1))
