@@ -70,11 +70,19 @@ def _claim_by_rank(
     root = F.regexp_replace(base, r"(?:_[0-9]++)++\z", "")
     ranked, family = checkpoint(ranked.withColumn("_root", root)), [*scope, "_root"]
     own_number = F.regexp_substr(base, F.lit(r"(?<=_)[0-9]{1,18}\z")).cast("bigint")
-    contests = (
+    repeating = (
         ranked.where((F.col("_rank") > 1) | (F.col(base) != F.col("_root")))
         .groupBy(*family)
-        .agg(F.max("_rank").alias("_repeats"), F.max(own_number).alias("_reach"))
-        .where("_repeats > 1 AND _reach > 1")
+        .agg(F.max("_rank").alias("_repeats"), (F.count("*") + 1).alias("_members"))
+        .where("_repeats > 1")
+    )
+    # No row gets a number above its family's size, so a relative with such a one blocks none.
+    relatives = ranked.select(*family, own_number.alias("_reach")).where("_reach > 1")
+    contests = (
+        lookup(relatives, repeating, family, "inner")
+        .where("_reach <= _members")
+        .groupBy(*family)
+        .agg(F.max("_reach").alias("_reach"))
     )
     # Past the highest number that a relative spells nothing is in the way any more, so all
     # later repeats are displaced as far as the one at that rank.

@@ -3,6 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ingot.operators import unique_names as naming
 from ingot.operators.ordered import numbered, running, running_count, running_max
 from ingot.operators.unique_names import unique_names
 from tests.brute_force.values import grouped, made_unique
@@ -48,3 +49,19 @@ def test_names_are_claimed_in_order(spark, large_group):
     ]
     frame = spark.createDataFrame(rows[::-1], "scope int, at int, base string")
     assert_same_rows(unique_names(frame, ["scope"], ["at"], "base", "name", large_group), expected)
+
+
+def test_a_relative_with_a_huge_number_contests_nothing(spark, monkeypatch):
+    queued, claim_in_turn = [], naming._claim_in_turn
+
+    def counting(rows, *settings):
+        queued.append(rows.count())
+        return claim_in_turn(rows, *settings)
+
+    monkeypatch.setattr(naming, "_claim_in_turn", counting)
+    bases = ["a_999999999", "a_3", *["a"] * 200]
+    rows = [(0, at, base) for at, base in enumerate(bases)]
+    frame = spark.createDataFrame(rows, "scope int, at int, base string")
+    named = unique_names(frame, ["scope"], ["at"], "base", "name", large_group=5)
+    assert_same_rows(named.select("at", "name"), enumerate(made_unique(bases)))
+    assert queued == [5]
