@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.text import quoted
-from ingot.llm.frames import shuffled_offsets, small_table, stored, stored_and_counted
+from ingot.llm.frames import id_set, shuffled_offsets, small_table, stored, stored_and_counted
 from ingot.operators.keyed import lookup
-from ingot.session import tune
+from ingot.operators.ordered import running, running_count
+from ingot.session import checkpoint, tune
 
 # What a row takes besides its text: its id.
 ROW_BYTES = 8
+# Up to this many rows that are equal in id and text move as one node. More move one by one.
+MAX_COPIES = 8
 # Passes end once two in a row have gained less than this share of the weight of all edges.
 _LEAST_GAIN = 0.0005
 
@@ -63,8 +66,8 @@ def shard_documents(
     that have one of the three names are replaced.
 
     Every row is placed, also one without ``doc_id``. A null text has no bytes and no links, and a
-    long one is never cut. Rows that are equal in id and text take neighbouring slots. No
-    documents give no rows.
+    long one is never cut. Up to ``MAX_COPIES`` rows that are equal in id and text take
+    neighbouring slots; more are a group like any other. No documents give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -75,15 +78,10 @@ def shard_documents(
         (F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES).alias("size"),
         F.struct(*map(quoted, others)).alias("row"),
     )
-    digest = F.when(F.col("row.text").isNotNull(), F.xxhash64("row.text"))
-    nodes = stored(
-        rows.groupBy("node").agg(
-            F.sum("size").alias("size"),
-            F.count("*").alias("copies"),
-            F.min("row.doc_id").alias("doc_id"),
-            F.min(digest).alias("digest"),
-        )
-    )
+    nodes, heavy = stored_and_counted(_nodes(rows), f"copies > {MAX_COPIES}")
+    if heavy:
+        rows = _told_apart(rows, nodes.where(F.col("copies") > MAX_COPIES))
+        nodes = stored(_nodes(rows))
     graph = nodes.drop("doc_id", "digest"), _edges(nodes, links)
     placed, count = stored_and_counted(partition_graph(*graph, shards, slack, max_passes))
     slots = shuffled_offsets(placed.drop("size"), "shard", "node", "copies", count, seed)
@@ -157,6 +155,28 @@ def grant(requests: Sequence[Request], loads: list[int], limits: Limits) -> list
                 move(request, -1)
 
 
+def _nodes(rows: DataFrame) -> DataFrame:
+    digest = F.when(F.col("row.text").isNotNull(), F.xxhash64("row.text"))
+    return rows.groupBy("node").agg(
+        F.sum("size").alias("size"),
+        F.count("*").alias("copies"),
+        F.min("row.doc_id").alias("doc_id"),
+        F.min(digest).alias("digest"),
+    )
+
+
+def _told_apart(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    """The rows, with a node of its own for each one of a ``heavy`` node.
+
+    Which copy gets which number is chance, so they are stored for all readers to agree.
+    """
+    ids = id_set(heavy.select("node"))
+    copies = rows.join(ids, "node", "semi").withColumn("serial", F.monotonically_increasing_id())
+    counted = running(copies, ["node"], ["serial"], {"copy": running_count()})
+    apart = checkpoint(counted.withColumn("node", F.xxhash64("node", "copy")).select(rows.columns))
+    return rows.join(ids, "node", "anti").unionByName(apart)
+
+
 def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     """A star for every group of equal texts, and the caller's links."""
     groups = nodes.where("digest IS NOT NULL").groupBy("digest")

@@ -74,6 +74,14 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_small_ones_are_not(spark)
     assert all(found[n]["shard"] == found[n + 1]["shard"] for n in range(300, 400, 2))
 
 
+def test_one_row_repeated_for_a_third_of_the_table_is_split_too(spark):
+    rows = [(None, prose("hot", 20))] * 300 + [(n, prose(n, 20)) for n in range(600)]
+    found = shard_documents(documents(spark, rows), 6).toArrow().to_pylist()
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    loads = loads_of(found)
+    assert len(loads) == 6 and max(loads.values()) <= 1.03 * min(loads.values())
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, ""), (4, "é"), (4, "é"), (4, "other"), (None, "no id")]
     rows.append((5, "long " * 200_000))
