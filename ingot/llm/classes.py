@@ -5,6 +5,10 @@ candidates is then compared exactly, once, however often the search met its pair
 is cut into blocks, and a task compares one block with another and reports only a count and one
 edge per member. So ``m`` different near copies cost ``m * m`` comparisons, which counting their
 links demands, but no task and no table grows with that square. Exact copies are compared once.
+
+A very large group may be mere chains, such as the revisions of a page, with few links for its
+size. It is searched again for its crowds, whose members have many candidates each. Only those are
+compared block by block, and the other candidates pair by pair, so a chain costs what its links do.
 """
 
 from __future__ import annotations
@@ -19,17 +23,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.llm.arrays import run_bounds, smallest_reachable
-from ingot.llm.batches import map_groups, numbers
+from ingot.llm.batches import map_batches, map_groups, numbers
 from ingot.llm.frames import stored, stored_and_counted
-from ingot.operators.keyed import lookup
+from ingot.operators.keyed import lookup, stack
 
 # Given the contents of a tile and two slices of them: whether each left one links to each right.
 Linked = Callable[[pa.Array, slice, slice], np.ndarray]
+# Given ids and a number ``few``: their ``CANDIDATES``. Two items that both have more than ``few``
+# need only be connected by ``crowded`` edges; every other pair must have an edge of its own.
+Search = Callable[[DataFrame, int], DataFrame]
 
-EDGES = "id bigint, other bigint"
+CANDIDATES = "id bigint, other bigint, crowded boolean"
 # A block holds about this many members, or fewer if their costs add up to ``BLOCK_COST``.
 BLOCK_MEMBERS = 2048
 BLOCK_COST = 1 << 20
+# A group of more blocks is taken apart into crowds and pairs.
+MAX_BLOCKS = 16
+# A member of a crowd has more candidates than this in one bucket or leaf of the search.
+FEW_CANDIDATES = 64
+
+# A tile is two blocks of a group, whose ``mate`` is the group itself, or a pair of ids.
+_TILE = ("group", "mate", "low", "high")
+_FOUND = "id bigint, other bigint, links bigint, whole boolean"
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
@@ -42,11 +57,13 @@ def distinct_items(items: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, its smallest reachable node, for all nodes but the smallest.
 
-    Small-star and large-star steps alternate, so the passes grow with the logarithm of a
-    component's size. A node's neighbours are reduced before each shuffle and never gathered.
+    Each batch of edges is first contracted to stars where it lies. Then small-star and large-star
+    steps alternate, so the passes grow with the logarithm of a component's size. A node's
+    neighbours are reduced before each shuffle and never gathered.
     """
     pointing_down = F.greatest("id", "other").alias("id"), F.least("id", "other").alias("parent")
-    links, count = stored_and_counted(edges.where("id != other").select(*pointing_down).distinct())
+    links = edges.where("id != other").select(*pointing_down).distinct()
+    links, count = stored_and_counted(map_batches(links, _contract, "id bigint, parent bigint"))
     while count and not _are_stars(links):
         least = links.groupBy("id").agg(F.min("parent").alias("least"))
         small = lookup(links, least, ["id"]).selectExpr(
@@ -57,35 +74,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("id", "parent AS component")
 
 
-def spanning_edges(ids: np.ndarray, roots: np.ndarray) -> list[np.ndarray]:
-    """The columns of ``EDGES`` that tie every id to the one at the place of its root."""
-    tied = ids != ids[roots]
-    return [ids[tied], ids[roots][tied]]
+def candidate_edges(
+    ids: np.ndarray, roots: np.ndarray, pairs: list[np.ndarray]
+) -> list[np.ndarray]:
+    """The columns of ``CANDIDATES``, from places in ``ids``.
+
+    Every id is tied to the root of its crowd. ``pairs`` are matrices of two rows; a pair within
+    one crowd needs no edge.
+    """
+    tied = np.flatnonzero(ids != ids[roots])
+    apart = (pair[:, roots[pair[0]] != roots[pair[1]]] for pair in pairs)
+    ours, theirs = np.hstack([np.stack([tied, roots[tied]]), *apart])
+    return [ids[ours], ids[theirs], np.arange(len(ours)) < len(tied)]
 
 
 def verified_classes(
     items: DataFrame,
     distinct: DataFrame,
-    candidates: DataFrame,
+    search: Search,
     contents: Callable[[DataFrame], DataFrame],
     linked: Linked,
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Per item its ``id``, ``n_links`` and ``class_id``, the smallest id that its links reach.
 
-    ``distinct`` are the ``distinct_items``, and ``candidates`` are ``EDGES`` between them.
+    ``distinct`` are the ``distinct_items``, among which ``search`` finds the candidates.
     ``contents`` fetches ``id`` and ``content`` for at least the ids that it is given.
     """
-    members = _deal_to_blocks(connected_components(candidates), distinct, block_members)
-    tiles = (
-        members.join(contents(members.select("id")), "id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
-    )
-    compare, schema = partial(_compare_tiles, linked), f"{EDGES}, links bigint, whole boolean"
-    tile, order = ["group", "low", "high"], ["block", "id"]
-    found = stored(map_groups(tiles, tile, compare, schema, order))
+    ids, seats = tile_seats(distinct, search, block_members)
+    tiles, compare = seats.join(contents(ids), "id"), partial(_compare_tiles, linked)
+    found = stored(map_groups(tiles, _TILE, compare, _FOUND, ["block", "id"]))
 
     # A group of one block was seen whole by one task, whose classes are final.
     settled = found.selectExpr("id", "links", "if(whole, other, id) AS component")
@@ -103,6 +121,33 @@ def verified_classes(
     )
 
 
+def tile_seats(
+    distinct: DataFrame, search: Search, block_members: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ids that have candidates, and a row for each tile in which one of them is compared.
+
+    Every pair of candidates meets in exactly one tile.
+    """
+    groups = _deal_to_blocks(search(distinct.select("id"), 0), distinct, block_members)
+    members, in_sprawling = stored_and_counted(groups, f"blocks > {MAX_BLOCKS}")
+    seats = _block_seats(members.where(F.col("blocks") <= MAX_BLOCKS))
+    if in_sprawling:
+        sprawling = members.where(F.col("blocks") > MAX_BLOCKS)
+        edges = stored(search(sprawling.select("id"), FEW_CANDIDATES))
+        crowds = stored(_deal_to_blocks(edges.where("crowded"), distinct, block_members))
+        paired = _pair_seats(edges.where("NOT crowded"), crowds)
+        parts = stack([_block_seats(crowds), paired.join(sprawling.select("id", "copies"), "id")])
+        seats = seats.unionByName(parts.withColumn("whole", F.lit(False)))
+    return members.select("id"), seats
+
+
+def _contract(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Tie every node to the smallest one that the batch's own edges lead to."""
+    ids, ends = np.unique(np.concatenate(numbers(batch, "id", "parent")), return_inverse=True)
+    roots = ids[smallest_reachable(len(ids), *ends.reshape(2, -1))]
+    return [ids[ids != roots], roots[ids != roots]]
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = links.selectExpr("stack(2, id, 1, parent, 0) AS (node, parents)")
@@ -110,22 +155,43 @@ def _are_stars(links: DataFrame) -> bool:
     return not roles.where("parents > 0 AND links > 1").count()
 
 
-def _deal_to_blocks(components: DataFrame, distinct: DataFrame, block_members: int) -> DataFrame:
+def _deal_to_blocks(edges: DataFrame, distinct: DataFrame, block_members: int) -> DataFrame:
+    """Per end of an edge its ``group`` of connected items, their ``blocks`` and its own."""
+    components = connected_components(edges)
     roots = components.selectExpr("component AS id", "component").distinct()
     members = components.union(roots).toDF("id", "group").join(distinct, "id")
     share = F.greatest(F.count("*") / block_members, F.sum("cost") / BLOCK_COST)
     large = members.groupBy("group").agg(F.ceil(share).alias("blocks")).where("blocks > 1")
     dealt = lookup(members, large, ["group"]).fillna(1, ["blocks"])
     block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
-    whole = (F.col("blocks") == 1).alias("whole")
-    return stored(dealt.select("id", "copies", "group", "blocks", block, whole))
+    return dealt.select("id", "copies", "group", "blocks", block)
+
+
+def _block_seats(members: DataFrame) -> DataFrame:
+    """Every member once for each block of its group."""
+    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile = "group AS mate", "least(block, partner) AS low", "greatest(block, partner) AS high"
+    return members.withColumn("partner", partner).selectExpr(
+        "id", "copies", "block", "blocks = 1 AS whole", "group", *tile
+    )
+
+
+def _pair_seats(edges: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Both ends of every edge that does not lie within a crowd, as a tile of their own."""
+    pairs = edges.selectExpr("least(id, other) AS group", "greatest(id, other) AS mate").distinct()
+    homes = crowds.select("id", "group")
+    pairs = lookup(pairs, homes.toDF("group", "ours"), ["group"])
+    pairs = lookup(pairs, homes.toDF("mate", "theirs"), ["mate"])
+    return pairs.where("(ours = theirs) IS NOT TRUE").selectExpr(
+        "stack(2, group, 0L, mate, 1L) AS (id, block)", "group", "mate", "0L AS low", "1L AS high"
+    )
 
 
 def _compare_tiles(linked: Linked, batch: pa.RecordBatch) -> list[np.ndarray]:
     ids, copies, whole, block = numbers(batch, "id", "copies", "whole", "block")
-    group, low, high = numbers(batch, "group", "low", "high")
+    group, mate, low, high = numbers(batch, *_TILE)
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for start, end in pairwise(run_bounds(group, low, high)):
+    for start, end in pairwise(run_bounds(group, mate, low, high)):
         tile, size = slice(start, end), end - start
         first = np.count_nonzero(block[tile] == low[start])
         rows, columns = slice(0, first), slice(0 if low[start] == high[start] else first, size)

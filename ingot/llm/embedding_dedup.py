@@ -65,17 +65,20 @@ def embedding_classes(
     )
     units = checkpoint(batches.map_batches(keyed, _normalize, _UNITS))
     distinct = classes.distinct_items(units)
-    points = units.select("id", "node", "unit").join(distinct.select("id"), "id")
 
-    nodes = _split_in_spark(points, trees, spill, task_size, seed)
-    grow = partial(_search_nodes, threshold - _HALF_ERROR, spill, leaf_size)
-    candidates = batches.map_groups(nodes, ["node"], grow, classes.EDGES, ["id"])
+    def search(ids: DataFrame, few: int) -> DataFrame:
+        points = units.select("id", "node", "unit").join(ids, "id")
+        nodes = _split_in_spark(points, trees, spill, task_size, seed)
+        # A crowd must show within a leaf, however small the leaves are.
+        few = min(few, leaf_size // 8)
+        grow = partial(_search_nodes, threshold - _HALF_ERROR, spill, leaf_size, few)
+        return batches.map_groups(nodes, ["node"], grow, classes.CANDIDATES, ["id"])
 
     def contents(ids: DataFrame) -> DataFrame:
         return rows.select("id", "content").join(id_set(ids), "id", "semi")
 
     linked = partial(_close, threshold)
-    found = classes.verified_classes(units, distinct, candidates, contents, linked, block_members)
+    found = classes.verified_classes(units, distinct, search, contents, linked, block_members)
     return found.selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"
     )
@@ -177,21 +180,25 @@ def _leaves(
             nodes += [ordered[:side], ordered[-side:]]
 
 
-def _search_nodes(least: float, spill: float, leaf_size: int, batch: pa.RecordBatch) -> list:
+def _search_nodes(
+    least: float, spill: float, leaf_size: int, few: int, batch: pa.RecordBatch
+) -> list:
     """Grow each node down to its leaves, and connect a leaf's vectors that seem close."""
     ids, nodes = batches.numbers(batch, "id", "node")
     data, bounds = batches.raw_bytes(batch["unit"])
-    members, firsts = [], []
+    members, firsts, pairs = [], [], []
     for start, end in pairwise(arrays.run_bounds(nodes)):
         halves = data[bounds[start] : bounds[end]].view(np.float16)
         points = halves.reshape(end - start, -1).astype(np.float32)
         random = np.random.default_rng(nodes[start].view(np.uint64))
         for leaf in _leaves(points, spill, leaf_size, random):
-            close = np.nonzero(points[leaf] @ points[leaf].T >= least)
+            close = np.stack(np.nonzero(np.triu(points[leaf] @ points[leaf].T >= least, 1)))
+            crowded = np.bincount(close.ravel())[close].min(axis=0) > few
             members.append(start + leaf)
-            firsts.append(start + leaf[arrays.smallest_reachable(len(leaf), *close)])
+            firsts.append(start + leaf[arrays.smallest_reachable(len(leaf), *close[:, crowded])])
+            pairs.append(start + leaf[close[:, ~crowded]])
     roots = arrays.smallest_reachable(len(ids), np.concatenate(members), np.concatenate(firsts))
-    return classes.spanning_edges(ids, roots)
+    return classes.candidate_edges(ids, roots, pairs)
 
 
 def _close(threshold: float, contents: pa.Array, rows: slice, columns: slice) -> np.ndarray:

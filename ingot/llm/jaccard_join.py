@@ -65,13 +65,13 @@ def jaccard_classes(
     signed = stored(map_texts(corpus, partial(_sign, shingle_words, seed), _SIGNATURES))
     distinct = classes.distinct_items(signed)
     with_words = signed.where("digest IS NOT NULL")
-    candidates = _candidates(with_words, distinct.select("id"), threshold, recall, bucket_limit)
+    search = partial(_candidates, with_words, threshold, recall, bucket_limit)
 
     def contents(ids: DataFrame) -> DataFrame:
         return corpus.toDF("id", "content").join(id_set(ids), "id", "semi")
 
     linked = partial(_similar, threshold, shingle_words)
-    found = classes.verified_classes(signed, distinct, candidates, contents, linked, block_members)
+    found = classes.verified_classes(signed, distinct, search, contents, linked, block_members)
     return found.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept")
 
 
@@ -98,10 +98,11 @@ def least_agreement(threshold: float, risk: float) -> int:
 
 
 def _candidates(
-    signed: DataFrame, ids: DataFrame, threshold: float, recall: float, limit: int
+    signed: DataFrame, threshold: float, recall: float, limit: int, ids: DataFrame, few: int
 ) -> DataFrame:
     """Edges that connect the pairs which meet in a small bucket and agree in enough tokens."""
-    risk = (1 - recall) / 2
+    # A pair can be lost by its sketches, by its paths, or by those of its group's second search.
+    risk = (1 - recall) / 3
     agreement = least_agreement(threshold, risk)
     small, settled, runs, missed, depth = [], [], 0, 1.0, _USUAL_DEPTH
     while missed > risk:
@@ -115,11 +116,11 @@ def _candidates(
             if not in_large:
                 break
             edges, rest = _take_out_crowds(buckets.where(F.col("size") > limit), agreement)
-            settled.append(edges)
+            settled.append(edges.withColumn("crowded", F.lit(True)))
             level, depth = _shared(_branch(rest, "sketch", threshold)), depth + 1
         runs, missed = runs + more, missed * miss_rate(threshold, depth) ** more
-    search = partial(_brute_force, agreement)
-    searched = map_groups(stack(small).drop("size"), ["path"], search, classes.EDGES, ["id"])
+    search = partial(_brute_force, agreement, few)
+    searched = map_groups(stack(small).drop("size"), ["path"], search, classes.CANDIDATES, ["id"])
     return stack([searched, *settled])
 
 
@@ -187,20 +188,23 @@ def _sign(width: int, seed: int, batch: pa.RecordBatch) -> list:
     return [batch["doc_id"], digests, counts, *lists]
 
 
-def _brute_force(agreement: int, batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Compare the sketches within each bucket, except those that are connected already."""
+def _brute_force(agreement: int, few: int, batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Compare the sketches within each bucket, except those that are of one crowd already."""
     paths, members = numbers(batch, "path", "id")
     sketches = ragged(batch["sketch"])[0].reshape(-1, TOKENS)
     ids, node = np.unique(members, return_inverse=True)
-    roots = np.arange(len(ids))
+    roots, met, pairs = np.arange(len(ids)), np.zeros(len(members), np.int64), []
     for left, right in arrays.pairs_in_runs(paths):
         apart = roots[node[left]] != roots[node[right]]
         left, right = left[apart], right[apart]
         close = (sketches[left] == sketches[right]).sum(axis=1, dtype=np.uint8) >= agreement
         if close.any():
-            ends = roots[node[left[close]]], roots[node[right[close]]]
-            roots = arrays.smallest_reachable(len(ids), *ends)[roots]
-    return classes.spanning_edges(ids, roots)
+            ends = np.stack([left[close], right[close]])
+            np.add.at(met, ends.ravel(), 1)
+            crowded = met[ends].min(axis=0) > few
+            pairs.append(node[ends[:, ~crowded]])
+            roots = arrays.smallest_reachable(len(ids), *roots[node[ends[:, crowded]]])[roots]
+    return classes.candidate_edges(ids, roots, pairs)
 
 
 def _similar(

@@ -53,6 +53,16 @@ def test_deep_trees_find_pairs_at_the_threshold_and_whole_crowds(spark):
     assert sum(found[n][1] for n in range(800)) >= 0.99 * 600
 
 
+def test_a_long_walk_with_a_crowd_on_it_loses_no_link(spark):
+    random = np.random.default_rng(0)
+    walk = [random.standard_normal(32)]
+    for _ in range(499):
+        walk.append(at_cosine(random, walk[-1], 0.98))
+    crowd = [at_cosine(random, walk[250], 0.98) for _ in range(200)]
+    rows = [(n, point.tolist(), 7) for n, point in enumerate(walk + crowd + walk[::10], -100)]
+    assert classes(embedding_classes(vectors(spark, rows), block_members=32)) == all_pairs(rows)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

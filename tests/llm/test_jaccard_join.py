@@ -3,7 +3,7 @@ import random
 import pytest
 
 from ingot.llm import jobs
-from ingot.llm.classes import connected_components
+from ingot.llm.classes import connected_components, tile_seats
 from ingot.llm.jaccard_join import jaccard_classes, least_agreement, miss_rate
 from tests.llm.corpus import by_id, documents, edited, jaccard_classes_of, prose
 from tests.support import plain_tables
@@ -29,6 +29,26 @@ def test_split_buckets_and_tiled_groups_lose_no_link(spark):
     assert classes(found) == jaccard_classes_of(texts)
 
 
+def test_a_long_chain_with_a_crowd_and_copies_on_it_loses_no_link(spark):
+    words = prose(1, 1400).split()
+    chain = [" ".join(words[4 * n : 4 * n + 100]) for n in range(300)]
+    crowd = [edited(chain[150], n, 1) for n in range(150)]
+    texts = dict(enumerate(random.Random(0).sample(chain + crowd + chain[::6], 500), -250))
+    found = jaccard_classes(documents(spark, texts.items()), block_members=20)
+    assert classes(found) == jaccard_classes_of(texts)
+
+
+def test_a_chain_is_compared_by_its_links_and_not_by_all_pairs(spark):
+    distinct = spark.range(5000).selectExpr("id", "1L AS copies", "1 AS cost")
+
+    def search(ids, few):
+        edges = "id", "id DIV 8 AS other", f"{few == 0} AS crowded"
+        return ids.where("id > 0").selectExpr(*edges)
+
+    ids, seats = tile_seats(distinct, search, block_members=50)
+    assert (ids.count(), seats.count()) == (5000, 2 * 4999)
+
+
 def test_odd_rows(spark):
     long, edge = prose(0, 150_000), prose(1, 14).split()
     texts = {1: None, 2: None, 3: "", 4: " \n", 5: "Two words", 6: "two\tWORDS", 7: "two"}
@@ -45,7 +65,9 @@ def test_no_documents(spark):
     assert classes(jaccard_classes(documents(spark, []))) == {}
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_components_of_a_long_path_and_a_star(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     path = random.Random(0).sample(range(100), 100)
     edges = [*zip(path, path[1:]), *((500, n) for n in range(200, 300)), (900, 900)]
     found = connected_components(spark.createDataFrame(edges, "id long, other long")).collect()
