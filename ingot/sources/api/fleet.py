@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.errors import IngestionError
+from ingot.errors import IngestionError, SourceError
 from ingot.functions.documents import path_keys
 from ingot.functions.names import base_name
 from ingot.functions.redaction import storable_message
@@ -136,17 +136,21 @@ class _Caller:
             yield request["url"], None, 0, None, None, storable_message(error)
             return
         attempts, row = 0, None
-        for url, page_no, _, status, _, body in fetcher.attempts(request):
-            if row and row[1] != page_no:
-                yield row
-                attempts = 0
-            attempts, page = attempts + 1, parse_page(body)
-            records = len(records_in(page, path_keys(fetcher.record_path)))
-            problem = "invalid_json" if status == 200 else f"status_{status}"
-            if page is not None:
-                is_cut = records and page_no == fetcher.pagination.max_pages
-                problem = "max_pages" if is_cut else None
-            row = url, page_no, attempts, records, body, problem
+        try:
+            for url, page_no, _, status, _, body in fetcher.attempts(request):
+                if row and row[1] != page_no:
+                    yield row
+                    attempts = 0
+                attempts, page = attempts + 1, parse_page(body)
+                records = len(records_in(page, path_keys(fetcher.record_path)))
+                problem = "invalid_json" if status == 200 else f"status_{status}"
+                if page is not None:
+                    is_cut = records and page_no == fetcher.pagination.max_pages
+                    problem = "max_pages" if is_cut else None
+                row = url, page_no, attempts, records, body, problem
+        except SourceError:
+            # One API that never ends must not stop the calls to the others.
+            row = *row[:-1], "repeated_page"
         if row:
             yield row
 
