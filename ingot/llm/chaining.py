@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 # The hashes of a text's words from one position up to another, as far as there are any.
@@ -106,9 +106,19 @@ def reach_of(chain: Sequence[Segment]) -> int:
 
 
 def align_chain(
+    chain: Sequence[Segment], ours: Words, theirs: Words, identity: float, least_words: int
+) -> Iterator[Passage]:
+    """The passages along a chain that have ``least_words`` and ``identity``."""
+    reach = reach_of(chain)
+    for core in _cores(chain, ours, theirs, identity):
+        if passage := _extended(core, ours, theirs, reach, identity, least_words):
+            yield passage
+
+
+def _cores(
     chain: Sequence[Segment], ours: Words, theirs: Words, identity: float
 ) -> Iterator[Passage]:
-    """The passages along a chain, with gaps bridged and ends extended while ``identity`` holds."""
+    """The segments of a chain, with their gaps bridged while ``identity`` holds."""
     passage, reach = None, reach_of(chain)
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
@@ -119,9 +129,9 @@ def align_chain(
             passage = joined
             continue
         if passage:
-            yield _extended(passage, ours, theirs, reach, identity)
+            yield passage
         passage = piece
-    yield _extended(passage, ours, theirs, reach, identity)
+    yield passage
 
 
 def edit_distance(ours: list[int], theirs: list[int], most: int) -> int | None:
@@ -147,20 +157,49 @@ def _bridged(
     return first._replace(end=second.end, source_end=second.source_end, edits=edits)
 
 
-def _extended(passage: Passage, ours: Words, theirs: Words, reach: int, identity: float) -> Passage:
-    """The passage with both its ends. They may be rougher than ``identity`` if the whole is not."""
-    start, end, their_start, their_end, edits = passage
+def _extended(
+    core: Passage, ours: Words, theirs: Words, reach: int, identity: float, least_words: int
+) -> Passage | None:
+    """The passage around a core. Its ends may be rougher than ``identity`` if the whole is not."""
+    start, end, their_start, their_end, edits = core
     before = ours(start - reach, start)[::-1], theirs(their_start - reach, their_start)[::-1]
     after = ours(end, end + reach), theirs(their_end, their_end + reach)
-    for of_ends in (min(_END_IDENTITY, identity), identity):
-        back, their_back, edits_before = _best_extension(*before, of_ends)
-        on, their_on, edits_after = _best_extension(*after, of_ends)
-        total = edits_before + edits + edits_after
-        in_source = their_start - their_back, their_end + their_on
-        passage = Passage(start - back, end + on, *in_source, total)
-        if passage.identity >= identity:
-            break
-    return passage
+    of_ends = min(_END_IDENTITY, identity)
+
+    def grown(back: tuple[int, int, int], on: tuple[int, int, int]) -> Passage:
+        in_source = their_start - back[1], their_end + on[1]
+        return Passage(start - back[0], end + on[0], *in_source, back[2] + edits + on[2])
+
+    def counts(passage: Passage) -> bool:
+        return passage.end - passage.start >= least_words and passage.identity >= identity
+
+    # An edit breaks two pairs of neighbours at most, so the shared pairs bound a passage's length.
+    seen = ours(start - reach, end + reach)
+    their_pairs = set(pairwise(theirs(their_start - reach, their_end + reach)))
+    shared = sum(map(their_pairs.__contains__, pairwise(seen)))
+    longest = min(round((shared + 1) / max(2 * identity - 1, 1e-9)), len(seen))
+    if longest < least_words:
+        return None
+    passage = grown(_best_extension(*before, of_ends), _best_extension(*after, of_ends))
+    if counts(passage):
+        return passage
+    # The ends that are best by themselves are too short or too rough, so all are tried together.
+    most = max(round(longest * (1 - identity)) - edits, 0)
+    ends = product(_extensions(*before, most), _extensions(*after, most))
+    passages = filter(counts, (grown(back, on) for back, on in ends))
+    return max(passages, key=lambda p: (p.end - p.start) * (1 - of_ends) - p.edits, default=None)
+
+
+def _extensions(ours: list[int], theirs: list[int], most: int) -> list[tuple[int, int, int]]:
+    """Up to ``most`` edits: the longest prefixes that end in a match, and their edits."""
+    found, farthest = {0: (0, 0, 0)}, 0
+    for edits, front in enumerate(islice(_wavefronts(ours, theirs), most + 1)):
+        for shift, reached in front.items():
+            for at in range(reached, max(farthest, -shift), -1):
+                if ours[at - 1] == theirs[at + shift - 1]:
+                    found[edits], farthest = (at, at + shift, edits), at
+                    break
+    return list(found.values())
 
 
 def _best_extension(ours: list[int], theirs: list[int], identity: float) -> tuple[int, int, int]:

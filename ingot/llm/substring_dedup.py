@@ -1,19 +1,21 @@
 """Removing passages that repeat an earlier document, word for word or nearly so.
 
-1. The seeds of a document are the minimizers of its word k-mers. A join gives every seed its first
-   occurrence in the corpus, so a passage in a million documents makes a million matches, not their
-   square.
+1. The seeds of a document are all its word k-mers, with k so small that no passage can have an edit
+   in each. A join gives every seed its first occurrence in the corpus, so a passage in a million
+   documents makes a million matches, not their square.
 2. A document's matches with each source are chained in order, with costs for gaps.
 3. The stretches of the sources that the chains touch travel to the document, which is aligned
    along the chains and cut.
 
 A repeat could hide behind earlier documents that hold only fragments of it, and so own all its
-seeds. Where a document has a long run of known seeds that no match explains, every window of a
-passage's length therefore becomes a seed too. With that, no such window survives in two documents.
+seeds. Where known seeds of different sources follow each other, windows of twice their length are
+therefore matched too, and in a long run that no match explains, so is every window of a passage's
+length. With that, no window of that length survives in two documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -38,6 +40,10 @@ RESULT = f"doc_id bigint, text string, n_words int, removed_words int, passages
 
 # Sources travel in blocks of this many words, so a long one is not sent whole to all who quote it.
 _BLOCK_WORDS = 64
+# Longer seeds would save next to no chance matches.
+_MOST_SEED_WORDS = 8
+_MATCH = ("doc_id", "source_id", "start", "source_start")
+_RUNS = "doc_id bigint, source_id bigint, start int, source_start int, seeds int, is_wide boolean"
 _SEEDS = "seed bigint, doc_id bigint, start int, is_first boolean"
 # A row without a source is a run of known seeds that no match explains.
 _SEGMENTS = (
@@ -46,30 +52,29 @@ _SEGMENTS = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame,
-    least_words: int = 50,
-    identity: float = 0.8,
-    seed_words: int = 8,
-    window: int = 16,
+    docs: DataFrame, least_words: int = 50, identity: float = 0.8
 ) -> DataFrame:
     """Cut from each document the passages that one of smaller ``doc_id`` holds too.
 
     A passage has ``least_words`` or more, of which edits touch at most ``1 - identity``; case is
-    ignored. A fuzzy one is surely seen if ``seed_words + window - 1`` words in a row are unchanged,
-    and mostly if a few runs of ``seed_words`` are. Returns per document ``doc_id``, the remaining
-    ``text``, its former ``n_words``, its ``removed_words`` and its ``passages``, whose positions
-    count words from 0. The first holder keeps a passage, and repeats within one document stay.
+    ignored. It shares a seed with its source wherever the edits lie, but a fuzzy one is not seen if
+    still earlier texts hold all that the two share, in fragments. Returns per document ``doc_id``,
+    the remaining ``text``, its former ``n_words``, its ``removed_words`` and its ``passages``,
+    whose positions count words from 0. The first holder keeps a passage, and repeats within one
+    document stay.
 
     A null text stays null, a short or blank one stays as it is, and a long one is searched whole.
     A row without ``doc_id`` is ignored, and rows that share one are one document, with their least
     text. No documents give no rows.
     """
-    if seed_words + window - 1 > least_words or not 0 < identity <= 1:
-        raise ValueError("A passage must span a window of seeds, and identity lie in (0, 1]")
-    steps = _Steps(least_words, identity, seed_words, window)
+    if least_words < 1 or not 0 < identity <= 1:
+        raise ValueError("A passage must have a word, and identity lie in (0, 1]")
+    steps = _Steps(least_words, identity, _seed_words(least_words, identity))
     corpus = one_row_per_id(texts(docs), "doc_id", "text")
-    matches = _with_first_occurrence(batches.map_texts(corpus, steps.seeds, _SEEDS))
-    chained = checkpoint(batches.map_groups(matches, ["doc_id"], steps.chain, _SEGMENTS, ["start"]))
+    runs = checkpoint(_matched_runs(batches.map_texts(corpus, steps.seeds, _SEEDS), is_wide=False))
+    wide = batches.map_groups(runs, ["doc_id"], steps.wide_seeds, _SEEDS, ["start"])
+    runs = runs.unionByName(_matched_runs(wide, is_wide=True))
+    chained = checkpoint(batches.map_groups(runs, ["doc_id"], steps.chain, _SEGMENTS, ["start"]))
 
     # The three joins with the corpus are in one plan, so they share one shuffle of it.
     segments = chained.where("source_id IS NOT NULL")
@@ -86,6 +91,25 @@ def remove_repeated_passages(
     return batches.map_texts(prepared, steps.cut, RESULT)
 
 
+def _seed_words(least_words: int, identity: float) -> int:
+    """So many words in a row are unchanged in any passage, even if its edits are evenly spread."""
+    unchanged, stretches = identity * least_words, (1 - identity) * least_words + 1
+    return min(math.ceil(unchanged / stretches * (1 - 1e-9)), _MOST_SEED_WORDS)
+
+
+def _matched_runs(seeds: DataFrame, is_wide: bool) -> DataFrame:
+    """The ``_RUNS`` of neighbouring seeds whose first occurrences are neighbours too."""
+
+    def collapse(batch: pa.RecordBatch) -> list:
+        docs, sources, starts, source_starts = columns = batches.numbers(batch, *_MATCH)
+        places = np.arange(len(docs))
+        bounds = arrays.run_bounds(docs, sources, starts - places, source_starts - places)
+        firsts = [column[bounds[:-1]] for column in columns]
+        return [*firsts, np.diff(bounds), np.full(len(bounds) - 1, is_wide)]
+
+    return batches.map_groups(_with_first_occurrence(seeds), ["doc_id"], collapse, _RUNS, ["start"])
+
+
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
     """Every occurrence of a seed but its first, with that one as its source."""
     firsts = seeds.groupBy("seed").agg(
@@ -149,12 +173,23 @@ class _Steps:
     least_words: int
     identity: float
     seed_words: int
-    window: int
 
     def seeds(self, batch: pa.RecordBatch) -> list:
         kmers = word_hashes(batch["text"]).shingles(self.seed_words)
-        picked = kmers.winnow(self.window)
-        return _seed_columns(kmers.values[picked], batch["doc_id"], *kmers.locate(picked))
+        places = arrays.owners(kmers.bounds), arrays.ranges(0, np.diff(kmers.bounds))
+        return _seed_columns(kmers.values, batch["doc_id"], *places)
+
+    def wide_seeds(self, batch: pa.RecordBatch) -> list:
+        """The windows of twice a seed's length whose seeds are all known, but not from one run."""
+        run, (docs, sources, starts, source_starts) = self._matches(batch)
+        # A seed's first occurrence stands for its words, so the texts are not needed.
+        names = arrays.scramble(sources.view(np.uint64)) + source_starts.view(np.uint64)
+        known = Hashes(arrays.scramble(names), self._runs(starts, docs))
+        windows = known.shingles(self.seed_words + 1)
+        first = arrays.ranges(known.bounds[:-1], np.diff(windows.bounds))
+        mixed = run[first] != run[first + self.seed_words]
+        first = first[mixed]
+        return _seed_columns(windows.values[mixed], batch["doc_id"], run[first], starts[first])
 
     def long_seeds(self, batch: pa.RecordBatch) -> list:
         runs = batches.records(batch["runs"])
@@ -165,8 +200,8 @@ class _Steps:
         return _seed_columns(windows.values, batch["doc_id"], docs[run], starts[run] + offsets)
 
     def chain(self, batch: pa.RecordBatch) -> list:
-        """``_SEGMENTS`` from matches that are sorted by document and start."""
-        columns = batches.numbers(batch, "doc_id", "source_id", "start", "source_start")
+        """``_SEGMENTS`` from the runs of whole documents."""
+        _, columns = self._matches(batch)
         docs, sources, starts, source_starts = columns
         order = np.lexsort((starts, source_starts - starts, sources, docs))
         keys = docs[order], sources[order], (source_starts - starts)[order]
@@ -177,8 +212,13 @@ class _Steps:
 
         table = np.column_stack([*(column[first] for column in columns), lengths])[foreign]
         rows = list(self._chains(sorted(table.tolist())))
-        explained = np.repeat(foreign & (lengths >= self.least_words), np.diff(bounds))
-        rest = np.sort(order[~explained])
+        # A window may reach into a long match from outside, so the match explains only its middle.
+        counts = np.diff(bounds)
+        offsets = arrays.ranges(0, counts)
+        depths = np.minimum(offsets, np.repeat(counts, counts) - 1 - offsets)
+        explained = np.repeat(foreign, counts) & (depths >= self.least_words - self.seed_words)
+        rest = order[~explained]
+        rest = rest[np.lexsort((starts[rest], docs[rest]))]
         return batches.columns_of(rows + self._unexplained(docs[rest], starts[rest]))
 
     def cut(self, batch: pa.RecordBatch) -> list:
@@ -195,9 +235,17 @@ class _Steps:
             reports.append([(source, *p[:4], p.identity) for p, source in sorted(found)])
         return [batch["doc_id"], contents, np.diff(words.bounds), removed, reports]
 
+    def _matches(self, runs: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For every k-mer that the runs cover, the number of its run and its ``_MATCH``."""
+        docs, sources, starts, source_starts = batches.numbers(runs, *_MATCH)
+        seeds, is_wide = batches.numbers(runs, "seeds", "is_wide")
+        counts = seeds + is_wide * self.seed_words
+        run, offsets = arrays.owners(arrays.bounds_of(counts)), arrays.ranges(0, counts)
+        return run, [docs[run], sources[run], starts[run] + offsets, source_starts[run] + offsets]
+
     def _runs(self, starts: np.ndarray, *keys: np.ndarray) -> np.ndarray:
         """The bounds of runs that are equal in the keys, and lack no seed between their starts."""
-        breaks = np.cumsum(np.diff(starts, prepend=0) > self.window)
+        breaks = np.cumsum(np.diff(starts, prepend=0) > 1)
         return arrays.run_bounds(breaks, *keys)
 
     def _chains(self, segments: list[list[int]]) -> Iterator[tuple]:
@@ -216,8 +264,8 @@ class _Steps:
     def _unexplained(self, docs: np.ndarray, starts: np.ndarray) -> list[tuple]:
         """The stretches that could hold a passage all of whose seeds are among the given ones."""
         bounds = self._runs(starts, docs)
-        begins = np.maximum(starts[bounds[:-1]] - self.window + 1, 0)
-        lengths = starts[bounds[1:] - 1] + self.seed_words + self.window - 1 - begins
+        begins = starts[bounds[:-1]]
+        lengths = starts[bounds[1:] - 1] + self.seed_words - begins
         runs = np.column_stack([docs[bounds[:-1]], begins, lengths])[lengths >= self.least_words]
         return [(doc, None, None, begin, None, length, 0) for doc, begin, length in runs.tolist()]
 
@@ -239,9 +287,9 @@ class _Steps:
             chain = [Segment(*row[2:]) for row in rows]
             reach, end = reach_of(chain), chain[-1].start + chain[-1].length
             if gone.find(0, max(chain[0].start - reach, 0), end + reach) >= 0:
-                for passage in align_chain(chain, ours, _reader(stored, source), self.identity):
-                    long = passage.end - passage.start >= self.least_words
-                    if long and passage.identity >= self.identity and adds_words(passage):
+                theirs = _reader(stored, source)
+                for passage in align_chain(chain, ours, theirs, self.identity, self.least_words):
+                    if adds_words(passage):
                         yield passage, source
         runs = groupby(enumerate(windows), lambda w: (w[1][0] - w[0], w[1][1], w[1][2] - w[0]))
         for _, ((_, (start, source, source_start)), *rest) in runs:

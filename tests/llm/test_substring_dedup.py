@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -86,6 +87,43 @@ def test_exact_fuzzy_moved_and_hidden_passages(spark):
     assert 0.93 < fuzzy["identity"] < 0.96
 
 
+def test_short_passages_go_wherever_their_edits_lie(spark):
+    # The passages and their corruptions are made up for the test.
+    pairs = []
+    for size, step, trial in product((50, 60, 100), (5, 7, 10), range(20)):
+        words = prose(len(pairs), size).split()
+        if trial < 3:
+            changed = range(1 + trial, size - 1, step)
+        else:
+            changed = range(trial, trial + size // step)
+        source = " ".join(f"x{n}" if n in changed else word for n, word in enumerate(words))
+        if trial >= 6:
+            middle = edited(" ".join(words[1:-1]), len(pairs), size // step)
+            source = f"{words[0]} {middle} {words[-1]}"
+        pairs.append((source, " ".join(words)))
+    texts = {}
+    for n, (source, copy) in enumerate(pairs):
+        theirs, ours = prose(f"a{n}", 30, "0123"), prose(f"b{n}", 20, "4567")
+        texts |= {n: f"{theirs} {source} {theirs}", 1000 + n: f"{ours} {copy} {ours}"}
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    missed = [n for n in range(len(pairs)) if found[1000 + n]["removed_words"] < 50]
+    assert len(missed) == 0
+    for n, (_, copy) in enumerate(pairs):
+        assert found[n]["text"] == texts[n]
+        for p in found[1000 + n]["passages"]:
+            assert p["source_id"] == n and p["identity"] >= 0.8
+            assert 20 <= p["start"] < p["end"] <= 20 + len(copy.split())
+
+
+def test_a_fuzzy_passage_of_common_phrases_finds_its_source(spark):
+    # The passage and its corruption are made up for the test.
+    words = prose("common", 60).split()
+    texts = {n: " ".join(words[n : n + 6]) for n in range(55)} | {100: " ".join(words)}
+    copy = " ".join(f"x{n}" if n % 10 == 5 else word for n, word in enumerate(words))
+    found = by_id(remove_repeated_passages(documents(spark, [*texts.items(), (101, copy)])))
+    assert {n: row["text"] for n, row in found.items()} == texts | {101: ""}
+
+
 def test_odd_rows(spark):
     long, twice, monotone = prose(0, 150_000), f"{prose(1, 60)} " * 2, "la " * 500
     texts = {1: None, 2: "", 3: " ", 4: "short", 5: "short", 6: long, 7: twice, 8: monotone}
