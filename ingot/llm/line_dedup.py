@@ -1,10 +1,10 @@
 """Removing the lines that a document has taken over from an earlier one.
 
-Documents overlap if they share a rare line. Each such pair is aligned by patience diff, and the
-blocks of lines that they have in common are deleted from the later document. A line that very
-many documents hold says nothing by itself, but copies and much-quoted passages consist of such
-lines: there a document is paired with the line's first holder, if the two share enough of them.
-So pairs grow in proportion to lines, and the texts are shuffled once, to be cut.
+A *run* is a long line, or as many short ones in a row as just make a block, so any block is covered
+by runs. Documents overlap if they share a rare run. Each such pair is aligned by patience diff, and
+the blocks of lines that they have in common are deleted from the later document. A frequent run
+would make too many pairs, and needs none: it is a block that all share with its first holder. So
+the work grows in proportion to lines, and the texts are shuffled once, to be cut.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.llm import arrays
 from ingot.llm.batches import columns_of, map_batches, ragged
 from ingot.llm.frames import one_row_per_id, texts
 from ingot.operators.keyed import lookup
@@ -26,18 +28,19 @@ from ingot.session import checkpoint
 BLOCKS = "doc_id bigint, source_id bigint, first_line int, source_line int, lines int"
 
 _BLANKS = " \t\r\f\v"
+_ODD = 0x9E3779B97F4A7C15
+# A run begins at ``start``, and answers for deleting ``lines`` lines from ``first_line``.
+_RUNS = "run bigint, doc_id bigint, start int, first_line int, lines int, is_first boolean"
 
 
-def remove_repeated_lines(
-    docs: DataFrame, rare: int = 16, block_chars: int = 50, overlap_chars: int = 200
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, rare: int = 16, block_chars: int = 50) -> DataFrame:
     """Delete from each document the blocks of lines that align with one of smaller ``doc_id``.
 
     Returns per document ``doc_id``, the remaining ``text``, its former ``n_lines`` and the numbers
     of its ``removed_lines``, from 0. Lines are compared without the white space around them. A
-    line is rare if at most ``rare`` documents hold it; frequent ones pair two documents once they
-    add up to ``overlap_chars``. A block goes if it has ``block_chars``, or is the whole document.
-    The first holder of a line always keeps it, and repeats within one document stay.
+    block goes if it has ``block_chars``, or is the whole document, however many documents hold it.
+    One that over ``rare`` documents hold goes even where it is moved or doubled, which a diff would
+    not align. The first holder of a line always keeps it, also if it repeats it.
 
     A null text stays null and has no lines, a blank one stays as it is, and a long one is aligned
     whole. A row without ``doc_id`` is ignored, and rows that share one are one document, with
@@ -46,7 +49,7 @@ def remove_repeated_lines(
     corpus = one_row_per_id(texts(docs), "doc_id", "text")
     numbers = F.explode(F.expr("sequence(first_line, first_line + lines - 1)"))
     removed = (
-        common_blocks(corpus, rare, block_chars, overlap_chars)
+        common_blocks(corpus, rare, block_chars)
         .select("doc_id", numbers.alias("line"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -61,7 +64,7 @@ def remove_repeated_lines(
     )
 
 
-def common_blocks(corpus: DataFrame, rare: int, block_chars: int, overlap_chars: int) -> DataFrame:
+def common_blocks(corpus: DataFrame, rare: int, block_chars: int) -> DataFrame:
     """The ``BLOCKS`` that documents with unique ids share with an earlier one, their source."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     hashed = checkpoint(
@@ -71,12 +74,25 @@ def common_blocks(corpus: DataFrame, rare: int, block_chars: int, overlap_chars:
             "transform(lines, line -> length(line)) AS chars",
         )
     )
+    shared = _shared_runs(hashed, block_chars)
+    seldom = shared.where(F.col("is_first") & (F.col("n") <= rare))
     pairs = (
-        _overlapping(hashed, rare, overlap_chars)
+        seldom.where("lines > 0")
+        .select("run", "doc_id")
+        .join(seldom.selectExpr("run", "doc_id AS source_id"), "run")
+        .where("source_id < doc_id")
+        .drop("run")
+        .distinct()
         .join(hashed.selectExpr("doc_id AS source_id", "hashes AS source"), "source_id")
         .join(hashed, "doc_id")
     )
-    return map_batches(pairs, partial(_align_pairs, block_chars), BLOCKS)
+    source_line = "source_start + first_line - start AS source_line"
+    frequent = (
+        shared.where(F.col("n") > rare)
+        .where("source_id < doc_id AND lines > 0")
+        .selectExpr("doc_id", "source_id", "first_line", source_line, "lines")
+    )
+    return map_batches(pairs, partial(_align_pairs, block_chars), BLOCKS).unionByName(frequent)
 
 
 def patience_diff(ours: Sequence[int], theirs: Sequence[int]) -> list[tuple[int, int]]:
@@ -104,26 +120,61 @@ def patience_diff(ours: Sequence[int], theirs: Sequence[int]) -> list[tuple[int,
     return sorted(matched)
 
 
-def _overlapping(hashed: DataFrame, rare: int, overlap_chars: int) -> DataFrame:
-    """Every ``doc_id`` with each earlier ``source_id`` that it overlaps."""
-    # The whole text counts as one more, long line, so that even short copies find their original.
-    whole = f"named_struct('hashes', xxhash64(hashes), 'chars', {max(overlap_chars, 1)})"
-    lines = f"inline(array_distinct(array_append(arrays_zip(hashes, chars), {whole})))"
-    held = hashed.where("array_max(chars) > 0").selectExpr("doc_id", f"{lines} AS (line, chars)")
-    held = held.where("chars > 0")
-    holders = held.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("source_id"))
-    shared = checkpoint(lookup(held, holders.where("n > 1"), ["line"], "inner"))
+def _shared_runs(hashed: DataFrame, block_chars: int) -> DataFrame:
+    """The ``_RUNS`` that ``n`` > 1 documents hold, with the first of those as their source."""
+    total = F.expr("aggregate(chars, 0L, (a, b) -> a + b)")
+    short = hashed.where(total.between(1, block_chars - 1))
+    widths = [width for (width,) in short.select(F.size("chars")).distinct().collect()]
+    held = map_batches(hashed, partial(_runs, max(block_chars, 1), widths), _RUNS)
+    holders = (
+        held.where("is_first")
+        .groupBy("run")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("doc_id").alias("source_id"),
+            F.min_by("start", "doc_id").alias("source_start"),
+        )
+    )
+    return checkpoint(lookup(held, holders.where("n > 1"), ["run"], "inner"))
+
+
+def _runs(block_chars: int, widths: Sequence[int], batch: pa.RecordBatch) -> list:
+    """``_RUNS``: the shortest block that begins at each line, and the shortest that ends there.
 
-    seldom = shared.where(F.col("n") <= rare).select("line", "doc_id")
-    by_rare_line = seldom.join(seldom.toDF("line", "source_id"), "line").drop("line")
-    by_amount = (
-        shared.where(F.col("n") > rare)
-        .groupBy("doc_id", "source_id")
-        .agg(F.sum("chars").alias("chars"))
-        .where(F.col("chars") >= overlap_chars)
-        .drop("chars")
+    A document too short for a block goes if another holds all of it. So the stretches that have
+    one of the ``widths`` of such documents, in lines, and are as short count as runs too.
+    """
+    (hashes, bounds), (chars, _) = ragged(batch["hashes"]), ragged(batch["chars"])
+    docs, at, sums = arrays.owners(bounds), np.arange(len(chars)), arrays.bounds_of(chars)
+    top, bottom = bounds[docs], bounds[docs + 1]
+    on = np.searchsorted(sums, sums[:-1] + block_chars)
+    back = np.searchsorted(sums, sums[1:] - block_chars, "right") - 1
+    # A run from a blank line answers for that line alone, since a shorter run holds the rest.
+    own_end, own_start = np.where(chars > 0, on, at + 1), np.where(chars > 0, back, at)
+    kinds = [
+        np.stack([at, on, at, own_end])[:, on <= bottom],
+        np.stack([back, at + 1, own_start, at + 1])[:, (back >= top) & (on[back] != at + 1)],
+    ]
+    for width in widths:
+        first = at[at + width <= bottom]
+        size = sums[first + width] - sums[first]
+        first = first[(size > 0) & (size < block_chars)]
+        is_whole = bottom[first] - top[first] == width
+        kinds.append(np.stack([first, first + width, first, first + width * is_whole]))
+    starts, ends, firsts, lasts = np.concatenate(kinds, axis=1)
+    keys, docs, top = _stretch_hashes(hashes, starts, ends), docs[starts], top[starts]
+    order, is_first = np.lexsort((starts, keys)), np.zeros(len(keys), bool)
+    is_first[order[arrays.run_bounds(keys[order], docs[order])[:-1]]] = True
+    return [keys, batch["doc_id"].take(docs), starts - top, firsts - top, lasts - firsts, is_first]
+
+
+def _stretch_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of ``hashes[start:end]`` for every start and end."""
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (_ODD, pow(_ODD, -1, 1 << 64))
     )
-    return by_rare_line.unionByName(by_amount).where("source_id < doc_id").distinct()
+    sums = np.insert(np.cumsum(hashes.view(np.uint64) * powers), 0, 0)
+    return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
 
 
 def _align_pairs(block_chars: int, batch: pa.RecordBatch) -> list[tuple]:

@@ -1,6 +1,7 @@
 from collections import defaultdict
 from itertools import groupby, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -40,15 +41,14 @@ def test_repeated_items_align_between_unique_ones():
     assert patience_diff("x-a--b-y", "z-a--b-w") == [(n, n) for n in range(1, 7)]
 
 
-def test_the_sample_matches_aligning_all_pairs_that_share_a_rare_line(spark, sample_dir):
+def test_the_sample_matches_aligning_all_pairs_that_share_a_line(spark, sample_dir):
     docs = {row.doc_id: row.text.split("\n") for row in plain_tables(sample_dir)["documents"]}
     holders, expected = defaultdict(set), defaultdict(set)
     for n, own in docs.items():
         for line in own:
             holders[line].add(n)
     for n, own in docs.items():
-        rare = (holders[line] for line in own if len(holders[line]) <= 16)
-        for source in {holder for group in rare for holder in group if holder < n}:
+        for source in {holder for line in own for holder in holders[line] if holder < n}:
             matched = dict(patience_diff(own, docs[source]))
             shifts = groupby(range(len(own)), lambda i: matched[i] - i if i in matched else None)
             for block in (list(run) for shift, run in shifts if shift is not None):
@@ -61,7 +61,7 @@ def test_the_sample_matches_aligning_all_pairs_that_share_a_rare_line(spark, sam
         assert found[n]["text"] == "\n".join(x for i, x in enumerate(own) if i not in expected[n])
 
 
-def test_blocks_go_from_the_later_document_but_boilerplate_and_chance_stay(spark):
+def test_blocks_go_from_the_later_document_but_chance_lines_stay(spark):
     footer = "This footer stands below every page of the site, and says nothing."
     texts = {
         1: lines(1, 2, "", "}", 3, 4, "Yes."),
@@ -72,10 +72,27 @@ def test_blocks_go_from_the_later_document_but_boilerplate_and_chance_stay(spark
         **dict.fromkeys(range(50, 60), "A short copy"),
     }
     changed = {2: lines(10, 11, "Yes.", 12), 3: lines(20, 21)}
+    changed |= {n: lines(n) for n in range(31, 40)}
     changed |= {n: lines(n) for n in range(41, 50)} | dict.fromkeys(range(51, 60), "")
     assert remaining(spark, texts.items(), rare=4) == texts | changed
 
 
+@pytest.mark.parametrize("holders", [3, 17, 40])
+def test_a_block_goes_however_many_documents_hold_it(spark, holders):
+    block = ["", "Home and garden tools", "", "Terms of delivery", "Write to our shop", "Top", ""]
+    texts = {n: lines(n, line, -n - 0.5) for n, line in enumerate(block)}
+    texts |= {n: lines(n, *block, n + 0.5) for n in range(100, 100 + holders)}
+    texts |= {200: lines(*block[3:5]), 201: lines(201, *block[3:5])}
+    changed = {n: lines(n, n + 0.5) for n in range(101, 100 + holders)} | {200: ""}
+    assert remaining(spark, texts.items()) == texts | changed
+
+
+def test_a_frequent_block_goes_although_its_first_holder_does_not_align(spark):
+    texts = {0: lines(1, 2, 3, 2, 4)} | {n: lines(n, 2, n + 0.5) for n in range(10, 30)}
+    changed = {n: lines(n, n + 0.5) for n in range(10, 30)}
+    assert remaining(spark, texts.items()) == texts | changed
+
+
 def test_odd_rows(spark):
     long = lines(*range(100, 20_000))
     texts = {1: None, 2: None, 3: "", 4: "", 5: "\n \n", 6: "\n \n", 7: lines(1, 1), 8: long}
