@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _HALF_ERROR = 0.002
 # Spark's quantiles are off by at most this share of a node.
 _RANK_ERROR = 0.002
 _UNITS = "id bigint, node bigint, digest binary, cost int, unit binary"
+_FORESTS = "node bigint, size bigint, trees int"
 
 
 def embedding_classes(
@@ -40,14 +42,16 @@ def embedding_classes(
     task_size: int = 16_384,
     block_members: int = classes.BLOCK_MEMBERS,
     seed: int = 0,
+    recall: float = 0.999,
 ) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
 
     Returns per vector ``vec_id``, ``n_links`` (the others that it links to directly),
     ``component_id`` (the smallest id that its links reach) and ``kept`` (it is that smallest).
-    Each side of a split takes ``0.5 + spill`` of a node. With the defaults a split parts a pair
-    just at the threshold one time in 22, so eight trees find 95% of those among a billion
-    vectors of one label, and nearly all closer ones.
+    Each side of a split takes ``0.5 + spill`` of a node. A label gets as many trees as find
+    ``recall`` of the pairs just at the threshold, and at least ``trees``: more if it is large, or
+    if its vectors share a direction. That assumes normal projections that spread in every node as
+    in the whole label, so a label of several tight clusters can fall short of it.
 
     A vector links to nothing if its label is null, or if it is null, empty or zero, or has a null
     or non-finite component. Vectors of different lengths never link. A row without ``vec_id`` is
@@ -55,6 +59,8 @@ def embedding_classes(
     """
     if not 0 <= spill <= 0.25 or not 8 <= leaf_size <= task_size:
         raise ValueError("spill must lie in [0, 0.25], and leaf_size between 8 and task_size")
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie in (0, 1)")
     tune(vectors.sparkSession)
     named = vectors.selectExpr("bigint(vec_id) AS id", "label", "embedding AS content")
     rows = one_row_per_id(named, "id", "content")
@@ -68,7 +74,9 @@ def embedding_classes(
 
     def search(ids: DataFrame, few: int) -> DataFrame:
         points = units.select("id", "node", "unit").join(ids, "id")
-        nodes = _split_in_spark(points, trees, spill, task_size, seed)
+        plan = partial(_forest_sizes, threshold, recall, trees, spill, leaf_size)
+        forests = checkpoint(batches.map_batches(_spreads(points), plan, _FORESTS))
+        nodes = _split_in_spark(points, forests, spill, task_size, seed)
         # A crowd must show within a leaf, however small the leaves are.
         few = min(few, leaf_size // 8)
         grow = partial(_search_nodes, threshold - _HALF_ERROR, spill, leaf_size, few)
@@ -84,21 +92,61 @@ def embedding_classes(
     )
 
 
+def _spreads(points: DataFrame) -> DataFrame:
+    """Per ``node`` its ``size``, and the ``variance`` of its points along a random direction."""
+    sums = batches.map_batches(points, _sum_units, "node bigint, size bigint, sums array<double>")
+    return (
+        sums.selectExpr("node", "size", "posexplode(sums) AS (axis, total)")
+        .groupBy("node", "axis")
+        .agg(F.expr("sum(size) AS size"), F.expr("sum(total) / sum(size) AS mean"))
+        .groupBy("node")
+        .agg(F.expr("max(size) AS size"), F.expr("1 - sum(mean * mean) AS variance"))
+    )
+
+
+def _sum_units(batch: pa.RecordBatch) -> list:
+    batch = batch.sort_by("node")
+    (nodes,), (data, bounds) = batches.numbers(batch, "node"), batches.raw_bytes(batch["unit"])
+    rows = []
+    for start, end in pairwise(arrays.run_bounds(nodes)):
+        points = data[bounds[start] : bounds[end]].view(np.float16).reshape(end - start, -1)
+        rows.append((nodes[start], end - start, points.sum(axis=0, dtype=np.float64)))
+    return batches.columns_of(rows)
+
+
+def _forest_sizes(
+    threshold: float, recall: float, least: int, spill: float, leaf_size: int, batch: pa.RecordBatch
+) -> list:
+    """``_FORESTS``: with so many trees, a pair at the threshold shares a leaf at ``recall``."""
+    sizes, variances = batches.numbers(batch, "size", "variance")
+    depths = np.ceil(np.log(leaf_size / sizes) / math.log(0.5 + spill + _RANK_ERROR)).clip(0)
+    # A pair's projections are two normal values, whose correlation is the cosine of this angle.
+    angles = np.arccos((1 - (1 - threshold) / variances.clip(1e-9)).clip(0, 1 - 1e-9))
+    # The chance that they lie beyond opposite ends of the spill, by Sheppard's integral.
+    edge, steps = NormalDist().inv_cdf(0.5 + spill), np.outer(angles, np.arange(0.5, 64) / 64)
+    parted = angles / math.pi * np.exp(-0.5 * (edge / np.sin(steps / 2)) ** 2).mean(axis=1)
+    together = ((1 - parted) ** depths).clip(max=recall)
+    trees = np.ceil(np.log1p(-recall) / np.log1p(-together)).clip(least)
+    return [batch["node"], sizes, trees.astype(np.int64)]
+
+
 def _split_in_spark(
-    points: DataFrame, trees: int, spill: float, task_size: int, seed: int
+    points: DataFrame, forests: DataFrame, spill: float, task_size: int, seed: int
 ) -> DataFrame:
     """``id``, ``unit`` and ``node`` for the members of all nodes that first fit a task."""
-    largest = points.groupBy("node").count().agg(F.max("count")).first()[0] or 1
+    largest = forests.agg(F.max("size")).first()[0] or 1
     levels = math.ceil(math.log(task_size / largest, 0.5 + spill + _RANK_ERROR))
-    each_tree = F.explode(F.lit(list(range(trees))))
     root = F.xxhash64("node", "tree", F.lit(seed)).alias("node")
+    planted = (
+        points.join(id_set(forests.drop("size")), "node")
+        .withColumn("tree", F.expr("explode(sequence(0, trees - 1))"))
+        .select("id", "unit", root, "tree")
+    )
     if levels <= 0:
-        return points.withColumn("tree", each_tree).select("id", "unit", root)
+        return planted.drop("tree")
 
-    project = partial(_project, trees * levels, seed)
-    projected = batches.map_batches(points, project, "id bigint, node bigint, along array<float>")
-    of_tree = F.slice("along", F.col("tree") * levels + 1, levels).alias("along")
-    members = projected.withColumn("tree", each_tree).select("id", root, of_tree)
+    project = partial(_project, levels, seed)
+    members = batches.map_batches(planted, project, "id bigint, node bigint, along array<float>")
     fitting = []
     for level in range(levels):
         # Multiples of one vector project alike. A tiny shift by id lets the median part them.
@@ -154,12 +202,14 @@ def _normalize(batch: pa.RecordBatch) -> list:
 
 
 def _project(count: int, seed: int, batch: pa.RecordBatch) -> list:
-    """Every vector's projections on ``count`` directions, one for each tree and upper level."""
+    """Every vector's projections on the ``count`` directions of its tree's upper levels."""
     data, bounds = batches.raw_bytes(batch["unit"])
+    (trees,) = batches.numbers(batch, "tree")
     along = np.empty((batch.num_rows, count), np.float32)
     for rows, matrix in _by_length(data.view(np.float16), bounds // 2):
-        directions = np.random.default_rng(seed).standard_normal((matrix.shape[1], count))
-        along[rows] = matrix @ directions
+        for tree in np.unique(trees[rows]):
+            own, random = trees[rows] == tree, np.random.default_rng([seed, tree])
+            along[rows[own]] = matrix[own] @ random.standard_normal((matrix.shape[1], count))
     lists = batches.list_column(along.ravel(), np.arange(batch.num_rows + 1) * count)
     return [batch["id"], batch["node"], lists]
 

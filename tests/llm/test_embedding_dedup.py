@@ -53,6 +53,17 @@ def test_deep_trees_find_pairs_at_the_threshold_and_whole_crowds(spark):
     assert sum(found[n][1] for n in range(800)) >= 0.99 * 600
 
 
+def test_lone_pairs_are_found_among_vectors_that_share_a_direction(spark):
+    random = np.random.default_rng(0)
+    bases = [base / np.linalg.norm(base) for base in random.standard_normal((1500, 96))]
+    # With the shared component, strangers have a cosine of about 0.7, and partners one of 0.931.
+    own = [*bases, *(at_cosine(random, base, 0.77) for base in bases)]
+    rows = [(n, [math.sqrt(0.7), *(math.sqrt(0.3) * v).tolist()], 7) for n, v in enumerate(own)]
+    found = classes(embedding_classes(vectors(spark, rows), leaf_size=16, task_size=1024))
+    assert all(found[n] in ((n % 1500, 1), (n, 0)) for n in range(3000))
+    assert sum(links for _, links in found.values()) >= 0.995 * 3000
+
+
 def test_a_long_walk_with_a_crowd_on_it_loses_no_link(spark):
     random = np.random.default_rng(0)
     walk = [random.standard_normal(32)]
