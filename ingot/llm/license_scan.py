@@ -3,15 +3,18 @@
 The winnowed fingerprints of all templates (Schleimer et al., 2003) form an inverted index. Every
 three words of a document probe it, and each hit votes for the place at which its template would
 begin. Where enough votes agree, the template is aligned with the document in a band around that
-place. The index travels with the tasks, so a scan reads the documents once and shuffles nothing.
+place. A few edits can break all fingerprints, so single words vote too: a template's *anchors*,
+of which every match holds a known number. The index travels with the tasks, so a scan reads the
+documents once and shuffles nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from importlib.resources import files
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from ingot.llm import arrays
 from ingot.llm.batches import map_texts
 from ingot.llm.frames import texts
-from ingot.llm.words import word_hashes, word_spans
+from ingot.llm.words import Hashes, word_hashes, word_spans
 
 # The texts of templates by license and name. Phrases in [brackets] must be matched unbroken.
 Templates = Mapping[str, Mapping[str, str]]
@@ -36,6 +39,7 @@ MATCH = (
 
 _FINGERPRINT_WORDS = 3
 _WIDEST_WINDOW = 4
+_LONG_WORD = 4
 _MATCH_SCORE, _EDIT_COST = 2, 1
 
 
@@ -46,6 +50,9 @@ class _Template(NamedTuple):
     required: list[range]
     fingerprints: np.ndarray
     positions: np.ndarray
+    anchors: np.ndarray
+    least_anchors: int
+    band: int
 
 
 class _Alignment(NamedTuple):
@@ -76,7 +83,7 @@ def scan_licenses(
     listed = [(key, *named) for key, own in templates.items() for named in own.items()]
     if not 0 < sum(len(text) for *_, text in listed) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")
-    index = _TemplateIndex([_prepare(*template) for template in listed], least_coverage)
+    index = _TemplateIndex([_prepare(*one, least_coverage) for one in listed], least_coverage)
     return map_texts(texts(docs), index.scan, f"doc_id bigint, matches array<{MATCH}>")
 
 
@@ -111,16 +118,33 @@ def align_in_band(
     return int(scores.max()), matched
 
 
-def _prepare(license_id: str, name: str, text: str) -> _Template:
+def _prepare(license_id: str, name: str, text: str, least_coverage: float) -> _Template:
     words = word_hashes(pa.array([text]), punctuation=False)
     shingles = words.shingles(_FINGERPRINT_WORDS)
     if not len(shingles.values):
         raise ValueError(f"The template {license_id}/{name} has under {_FINGERPRINT_WORDS} words")
-    starts, _ = word_spans(text, punctuation=False)
+    starts, ends = word_spans(text, punctuation=False)
     required = [range(*np.searchsorted(starts, m.span())) for m in re.finditer(r"\[[^]]*]", text)]
     # A short notice keeps all its fingerprints, or one changed word could hide it.
     picked = shingles.winnow(min(max(len(shingles.values) // 12, 1), _WIDEST_WINDOW))
-    return _Template(license_id, name, words.values, required, shingles.values[picked], picked)
+    index = shingles.values[picked], picked, *_anchors(ends - starts, required, least_coverage)
+    return _Template(license_id, name, words.values, required, *index, len(starts) // 8 + 1)
+
+
+def _anchors(
+    lengths: np.ndarray, required: list[range], least_coverage: float
+) -> tuple[np.ndarray, int]:
+    """The places of some words of a template, and how many of them any match holds.
+
+    They are required words, or else more words than a match can lack. Short ones stand all over
+    any text, so they are taken only where the long ones are too few.
+    """
+    places, spare = np.array([word for phrase in required for word in phrase]), 0
+    if not len(places):
+        places = np.arange(len(lengths))
+        spare = len(places) - max(int(least_coverage * len(places)), 1)
+    count = max(np.count_nonzero(lengths[places] >= _LONG_WORD), spare + 1)
+    return places[np.argsort(-lengths[places], kind="stable")[:count]], count - spare
 
 
 class _TemplateIndex:
@@ -131,40 +155,76 @@ class _TemplateIndex:
         self.index = arrays.HashIndex(np.concatenate([t.fingerprints for t in templates]))
         self.positions = np.concatenate([t.positions for t in templates])
         self.holders = arrays.owners(arrays.bounds_of([len(t.positions) for t in templates]))
+        self.anchors = arrays.HashIndex(np.concatenate([t.words[t.anchors] for t in templates]))
+        self.anchor_positions = np.concatenate([t.anchors for t in templates])
+        self.anchor_holders = arrays.owners(arrays.bounds_of([len(t.anchors) for t in templates]))
+        self.least_anchors, self.bands = np.array([(t.least_anchors, t.band) for t in templates]).T
 
     def scan(self, batch: pa.RecordBatch) -> list:
         """The ids of a batch of documents, and their matches."""
         words = word_hashes(batch["text"], punctuation=False)
+        candidates = defaultdict(list)
+        for doc, number, start in chain(self._by_fingerprints(words), self._by_anchors(words)):
+            candidates[doc, number].append(start)
+        found = defaultdict(list)
+        for (doc, number), starts in sorted(candidates.items()):
+            for alignment in self._alignments(self.templates[number], words.of(doc), starts):
+                found[doc].append(alignment)
+        matches = [[] for _ in range(batch.num_rows)]
+        for doc, alignments in found.items():
+            matches[doc] = _report(batch["text"][doc].as_py(), alignments)
+        return [batch["doc_id"], matches]
+
+    def _by_fingerprints(self, words: Hashes) -> Iterator[tuple[int, int, int]]:
+        """The documents, templates and starts on which many fingerprints agree, the best first."""
         shingles = words.shingles(_FINGERPRINT_WORDS)
         places, entries = self.index.matches(shingles.values)
         docs, positions = shingles.locate(places)
-        holders, votes = self.holders[entries], positions - self.positions[entries]
-        matches = [[] for _ in range(batch.num_rows)]
-        for first, last in pairwise(arrays.run_bounds(docs)):
-            doc, own, found = docs[first], holders[first:last], []
-            for number in np.unique(own):
-                starts = votes[first:last][own == number]
-                found += self._alignments(self.templates[number], words.of(doc), starts)
-            if found:
-                matches[doc] = _report(batch["text"][doc].as_py(), found)
-        return [batch["doc_id"], matches]
+        votes = docs, self.holders[entries], positions - self.positions[entries]
+        # A changed word breaks up to three fingerprints, so far fewer are asked for than words.
+        return _supported(*votes, self.bands, self.least_coverage / 3 * np.bincount(self.holders))
+
+    def _by_anchors(self, words: Hashes) -> Iterator[tuple[int, int, int]]:
+        """The same for anchors. Those of a match may lie at opposite edges of its band."""
+        places, entries = self.anchors.matches(words.values)
+        docs, positions = words.locate(places)
+        votes = docs, self.anchor_holders[entries], positions - self.anchor_positions[entries]
+        return _supported(*votes, 2 * self.bands, self.least_anchors)
 
     def _alignments(
-        self, template: _Template, words: np.ndarray, votes: np.ndarray
+        self, template: _Template, words: np.ndarray, starts: list[int]
     ) -> Iterator[_Alignment]:
-        band = len(template.words) // 8 + 1
-        starts, counts = np.unique(votes, return_counts=True)
-        near = np.searchsorted(starts, [starts - band, starts + band + 1])
-        support = np.diff(arrays.bounds_of(counts)[near], axis=0)[0]
-        # A changed word breaks up to three fingerprints, so far fewer are asked for than words.
-        untried = support >= self.least_coverage / 3 * len(template.fingerprints)
-        for n in np.argsort(-counts, kind="stable"):
-            if untried[n]:
-                untried[slice(*near[:, n])] = False
-                score, matched = align_in_band(template.words, words, starts[n], band)
+        band, settled = template.band, set()
+        for start in starts:
+            if start in settled:
+                continue
+            settled.add(start)
+            near = words[max(start - 2 * band, 0) : start + len(template.words) + 2 * band]
+            present = sum(map(set(near.tolist()).__contains__, template.words.tolist()))
+            if present / len(template.words) < self.least_coverage:
+                continue
+            # The vote may come from the edge of a match's band, which twice the width still holds.
+            for width in (band, 2 * band):
+                score, matched = align_in_band(template.words, words, start, width)
                 coverage = len(matched) / len(template.words)
                 if coverage >= self.least_coverage and _holds(matched, template.required):
+                    settled.update(range(start - band, start + band + 1))
                     yield _Alignment(score, coverage, template, np.sort(list(matched.values())))
+                    break
+
+
+def _supported(
+    docs: np.ndarray, holders: np.ndarray, starts: np.ndarray, reach: np.ndarray, least: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """The votes with their template's ``least`` within its ``reach``, the most repeated first."""
+    stride = starts.max(initial=0) - starts.min(initial=0) + reach.max() + 1
+    keys = (docs * len(reach) + holders) * stride + starts
+    keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+    reach, least = reach[holders[firsts]], least[holders[firsts]]
+    below, above = arrays.bounds_of(counts)[np.searchsorted(keys, [keys - reach, keys + reach + 1])]
+    enough = above - below >= least
+    chosen = firsts[enough][np.argsort(-counts[enough], kind="stable")]
+    return zip(*(column[chosen].tolist() for column in (docs, holders, starts)), strict=True)
 
 
 def _holds(matched: Mapping[int, int], phrases: list[range]) -> bool:

@@ -72,6 +72,17 @@ def test_changed_texts_report_their_coverage_and_spans(spark):
     assert not any(found[n]["matches"] for n in (2, 3, 4))
 
 
+def test_a_match_needs_no_three_unchanged_words_in_a_row(spark):
+    # The shortened notices and the corrupted text are made up for the test.
+    words = re.findall(r"\w+", bundled_templates()["MIT"]["text"])
+    riddled = " ".join("blot" if n % 3 == 2 else word for n, word in enumerate(words))
+    texts = ["Released under MIT License", "Licensed under MIT License", riddled, "A MIT License"]
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    assert [licenses(found[n]) for n in range(4)] == [["MIT"], ["MIT"], ["MIT"], []]
+    coverages = [found[n]["matches"][0]["coverage"] for n in range(3)]
+    assert coverages == pytest.approx([0.8, 0.8, 2 / 3], abs=0.01)
+
+
 def test_odd_rows(spark):
     long = f"{prose(0, 150_000)} {NOTICES['MIT']}"
     twice = "All rights reserved. " * 2
