@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.operators.keyed import stack
@@ -87,8 +87,7 @@ class FileFolder(FileSource):
 
     def _pieced_records(self, run: Run, dialect: Dialect, paths: list[str]) -> DataFrame:
         lines = self._large_lines(run, dialect, F.col(_PATH).isin(paths))
-        number = F.row_number().over(Window.partitionBy(*FILE_COLUMNS).orderBy("_place"))
-        return large_files.record_texts(lines, dialect).withColumn("_is_first", number == 1)
+        return large_files.record_texts(lines, dialect)
 
     def _split_records(self, run: Run, dialect: Dialect, width: int, files: Column) -> DataFrame:
         places = [f"field_{at}" for at in range(max(width, 1))]

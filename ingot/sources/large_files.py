@@ -11,7 +11,7 @@ lines here, and then parsed as in a small file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ingot.sources.contents import FILE_COLUMNS
@@ -37,41 +37,95 @@ def file_facts(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def record_texts(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """A row per record, with its ``_text`` and its first line's ``_place``.
+    """A row per record: its ``_text``, and whether it ``_is_first`` in its file.
 
-    Each file is sorted by one task, which spills and holds one record at a time. A line leaves a
-    quoted field open or not, depending on whether it began inside one. So it either fixes that
-    state, keeps it or flips it, and the state is the last fixed one with all flips since.
+    Each block of a file is sorted by itself, and followed both as if it began outside a quoted
+    field and inside one. A summary per block then tells which is so, and numbers the records.
     """
-    of_file = Window.partitionBy(*FILE_COLUMNS)
-    so_far = of_file.orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    opens = dialect.ends_inside_quotes("_line")
-    stays_open = dialect.ends_inside_quotes(F.concat(F.lit(dialect.quote_char), "_line"))
-    fixed = "if(opens = stays_open, struct(_place, int(opens) + flips AS state), NULL)"
-    closing = F.when(dialect.closes_quotes("_line"), F.col("_place"))
-    lacking = F.col("source_file_size_bytes") - F.sum(F.col("_bytes") + 1).over(of_file)
-    is_last = F.col("_place") == F.max("_place").over(of_file)
-    line_feed = F.when(~is_last | lacking.isin(0, _BYTE_ORDER_MARK_BYTES), "\n").otherwise("")
-    # A quote that nothing closes is plain text, and joins no lines.
-    continues = "(zeroifnull(fixed.state) + flips) % 2 = 1 AND (_place < last_closing) IS TRUE"
+    keys = [*FILE_COLUMNS, "block"]
+    of_block = Window.partitionBy(*keys).orderBy("_place")
+    marked = lines.withColumns(
+        {
+            "block": F.col("_place.block"),
+            "opens": dialect.ends_inside_quotes("_line"),
+            "stays_open": dialect.ends_inside_quotes(F.concat(F.lit(dialect.quote_char), "_line")),
+        }
+    ).withColumn("place", F.struct("block", F.row_number().over(of_block).alias("line")))
+    followed = _follow_quotes(marked, of_block, "place")
+    line_feed = F.when(F.expr("place < last_place OR ends_with_line_feed"), "\n").otherwise("")
+    ends = F.expr("int(NOT if(begins_open, stays_open, opens))")
     return (
-        lines.withColumns({"opens": opens, "stays_open": stays_open})
+        followed.join(_block_facts(followed, dialect), keys)
         .withColumns(
             {
-                "flips": F.count_if(F.expr("opens AND NOT stays_open")).over(so_far),
-                "last_closing": F.max(closing).over(of_file),
                 "_line": F.concat("_line", line_feed),
+                "record": F.col("records_before") + F.sum(ends).over(_so_far(of_block)) - ends,
+                # A quote that nothing closes is plain text, and joins no lines.
+                "alone": F.expr("if(place <= last_closing, NULL, place)"),
+                "is_first": F.expr("place = first_place"),
             }
         )
-        .withColumn("fixed", F.max(F.expr(fixed)).over(so_far))
-        .withColumn("ends", F.expr(f"int(NOT ({continues}))"))
-        .withColumn("record", F.sum("ends").over(so_far) - F.col("ends"))
-        .groupBy(*FILE_COLUMNS, "record")
-        .agg(F.expr("sort_array(collect_list(struct(_place, _line))) AS lines"))
-        .selectExpr(*FILE_COLUMNS, "lines[0]._place AS _place", "concat_ws('', lines._line) _text")
+        .groupBy(*FILE_COLUMNS, "record", "alone")
+        .agg(F.expr("sort_array(collect_list(struct(place, _line, is_first))) AS lines"))
+        .withColumn("_is_first", F.expr("lines[0].is_first"))
+        .selectExpr(*FILE_COLUMNS, "_is_first", "concat_ws('', lines._line) AS _text")
         .where(~F.col("_text").isin("", "\n", "\r\n"))
     )
 
 
+def _block_facts(followed: DataFrame, dialect: Dialect) -> DataFrame:
+    """Per ``block`` what its lines must know of the rest of their file."""
+    place, of_file = F.col("place"), Window.partitionBy(*FILE_COLUMNS)
+    in_order = of_file.orderBy("block")
+    blocks = followed.groupBy(*FILE_COLUMNS, "block").agg(
+        F.max_by("opens", place).alias("opens"),
+        F.max_by("stays_open", place).alias("stays_open"),
+        F.count_if(~F.col("opens")).alias("records"),
+        F.count_if(~F.col("stays_open")).alias("records_if_open"),
+        F.expr("sum(_bytes + 1) AS bytes"),
+        F.min(F.when(~F.col("_line").isin("", "\r"), place)).alias("filled"),
+        F.max(F.when(dialect.closes_quotes("_line"), place)).alias("closing"),
+        F.max(place).alias("last"),
+    )
+    records = F.expr("if(begins_open, records_if_open, records)")
+    lacking = F.col("source_file_size_bytes") - F.sum("bytes").over(of_file)
+    last_place = F.max("last").over(of_file)
+    return (
+        _follow_quotes(blocks, in_order, "block")
+        .withColumn("begins_open", F.lag("opens", default=False).over(in_order))
+        .select(
+            *FILE_COLUMNS,
+            "block",
+            "begins_open",
+            (F.sum(records).over(_so_far(in_order)) - records).alias("records_before"),
+            F.coalesce(F.min("filled").over(of_file), last_place).alias("first_place"),
+            last_place.alias("last_place"),
+            F.max("closing").over(of_file).alias("last_closing"),
+            lacking.isin(0, _BYTE_ORDER_MARK_BYTES).alias("ends_with_line_feed"),
+        )
+    )
+
+
+def _follow_quotes(pieces: DataFrame, in_order: WindowSpec, place: str) -> DataFrame:
+    """Turn ``opens`` and ``stays_open`` of each piece of text into those of all pieces up to it.
+
+    A piece leaves a quoted field open or not, depending on whether it began inside one. So it
+    either fixes that state, keeps it or flips it, and the state is the last fixed one with all
+    flips since.
+    """
+    so_far = _so_far(in_order)
+    fixed = f"if(opens = stays_open, struct({place}, int(opens) + flips AS state), NULL)"
+    return (
+        pieces.withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(so_far))
+        .withColumn("fixed", F.max(F.expr(fixed)).over(so_far))
+        .withColumn("opens", F.expr("(nvl(fixed.state, 0) + flips) % 2 = 1"))
+        .withColumn("stays_open", F.expr("(nvl(fixed.state, 1) + flips) % 2 = 1"))
+    )
+
+
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _without_return(line: str) -> Column:
     return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")

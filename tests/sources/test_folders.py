@@ -4,13 +4,16 @@ import csv
 import io
 import os
 import random
+import re
 from datetime import UTC, date, datetime
+from types import SimpleNamespace
 
 import pytest
 
 from ingot import DropZone, FileFolder
 from ingot.errors import SchemaError
-from tests.support import assert_same_rows, define, rows_of
+from ingot.sources.delimited import Dialect
+from tests.support import assert_same_rows, define, plan_of, rows_of
 from tests.workbooks import packed, workbook
 
 ID = {"id": {"type": "string", "nullable": False}}
@@ -68,6 +71,24 @@ def test_a_large_file_is_split_unless_a_field_has_a_line_break(load, configure,
     assert (len(landed.inputFiles()) > 1) == is_split
 
 
+@pytest.mark.parametrize("block_bytes", [23, 150])
+def test_records_are_pieced_together_block_by_block(spark, configure, tmp_path, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    long = '"' + 'a,""b""\n\n' * 25 + '"'
+    values = [long, "plain", '"x\r\ny"', '",\n",",\n"', 'stray"quote', long, '"\n"']
+    records = ['id,"na\nme"\n', *(f"{n},{value}\n" for n, value in enumerate(values))]
+    records += ['8,"unclosed\n', *(f"{n},after\n" for n in range(9, 30)), "30,last"]
+    (path := tmp_path / "a.csv").write_bytes(("\r\n" * 30 + "".join(records)).encode())
+    definition = define({"file_type": "csv", "path": str(path)}, ID, source_type="file")
+    run, source = SimpleNamespace(spark=spark, definition=definition), FileFolder()
+    paths = [source.whole_files(spark, definition.extraction).first().file_path]
+    pieced = source._pieced_records(run, Dialect(), paths)
+    expected = [(text, n == 0) for n, text in enumerate(records)]
+    assert_same_rows(pieced.select("_text", "_is_first"), expected)
+    line_windows = re.findall(r"windowspecdefinition\(([^()]*)_place#", plan_of(pieced))
+    assert line_windows and all("block#" in keys for keys in line_windows)
+
+
 @pytest.mark.parametrize("dialect", [{}, {"header": False, "escape_char": "\\"}])
 def test_rows_depend_neither_on_size_nor_on_where_a_file_lies(spark, loader, tmp_path, dialect):
     texts = [
