@@ -49,6 +49,31 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and bounds of 64-bit numbers, at seven bits a byte. The eighth means more."""
+    rest, sizes = numbers.view(np.uint64), np.ones(len(numbers), np.uint8)
+    for shift in range(7, int(rest.max(initial=0)).bit_length(), 7):
+        sizes += rest >= 1 << shift
+    bounds = bounds_of(sizes)
+    data, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(rest):
+        data[places] = rest.astype(np.uint8) | 0x80
+        longer = np.flatnonzero(rest > 0x7F)
+        rest, places = rest[longer] >> 7, places[longer] + 1
+    data[bounds[1:] - 1] &= 0x7F
+    return data, bounds
+
+
+def from_varints(data: np.ndarray) -> np.ndarray:
+    """The numbers whose bytes ``to_varints`` gave."""
+    places = np.flatnonzero(data < 0x80)
+    numbers, longer = data[places].astype(np.int64), np.arange(len(places))
+    while len(more := np.flatnonzero(data[places - 1] > 0x7F)):
+        longer, places = longer[more], places[more] - 1
+        numbers[longer] = numbers[longer] << 7 | data[places] & 0x7F
+    return numbers
+
+
 def pairs_in_runs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of any two members of a run of equal keys, one distance at a time."""
     left, distance = np.arange(len(keys) - 1), 1

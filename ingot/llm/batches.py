@@ -16,17 +16,14 @@ from ingot.llm.arrays import bounds_of, run_bounds
 
 # A step turns a batch of rows into the columns of its result, as arrays or lists.
 Step = Callable[[pa.RecordBatch], Sequence]
+# Cuts the batches of a partition into those that a step is given.
+Recut = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # Text is handed over in slices of about this size, whose arrays fit the processor's cache.
 SLICE_BYTES = 1 << 19
 
 
-def map_batches(
-    rows: DataFrame,
-    step: Step,
-    schema: str,
-    recut: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
-) -> DataFrame:
+def map_batches(rows: DataFrame, step: Step, schema: str, recut: Recut = iter) -> DataFrame:
     """Apply ``step`` to every batch that has rows. It may return no columns to give no rows."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -41,7 +38,7 @@ def map_batches(
 
 def map_texts(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     """Apply ``step`` to slices that hold at most ``SLICE_BYTES`` of ``text`` plus one row."""
-    return map_batches(rows, step, schema, _text_slices)
+    return map_batches(rows, step, schema, text_slices)
 
 
 def map_groups(
@@ -53,7 +50,7 @@ def map_groups(
     must bound the size of a group.
     """
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_batches(grouped, step, schema, lambda batches: _whole_groups(batches, keys))
+    return map_batches(grouped, step, schema, lambda batches: whole_groups(batches, keys))
 
 
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -97,20 +94,18 @@ def columns_of(rows: Iterable[tuple]) -> list[tuple]:
     return list(zip(*rows, strict=True))
 
 
-def _list_bounds(lists: pa.Array) -> np.ndarray:
-    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-
-
-def _text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of ``map_texts``."""
     for batch in batches:
         starts = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_bounds(starts // SLICE_BYTES)):
             yield batch[start:end]
 
 
-def _whole_groups(
+def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
+    """The batches of ``map_groups``, from rows that are sorted by the keys."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
@@ -119,3 +114,7 @@ def _whole_groups(
             held = held[last_start:]
     if held is not None:
         yield held
+
+
+def _list_bounds(lists: pa.Array) -> np.ndarray:
+    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -12,7 +12,7 @@ Words = Callable[[int, int], list[int]]
 
 # How many words an alignment may reach beyond a seed. Most chains are a seed or two of some
 # common line, and are not worth the wider view.
-_NEAR, _FAR = 48, 192
+NEAR, FAR = 48, 192
 # What a chain loses for every word that it skips in either text. A matched word gains 1.
 _GAP_COST = 0.125
 # More edits than this between two seeds end a passage.
@@ -21,6 +21,8 @@ _MOST_GAP_EDITS = 16
 _END_IDENTITY = 0.65
 # An extension is given up once it has fallen this many edits behind its best score.
 _DROP_EDITS = 3
+# A task keeps so many results of each step of the alignment.
+_REMEMBERED = 512
 
 
 class Segment(NamedTuple):
@@ -44,6 +46,11 @@ class Passage(NamedTuple):
     def identity(self) -> float:
         return 1 - self.edits / (self.end - self.start)
 
+    def moved(self, words: int, source_words: int) -> Passage:
+        """The same passage, so many words further on in each text."""
+        in_source = self.source_start + source_words, self.source_end + source_words
+        return Passage(self.start + words, self.end + words, *in_source, self.edits)
+
 
 class _FenwickMaximum:
     """The greatest of the first so many values, in logarithmic time. Values only ever rise."""
@@ -65,6 +72,20 @@ class _FenwickMaximum:
         return best
 
 
+def _remembering(function: Callable) -> Callable:
+    """Keep some recent results. Unlike ``lru_cache``, this can be sent to a task by value."""
+    known = {}
+
+    def remembered(*arguments: object) -> object:
+        if (result := known.get(arguments, known)) is known:
+            if len(known) >= _REMEMBERED:
+                known.clear()
+            result = known[arguments] = function(*arguments)
+        return result
+
+    return remembered
+
+
 def collinear_chains(segments: Sequence[Segment], overlap: int) -> list[list[Segment]]:
     """Deal segments, sorted by start, into chains that advance in both texts, the best first.
 
@@ -102,7 +123,7 @@ def collinear_chains(segments: Sequence[Segment], overlap: int) -> list[list[Seg
 
 def reach_of(chain: Sequence[Segment]) -> int:
     """How far beyond its segments a chain is aligned. It bridges gaps of twice that."""
-    return _FAR if sum(segment.length for segment in chain) >= _NEAR else _NEAR
+    return FAR if sum(segment.length for segment in chain) >= NEAR else NEAR
 
 
 def align_chain(
@@ -134,8 +155,10 @@ def _cores(
     yield passage
 
 
-def edit_distance(ours: list[int], theirs: list[int], most: int) -> int | None:
+def edit_distance(ours: Sequence[int], theirs: Sequence[int], most: int) -> int | None:
     """The number of edits that turn one list into the other, or None if over ``most``."""
+    if abs(len(ours) - len(theirs)) > most:
+        return None
     for edits, front in enumerate(islice(_wavefronts(ours, theirs), most + 1)):
         if front.get(len(theirs) - len(ours)) == len(ours):
             return edits
@@ -150,7 +173,7 @@ def _bridged(
     shared = max(first.end - second.start, first.source_end - second.source_start, 0)
     gap = ours(first.end, second.start + shared)
     source_gap = theirs(first.source_end, second.source_start + shared)
-    edits = edit_distance(gap, source_gap, _MOST_GAP_EDITS)
+    edits = _distance_again(tuple(gap), tuple(source_gap), _MOST_GAP_EDITS)
     if edits is None:
         return None
     edits += first.edits + second.edits
@@ -161,9 +184,19 @@ def _extended(
     core: Passage, ours: Words, theirs: Words, reach: int, identity: float, least_words: int
 ) -> Passage | None:
     """The passage around a core. Its ends may be rougher than ``identity`` if the whole is not."""
+    base, their_base = max(core.start - reach, 0), max(core.source_start - reach, 0)
+    seen = tuple(ours(base, core.end + reach)), tuple(theirs(their_base, core.source_end + reach))
+    extend = _extended_again if core.end - core.start < FAR else _extended_within
+    passage = extend(core.moved(-base, -their_base), *seen, identity, least_words)
+    return passage and passage.moved(base, their_base)
+
+
+def _extended_within(
+    core: Passage, seen: Sequence[int], theirs: Sequence[int], identity: float, least_words: int
+) -> Passage | None:
     start, end, their_start, their_end, edits = core
-    before = ours(start - reach, start)[::-1], theirs(their_start - reach, their_start)[::-1]
-    after = ours(end, end + reach), theirs(their_end, their_end + reach)
+    before = seen[:start][::-1], theirs[:their_start][::-1]
+    after = seen[end:], theirs[their_end:]
     of_ends = min(_END_IDENTITY, identity)
 
     def grown(back: tuple[int, int, int], on: tuple[int, int, int]) -> Passage:
@@ -174,8 +207,7 @@ def _extended(
         return passage.end - passage.start >= least_words and passage.identity >= identity
 
     # An edit breaks two pairs of neighbours at most, so the shared pairs bound a passage's length.
-    seen = ours(start - reach, end + reach)
-    their_pairs = set(pairwise(theirs(their_start - reach, their_end + reach)))
+    their_pairs = set(pairwise(theirs))
     shared = sum(map(their_pairs.__contains__, pairwise(seen)))
     longest = min(round((shared + 1) / max(2 * identity - 1, 1e-9)), len(seen))
     if longest < least_words:
@@ -190,19 +222,34 @@ def _extended(
     return max(passages, key=lambda p: (p.end - p.start) * (1 - of_ends) - p.edits, default=None)
 
 
-def _extensions(ours: list[int], theirs: list[int], most: int) -> list[tuple[int, int, int]]:
+# A repetitive text has a core at every word, and the same words around most of them.
+_extended_again = _remembering(_extended_within)
+_distance_again = _remembering(edit_distance)
+
+
+@_remembering
+def _extensions(ours: Sequence[int], theirs: Sequence[int], most: int) -> list[tuple[int, int, int]]:
     """Up to ``most`` edits: the longest prefixes that end in a match, and their edits."""
     found, farthest = {0: (0, 0, 0)}, 0
-    for edits, front in enumerate(islice(_wavefronts(ours, theirs), most + 1)):
+    # The last word that can match at all ends the search.
+    last = len(ours)
+    while last and ours[last - 1] not in theirs[max(last - 1 - most, 0) : last + most]:
+        last -= 1
+    for edits, front in enumerate(islice(_wavefronts(ours[:last], theirs), most + 1)):
         for shift, reached in front.items():
-            for at in range(reached, max(farthest, -shift), -1):
-                if ours[at - 1] == theirs[at + shift - 1]:
-                    found[edits], farthest = (at, at + shift, edits), at
-                    break
+            if reached > farthest:
+                for at in range(reached, max(farthest, -shift), -1):
+                    if ours[at - 1] == theirs[at + shift - 1]:
+                        found[edits], farthest = (at, at + shift, edits), at
+                        break
+        if farthest == last:
+            break
     return list(found.values())
 
 
-def _best_extension(ours: list[int], theirs: list[int], identity: float) -> tuple[int, int, int]:
+def _best_extension(
+    ours: Sequence[int], theirs: Sequence[int], identity: float
+) -> tuple[int, int, int]:
     """The words of both lists, and the edits, of the prefixes that exceed ``identity`` most."""
     best, best_score = (0, 0, 0), -1.0
     for edits, front in enumerate(_wavefronts(ours, theirs)):
@@ -217,23 +264,30 @@ def _best_extension(ours: list[int], theirs: list[int], identity: float) -> tupl
     return best
 
 
-def _unrelated(ours: list[int], theirs: list[int], start: int) -> bool:
+def _unrelated(ours: Sequence[int], theirs: Sequence[int], start: int) -> bool:
     """An edit pays only if two words in a row match after it, before the extension is given up."""
     ahead = slice(start, start + 8 * _DROP_EDITS)
     return set(pairwise(ours[ahead])).isdisjoint(pairwise(theirs[ahead]))
 
 
-def _wavefronts(ours: list[int], theirs: list[int]) -> Iterator[dict[int, int]]:
+def _wavefronts(ours: Sequence[int], theirs: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: per shift of ``theirs``, how far into ``ours`` they reach."""
     size, their_size = len(ours), len(theirs)
     front, edits = {0: -1}, 0
     while True:
         reached, front = front.get, {}
-        for shift in range(max(-edits, -size), min(edits, their_size) + 1):
-            limit = min(size, their_size - shift)
-            at = max(reached(shift, -2) + 1, reached(shift - 1, -2), reached(shift + 1, -2) + 1)
+        lowest = max(-edits, -size)
+        left, here = reached(lowest - 1, -2), reached(lowest, -2)
+        # Calls of min and max would take most of this loop's time.
+        for shift in range(lowest, min(edits, their_size) + 1):
+            right = reached(shift + 1, -2)
+            limit = size if size + shift < their_size else their_size - shift
+            at = (here if here > right else right) + 1
+            if left > at:
+                at = left
             while at < limit and ours[at] == theirs[at + shift]:
                 at += 1
-            front[shift] = min(at, limit)
+            front[shift] = at if at < limit else limit
+            left, here = here, right
         yield front
         edits += 1

@@ -1,9 +1,10 @@
 """Removing passages that repeat an earlier document, word for word or nearly so.
 
 1. The seeds of a document are all its word k-mers, with k so small that no passage can have an edit
-   in each. A join gives every seed its first occurrence in the corpus, so a passage in a million
+   in each. Every seed is matched with its first occurrence in the corpus, so a passage in a million
    documents makes a million matches, not their square.
-2. A document's matches with each source are chained in order, with costs for gaps.
+2. A document's matches with each source are chained in order, with costs for gaps. A lone short
+   match goes no further if sketches of the two texts prove that no passage lies around it.
 3. The stretches of the sources that the chains touch travel to the document, which is aligned
    along the chains and cut.
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -26,11 +28,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.llm import arrays, batches
-from ingot.llm.chaining import Passage, Segment, Words, align_chain, collinear_chains, reach_of
+from ingot.llm.chaining import (
+    FAR,
+    NEAR,
+    Passage,
+    Segment,
+    Words,
+    align_chain,
+    collinear_chains,
+    reach_of,
+)
 from ingot.llm.frames import one_row_per_id, texts
+from ingot.llm.occurrences import matches_in, repeated_runs
+from ingot.llm.screening import without_chance_matches
 from ingot.llm.words import Hashes, word_hashes, word_spans
-from ingot.operators.keyed import lookup
-from ingot.session import checkpoint
+from ingot.session import checkpoint_and_release
 
 PASSAGE = (
     "struct<source_id bigint, start int, end int, source_start int, source_end int, "
@@ -42,12 +54,13 @@ RESULT = f"doc_id bigint, text string, n_words int, removed_words int, passages
 _BLOCK_WORDS = 64
 # Longer seeds would save next to no chance matches.
 _MOST_SEED_WORDS = 8
+# The seeds are dealt into one bucket for so many bytes of text, and into this many at least.
+_BUCKET_BYTES, _LEAST_BUCKETS = 4 << 20, 64
 _MATCH = ("doc_id", "source_id", "start", "source_start")
-_RUNS = "doc_id bigint, source_id bigint, start int, source_start int, seeds int, is_wide boolean"
-_SEEDS = "seed bigint, doc_id bigint, start int, is_first boolean"
-# A row without a source is a run of known seeds that no match explains.
+# A row that is its own source is a run of known seeds that no match explains.
 _SEGMENTS = (
-    "doc_id bigint, chain int, source_id bigint, start int, source_start int, length int, reach int"
+    "doc_id bigint, source_id bigint, start int, source_start int, length int, chain int, "
+    "reach int, is_lone boolean"
 )
 
 
@@ -71,21 +84,26 @@ def remove_repeated_passages(
         raise ValueError("A passage must have a word, and identity lie in (0, 1]")
     steps = _Steps(least_words, identity, _seed_words(least_words, identity))
     corpus = one_row_per_id(texts(docs), "doc_id", "text")
-    runs = checkpoint(_matched_runs(batches.map_texts(corpus, steps.seeds, _SEEDS), is_wide=False))
-    wide = batches.map_groups(runs, ["doc_id"], steps.wide_seeds, _SEEDS, ["start"])
-    runs = runs.unionByName(_matched_runs(wide, is_wide=True))
-    chained = checkpoint(batches.map_groups(runs, ["doc_id"], steps.chain, _SEGMENTS, ["start"]))
+    size = corpus.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // _BUCKET_BYTES, _LEAST_BUCKETS)
+    runs = checkpoint_and_release(_runs_in_texts(corpus, steps.seeds, buckets))
+    by_doc = runs.repartition("doc_id").sortWithinPartitions("doc_id", "start")
+    whole_docs = partial(batches.whole_groups, keys=["doc_id"])
+    wide = repeated_runs(by_doc, steps.wide_seeds, whole_docs, buckets, last=True)
+    runs = runs.unionByName(wide.withColumn("seeds", F.col("seeds") + steps.seed_words))
+    chained = batches.map_groups(runs, ["doc_id"], steps.chain, _SEGMENTS, ["start"])
+    chained = checkpoint_and_release(without_chance_matches(chained, corpus, least_words, identity))
 
     # The three joins with the corpus are in one plan, so they share one shuffle of it.
-    segments = chained.where("source_id IS NOT NULL")
-    unexplained = _gathered(chained.where("source_id IS NULL"), "runs", "start", "length")
-    windows = batches.map_texts(corpus.join(unexplained, "doc_id"), steps.long_seeds, _SEEDS)
-    exact = _with_first_occurrence(windows).where("source_id != doc_id")
+    segments = chained.where("source_id != doc_id")
+    unexplained = _gathered(chained.where("source_id = doc_id"), "runs", "start", "length")
+    windows = _runs_in_texts(corpus.join(unexplained, "doc_id"), steps.long_seeds, buckets)
+    exact = windows.where("source_id != doc_id")
     prepared = corpus
     for evidence in (
         _gathered(segments, "segments", "chain", "source_id", *Segment._fields),
         _gathered(_source_blocks(corpus, segments), "blocks", "source_id", "block", "words"),
-        _gathered(exact, "windows", "start", "source_id", "source_start"),
+        _gathered(exact, "windows", "start", "source_id", "source_start", "seeds"),
     ):
         prepared = prepared.join(evidence, "doc_id", "left")
     return batches.map_texts(prepared, steps.cut, RESULT)
@@ -97,29 +115,8 @@ def _seed_words(least_words: int, identity: float) -> int:
     return min(math.ceil(unchanged / stretches * (1 - 1e-9)), _MOST_SEED_WORDS)
 
 
-def _matched_runs(seeds: DataFrame, is_wide: bool) -> DataFrame:
-    """The ``_RUNS`` of neighbouring seeds whose first occurrences are neighbours too."""
-
-    def collapse(batch: pa.RecordBatch) -> list:
-        docs, sources, starts, source_starts = columns = batches.numbers(batch, *_MATCH)
-        places = np.arange(len(docs))
-        bounds = arrays.run_bounds(docs, sources, starts - places, source_starts - places)
-        firsts = [column[bounds[:-1]] for column in columns]
-        return [*firsts, np.diff(bounds), np.full(len(bounds) - 1, is_wide)]
-
-    return batches.map_groups(_with_first_occurrence(seeds), ["doc_id"], collapse, _RUNS, ["start"])
-
-
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """Every occurrence of a seed but its first, with that one as its source."""
-    firsts = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("start", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_start"),
-        F.count("*").alias("occurrences"),
-    )
-    repeated = firsts.where("occurrences > 1").drop("occurrences")
-    matches = lookup(seeds.drop("is_first"), repeated, ["seed"], "inner").drop("seed")
-    return matches.where("doc_id != source_id OR start != source_start")
+def _runs_in_texts(docs: DataFrame, seeds: batches.Step, buckets: int) -> DataFrame:
+    return repeated_runs(docs.sortWithinPartitions("doc_id"), seeds, batches.text_slices, buckets)
 
 
 def _gathered(rows: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -158,14 +155,6 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint32)
 
 
-def _seed_columns(seeds: np.ndarray, ids: pa.Array, docs: np.ndarray, starts: np.ndarray) -> list:
-    """The columns of ``_SEEDS`` for seeds that are in the order of their documents' words."""
-    order = np.argsort(seeds, kind="stable")
-    is_first = np.zeros(len(seeds), bool)
-    is_first[order[arrays.run_bounds(seeds[order], docs[order])[:-1]]] = True
-    return [seeds.view(np.int64), ids.take(docs), starts, is_first]
-
-
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do to a batch at each step."""
@@ -176,8 +165,8 @@ class _Steps:
 
     def seeds(self, batch: pa.RecordBatch) -> list:
         kmers = word_hashes(batch["text"]).shingles(self.seed_words)
-        places = arrays.owners(kmers.bounds), arrays.ranges(0, np.diff(kmers.bounds))
-        return _seed_columns(kmers.values, batch["doc_id"], *places)
+        (ids,), counts = batches.numbers(batch, "doc_id"), np.diff(kmers.bounds)
+        return [kmers.values, np.repeat(ids, counts), arrays.ranges(0, counts)]
 
     def wide_seeds(self, batch: pa.RecordBatch) -> list:
         """The windows of twice a seed's length whose seeds are all known, but not from one run."""
@@ -189,7 +178,7 @@ class _Steps:
         first = arrays.ranges(known.bounds[:-1], np.diff(windows.bounds))
         mixed = run[first] != run[first + self.seed_words]
         first = first[mixed]
-        return _seed_columns(windows.values[mixed], batch["doc_id"], run[first], starts[first])
+        return [windows.values[mixed], docs[first], starts[first]]
 
     def long_seeds(self, batch: pa.RecordBatch) -> list:
         runs = batches.records(batch["runs"])
@@ -197,7 +186,7 @@ class _Steps:
         stretches = _stretches(word_hashes(batch["text"]), docs, starts, lengths)
         windows = stretches.shingles(self.least_words)
         run, offsets = windows.locate(np.arange(len(windows.values)))
-        return _seed_columns(windows.values, batch["doc_id"], docs[run], starts[run] + offsets)
+        return [windows.values, batch["doc_id"].to_numpy()[docs[run]], starts[run] + offsets]
 
     def chain(self, batch: pa.RecordBatch) -> list:
         """``_SEGMENTS`` from the runs of whole documents."""
@@ -210,8 +199,8 @@ class _Steps:
         lengths = starts[last] - starts[first] + self.seed_words
         foreign = sources[first] != docs[first]
 
-        table = np.column_stack([*(column[first] for column in columns), lengths])[foreign]
-        rows = list(self._chains(sorted(table.tolist())))
+        table = np.stack([*(column[first] for column in columns), lengths])[:, foreign]
+        chains = self._chains(table[:, np.lexsort(table[::-1])])
         # A window may reach into a long match from outside, so the match explains only its middle.
         counts = np.diff(bounds)
         offsets = arrays.ranges(0, counts)
@@ -219,7 +208,8 @@ class _Steps:
         explained = np.repeat(foreign, counts) & (depths >= self.least_words - self.seed_words)
         rest = order[~explained]
         rest = rest[np.lexsort((starts[rest], docs[rest]))]
-        return batches.columns_of(rows + self._unexplained(docs[rest], starts[rest]))
+        others = self._unexplained(docs[rest], starts[rest])
+        return [np.concatenate(parts) for parts in zip(chains, others, strict=True)]
 
     def cut(self, batch: pa.RecordBatch) -> list:
         """``RESULT`` from documents with their chains, source blocks and repeated windows."""
@@ -237,37 +227,40 @@ class _Steps:
 
     def _matches(self, runs: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
         """For every k-mer that the runs cover, the number of its run and its ``_MATCH``."""
-        docs, sources, starts, source_starts = batches.numbers(runs, *_MATCH)
-        seeds, is_wide = batches.numbers(runs, "seeds", "is_wide")
-        counts = seeds + is_wide * self.seed_words
-        run, offsets = arrays.owners(arrays.bounds_of(counts)), arrays.ranges(0, counts)
-        return run, [docs[run], sources[run], starts[run] + offsets, source_starts[run] + offsets]
+        *columns, counts = batches.numbers(runs, *_MATCH, "seeds")
+        return arrays.owners(arrays.bounds_of(counts)), matches_in(columns, counts)
 
     def _runs(self, starts: np.ndarray, *keys: np.ndarray) -> np.ndarray:
         """The bounds of runs that are equal in the keys, and lack no seed between their starts."""
         breaks = np.cumsum(np.diff(starts, prepend=0) > 1)
         return arrays.run_bounds(breaks, *keys)
 
-    def _chains(self, segments: list[list[int]]) -> Iterator[tuple]:
+    def _chains(self, segments: np.ndarray) -> list[np.ndarray]:
         """Chain each document with each source. Its chains are numbered from the longest."""
-        for doc, of_doc in groupby(segments, lambda row: row[0]):
-            chains = [
-                (source, chain)
-                for source, rows in groupby(of_doc, lambda row: row[1])
-                for chain in collinear_chains([Segment(*r[2:]) for r in rows], self.seed_words - 1)
-            ]
-            chains.sort(key=lambda found: -sum(segment.length for segment in found[1]))
-            for number, (source, chain) in enumerate(chains):
-                reach = reach_of(chain)
-                yield from ((doc, number, source, *segment, reach) for segment in chain)
-
-    def _unexplained(self, docs: np.ndarray, starts: np.ndarray) -> list[tuple]:
+        docs, sources, _, _, lengths = segments
+        bounds = arrays.run_bounds(docs, sources)
+        several = np.flatnonzero(np.diff(bounds) > 1)
+        # The chains of a document with a source are named by its first rows, the best first.
+        names = np.arange(len(docs))
+        for first, last in zip(bounds[several].tolist(), bounds[several + 1].tolist(), strict=True):
+            own = list(map(Segment, *segments[2:, first:last].tolist()))
+            chains = enumerate(collinear_chains(own, self.seed_words - 1), first)
+            name_of = {segment: name for name, chain in chains for segment in chain}
+            names[first:last] = [name_of[segment] for segment in own]
+        words = np.bincount(names, lengths, len(docs))
+        numbers = np.argsort(np.lexsort((-words, docs))) - np.searchsorted(docs, docs)
+        reaches = np.where(words >= NEAR, FAR, NEAR)
+        return [*segments, numbers[names], reaches[names], np.bincount(names)[names] == 1]
+
+    def _unexplained(self, docs: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """The stretches that could hold a passage all of whose seeds are among the given ones."""
         bounds = self._runs(starts, docs)
         begins = starts[bounds[:-1]]
         lengths = starts[bounds[1:] - 1] + self.seed_words - begins
-        runs = np.column_stack([docs[bounds[:-1]], begins, lengths])[lengths >= self.least_words]
-        return [(doc, None, None, begin, None, length, 0) for doc, begin, length in runs.tolist()]
+        runs = np.stack([docs[bounds[:-1]], begins, lengths])
+        docs, begins, lengths = runs[:, lengths >= self.least_words]
+        unset = np.zeros(len(docs), bool)
+        return [docs, docs, begins, begins, lengths, unset, unset, unset]
 
     def _passages(
         self, words: np.ndarray, gone: bytearray, segments: list, blocks: list, windows: list
@@ -291,9 +284,8 @@ class _Steps:
                 for passage in align_chain(chain, ours, theirs, self.identity, self.least_words):
                     if adds_words(passage):
                         yield passage, source
-        runs = groupby(enumerate(windows), lambda w: (w[1][0] - w[0], w[1][1], w[1][2] - w[0]))
-        for _, ((_, (start, source, source_start)), *rest) in runs:
-            length = self.least_words + len(rest)
+        for start, source, source_start, count in windows:
+            length = self.least_words + count - 1
             passage = Passage(start, start + length, source_start, source_start + length, 0)
             if adds_words(passage):
                 yield passage, source

@@ -1,10 +1,11 @@
 from collections import Counter
 from itertools import product
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ingot.llm import jobs
+from ingot.llm import arrays, jobs, substring_dedup
 from ingot.llm.chaining import Segment, collinear_chains, edit_distance
 from ingot.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import by_id, documents, edited, prose, shingles_of, words_of
@@ -124,6 +125,31 @@ def test_a_fuzzy_passage_of_common_phrases_finds_its_source(spark):
     assert {n: row["text"] for n, row in found.items()} == texts | {101: ""}
 
 
+def test_a_phrase_shared_by_chance_fetches_no_words_of_its_source(spark, monkeypatch):
+    words = prose("source", 3000).split()
+    texts = {-(2**63): " ".join(words), 2**63 - 1: " ".join(words[2020:2080])}
+    for n in range(200):
+        phrase = " ".join(words[15 * n : 15 * n + 4])
+        texts[n] = f"{prose(f'a{n}', 60, '0123')} {phrase} {prose(f'b{n}', 60, '4567')}"
+    fetch, asking = substring_dedup._source_blocks, set()
+
+    def watched(corpus, segments):
+        asking.update(row.doc_id for row in segments.where("source_id < 0").collect())
+        return fetch(corpus, segments)
+
+    monkeypatch.setattr(substring_dedup, "_source_blocks", watched)
+    found = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    assert {n: row["text"] for n, row in found.items()} == texts | {2**63 - 1: ""}
+    assert asking == {2**63 - 1}
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(-(2**63), 2**63 - 1)))
+def test_packed_numbers_come_back(numbers):
+    data, _ = arrays.to_varints(np.array(numbers, np.int64))
+    assert arrays.from_varints(data).tolist() == numbers
+
+
 def test_odd_rows(spark):
     long, twice, monotone = prose(0, 150_000), f"{prose(1, 60)} " * 2, "la " * 500
     texts = {1: None, 2: "", 3: " ", 4: "short", 5: "short", 6: long, 7: twice, 8: monotone}
