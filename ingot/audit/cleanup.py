@@ -43,7 +43,9 @@ def cleanup_plan(
         # A stream of files reads these reports, to know which files it has landed.
         .where(~F.col("file_path").startswith(f"reports/{HANDLED_FILES}/"))
     )
-    commits = checkpoint(_commits(files))
+    # Spark takes what comes out of the manifests for far smaller than it is. Without the hint it
+    # would broadcast it, and every task would hold the paths of the whole store.
+    commits = checkpoint(_commits(files)).hint("merge")
     listed = commits.selectExpr("folder", "explode(array_union(targets, array(file_path))) AS path")
     reasons = {
         "side_output": "arrays_overlap(split(folder, '/'), array('staging', 'reports'))",

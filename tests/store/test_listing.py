@@ -1,11 +1,13 @@
+import re
 from pathlib import Path
 
 from ingot import SparkTables
 from ingot.audit.cleanup import cleanup_plan
 from ingot.audit.inventory import reconcile_row_counts, run_inventory
 from ingot.session import checkpoint
+from ingot.store.ledger import EVENT_SCHEMA
 from ingot.store.listing import list_store
-from tests.support import NOW, define, rows_of
+from tests.support import NOW, define, plan_of, rows_of
 
 
 def test_audits_of_a_real_store_find_its_damage(spark, loader, tmp_path):
@@ -51,5 +53,24 @@ def test_the_cleanup_of_a_real_store_spares_what_readers_and_active_runs_need(sp
     }
 
 
+def test_the_cleanup_sends_no_task_the_paths_of_the_whole_store(spark, tmp_path):
+    files = spark.range(300).selectExpr(
+        "concat('bronze/day=', id, '/run_id=', id) AS folder",
+        "explode(array('_manifest.json', 'listed.parquet', 'stray.parquet')) AS name",
+    )
+    files.selectExpr(
+        "concat(folder, '/', name) AS file_path",
+        "1L AS size_bytes",
+        "timestamp_seconds(0) AS modified_at",
+        "to_json(struct(array(concat(folder, '/listed.parquet')) AS target_files)) AS manifest",
+    ).write.parquet(listing := str(tmp_path / "listing"))
+    undefined = spark.createDataFrame([], "object_id string, target struct<write_mode string>")
+    events = spark.createDataFrame([], EVENT_SCHEMA)
+    plan = cleanup_plan(spark.read.parquet(listing), undefined, events, NOW)
+    assert not re.search(r"BroadcastHashJoin \[coalesce\((folder|day)#", plan_of(plan))
+    strays = {f"bronze/day={n}/run_id={n}/stray.parquet": "stray" for n in range(300)}
+    assert dict(rows_of(plan.select("file_path", "reason"))) == strays
+
+
 def test_an_absent_store_is_empty(spark, tmp_path):
     assert list_store(spark, str(tmp_path / "nothing here")).count() == 0
