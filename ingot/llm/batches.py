@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ingot.llm.arrays import bounds_of, run_bounds
+from ingot.llm.arrays import bounds_of, owners, run_bounds
 
 # A step turns a batch of rows into the columns of its result, as arrays or lists.
 Step = Callable[[pa.RecordBatch], Sequence]
@@ -63,6 +63,11 @@ def ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), _list_bounds(lists)
 
 
+def fields_of(lists: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+    """For the structs in a column of lists, the row of each, and a column per field."""
+    return owners(_list_bounds(lists)), lists.flatten().flatten()
+
+
 def records(lists: pa.Array) -> list[list[tuple]]:
     """A column of lists of structs as lists of tuples. A null list is empty."""
     flat = list(zip(*(field.to_pylist() for field in lists.flatten().flatten()), strict=True))

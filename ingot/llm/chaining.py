@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from itertools import islice, pairwise, product
 from typing import NamedTuple
 
@@ -127,11 +127,23 @@ def reach_of(chain: Sequence[Segment]) -> int:
 
 
 def align_chain(
-    chain: Sequence[Segment], ours: Words, theirs: Words, identity: float, least_words: int
+    chain: Sequence[Segment],
+    ours: Words,
+    theirs: Words,
+    identity: float,
+    least_words: int,
+    barren: Container[Segment] = (),
 ) -> Iterator[Passage]:
-    """The passages along a chain that have ``least_words`` and ``identity``."""
+    """The passages along a chain that have ``least_words`` and ``identity``.
+
+    The ``barren`` segments are known to grow into none, unless they are bridged to another.
+    """
     reach = reach_of(chain)
     for core in _cores(chain, ours, theirs, identity):
+        length = core.end - core.start
+        is_straight = core.source_end - core.source_start == length
+        if is_straight and (core.start, core.source_start, length) in barren:
+            continue
         if passage := _extended(core, ours, theirs, reach, identity, least_words):
             yield passage
 
@@ -143,8 +155,9 @@ def _cores(
     passage, reach = None, reach_of(chain)
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
-        pairs = zip(ours(start, end), theirs(source_start, source_end), strict=True)
-        piece = Passage(start, end, source_start, source_end, sum(a != b for a, b in pairs))
+        own, other = ours(start, end), theirs(source_start, source_end)
+        edits = 0 if own == other else sum(a != b for a, b in zip(own, other, strict=True))
+        piece = Passage(start, end, source_start, source_end, edits)
         joined = passage and _bridged(passage, piece, ours, theirs, 2 * reach)
         if joined and joined.identity >= identity:
             passage = joined
@@ -168,7 +181,8 @@ def edit_distance(ours: Sequence[int], theirs: Sequence[int], most: int) -> int
 def _bridged(
     first: Passage, second: Passage, ours: Words, theirs: Words, widest: int
 ) -> Passage | None:
-    if max(second.start - first.end, second.source_start - first.source_end) > widest:
+    skipped, source_skipped = second.start - first.end, second.source_start - first.source_end
+    if max(skipped, source_skipped) > widest or abs(skipped - source_skipped) > _MOST_GAP_EDITS:
         return None
     shared = max(first.end - second.start, first.source_end - second.source_start, 0)
     gap = ours(first.end, second.start + shared)
@@ -206,19 +220,20 @@ def _extended_within(
     def counts(passage: Passage) -> bool:
         return passage.end - passage.start >= least_words and passage.identity >= identity
 
+    passage = grown(_best_extension(*before, of_ends), _best_extension(*after, of_ends))
+    if counts(passage):
+        return passage
     # An edit breaks two pairs of neighbours at most, so the shared pairs bound a passage's length.
     their_pairs = set(pairwise(theirs))
     shared = sum(map(their_pairs.__contains__, pairwise(seen)))
     longest = min(round((shared + 1) / max(2 * identity - 1, 1e-9)), len(seen))
     if longest < least_words:
         return None
-    passage = grown(_best_extension(*before, of_ends), _best_extension(*after, of_ends))
-    if counts(passage):
-        return passage
     # The ends that are best by themselves are too short or too rough, so all are tried together.
     most = max(round(longest * (1 - identity)) - edits, 0)
     ends = product(_extensions(*before, most), _extensions(*after, most))
-    passages = filter(counts, (grown(back, on) for back, on in ends))
+    lacking = least_words - (end - start)
+    passages = filter(counts, (grown(back, on) for back, on in ends if back[0] + on[0] >= lacking))
     return max(passages, key=lambda p: (p.end - p.start) * (1 - of_ends) - p.edits, default=None)
 
 

@@ -2,7 +2,8 @@
 
 Most matches in a large corpus are a few words that two texts share by chance. A *sketch* keeps two
 bits of each word's hash. Equal words have equal bits, so the sketches never need more edits than
-the texts do: a match that fails on them would fail on the texts too.
+the texts do: a match that fails on them would fail on the texts too. The matches that
+remain are judged once more by their words, when these have been fetched.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from ingot.operators.keyed import lookup
 _VIEW_BYTES = 3 * NEAR // 4 + 2
 # Sketches are joined in blocks of this size, which overlap by a view.
 _BLOCK_BYTES = 512
+# So many words share a 64-bit number, a bit each, which leaves room for a carry.
+_LIMB_WORDS = 48
 
 
 def without_chance_matches(
@@ -51,6 +54,36 @@ def without_chance_matches(
     return batches.map_batches(segments, screen, kept.toDDL())
 
 
+def may_lie_in_passage(
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    matches: np.ndarray,
+    reach: int,
+    least_words: int,
+    identity: float,
+) -> np.ndarray:
+    """False for the matches that lie in no passage within ``reach`` words of them.
+
+    The rows of ``matches`` are their places in the two arrays of words, their lengths, and how
+    many words of our text precede and follow them. Words are compared by 16 bits, and their text
+    may run into its neighbour in the array. Both can only lower the count of edits.
+    """
+    ours, theirs = ours.astype(np.uint16), theirs.astype(np.uint16)
+    steps, found = np.arange(reach), [np.zeros(0, bool)]
+    at_once = max(batches.SLICE_BYTES // (4 * reach), 1)
+    for first in range(0, matches.shape[1], at_once):
+        starts, source_starts, lengths, *rooms = matches[:, first : first + at_once]
+        offsets = np.stack(np.broadcast_arrays(-1 - steps, lengths[:, None] + steps))
+        own, other = (
+            words.take(places[:, None] + offsets, mode="clip").reshape(-1, reach).T.copy()
+            for words, places in ((ours, starts), (theirs, source_starts))
+        )
+        edits = _unmatched_words(own, other).astype(float)
+        edits[1:][steps[:, None] >= np.concatenate(rooms)] = np.inf
+        found.append(_can_afford(edits, lengths, least_words, identity))
+    return np.concatenate(found)
+
+
 def _sketches(batch: pa.RecordBatch) -> list:
     words = word_hashes(batch["text"])
     counts = np.diff(words.bounds)
@@ -71,13 +104,21 @@ def _may_grow(matches: pa.RecordBatch, least_words: int, identity: float) -> np.
     starts, source_starts, lengths = batches.numbers(matches, "start", "source_start", "length")
     ours = _surroundings(matches["ours"], starts, lengths, outside=4)
     theirs = _surroundings(matches["theirs"], source_starts, lengths, outside=5)
-    taken = np.arange(NEAR + 1)[:, None]
-    spare_before, spare_after = np.hsplit((1 - identity) * taken - _least_edits(ours, theirs), 2)
-    for count in reversed(range(NEAR)):
+    return _can_afford(_least_edits(ours, theirs), lengths, least_words, identity)
+
+
+def _can_afford(
+    edits: np.ndarray, lengths: np.ndarray, least_words: int, identity: float
+) -> np.ndarray:
+    """Whether each match can take enough words, given the ``edits`` of 0, 1, ... on either side."""
+    reach = len(edits) - 1
+    taken = np.arange(reach + 1)[:, None]
+    spare_before, spare_after = np.hsplit((1 - identity) * taken - edits, 2)
+    for count in reversed(range(reach)):
         np.maximum(spare_after[count], spare_after[count + 1], out=spare_after[count])
     lacking = least_words - lengths.astype(np.int64) - taken
-    spare = spare_before + np.take_along_axis(spare_after, np.clip(lacking, 0, NEAR), 0)
-    return ((lacking <= NEAR) & (spare >= -(1 - identity) * lengths - 1e-6)).any(0)
+    spare = spare_before + np.take_along_axis(spare_after, np.clip(lacking, 0, reach), 0)
+    return ((lacking <= reach) & (spare >= -(1 - identity) * lengths - 1e-6)).any(0)
 
 
 def _surroundings(
@@ -106,3 +147,29 @@ def _least_edits(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
             np.minimum(row[at + 1], row[at] + 1, out=row[at + 1])
         least.append(row.min(0))
     return np.stack(least)
+
+
+def _unmatched_words(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Per column, how many of its first 0, 1, ... words a longest common subsequence leaves out.
+
+    Each of them costs an edit. The counts of all prefixes are found at once, with a bit per word.
+    """
+    carries, bits = np.zeros(theirs.shape, np.uint64), [np.zeros((1, ours.shape[1]), np.uint8)]
+    for first in range(0, len(ours), _LIMB_WORDS):
+        limb = ours[first : first + _LIMB_WORDS]
+        octets = np.zeros((8, *theirs.shape), np.uint8)
+        for at in reversed(range(len(limb))):
+            octet = octets[at // 8]
+            octet += octet
+            octet += (theirs == limb[at]).view(np.uint8)
+        places = np.stack(octets, -1).view("<u8")[..., 0]
+        full = np.uint64((1 << len(limb)) - 1)
+        unmatched = np.full(ours.shape[1], full)
+        for same, carry in zip(places, carries, strict=True):
+            matched = unmatched & same
+            total = unmatched + matched + carry
+            np.right_shift(total, len(limb), out=carry)
+            unmatched = (total & full) | (unmatched - matched)
+        octets = unmatched.astype("<u8").view(np.uint8).reshape(-1, 8)
+        bits.append(np.unpackbits(octets, 1, len(limb), "little").T)
+    return np.cumsum(np.concatenate(bits), 0, np.int16)

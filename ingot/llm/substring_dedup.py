@@ -6,7 +6,7 @@
 2. A document's matches with each source are chained in order, with costs for gaps. A lone short
    match goes no further if sketches of the two texts prove that no passage lies around it.
 3. The stretches of the sources that the chains touch travel to the document, which is aligned
-   along the chains and cut.
+   along the chains and cut. Short matches with too many edits around them are skipped.
 
 A repeat could hide behind earlier documents that hold only fragments of it, and so own all its
 seeds. Where known seeds of different sources follow each other, windows of twice their length are
@@ -17,6 +17,7 @@ length. With that, no window of that length survives in two documents.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -40,7 +41,7 @@ from ingot.llm.chaining import (
 )
 from ingot.llm.frames import one_row_per_id, texts
 from ingot.llm.occurrences import matches_in, repeated_runs
-from ingot.llm.screening import without_chance_matches
+from ingot.llm.screening import may_lie_in_passage, without_chance_matches
 from ingot.llm.words import Hashes, word_hashes, word_spans
 from ingot.session import checkpoint_and_release
 
@@ -215,10 +216,12 @@ class _Steps:
         """``RESULT`` from documents with their chains, source blocks and repeated windows."""
         words, contents = word_hashes(batch["text"]), batch["text"].to_pylist()
         removed, reports = [], []
-        evidence = (batches.records(batch[name]) for name in ("segments", "blocks", "windows"))
+        words, sources = words._replace(values=_short(words.values)), _Sources(batch["blocks"])
+        segments = self._screened(batch["segments"], words, sources)
+        evidence = segments, batches.records(batch["windows"])
         for doc, own in enumerate(zip(*evidence, strict=True)):
             gone = bytearray(len(words.of(doc)))
-            found = list(self._passages(_short(words.of(doc)), gone, *own))
+            found = list(self._passages(words.of(doc), sources, gone, *own))
             if found:
                 contents[doc] = _without(contents[doc], np.frombuffer(gone, bool))
             removed.append(gone.count(1))
@@ -262,11 +265,33 @@ class _Steps:
         unset = np.zeros(len(docs), bool)
         return [docs, docs, begins, begins, lengths, unset, unset, unset]
 
+    def _screened(self, lists: pa.Array, words: Hashes, sources: _Sources) -> list[list]:
+        """Per document, the segments of the chains that may hold a passage.
+
+        A row has the chain, the source's id and first key, the ``Segment``, and if it is barren.
+        """
+        docs, fields = batches.fields_of(lists)
+        chains, ids, starts, source_starts, lengths = (field.to_numpy() for field in fields)
+        bounds = arrays.run_bounds(docs, chains)
+        counts, covered = np.diff(bounds), np.diff(arrays.bounds_of(lengths)[bounds])
+        reaches = np.repeat(np.where(covered >= NEAR, FAR, NEAR), counts)
+        keys, places = sources.first_keys(docs, ids), words.bounds[docs] + starts
+        rooms = starts, words.bounds[docs + 1] - places - lengths
+        matches = np.stack([places, sources.places(keys + source_starts), lengths, *rooms])
+        barren = np.zeros(len(docs), bool)
+        for reach in (NEAR, FAR):
+            short = (reaches == reach) & (lengths < self.least_words)
+            both, rule = (words.values, sources.words), (self.least_words, self.identity)
+            barren[short] = ~may_lie_in_passage(*both, matches[:, short], reach, *rule)
+        stays = ~barren | np.repeat(counts > 1, counts)
+        table = np.stack([chains, ids, keys, starts, source_starts, lengths, barren], 1)
+        rows, ends = table[stays].tolist(), np.searchsorted(docs[stays], np.arange(len(lists) + 1))
+        return [rows[first:last] for first, last in pairwise(ends.tolist())]
+
     def _passages(
-        self, words: np.ndarray, gone: bytearray, segments: list, blocks: list, windows: list
+        self, words: np.ndarray, sources: _Sources, gone: bytearray, segments: list, windows: list
     ) -> Iterator[tuple[Passage, int]]:
         """A document's passages with their sources. Each marks further words as ``gone``."""
-        stored = {(source, block): data for source, block, data in blocks}
 
         def ours(start: int, end: int) -> list[int]:
             return words[max(start, 0) : end].tolist()
@@ -276,12 +301,14 @@ class _Steps:
             gone[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
             return is_new
 
-        for (_, source), rows in groupby(segments, lambda row: row[:2]):
-            chain = [Segment(*row[2:]) for row in rows]
+        for (_, source, key), group in groupby(segments, lambda row: row[:3]):
+            rows = list(group)
+            chain = [Segment(*row[3:6]) for row in rows]
             reach, end = reach_of(chain), chain[-1].start + chain[-1].length
             if gone.find(0, max(chain[0].start - reach, 0), end + reach) >= 0:
-                theirs = _reader(stored, source)
-                for passage in align_chain(chain, ours, theirs, self.identity, self.least_words):
+                barren = {segment for segment, row in zip(chain, rows, strict=True) if row[6]}
+                rule = self.identity, self.least_words
+                for passage in align_chain(chain, ours, sources.reader(key), *rule, barren):
                     if adds_words(passage):
                         yield passage, source
         for start, source, source_start, count in windows:
@@ -291,14 +318,37 @@ class _Steps:
                 yield passage, source
 
 
-def _reader(stored: dict[tuple[int, int], bytes], source: int) -> Words:
-    def read(start: int, end: int) -> list[int]:
-        first, skipped = divmod(max(start, 0), _BLOCK_WORDS)
-        blocks = range(first, (end - 1) // _BLOCK_WORDS + 1)
-        data = b"".join([stored.get((source, block), b"") for block in blocks])
-        return memoryview(data).cast("I")[skipped : end - first * _BLOCK_WORDS].tolist()
+class _Sources:
+    """The source blocks of a batch in one array. A key names a word of one document's source."""
+
+    def __init__(self, lists: pa.Array) -> None:
+        docs, (ids, blocks, words) = batches.fields_of(lists)
+        data, bounds = batches.raw_bytes(words)
+        self.words, self._bounds = data.view(np.uint32), bounds // 4
+        self._ids = np.unique(ids)
+        self._keys = self.first_keys(docs, ids.to_numpy()) + blocks.to_numpy() * _BLOCK_WORDS
+
+    def first_keys(self, docs: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The keys of the sources' first words. Those of the others count up from there."""
+        return (docs * len(self._ids) + np.searchsorted(self._ids, ids)) << 31
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the words with these keys are in ``words``."""
+        blocks = np.searchsorted(self._keys, keys, "right") - 1
+        return self._bounds[blocks] + keys - self._keys[blocks]
+
+    def reader(self, first_key: int) -> Words:
+        """Reads one source, as far as its chains reach."""
+        keys, bounds = self._keys.data, self._bounds.data
+
+        def read(start: int, end: int) -> list[int]:
+            start, end = first_key + max(start, 0), first_key + end
+            block = bisect_right(keys, start) - 1
+            place = bounds[block] + start - keys[block]
+            limit = bounds[bisect_left(keys, end, block)]
+            return self.words[place : min(place + end - start, limit)].tolist()
 
-    return read
+        return read
 
 
 def _without(text: str, gone: np.ndarray) -> str:

@@ -2,11 +2,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ingot.llm import arrays, jobs, substring_dedup
-from ingot.llm.chaining import Segment, collinear_chains, edit_distance
+from ingot.llm import arrays, chaining, jobs, substring_dedup
+from ingot.llm.chaining import Segment, align_chain, collinear_chains, edit_distance
 from ingot.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import by_id, documents, edited, prose, shingles_of, words_of
 from tests.support import plain_tables
@@ -47,6 +48,56 @@ def test_the_first_chain_is_as_good_as_trying_all_predecessors(segments):
     assert sorted(sum(chains, [])) == segments and all(min(sides) >= 0 for sides in gaps)
 
 
+def passages_cut(ours, theirs, chain, least_words=50, identity=0.8):
+    """What a task cuts from a text of numbered words, given its chain with one source."""
+    texts = pa.array([" ".join(f"w{n}" for n in words) for words in (ours, theirs)])
+    wanted = [list(range(len(theirs) // 64 + 1))]
+    source = pa.record_batch({"doc_id": [1], "text": texts[1:], "blocks": wanted})
+    blocks = pa.record_batch(substring_dedup._cut_blocks(source), ["source_id", "block", "words"])
+    segments = pa.RecordBatch.from_pylist([{"chain": 0, "id": 1} | s._asdict() for s in chain])
+    evidence = {
+        "segments": pa.ListArray.from_arrays([0, len(segments)], segments.to_struct_array()),
+        "blocks": pa.ListArray.from_arrays([0, len(blocks)], blocks.to_struct_array()),
+        "windows": pa.nulls(1, pa.list_(pa.struct([("start", pa.int32())]))),
+    }
+    batch = pa.record_batch({"doc_id": [2], "text": texts[:1]} | evidence)
+    return substring_dedup._Steps(least_words, identity, 4).cut(batch)[-1][0]
+
+
+def test_the_same_phrases_in_another_order_are_ruled_out_without_a_search(monkeypatch):
+    searches, search = [], chaining._wavefronts
+    monkeypatch.setattr(chaining, "_wavefronts", lambda *a: searches.append(a) or search(*a))
+    phrases = [list(range(start, start + 5)) for start in range(0, 105, 5)]
+    assert passages_cut(sum(phrases, []), sum(phrases[::-1], []), [Segment(50, 50, 5)]) == []
+    assert len(searches) == 0
+
+
+def test_no_match_is_ruled_out_that_aligning_would_grow_into_a_passage():
+    # The texts and their corruptions are made up for the test.
+    random, outcomes = np.random.default_rng(0), Counter()
+
+    def reader(words):
+        return lambda start, end: words[max(start, 0) : end]
+
+    rules = (50, 0.8), (20, 0.9), (120, 0.7)
+    for rule, kinds, changed, _ in product(rules, (4, 30, 9999), (0.2, 0.3, 0.5, 1), range(8)):
+        ours, theirs, chain = [], [], []
+        for length in [*random.choice([4, 9, 30], random.integers(1, 4)).tolist(), 0]:
+            for word, other in random.integers(0, kinds, (random.integers(90), 2)).tolist():
+                edit = ([], [other], [word, other])[random.integers(3)]
+                ours.append(word)
+                theirs += edit if random.random() < changed else [word]
+            chain += [Segment(len(ours), len(theirs), length)] * bool(length)
+            shared = random.integers(0, kinds, length).tolist()
+            ours, theirs = ours + shared, theirs + shared
+        aligned = align_chain(chain, reader(ours), reader(theirs), *rule[::-1])
+        expected = {at for passage in aligned for at in range(passage.start, passage.end)}
+        cut = passages_cut(ours, theirs, chain, *rule)
+        assert {at for _, start, end, *_ in cut for at in range(start, end)} == expected
+        outcomes[bool(expected)] += 1
+    assert min(outcomes[True], outcomes[False]) > 50
+
+
 def test_the_sample_loses_every_repeat_and_nothing_else(spark, sample_dir):
     texts = {row.doc_id: row.text for row in plain_tables(sample_dir)["documents"]}
     words = {n: words_of(text.lower()) for n, text in texts.items()}
