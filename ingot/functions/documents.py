@@ -7,11 +7,13 @@ It leads through objects only; anything else on the way gives null.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ingot.functions.text import quoted
+
 Path = str | Sequence[str]
 
 _END = "end of the document"
@@ -35,26 +37,32 @@ def parse_document(text: Column | str, text_paths: Sequence[Path] = ()) -> Colum
     VARIANT forgets how a number was written, and would give ``7.10`` back as ``7.1``. Such
     numbers are put in quotes first where they follow the last key of one of the ``text_paths``.
     """
-    if keys := "|".join(re.escape(key) for path in text_paths for key in path_keys(path)[-1:]):
-        text = F.regexp_replace(text, rf'("(?:{keys})"\s*+:\s*+)({_INEXACT_NUMBER})', '$1"$2"')
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return _read_valid(text, text_paths, lambda pair: F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def parse_records(
+    text: Column | str, path: Path, fields: Mapping[str, str], text_paths: Sequence[Path] = ()
+) -> Column:
+    """The ``records_at`` a path of a JSON text, as structs; null where ``parse_document`` is.
+
+    ``fields`` gives the Spark type of each key that is wanted. Since Spark's names ignore case, the
+    structs call them ``_0``, ``_1``, ... Neither the document nor a record is copied on the way.
+    """
+    fields = fields or {"_": "variant"}
+    record = f"struct<{','.join(f'{quoted(key)}:{kind}' for key, kind in fields.items())}>"
+    numbered = ",".join(f"_{at}:{kind}" for at, kind in enumerate(fields.values()))
 
-    def first_item(items: Column) -> Column:
-        ended = F.try_variant_get(items, "$[1]", "string") == _END
-        return F.when(ended, F.try_variant_get(items, "$[0]", "variant"))
+    def records(pair: Column) -> Column:
+        listed = _value_below(pair, "$[0]", path, f"array<{record}>")
+        lone = F.array(_value_below(pair, "$[0]", path, record))
+        return F.filter(F.coalesce(listed, lone), F.isnotnull)
 
-    return F.transform(F.array(pair), first_item)[0]
+    return _read_valid(text, text_paths, records).cast(f"array<struct<{numbered}>>")
 
 
 def value_at(document: Column | str, path: Path, as_type: str = "variant") -> Column:
     """The value at a path as a Spark type; null if it is absent or of another shape."""
-    steps = "$"
-    for key in path_keys(path):
-        if '"' in key:
-            document, steps = F.try_variant_get(document, steps, "map<string,variant>")[key], "$"
-        else:
-            steps += f'["{key}"]'
-    return F.try_variant_get(document, steps, as_type)
+    return _value_below(document, "$", path, as_type)
 
 
 def text_at(document: Column | str, path: Path, declared_type: str = "string") -> Column:
@@ -79,3 +87,26 @@ def records_at(document: Column | str, path: Path) -> Column:
     """The objects in the list at a path, in order. A lone object is one record."""
     items = F.nvl(value_at(document, path, "array<variant>"), F.array(value_at(document, path)))
     return F.filter(items, is_object)
+
+
+def _read_valid(
+    text: Column | str, text_paths: Sequence[Path], read: Callable[[Column], Column]
+) -> Column:
+    """What ``read`` takes from the list of the document and the marker; null without the marker."""
+    if keys := "|".join(re.escape(key) for path in text_paths for key in path_keys(path)[-1:]):
+        text = F.regexp_replace(text, rf'("(?:{keys})"\s*+:\s*+)({_INEXACT_NUMBER})', '$1"$2"')
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+    def if_ended(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "string") == _END, read(items))
+
+    return F.transform(F.array(pair), if_ended)[0]
+
+
+def _value_below(document: Column | str, steps: str, path: Path, as_type: str) -> Column:
+    for key in path_keys(path):
+        if '"' in key:
+            document, steps = F.try_variant_get(document, steps, "map<string,variant>")[key], "$"
+        else:
+            steps += f'["{key}"]'
+    return F.try_variant_get(document, steps, as_type)

@@ -31,6 +31,8 @@ from ingot.store.ledger import LedgerEntry
 
 # Keeps files near a gigabyte when one task reads a very large part of a source.
 MAX_ROWS_PER_FILE = 20_000_000
+# A row group is read by one task. Small ones let many tasks share the pages of one long request.
+_REPORT_OPTIONS = {"parquet.block.size": 1 << 20}
 
 
 class Source(Protocol):
@@ -122,7 +124,7 @@ class Run:
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a side output of this run, named in its manifest, and return the stored rows."""
         self._reports[name] = self._side_folder(f"reports/{name}")
-        return write_table(rows, f"{self.bronze.root}/{self._reports[name]}")
+        return write_table(rows, f"{self.bronze.root}/{self._reports[name]}", **_REPORT_OPTIONS)
 
     def write(self, rows: DataFrame, once_by: Sequence[str] = ()) -> None:
         """Type, check, mask and write the rows. Readers see nothing until ``publish``.

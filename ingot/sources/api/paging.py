@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingot.functions.documents import Path, parse_document, records_at, value_at
+from ingot.functions.documents import Path, parse_document, parse_records, value_at
 from ingot.operators.links import follow_links
 from ingot.plans.settings import build, require_one_of, section
 
@@ -80,8 +80,7 @@ def counted_pages(
     Also gives the ``stop_page``, and counts ``pages_taken``, ``records_taken`` and
     ``pages_ignored``. No more than ``max_pages`` summaries are gathered per request.
     """
-    body = parse_document(F.expr(f"if({ANSWERED}, body, NULL)"))
-    records = F.when(F.isnotnull("document"), F.size(records_at("document", record_path)))
+    records = F.array_size(parse_records(F.expr(f"if({ANSWERED}, body, NULL)"), record_path, {}))
     reasons = f"""
         array_append(
             transform(pages, (page, at) -> CASE
@@ -93,8 +92,8 @@ def counted_pages(
             END),
             'missing_page')"""
     return (
-        responses.withColumn("document", body)
-        .withColumns({"records": records, "page_no": F.expr(f"if({ANSWERED}, page_no, NULL)")})
+        responses.withColumn("records", records)
+        .withColumn("page_no", F.expr(f"if({ANSWERED}, page_no, NULL)"))
         .groupBy("request_id", "page_no")
         .agg(
             F.expr("min(response_id) AS response_id"),

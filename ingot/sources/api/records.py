@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.functions.documents import Path, parse_document, path_keys, records_at, text_at, value_at
+from ingot.functions.documents import (
+    Path,
+    parse_document,
+    parse_records,
+    path_keys,
+    records_at,
+    text_at,
+    value_at,
+)
 from ingot.functions.text import quoted, texts_array
 from ingot.plans.definition import DeclaredColumn
 from ingot.plans.schema import parse_columns
@@ -15,7 +23,7 @@ from ingot.plans.schema import parse_columns
 
 def parse_for(columns: Sequence[DeclaredColumn], text: Column | str) -> Column:
     """A JSON text as a document from which the columns can be read."""
-    return parse_document(text, [column.json_path for column in columns if column.type == "string"])
+    return parse_document(text, _text_paths(columns))
 
 
 def page_records(
@@ -44,14 +52,43 @@ def page_records(
 
 def typed_records(records: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
     """In place of each ``_record``, the value at every column's path in its declared type."""
-    texts = [_text(column).alias(column.name) for column in columns]
+    texts = [_text("_record", column.json_path, column).alias(column.name) for column in columns]
     return parse_columns(records.select("*", *texts).drop("_record"), columns)
 
 
-def _text(column: DeclaredColumn) -> Column:
+def typed_page_records(
+    pages: DataFrame, record_path: Path, columns: Sequence[DeclaredColumn]
+) -> DataFrame:
+    """The ``typed_records`` of ``page_records``, taking from a page only the keys that are read."""
+    paths = [path_keys(column.json_path) for column in columns]
+    if not all(path and path[0] for path in paths):
+        return typed_records(page_records(pages, record_path, columns), columns)
+    # A key's text is enough for a number or a time. Other columns must see what shape it has.
+    shaped = {
+        path[0]
+        for column, path in zip(columns, paths, strict=True)
+        if path[1:] or column.keeps_json or column.type == "string"
+    }
+    fields = {key: "variant" if key in shaped else "string" for key, *_ in paths}
+    values = {key: F.col(f"_record._{at}") for at, key in enumerate(fields)}
+    texts = [
+        (_text(values[key], below, column) if key in shaped else values[key]).alias(column.name)
+        for column, (key, *below) in zip(columns, paths, strict=True)
+    ]
+    found = parse_records("body", record_path, fields, _text_paths(columns))
+    kept = [quoted(name) for name in pages.columns if name != "body"]
+    records = pages.select(*kept, F.posexplode(found).alias("_at", "_record"))
+    return parse_columns(records.select(*kept, F.expr("_at + 1 AS _record_no"), *texts), columns)
+
+
+def _text_paths(columns: Sequence[DeclaredColumn]) -> list[Path]:
+    return [column.json_path for column in columns if column.type == "string"]
+
+
+def _text(document: Column | str, path: Path, column: DeclaredColumn) -> Column:
     if column.keeps_json:
-        return F.to_json(value_at("_record", column.json_path))
-    return text_at("_record", column.json_path, column.type)
+        return F.to_json(value_at(document, path))
+    return text_at(document, path, column.type)
 
 
 def _unmapped_fields(columns: Sequence[DeclaredColumn]) -> Column:

@@ -146,7 +146,10 @@ def _call_policy(definition: Definition) -> CallPolicy:
 
 
 def _require_none(broken: DataFrame, responses: DataFrame) -> None:
-    if last := responses.join(broken, "request_id").orderBy(F.desc("response_id")).first():
+    # A walk lists all its pages, and that list must not be copied to each of them.
+    reasons = broken.select("request_id", "stop_reason")
+    attempts = responses.drop("body").join(reasons, "request_id")
+    if last := attempts.orderBy(F.desc("response_id")).first():
         raise SourceError(
             f"{last.stop_reason} at {last.request_url.partition('?')[0]}, "
             f"after an answer with status {last.status_code}"
