@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.names import base_name
@@ -16,7 +16,7 @@ from ingot.functions.source_types import dialect, mapped_type
 from ingot.functions.text import first_label
 from ingot.functions.times import period_number
 from ingot.operators.keyed import latest, lookup
-from ingot.operators.ordered import running, running_count
+from ingot.operators.ordered import running, running_count, running_sum
 from ingot.operators.unique_names import unique_names
 from ingot.session import checkpoint
 
@@ -109,13 +109,16 @@ def schema_drift(columns: DataFrame, definitions: DataFrame) -> DataFrame:
 
     An added column ``blocks_run`` if a definition of the object forbids schema evolution.
     """
-    times = columns.select(CAPTURE).distinct()
+    sizes = columns.groupBy(*CAPTURE).count()
     day = period_number("captured_at", 86_400)
-    captures = checkpoint(
-        running(times, ["object_id"], ["captured_at"], {"step": running_count()}, block=day)
-    )
+    measures = {"step": running_count(), "rows_so_far": running_sum("count")}
+    history = checkpoint(running(sizes, ["object_id"], ["captured_at"], measures, block=day))
+    captures = history.select(*CAPTURE, "step")
+    unsteady = _without_steady_columns(columns, _large_objects(history))
+    # With a broadcast, the tasks that sort the objects would hold all captures as well.
+    numbered = lookup(unsteady, captures.hint("merge"), CAPTURE, "inner")
     # A column is the new side of the step to its capture, and the old side of the step after it.
-    sides = lookup(columns, captures, CAPTURE, "inner").selectExpr(
+    sides = numbered.selectExpr(
         "object_id",
         "column_name",
         "struct(row_id, type_name, is_nullable) AS side",
@@ -150,3 +153,38 @@ def schema_drift(columns: DataFrame, definitions: DataFrame) -> DataFrame:
         "new.type_name AS new_type",
         "change_type = 'added' AND frozen IS TRUE AS blocks_run",
     )
+
+
+def _large_objects(history: DataFrame) -> DataFrame:
+    """The objects with more rows than an average shuffle partition.
+
+    At any size of the input there are fewer of them than partitions, so they can be broadcast.
+    """
+    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    average = history.select(F.sum("count") / partitions).scalar()
+    return F.broadcast(history.where(F.col("rows_so_far") > average).select("object_id").distinct())
+
+
+def _without_steady_columns(columns: DataFrame, large_objects: DataFrame) -> DataFrame:
+    """Leave out the columns that are alike in every capture of their object, as most are.
+
+    Finding them sorts each object in one task, so the ``large_objects`` keep all their rows.
+    """
+    rows = columns.select(*CAPTURE, "column_name", "row_id", "type_name", "is_nullable")
+    ordinary = lookup(rows, large_objects, ["object_id"], "left_anti")
+    large = lookup(rows, large_objects, ["object_id"], "left_semi")
+    of_object = Window.partitionBy("object_id")
+    of_column = Window.partitionBy("object_id", "column_name")
+    by_time = of_column.orderBy("captured_at")
+    same_type = F.lag("type_name").over(by_time).eqNullSafe(F.col("type_name"))
+    same_nullability = F.lag("is_nullable").over(by_time).eqNullSafe(F.col("is_nullable"))
+    altered = (F.row_number().over(by_time) > 1) & ~(same_type & same_nullability)
+    return (
+        ordinary.withColumn("captures", F.dense_rank().over(of_object.orderBy("captured_at")))
+        .withColumn("captures", F.max("captures").over(of_object))
+        .withColumns({"found_in": F.dense_rank().over(by_time), "altered": altered})
+        .withColumns({name: F.max(name).over(of_column) for name in ("found_in", "altered")})
+        .where("altered OR found_in < captures")
+        .select(rows.columns)
+        .union(large)
+    )

@@ -1,14 +1,44 @@
 import json
+import random
 from datetime import timedelta
+from itertools import pairwise, product
+
+import pytest
+from pyspark.sql import Row
 
 from ingot.catalog.documents import definitions
 from ingot.catalog.source_schemas import capture, schema_drift
-from tests.support import NOW, assert_same_rows, document
+from tests.brute_force.schemas import change_of
+from tests.brute_force.values import grouped
+from tests.support import NOW, assert_same_rows, document, rows_shuffled
 
 REPORTED = (
     "TABLE_SCHEMA string, TABLE_NAME string, ORDINAL_POSITION bigint, COLUMN_NAME string, "
     "DATA_TYPE string, IS_NULLABLE string"
 )
+CAPTURED = (
+    "row_id bigint, object_id string, captured_at timestamp, column_name string, "
+    "type_name string, is_nullable boolean"
+)
+Captured = Row("row_id", "object_id", "captured_at", "column_name", "type_name", "is_nullable")
+
+
+@pytest.fixture
+def undefined(spark):
+    schema = "object_id string, schema_policy struct<allow_schema_evolution boolean>"
+    return spark.createDataFrame([], schema)
+
+
+def five_captures(spark, object_id):
+    """10,000 rows about 2,000 columns, of which one is retyped in its last capture."""
+    return spark.range(10_000).selectExpr(
+        "id AS row_id",
+        f"string({object_id}) AS object_id",
+        "timestamp_seconds(id % 5 * 86400) AS captured_at",
+        "string(id DIV 5) AS column_name",
+        "if(id = 4, 'text', 'int') AS type_name",
+        "true AS is_nullable",
+    )
 
 
 def test_two_captures_of_a_database_show_its_drift(spark):
@@ -26,3 +56,43 @@ def test_two_captures_of_a_database_show_its_drift(spark):
         drift.select("column_name", "change_type", "blocks_run"),
         [("Id", "nullability", False), ("Note", "added", True)],
     )
+
+
+def test_columns_that_never_change_are_shuffled_once(spark, configure, undefined):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drift = schema_drift(five_captures(spark, "id DIV 500"), undefined)
+    assert sum(rows_shuffled(drift)) < 11_000
+    assert_same_rows(drift.select("column_name", "change_type"), [("0", "retyped")])
+
+
+def test_a_large_object_is_not_sorted_by_one_task(spark, configure, undefined):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drift = schema_drift(five_captures(spark, "greatest(id DIV 500, 3)"), undefined)
+    # The shuffle by object leaves out the 2,000 rows of the large one.
+    assert max(rows_shuffled(drift)) == 8_000
+    assert_same_rows(drift.select("column_name", "change_type"), [("0", "retyped")])
+
+
+@pytest.mark.parametrize("partitions", [8, 64], ids=["no large objects", "some large objects"])
+def test_drift_holds_with_nulls_gaps_and_repeated_names(spark, configure, undefined, partitions):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    pick, rows = random.Random(0).choice, []
+    times = [None, NOW, NOW + timedelta(hours=1), NOW + timedelta(days=3)]
+    shapes = [*[("int", True)] * 12, ("INT", True), ("text", True), (None, True), ("int", None)]
+    for place in product([None, *map(str, range(60))], times, [None, "", "a", "A"]):
+        for _ in range(pick([0, 1, 1, 1, 1, 2])):
+            rows += [Captured(len(rows), *place, *pick(shapes))] * pick([1, 1, 2])
+
+    expected = []
+    for object_id, own in grouped(rows, lambda row: row.object_id).items():
+        for earlier, later in pairwise(grouped(own, lambda row: row.captured_at).values()):
+            before, after = ({row.column_name: row for row in one} for one in (earlier, later))
+            for name in before | after:
+                if change := change_of(before.get(name), after.get(name)):
+                    expected.append((object_id, later[0].captured_at, name, change))
+    drift = schema_drift(spark.createDataFrame(rows, CAPTURED), undefined)
+    assert_same_rows(drift.select(drift.columns[:4]), expected)
+
+
+def test_no_captures_show_no_drift(spark, undefined):
+    assert schema_drift(spark.createDataFrame([], CAPTURED), undefined).isEmpty()

@@ -54,6 +54,23 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(result: DataFrame) -> list[int]:
+    """Compute the result, and tell how many rows each shuffle of its final plan has written."""
+
+    def written(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            yield from written(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from written(node.plan())
+        for at in range(node.children().size()):
+            yield from written(node.children().apply(at))
+
+    result.collect()
+    return list(written(result._jdf.queryExecution().executedPlan()))
+
+
 class PlainTables(dict):
     """The Parquet tables of a folder by name, each as a list of rows."""
 
