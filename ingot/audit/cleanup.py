bronze_cleanup_plan: drop listed files after one shuffle

Symptom: Planning the clean-up of 15 MB of input shuffled 49 MB.
Evidence: All 113,442 files were shuffled by folder and again by path, to meet 108,788 listed paths, though only 6,060 are reported; the rows held their folder twice.
Fix: Short file lists travel with their folder, so the first join drops the files that readers see; long lists are still joined. The joined rows hold names in place of paths, and of an event only its order and status.
Effect: at 1 GB of input CPU 368 -> 348 s, shuffle 0.54 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 107 -> 104 MB; at 6 GB of input CPU 1075 -> 938 s, shuffle 2.77 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 369 -> 260 MB; with hot keys, at 1 GB of input CPU 376 -> 359 s, shuffle 0.54 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 107 -> 104 MB.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.audit.runs import run_facts
@@ -20,7 +20,10 @@ from ingot.store.bronze import MANIFEST
 from ingot.store.ledger import RUN_TIMEOUT
 from ingot.streaming.landing import HANDLED_FILES
 
-_RUN_ID = "if(startswith(segment, 'run_id='), substring(segment, 8), NULL)"
+# A list of up to this many files is searched for each file of its folder. A longer one is joined.
+SHORT_LIST = 100
+
+_SIDE_OUTPUT = "arrays_overlap(split(folder, '/'), array('staging', 'reports'))"
 
 
 def cleanup_plan(
@@ -38,55 +41,80 @@ def cleanup_plan(
     """
     files = (
         listing.withColumn("folder", parent_folder("file_path"))
-        .withColumn("segment", file_name("folder"))
-        .withColumn("run_id", F.expr(_RUN_ID))
+        .withColumn("name", _below("folder", "file_path"))
         # A stream of files reads these reports, to know which files it has landed.
         .where(~F.col("file_path").startswith(f"reports/{HANDLED_FILES}/"))
     )
-    # Spark takes what comes out of the manifests for far smaller than it is. Without the hint it
+    # Spark takes what comes out of the manifests for far smaller than it is. Without the hints it
     # would broadcast it, and every task would hold the paths of the whole store.
     commits = checkpoint(_commits(files)).hint("merge")
-    listed = commits.selectExpr("folder", "explode(array_union(targets, array(file_path))) AS path")
+    standing = checkpoint(_standing(commits, definitions)).hint("merge")
     reasons = {
-        "side_output": "arrays_overlap(split(folder, '/'), array('staging', 'reports'))",
+        "side_output": _SIDE_OUTPUT,
         "uncommitted": "run_id IS NOT NULL AND replaced IS NULL",
         "replaced": "replaced",
         "stray": "has_list AND listed IS NULL",
     }
-    placed = files.select("file_path", "size_bytes", "folder", "run_id")
-    judged = lookup(
-        lookup(placed, _standing(commits, definitions), ["folder"]),
-        listed.selectExpr("folder", "path AS file_path", "true AS listed"),
-        ["folder", "file_path"],
-    )
+    judged = _candidates(files, standing).withColumn("run_id", _run_id("folder"))
     unseen = judged.withColumn("reason", first_label(reasons)).dropna(subset="reason")
-    runs = run_facts(events).groupBy("run_id").agg(F.max("last").alias("last"))
+    last = F.struct("last.event_at", "last.event_id", "last.status")
+    statuses = run_facts(events).where("run_id IS NOT NULL AND last IS NOT NULL")
+    runs = statuses.groupBy("run_id").agg(F.max(last).alias("last"))
     active = F.expr("last.status <=> 'RUNNING'") & (F.col("last.event_at") > now - timeout)
     lost = F.expr("reason = 'uncommitted' AND last.status <=> 'SUCCESS'")
-    status, removable = F.expr("last.status AS ledger_status"), ~(active | lost)
-    return lookup(unseen, runs.dropna(subset="run_id"), ["run_id"]).select(
-        "file_path", "reason", "size_bytes", status, removable.alias("removable")
+    return lookup(unseen, runs, ["run_id"]).select(
+        F.concat("folder", "name").alias("file_path"),
+        "reason",
+        "size_bytes",
+        F.expr("last.status AS ledger_status"),
+        (~(active | lost)).alias("removable"),
+    )
+
+
+def _candidates(files: DataFrame, standing: DataFrame) -> DataFrame:
+    """The files that may be unseen, with their folder's standing and whether they are ``listed``.
+
+    Most files are on the short list of a run that readers see. Such a list comes along with the
+    folder, so these files are dropped after one shuffle. The others are joined by name as well.
+    """
+    searched = f"size(names) <= {SHORT_LIST} AND NOT replaced AND NOT {_SIDE_OUTPUT}"
+    folders = standing.selectExpr(
+        "folder",
+        "replaced",
+        "names IS NOT NULL AS has_list",
+        f"if({searched}, names, NULL) AS seen",
+    )
+    listed = standing.where(f"NOT ({searched})").selectExpr(
+        "folder", "explode(names) AS name", "true AS listed"
     )
+    placed = lookup(files.select("folder", "name", "size_bytes"), folders, ["folder"])
+    others = placed.where("array_contains(seen, name) IS NOT TRUE").drop("seen")
+    return lookup(others, listed, ["folder", "name"])
 
 
 def _commits(files: DataFrame) -> DataFrame:
-    """What the manifest of each committed run folder says."""
-    manifests = files.where(F.isnotnull("run_id") & (file_name("file_path") == MANIFEST))
+    """What the manifest of each committed run folder says.
+
+    ``names`` are the files that it lists in its own folder, and itself; null if it has no list.
+    """
+    of_runs = files.withColumn("run_id", _run_id("folder"))
+    manifests = of_runs.where(F.isnotnull("run_id") & (file_name("file_path") == MANIFEST))
     parsed = computed_once(manifests, "document", parse_document("manifest", ["object_id"]))
+    targets = value_at("document", "target_files", "array<string>")
+    own = F.filter(targets, lambda path: path.startswith(F.concat("folder", F.lit("/"))))
+    names = F.transform(own, lambda path: _below("folder", path))
     return parsed.where(is_object("document")).select(
-        "folder",
-        "file_path",
         "run_id",
         parent_folder("folder").alias("day"),
         F.struct("modified_at", "file_path").alias("order"),
         text_at("document", "object_id").alias("object_id"),
-        value_at("document", "target_files", "array<string>").alias("targets"),
+        F.array_union(names, F.array("name")).alias("names"),
         value_at("document", "replaces", "array<string>").alias("replaces"),
     )
 
 
 def _standing(commits: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Per committed folder whether it ``has_list`` of files, and whether it is ``replaced``.
+    """Per committed folder the ``names`` of its listed files, and whether it is ``replaced``.
 
     A manifest that names the runs it replaces is taken at its word. One that has no such list
     replaces the earlier runs of its day if its object is defined to overwrite.
@@ -100,8 +128,19 @@ def _standing(commits: DataFrame, definitions: DataFrame) -> DataFrame:
     )
     run = ["day", "object_id", "run_id"]
     named = commits.selectExpr(*run[:2], "explode(replaces) AS run_id", "true AS named").distinct()
-    return lookup(lookup(commits, last_overwrites, ["day"]), named, run).selectExpr(
-        "folder",
-        "targets IS NOT NULL AS has_list",
-        "(named OR order < last_overwrite) IS TRUE AS replaced",
+    return lookup(lookup(commits, last_overwrites, ["day"]), named, run).select(
+        parent_folder("order.file_path").alias("folder"),
+        "names",
+        F.expr("(named OR order < last_overwrite) IS TRUE AS replaced"),
     )
+
+
+def _below(folder: str, path: Column | str) -> Column:
+    """What follows the folder in a path that starts with it, slash included."""
+    return F.substr(path, F.length(folder) + 1)
+
+
+def _run_id(folder: str) -> Column:
+    """The ID of a folder whose last segment is ``run_id=ID``, else null."""
+    segment = file_name(folder)
+    return F.when(segment.startswith("run_id="), F.substr(segment, F.lit(8)))
