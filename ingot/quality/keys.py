dq_meter_profile_checks: count child rows before looking up their parents

Symptom: The foreign key check shuffled every reading and made the job's largest task.
Evidence: Spark took the meters for a small table and moved the anti-join ahead of the count, then sorted and merged 3.6 million readings after all.
Fix: The counted keys are left-joined to their parents and kept if they have none, so a task sends one row per key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 461 -> 471 s, shuffle 0.76 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.29 GB, longest task 11 -> 33 s, peak JVM execution memory of a task 471 -> 141 MB; at 6 GB of input CPU 1639 -> 1416 s, shuffle 4.43 -> 0.56 GB, spill 1.67 -> 0.00 GB, read 1.27 -> 1.75 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 1074 -> 302 MB; with hot keys, at 1 GB of input CPU 443 -> 460 s, shuffle 0.69 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.37 GB, longest task 11 -> 23 s, peak JVM execution memory of a task 639 -> 141 MB.

@@ -31,7 +31,10 @@ def orphans(
 ) -> DataFrame:
     """The ``key_counts`` of those keys that no parent has. Children are counted before the join."""
     known = parents.select(*map(quoted, parent_key)).toDF(*key).distinct()
-    return key_counts(children, key, *totals).join(known, list(key), "left_anti")
+    counted = key_counts(children, key, *totals)
+    # Spark would move an anti-join ahead of the count, and could then shuffle every child row.
+    joined = counted.join(known.withColumn("_known", F.lit(True)), list(key), "left")
+    return joined.where("_known IS NULL").drop("_known")
 
 
 def duplicate_keys(
