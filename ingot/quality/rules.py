dq_meter_profile_checks: count neighbouring keys in one shuffled row

Symptom: Evaluating the rules on 29 MB of input shuffled 62 MB.
Evidence: Nearly all keys are unique, so counting per task saved nothing: the two uniqueness rules sent 7.1 million rows, 42 and 19 MB.
Fix: The hours of a day, or 16 consecutive numbers, share a row with an exact counter each. The row-level pass estimates how full such blocks are; scattered keys keep a row each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 461 -> 471 s, shuffle 0.76 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.29 GB, longest task 11 -> 33 s, peak JVM execution memory of a task 471 -> 141 MB; at 6 GB of input CPU 1639 -> 1416 s, shuffle 4.43 -> 0.56 GB, spill 1.67 -> 0.00 GB, read 1.27 -> 1.75 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 1074 -> 302 MB; with hot keys, at 1 GB of input CPU 443 -> 460 s, shuffle 0.69 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.37 GB, longest task 11 -> 23 s, peak JVM execution memory of a task 639 -> 141 MB.

@@ -2,6 +2,7 @@
 
 All row-level checks share one pass. A check that compares rows shuffles only its own columns,
 counted per task first, so a value that fills a third of the table costs no more than any other.
+Where a table holds neighbouring keys together, its repeats are counted in ``blocks``.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from ingot.errors import DefinitionError
 from ingot.functions.text import cell, listed_labels, matches, quoted, texts_array
 from ingot.functions.times import formatted_time
 from ingot.operators.keyed import stack
+from ingot.quality.blocks import KeyBlocks, are_filled, key_blocks
 from ingot.quality.checks import ROW_KINDS, SET_KINDS, Check
 from ingot.quality.keys import key_counts, orphans
+from ingot.session import checkpoint
 from ingot.store.files import Files, literal_path
 
 
@@ -31,14 +34,19 @@ def offends(check: Check, now: datetime | Column) -> Column:
     return reduce(or_, (_offending_value(check, column, F.lit(now)) for column in columns))
 
 
-def set_failures(rows: DataFrame, check: Check, parents: Mapping[str, DataFrame]) -> DataFrame:
+def set_failures(
+    rows: DataFrame, check: Check, parents: Mapping[str, DataFrame], blocks: KeyBlocks | None = None
+) -> DataFrame:
     """One row with the ``check_name`` and ``failed_rows`` of a check that compares rows.
 
-    Every row of a repeated key offends. Of wholly equal rows, all but one do.
+    Every row of a repeated key offends. Of wholly equal rows, all but one do. The ``blocks`` of a
+    key that must be unique change only the cost of its check.
     """
     if check.kind == "foreign_key":
         parent_columns = check.parent_columns or check.columns
         groups = orphans(rows, check.columns, parents[check.parent], parent_columns)
+    elif check.kind == "unique" and blocks:
+        groups = blocks.repeats(rows)
     elif check.kind == "unique":
         groups = key_counts(rows, check.columns).where("_rows > 1")
     else:
@@ -53,17 +61,27 @@ def evaluate(
     now: datetime,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """One row per check: ``check_name``, ``failed_rows``, ``total_rows`` and ``passed``."""
+    """One row per check: ``check_name``, ``failed_rows``, ``total_rows`` and ``passed``.
+
+    The row-level pass runs at once, since it also tells which keys are worth counting in blocks.
+    """
     _require_kinds(checks, ("row_count", *ROW_KINDS, *SET_KINDS))
     counted = {c.name: failed_rows(c, now) for c in checks if c.kind not in SET_KINDS}
     names = texts_array(counted)
     counts = F.array(*counted.values()).cast("array<bigint>")
-    one_pass = rows.agg(
-        F.count("*").alias("total_rows"),
-        F.arrays_zip(names.alias("check_name"), counts.alias("failed_rows")).alias("results"),
+    blocks = _possible_blocks(rows, checks)
+    hashed = rows.withColumns({f"_hashes {name}": one.hashes() for name, one in blocks.items()})
+    filled = (F.when(are_filled(F.col(quoted(f"_hashes {name}"))), name) for name in blocks)
+    one_pass = checkpoint(
+        hashed.agg(
+            F.count("*").alias("total_rows"),
+            F.arrays_zip(names.alias("check_name"), counts.alias("failed_rows")).alias("results"),
+            F.array(*filled).alias("filled"),
+        )
     )
+    chosen = {name: blocks[name] for name in one_pass.first().filled if name}
     others = [
-        set_failures(rows, check, parents or {}).selectExpr(
+        set_failures(rows, check, parents or {}, chosen.get(check.name)).selectExpr(
             "array(struct(check_name, failed_rows)) AS results"
         )
         for check in checks
@@ -108,6 +126,13 @@ def quarantine(
     return output("verdict=clean").drop("failed_checks"), output("verdict=quarantined")
 
 
+def _possible_blocks(rows: DataFrame, checks: Sequence[Check]) -> dict[str, KeyBlocks]:
+    """The blocks of each check of uniqueness. The format checks tell which texts are times."""
+    formats = {name: c.time_format for c in checks if c.time_format for name in c.columns}
+    found = {c.name: key_blocks(rows, c.columns, formats) for c in checks if c.kind == "unique"}
+    return {name: blocks for name, blocks in found.items() if blocks}
+
+
 def _offending_value(check: Check, value: Column, now: Column) -> Column:
     match check.kind:
         case "not_null":

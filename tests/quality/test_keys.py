@@ -1,9 +1,29 @@
 """The keys here, malformed ones included, are made up for the tests."""
 
+from collections import Counter
+from itertools import product
+
+import pytest
 from pyspark.sql import functions as F
 
+from ingot.quality.blocks import key_blocks
+from ingot.quality.checks import declared_checks
 from ingot.quality.keys import orphans
-from tests.support import assert_same_rows, rows_shuffled
+from ingot.quality.rules import evaluate
+from tests.support import NOW, assert_same_rows, plan_of, rows_of, rows_shuffled
+
+LAYOUT = "yyyyMMddHHmm"
+CHECKS = declared_checks(
+    ["id_unique", "primary_key_unique", {"name": "at_format_check", "time_format": LAYOUT}],
+    ["meter", "at"],
+)
+
+
+def readings(spark, step):
+    """10,000 rows, ``step`` ids and hours apart, of which the first fifth are all the same."""
+    numbers = spark.range(10_000, numPartitions=4).selectExpr(f"greatest(id, 1999) * {step} AS id")
+    clock = "timestampadd(HOUR, id, timestamp_ntz'2000-01-01')"
+    return numbers.selectExpr("id", "'m' AS meter", f"left(translate({clock}, '-: ', ''), 12) at")
 
 
 def test_children_are_counted_before_they_meet_underestimated_parents(spark, configure, tmp_path):
@@ -24,3 +44,42 @@ def test_a_key_with_a_null_is_no_orphan_and_no_parent(spark):
     found = orphans(children, ["name", "part"], parents, ["n", "p"], F.min("id"))
     assert_same_rows(found, [("a", 2, 2, 2), ("", 1, 1, 4)])
     assert_same_rows(orphans(children, ["name"], parents.limit(0), ["n"]), [("a", 4), ("", 1)])
+
+
+def test_neighbouring_keys_share_a_shuffled_row(spark):
+    results = evaluate(readings(spark, step=1), CHECKS, NOW)
+    assert sum(rows_shuffled(results)) < 1_000
+    assert sorted(row.failed_rows for row in results.collect()) == [0, 2_000, 2_000]
+
+
+def test_scattered_keys_are_counted_without_blocks(spark):
+    results = evaluate(readings(spark, step=25), CHECKS, NOW)
+    assert "block_0" not in plan_of(results)
+    assert sorted(row.failed_rows for row in results.collect()) == [0, 2_000, 2_000]
+
+
+TIMES = ["202601010000", "202601010001", "202601010100", "202601012300", "202601022300"]
+MALFORMED = [f"20260101{end}" for end in ("HH00", "2400", " 100", "+100", "0,00", "1", "01", "")]
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("string", [*TIMES, *MALFORMED, "", "ü02601010100", "202601010100 "]),
+        ("bigint", [-(2**63), 1 - 2**63, -17, -16, -1, 0, 1, 15, 16, 2**63 - 2, 2**63 - 1]),
+        ("tinyint", [-128, -1, 0, 127]),
+    ],
+)
+def test_blocks_keep_odd_keys_apart(spark, kind, values):
+    keys = list(product(["a", "b", "", None], [None, *values]))
+    for rows in (keys, [key for at, key in enumerate(keys) for _ in range(1 + at % 3)]):
+        frame = spark.createDataFrame(rows, f"place string, `a.b` {kind}")
+        repeats = key_blocks(frame, frame.columns, {"a.b": LAYOUT}).repeats(frame)
+        expected = sum(n for key, n in Counter(rows).items() if n > 1 and None not in key)
+        assert sum(n for (n,) in rows_of(repeats)) == expected
+
+
+@pytest.mark.parametrize("size", [0, 3])
+def test_null_keys_and_no_rows_are_unique(spark, size):
+    rows = spark.createDataFrame([(None, None, None)] * size, "id bigint, meter string, at string")
+    assert_same_rows(evaluate(rows, CHECKS, NOW), [(one.name, 0, size, True) for one in CHECKS])
